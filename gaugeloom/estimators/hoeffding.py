@@ -68,14 +68,16 @@ class _SplitSearch:
         self.left = self.left + (x.T[:, None, :] <= self.thresholds[:, :, None]).astype(float, order="C") @ statistics
         self.totals = self.totals + statistics.sum(axis=0)
 
-        n_days, right = leaf.size(self.totals), self.totals - self.left
+        n_days, impurity, right = leaf.size(self.totals), leaf.impurity(self.totals), self.totals - self.left
         share = leaf.size(self.left) / n_days
-        merits = leaf.impurity(self.totals) - share * leaf.impurity(self.left) - (1 - share) * leaf.impurity(right)
+        merits = impurity - share * leaf.impurity(self.left) - (1 - share) * leaf.impurity(right)
         merits *= np.minimum(share, 1 - share) >= _MIN_BRANCH_SHARE
         runner_up, best = np.sort(np.append(merits.max(axis=1), 0))[-2:]
         unit, merit_range = leaf.merit_range(self.totals, best)
-        bound = merit_range * np.sqrt(np.log(1 / tree.split_confidence) / (2 * n_days))
-        if best <= 1e-9 or (best - runner_up <= bound * unit and bound >= tree.tie_threshold):
+        doubt = np.log(1 / tree.split_confidence) / n_days
+        bound = merit_range * np.sqrt(doubt / 2)
+        beats_chance = best > doubt * impurity + 1e-9
+        if not (beats_chance and (best - runner_up > bound * unit or bound < tree.tie_threshold)):
             return None
         chosen = np.unravel_index(merits.argmax(), merits.shape)
         return chosen[0], self.thresholds[chosen], self.left[chosen], right[chosen]

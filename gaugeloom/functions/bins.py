@@ -9,12 +9,12 @@ EDGE_SLACK = 1e-9
 
 def rounded(value: str, decimals: int = CHANGE_DECIMALS) -> str:
     """A double rounded without going through decimal arithmetic, and never negative zero."""
-    return f"(rint({value} * 1e{decimals}) / 1e{decimals} + 0D)"
+    return f"(rint(({value}) * 1e{decimals}) / 1e{decimals} + 0D)"
 
 
 def nearest_multiple(value: str, step: int) -> str:
     """The nearest multiple of `step`; halves go to the even quotient."""
-    return f"CAST(rint({value} / {step}) AS bigint) * {step}"
+    return f"(CAST(rint(({value}) / {step}) AS bigint) * {step})"
 
 
 def equal_width_bin(value: str, low: str, high: str, n_bins: int) -> str:

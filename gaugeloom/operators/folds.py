@@ -43,7 +43,9 @@ def contiguous_folds(n_days: str, n_splits: str) -> str:
     """SQL for the array of consecutive folds, the first (n_days mod n_splits) one day longer; none below two."""
     size, n_longer = f"({n_days} DIV {n_splits})", f"({n_days} % {n_splits})"
     n_test = f"({size} + int(split <= {n_longer}))"
-    fold = _fold("split", f"(split - 1) * {size} + least(split - 1, {n_longer})", n_test, n_days, n_test)
+    # With two splits, a validation block as long as the test block would leave nothing to train on.
+    n_validate = f"if({n_splits} = 2, {n_test} DIV 2, {n_test})"
+    fold = _fold("split", f"(split - 1) * {size} + least(split - 1, {n_longer})", n_test, n_days, n_validate)
     return f"transform(filter(sequence(0, {n_splits}), split -> split > 0 AND {n_splits} > 1), split -> {fold})"
 
 

@@ -22,7 +22,8 @@ WITH pages AS (
                + try_cast(c.h AS BIGINT) * 3600 + try_cast(c.m AS BIGINT) * 60 + if(c.half = 'pm', 43200, 0)) AS times,
            lower(page.label) AS precipitation_type,
            trim(page.amount || ' ' || page.unit) AS precipitation,
-           try_cast(script.hours AS JSON) AS hourly
+           -- DuckDB forgives trailing commas, which JSON does not allow.
+           if(regexp_matches(script.hours, ',\s*[\]}]'), NULL, try_cast(script.hours AS JSON)) AS hourly
     FROM scripts
 )
 SELECT p.page_id, f.page_id IS NOT NULL AS parsed, forecast_time, times[1] AS sunrise_time, times[2] AS sunset_time,

@@ -6,14 +6,17 @@ import pytest
 
 from gaugeloom.catalog import jobs
 from gaugeloom.session import build_session
+from tests import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving shows up any job that leans on the session's time zone.
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -42,3 +45,18 @@ def result(spark):
         return jobs()[name](spark, data_dir).toArrow()
 
     return lambda name, data_dir: run(name, data_dir).to_pandas()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.all_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def out(tmp_path):
+    return str(tmp_path / "out")

@@ -55,6 +55,11 @@ def by_sql(name, data_dir):
         return connection.sql(sql.statement(name)).to_arrow_table().to_pandas()
 
 
+def stacked(by_station):
+    """One pandas frame from a frame per station."""
+    return pd.concat(frame.assign(station_id=station) for station, frame in by_station.items() if len(frame))
+
+
 def rows(frame, *columns):
     """A Spark frame's rows as sorted tuples, nulls first."""
     found = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
