@@ -1,4 +1,4 @@
-"""What the leaves of an incremental tree predict with, and how they judge a split.
+"""What the leaves of an incremental tree predict with, and how they rate a split.
 
 `learn` takes a run of days and returns for each the prediction made before that day was learnt. It does so with
 array operations, and gives what a day-by-day loop would. A day of weight 0 is only predicted.

@@ -1,5 +1,7 @@
 """Functions on daily series held as arrays, one element per calendar day."""
 
+from gaugeloom.functions.dates import DAYS_PER_WEEK, place_in_week, week_number
+
 
 def let(name: str, value: str, body: str) -> str:
     """Evaluate `value` once and use it as `name` in `body`, however often a lambda there reads it."""
@@ -11,8 +13,13 @@ def total(values: str) -> str:
     return f"aggregate({values}, 0D, (so_far, term) -> so_far + term)"
 
 
+def has_nulls(values: str) -> str:
+    """Whether an array of doubles holds a null. A search for NaN, which none holds, is faster than a lambda."""
+    return f"(array_contains({values}, double('NaN')) IS NULL)"
+
+
 def null_count(values: str) -> str:
-    return f"size(filter({values}, element -> element IS NULL))"
+    return f"if({has_nulls(values)}, size({values}) - size(array_compact({values})), 0)"
 
 
 def without_first(values: str) -> str:
@@ -25,22 +32,34 @@ def differences(values: str) -> str:
     return f"zip_with({without_first(values)}, {earlier}, (today, yesterday) -> today - yesterday)"
 
 
-def on_calendar(entries: str, first: str, last: str) -> str:
-    """Spread structs over the days from `first` to `last`, with null for each day that has none.
+def without_holes(entries: str, key: str, first: str, last: str) -> str:
+    """Structs spread over all values of their field `key` from `first` to `last`, with null where there is none.
 
-    The structs must be sorted and distinct by their date field `day`. Those outside the period are left out.
+    The key is a date or an integer, and the structs must be sorted and distinct by it. Those out of range are
+    left out.
     """
-    n_days = f"(datediff({last}, {first}) + 1)"
-    skipped = f"datediff(entry.day, if(place = 0, {first}, known[place - 1].day + 1))"
+    skipped = f"int(entry.{key} - if(place = 0, {first}, known[place - 1].{key} + 1))"
     spaced = f"flatten(transform(known, (entry, place) -> concat(array_repeat(NULL, {skipped}), array(entry))))"
-    trailing = f"datediff({last}, coalesce(try_element_at(known, -1).day, {first} - 1))"
+    trailing = f"int({last} - coalesce(try_element_at(known, -1).{key}, {first} - 1))"
     return let(
         "known",
-        f"filter(coalesce({entries}, array()), entry -> entry.day >= {first} AND entry.day <= {last})",
-        f"if(size(known) = {n_days}, known, concat({spaced}, array_repeat(NULL, {trailing})))",
+        f"filter(coalesce({entries}, array()), entry -> entry.{key} >= {first} AND entry.{key} <= {last})",
+        f"if(size(known) = int({last} - {first}) + 1, known, concat({spaced}, array_repeat(NULL, {trailing})))",
     )
 
 
+def on_calendar(days: str, first: str, last: str) -> str:
+    """Structs with a date `day` as one element per day from `first` to `last`."""
+    return without_holes(days, "day", first, last)
+
+
+def weeks_on_calendar(weeks: str, field: str, first: str, last: str) -> str:
+    """Structs with a `week` number and seven values in `field` as one value per day from `first` to `last`."""
+    all_weeks = without_holes(weeks, "week", week_number(first), week_number(last))
+    days = f"flatten(transform({all_weeks}, entry -> coalesce(entry.{field}, array_repeat(NULL, {DAYS_PER_WEEK}))))"
+    return f"slice({days}, {place_in_week(first)} + 1, datediff({last}, {first}) + 1)"
+
+
 def interpolated(values: str) -> str:
     """Fill each inner gap from the parabola through the two known points before it and the one after it.
 
@@ -60,4 +79,4 @@ def interpolated(values: str) -> str:
 
 
 def zero_filled(values: str) -> str:
-    return f"transform({values}, element -> coalesce(element, 0D))"
+    return f"if({has_nulls(values)}, transform({values}, element -> coalesce(element, 0D)), {values})"

@@ -1,5 +1,6 @@
 """Functions that turn numbers into ordered classes and classes back into numbers."""
 
+N_CLASSES = 8
 # Changes are classed at this precision, so that 0.1 + 0.2 and 0.3 share a class.
 CHANGE_DECIMALS = 6
 EDGE_DECIMALS = 9
@@ -40,10 +41,10 @@ def uniform_edges(ordered: str, n_bins: str) -> str:
     return _edges(f"({low} + step * ({high} - {low}) / {n_bins})", n_bins)
 
 
-def class_label(change: str, edges: str) -> str:
+def class_label(change: str, edges: str, max_bins: int = N_CLASSES) -> str:
     """The class of a change: how many inner edges lie at or below it. Null stays null."""
-    reached = f"size(filter({edges}, edge -> edge <= {rounded(change)}))"
-    return f"if({change} IS NULL, NULL, greatest(least({reached}, size({edges}) - 1) - 1, 0))"
+    reached = (f"if(get({edges}, {place}) <= {rounded(change)}, 1, 0)" for place in range(1, max_bins))
+    return f"if({change} IS NULL, NULL, least({' + '.join(reached) or 0}, greatest(size({edges}) - 2, 0)))"
 
 
 def lower_edge(label: str, edges: str) -> str:

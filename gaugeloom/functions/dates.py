@@ -2,6 +2,7 @@
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+DAYS_PER_WEEK = 7
 
 
 def epoch_seconds(timestamp: str) -> str:
@@ -22,6 +23,20 @@ def nearest_day(seconds: str) -> str:
     return f"date_from_unix_date(try_cast(rint({seconds} / {SECONDS_PER_DAY}D) AS int))"
 
 
+def week_number(day: str) -> str:
+    """The number of whole weeks between 1970-01-01 and a date, negative before it."""
+    return f"int(floor(unix_date({day}) / {DAYS_PER_WEEK}))"
+
+
+def place_in_week(day: str) -> str:
+    """A date's place, from 0, in the week that week_number gives."""
+    return f"pmod(unix_date({day}), {DAYS_PER_WEEK})"
+
+
+def day_in_week(week: str, place: str) -> str:
+    return f"date_from_unix_date({week} * {DAYS_PER_WEEK} + {place})"
+
+
 def iso_date(text: str) -> str:
     """The date written exactly as YYYY-MM-DD, else null."""
     return rf"if({text} RLIKE r'\A(?!0000)\d{{4}}-\d\d-\d\d\z', try_cast({text} AS date), NULL)"

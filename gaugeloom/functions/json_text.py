@@ -1,6 +1,8 @@
 """Strict JSON reading, and pieces for writing JSON."""
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from gaugeloom.functions.arrays import let
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flagged')"
 
 
 def _enclosed(text: str) -> str:
@@ -19,10 +21,11 @@ def is_json(text: str) -> str:
 def parsed_json(text: str, data_type: str) -> str:
     """The text as a value of the declared type; null if it is not valid JSON or has another shape.
 
-    A member of the wrong type, such as a quoted number where a double is declared, is null on its own.
+    A member of the wrong type, such as a quoted number where a double is declared, is null on its own. The parser
+    flags such members and broken syntax alike, so only flagged texts are read again to tell which it was.
     """
-    document = f"from_json({_enclosed(text)}, 'document {data_type}', {_STRICT}).document"
-    return f"if({is_json(text)}, {document}, NULL)"
+    parsed = f"from_json({_enclosed(text)}, 'document {data_type}, whole boolean, flagged string', {_STRICT})"
+    return let("json", parsed, f"if(json.whole AND (json.flagged IS NULL OR {is_json(text)}), json.document, NULL)")
 
 
 def json_literal(value: str) -> str:

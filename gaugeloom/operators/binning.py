@@ -10,16 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.functions import bins
+from gaugeloom.functions.bins import N_CLASSES
 from gaugeloom.operators.blocks import Block, per_row
 from gaugeloom.operators.keyed import evaluate_once
 from gaugeloom.session import ship_package
 
-N_CLASSES = 8
 STRATEGIES = ("quantile", "uniform", "kmeans")
 
-# The class of every day of a packed row that has `edges`.
-LABELS = f"transform(series['level_diff'], change -> double({bins.class_label('change', 'edges')}))"
-
 _MAX_KMEANS_PASSES = 300
 # Centres whose distances to a value differ by no more than this are equally near, and the lowest label wins.
 _KMEANS_TIE = 1e-9
@@ -43,10 +40,16 @@ def with_edges(
     return evaluate_once(packed, "changes", changes).withColumn("edges", edges).drop("changes")
 
 
-def changes_as_labels(binned: DataFrame) -> DataFrame:
+def with_labels(binned: DataFrame, max_bins: int = N_CLASSES) -> DataFrame:
+    """Add `labels`, the class of each day's level change, to the packed rows that have edges."""
+    labels = f"transform(series['level_diff'], change -> double({bins.class_label('change', 'edges', max_bins)}))"
+    return binned.selectExpr("*", f"if(edges IS NULL, NULL, {labels}) AS labels")
+
+
+def changes_as_labels(binned: DataFrame, max_bins: int = N_CLASSES) -> DataFrame:
     """Replace the level_diff series by its class labels, so that its lags and averages are made of labels too."""
-    relabelled = f"transform_values(series, (name, daily) -> if(name = 'level_diff', {LABELS}, daily))"
-    return binned.withColumn("series", F.expr(f"if(edges IS NULL, series, {relabelled})"))
+    relabelled = "transform_values(series, (name, daily) -> if(name = 'level_diff', coalesce(labels, daily), daily))"
+    return with_labels(binned, max_bins).selectExpr("* EXCEPT (series, labels)", f"{relabelled} AS series")
 
 
 def equal_width_counts(values: DataFrame, n_bins: int) -> DataFrame:
@@ -56,7 +59,8 @@ def equal_width_counts(values: DataFrame, n_bins: int) -> DataFrame:
         values.groupBy("station_id", "value")
         .count()
         .selectExpr("*", *extremes)
-        .groupBy("station_id", "low", "high", F.expr(f"{bins.equal_width_bin('value', 'low', 'high', n_bins)} AS bin_no"))
+        .selectExpr("*", f"{bins.equal_width_bin('value', 'low', 'high', n_bins)} AS bin_no")
+        .groupBy("station_id", "low", "high", "bin_no")
         .agg(F.sum("count").alias("n_days"))
     )
 

@@ -16,17 +16,25 @@ def correlations(packed: DataFrame) -> DataFrame:
 
     def pairs(row: Block) -> dict:
         names, n_days, matrix = _correlation_matrix(row["series"])
-        return {
-            "variable_a": names.repeat(len(names)),
-            "variable_b": np.tile(names, len(names)),
-            "n_days": n_days.ravel(),
-            "correlation": matrix.ravel(),
-        }
+        return _cell_names(names) | {"n_days": n_days.ravel(), "correlation": matrix.ravel()}
 
     schema = "variable_a string, variable_b string, n_days bigint, correlation double"
     return per_row(packed.select("station_id", "series"), ["station_id"], pairs, schema)
 
 
+def profile_distances(packed: DataFrame) -> DataFrame:
+    """The Euclidean distance between the correlation rows of every two variables that are not constant."""
+
+    def pairs(row: Block) -> dict:
+        names, distances = _distance_matrix(row["series"])
+        return _cell_names(names) | {"distance": distances.ravel()}
+
+    schema = "variable_a string, variable_b string, distance double"
+    return per_row(packed.select("station_id", "series"), ["station_id"], pairs, schema).where(
+        "variable_a < variable_b"
+    )
+
+
 def correlation_clusters(packed: DataFrame, cut_share: float) -> DataFrame:
     """Complete-linkage clusters of each station's variables, by the distance between their correlation rows.
 
@@ -34,12 +42,9 @@ def correlation_clusters(packed: DataFrame, cut_share: float) -> DataFrame:
     """
 
     def clusters(row: Block) -> dict | list:
-        names, _, matrix = _correlation_matrix(row["series"])
-        varying = np.isfinite(matrix.diagonal())
-        if varying.sum() < 2:
+        names, distances = _distance_matrix(row["series"])
+        if len(names) < 2:
             return []
-        names, profiles = names[varying], np.nan_to_num(matrix[varying][:, varying])
-        distances = np.linalg.norm(profiles[:, None] - profiles, axis=2)
         limit = cut_share * distances.max()
         np.fill_diagonal(distances, np.inf)
         leader = _complete_linkage(distances.round(12), round(limit, 12))
@@ -54,6 +59,18 @@ def correlation_clusters(packed: DataFrame, cut_share: float) -> DataFrame:
     return per_row(packed.select("station_id", "series"), ["station_id"], clusters, schema)
 
 
+def _cell_names(names: np.ndarray) -> dict:
+    return {"variable_a": names.repeat(len(names)), "variable_b": np.tile(names, len(names))}
+
+
+def _distance_matrix(series: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The varying variables and the distances between their correlation rows, in which null counts as 0."""
+    names, _, matrix = _correlation_matrix(series)
+    varying = np.isfinite(matrix.diagonal())
+    profiles = np.nan_to_num(matrix[varying][:, varying])
+    return names[varying], np.linalg.norm(profiles[:, None] - profiles, axis=2)
+
+
 def _correlation_matrix(series: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted variable names, common days and correlations. Variables with the same gaps share one matrix product."""
     names = np.array(sorted(set(series) - {"level"}))

@@ -69,13 +69,13 @@ def violations(store: Store) -> DataFrame:
     One scan of each table lists the key values its rows define and use, and one aggregation compares them.
     """
     uses = union_all(store.table(name).selectExpr(f"inline(array({', '.join(_claims(name))}))") for name in UNIQUE_KEYS)
+    fault = "CASE WHEN value IS NULL THEN 'null in ' WHEN n_defined = 0 THEN 'unknown ' ELSE 'repeated ' END"
     return (
         uses.where("subject IS NOT NULL")
         .groupBy("subject", "value")
         .agg(F.count_if("defines").alias("n_defined"))
         .where("n_defined != 1")
-        .selectExpr("concat(if(value IS NULL, 'null in ', if(n_defined = 0, 'unknown ', 'repeated ')), subject) AS rule")
-        .groupBy("rule")
+        .groupBy(F.expr(f"concat({fault}, subject) AS rule"))
         .agg(F.count("*").alias("n"))
     )
 
@@ -94,9 +94,9 @@ def _claims(table: str) -> list[str]:
         return claim(f"{owner} key ({', '.join(key)})", f"concat_ws('/', {', '.join(key)})", defines, when)
 
     incomplete = " OR ".join(f"{column} IS NULL" for column in REQUIRED_COLUMNS[table])
-    points_to = {"locations": f"location_id != {NO_LOCATION}"}
+    is_set = {"locations": f"location_id != {NO_LOCATION}"}
     return [
         *(key_claim(table, key, True) for key in UNIQUE_KEYS[table]),
-        *(key_claim(other, UNIQUE_KEYS[other][0], False, points_to.get(other, "true")) for other in FOREIGN_KEYS[table]),
+        *(key_claim(other, UNIQUE_KEYS[other][0], False, is_set.get(other, "true")) for other in FOREIGN_KEYS[table]),
         claim(f"a required column of {table}", "NULL", False, incomplete),
     ]

@@ -67,8 +67,8 @@ def distribute(frame: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFra
 
 
 def spread_scan(frame: DataFrame, *keys: str) -> DataFrame:
-    """Distribute a scan of fewer files than cores ahead of costly parsing. Larger scans are not shuffled."""
-    if len(frame.inputFiles()) >= frame.sparkSession.sparkContext.defaultParallelism:
+    """Distribute a scan of fewer splits than cores ahead of costly parsing. Larger scans are not shuffled."""
+    if frame.rdd.getNumPartitions() >= frame.sparkSession.sparkContext.defaultParallelism:
         return frame
     return distribute(frame, *keys)
 

@@ -15,11 +15,20 @@ WEATHER_DAY = nearest_day(epoch_seconds("observed_at"))
 LOCATION_DAY = ["location_id", "weather_day"]
 
 
-def measurement_outcomes(lines: DataFrame, stored: DataFrame, stations: DataFrame) -> DataFrame:
-    """The last landed line of each station day, with its outcome: unknown_station, inserted, present or conflict."""
+def incoming_days(lines: DataFrame) -> DataFrame:
+    """The last landed line of each station day."""
+    return first_row(lines.drop("file_path"), STATION_DAY, "file_id DESC, line_no DESC").select(*STATION_DAY, *VALUES)
+
+
+def measurement_outcomes(incoming: DataFrame, stored: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each incoming station day with its outcome: unknown_station, inserted, present or conflict.
+
+    The store is far larger than a delivery, so it is cut down to each delivered station's span of days first.
+    """
     values = f"struct({', '.join(VALUES)})"
-    incoming = first_row(lines.drop("file_path"), STATION_DAY, "file_id DESC, line_no DESC")
-    stored_days = first_row(stored, STATION_DAY, "measurement_id DESC").selectExpr(*STATION_DAY, f"{values} AS stored")
+    spans = incoming.groupBy("station_id").agg(F.min("measured_on").alias("first"), F.max("measured_on").alias("last"))
+    nearby = stored.join(spans, "station_id").where("measured_on BETWEEN first AND last").drop("first", "last")
+    stored_days = first_row(nearby, STATION_DAY, "measurement_id DESC").selectExpr(*STATION_DAY, f"{values} AS stored")
     return (
         incoming.join(stored_days, STATION_DAY, "left")
         .join(stations.selectExpr("archive", "station_id", "true AS known"), ["archive", "station_id"], "left")
@@ -63,7 +72,7 @@ def merged_weather(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
 
     Where two sites share a location, the later file wins.
     """
-    located = outcomes.where("location_id IS NOT NULL").selectExpr("*", f"{from_epoch('observed_epoch')} AS observed_at")
+    located = outcomes.where("location_id IS NOT NULL").withColumn("observed_at", F.expr(from_epoch("observed_epoch")))
     delivered = first_row(located, LOCATION_DAY, "file_id DESC, site")
     added = delivered.where("weather_id IS NULL").drop("weather_id")
     parts = [

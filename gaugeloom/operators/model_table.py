@@ -100,7 +100,9 @@ def holdout_fits(rows: DataFrame, method: Method, seed: int = DEFAULT_SEED) -> D
 
 
 def daily_predictions(fits: DataFrame) -> DataFrame:
-    return fits.selectExpr("station_id", "inline(arrays_zip(days, actual, predicted)) AS (measured_on, actual, predicted)")
+    return fits.selectExpr(
+        "station_id", "inline(arrays_zip(days, actual, predicted)) AS (measured_on, actual, predicted)"
+    )
 
 
 def feature_importances(fits: DataFrame, chosen: Sequence[Feature] = HAND_PICKED) -> DataFrame:
@@ -138,12 +140,12 @@ def _largest(limits: list[int | None]) -> int | None:
     return None if None in limits else max(limits)
 
 
-def grid_search(rows: DataFrame, method: Method, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Cross-validate every setting in the method's grid on each station's training rows.
+def grid_search(rows: DataFrame, method: Method, n_candidates: int | None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Cross-validate the method's grid, or `n_candidates` random settings of it, on each station's training rows.
 
     One row per station and setting, with `settings` as JSON, mean_score and is_best.
     """
-    candidates = method.candidates()
+    candidates = method.candidates(n_candidates, seed)
 
     def search(station: Block) -> dict:
         scores = block_scores(method.factory(seed), candidates, station["features"], station["actual"], N_SEARCH_BLOCKS)
@@ -154,5 +156,6 @@ def grid_search(rows: DataFrame, method: Method, seed: int = DEFAULT_SEED) -> Da
         }
 
     training = with_target(rows, method.ml_type).where("NOT is_test")
-    tried = per_group(training, ["station_id"], ["measured_on"], search, "candidate_no int, settings string, mean_score double")
+    schema = "candidate_no int, settings string, mean_score double"
+    tried = per_group(training, ["station_id"], ["measured_on"], search, schema)
     return tried.selectExpr("* EXCEPT (candidate_no)", f"{rank_within(['station_id'], BY_MEAN_SCORE)} = 1 AS is_best")

@@ -1,6 +1,6 @@
 """Align each station's levels with its weather on a gap-free calendar.
 
-Raw rows are first reduced to one per key and day, with map-side aggregation, so a gauge that reports every
+Raw rows are first reduced to one value per key and day, with map-side aggregation, so a gauge that reports every
 minute weighs no more than any other. Each key's days are then packed into arrays, whose length the calendar
 bounds. A location's weather is prepared once and meets its stations in a salted join of one row per station,
 instead of a shuffle of every station day with all its measures.
@@ -23,25 +23,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.domain import ARCHIVE_MEASURES, MEASURES, STUDIED_MEASURES, TARGET, Scope
-from gaugeloom.functions.arrays import differences, null_count, on_calendar, without_first
-from gaugeloom.functions.dates import epoch_seconds, nearest_day
+from gaugeloom.functions.arrays import differences, null_count, on_calendar, weeks_on_calendar, without_first
+from gaugeloom.functions.dates import DAYS_PER_WEEK, day_in_week, epoch_seconds, nearest_day, place_in_week, week_number
 from gaugeloom.functions.text import text_array
+from gaugeloom.operators import salting
 from gaugeloom.operators.keyed import distribute, evaluate_once, first_row
 from gaugeloom.sources.tables import Store
 
-# A location's weather is copied once for about this many of its stations, so a busy location spans many tasks.
-STATIONS_PER_COPY = 8
+# Up to this many requested ids are broadcast to filter the scans. Beyond it, all keys are aggregated and then joined.
+MAX_BROADCAST_IDS = 1_000_000
+
+# What is kept of a station's day, as aggregates over the readings at a given place in the week: the last loaded
+# target and flow that are not null, and the number of readings.
+DAILY_COLUMNS = {
+    "level": "max_by(target, if(place = {} AND target IS NOT NULL, measurement_id, NULL))",
+    "flow": "max_by(flow, if(place = {} AND flow IS NOT NULL, measurement_id, NULL))",
+    "n_readings": "count_if(place = {})",
+}
 
 # Rewrites the `series` column of a frame, for instance to fill its gaps.
 Refinement = Callable[[DataFrame], DataFrame]
 
 
-def daily_targets(measurements: DataFrame) -> DataFrame:
-    """Each station's level per day: the last loaded target that is not null, with its measurement_id."""
-    return (
-        measurements.where(f"{TARGET} IS NOT NULL")
-        .groupBy("station_id", "measured_on")
-        .agg(F.expr(f"max_by({TARGET}, measurement_id) AS level"), F.max("measurement_id").alias("measurement_id"))
+def station_weeks(measurements: DataFrame, scope: Scope, columns: Sequence[str] = ("level",)) -> DataFrame:
+    """One row per station and week, with an array of seven daily values for each of the DAILY_COLUMNS named.
+
+    Aggregating by week shuffles a seventh of the rows that aggregating by day would.
+    """
+    readings = scope.keep_ids(measurements).where(scope.covers("measured_on"))
+    readings = readings.selectExpr(
+        "*", f"{TARGET} AS target", f"{week_number('measured_on')} AS week", f"{place_in_week('measured_on')} AS place"
+    )
+    if list(columns) == ["level"]:
+        readings = readings.where("target IS NOT NULL")
+    daily = {name: [DAILY_COLUMNS[name].format(place) for place in range(DAYS_PER_WEEK)] for name in columns}
+    return readings.groupBy("station_id", "week").agg(
+        *(F.expr(f"array({', '.join(values)}) AS {name}") for name, values in daily.items())
     )
 
 
@@ -50,13 +67,15 @@ def level_changes(store: Store, scope: Scope) -> DataFrame:
 
     This is the cheap form for jobs that need neither weather nor empty days.
     """
-    measurements = scope.keep_ids(store.measurements).where(scope.covers("measured_on"))
     stations = scope.keep_stations(store.stations).select("station_id", "archive")
     in_order = "OVER (PARTITION BY station_id ORDER BY measured_on)"
     change = f"if(lag(measured_on) {in_order} = measured_on - 1, level - lag(level) {in_order}, NULL)"
     return (
-        distribute(daily_targets(measurements), "station_id")
+        distribute(station_weeks(store.measurements, scope), "station_id")
         .join(stations, "station_id")
+        .selectExpr("station_id", "archive", "week", "posexplode(level) AS (place, level)")
+        .where("level IS NOT NULL")
+        .selectExpr("*", f"{day_in_week('week', 'place')} AS measured_on")
         .selectExpr("station_id", "archive", "measured_on", "level", f"{change} AS level_diff")
         .where(F.col("measured_on") > scope.period[0])
     )
@@ -79,30 +98,10 @@ def observed_between(weather: DataFrame, scope: Scope, margin_before: int) -> Da
     return weather
 
 
-def packed_days(days: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """One row per key with `entries`, its (day, fields...) structs in date order. Days must be distinct per key."""
-    entries = F.expr(f"sort_array(collect_list(struct(day, {', '.join(fields)}))) AS entries")
-    return distribute(days, key).groupBy(key).agg(entries)
-
-
-def whole_years(scope: Scope) -> list[str]:
-    """SQL for date_from and date_to of packed days: the scope's bounds, an open one widened to a whole year."""
-    first = f"DATE '{scope.date_from}'" if scope.date_from else "trunc(entries[0].day, 'year')"
-    last = f"DATE '{scope.date_to}'" if scope.date_to else "make_date(year(element_at(entries, -1).day), 12, 31)"
-    return [f"{first} AS date_from", f"{last} AS date_to"]
-
-
-def join_shared(stations: DataFrame, demand: DataFrame, key: str, prepare: Refinement) -> DataFrame:
-    """Join stations to one large row per key, salting each key in proportion to its stations.
-
-    `demand` lists the key of every station that may take part. `prepare` receives one row per key and adds the
-    large columns to it.
-    """
-    copies = demand.groupBy(key).agg(F.expr(f"int(ceil(count(*) / {STATIONS_PER_COPY})) AS n_copies"))
-    shared = prepare(copies).selectExpr("* EXCEPT (n_copies)", "explode(sequence(0, n_copies - 1)) AS salt")
-    salted = stations.join(copies, key).selectExpr("* EXCEPT (n_copies)", "pmod(hash(station_id), n_copies) AS salt")
-    on = [key, "salt"]
-    return distribute(salted, *on).join(distribute(shared, *on).hint("merge"), on).drop("salt")
+def packed_by(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """One row per key with `entries`, the structs of its rows' fields, sorted by the first: a day or a week."""
+    entries = F.expr(f"sort_array(collect_list(struct({', '.join(fields)}))) AS entries")
+    return distribute(rows, key).groupBy(key).agg(entries)
 
 
 def station_series(
@@ -123,40 +122,56 @@ def station_series(
         measures = scope.measures or ARCHIVE_MEASURES.get(scope.archive)
     ground, surface = (text_array(ARCHIVE_MEASURES[archive]) for archive in ("ground", "surface"))
     wanted = f"if(archive = 'ground', {ground}, {surface})" if measures is None else text_array(tuple(measures))
-    requests = scope.keep_stations(store.stations if stations is None else stations).selectExpr(
-        "station_id", "archive", "body_id", f"DATE '{first}' AS date_from", f"DATE '{last}' AS date_to",
+    stations = scope.keep_stations(store.stations if stations is None else stations)
+    requests = stations.selectExpr(
+        "station_id",
+        "archive",
+        "body_id",
+        f"DATE '{first}' AS date_from",
+        f"DATE '{last}' AS date_to",
         f"{wanted} AS measures",
     )
     extent = replace(scope, measures=STUDIED_MEASURES if measures is None else measures)
-    return requested_series(store, requests, extent, refine=refine)
+    return requested_series(store, requests, extent, len(scope.stations) or None, refine=refine)
 
 
 def requested_series(
-    store: Store, requests: DataFrame, extent: Scope, *, refine: Refinement | None = None, keep_empty: bool = False
+    store: Store,
+    requests: DataFrame,
+    extent: Scope,
+    n_requests: int | None,
+    *,
+    refine: Refinement | None = None,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Add the packed columns to rows of (station_id, body_id, date_from, date_to, measures, ...).
 
-    Each request has its own period and measures; `extent` spans them all and limits what is scanned. `refine`
-    runs once per station on the levels and once per location on the weather, after the nulls are counted.
-    Requests without any level are dropped unless `keep_empty` is set.
+    Each request has its own period and measures; `extent` spans them all and limits what is scanned. So do the
+    requested ids, if `n_requests` is known to be small. `refine` runs once per station on the levels and once per
+    location on the weather, after the nulls are counted. Requests without any level are dropped unless
+    `keep_empty` is set.
     """
     refine = refine or (lambda frame: frame)
-    measurements = extent.keep_ids(store.measurements).where(extent.covers("measured_on"))
-    levels = packed_days(daily_targets(measurements).withColumnRenamed("measured_on", "day"), "station_id", ["level"])
     kept = [name for name in requests.columns if name not in ("body_id", "measures")]
-    if extent.measures:
-        requests = requests.join(store.water_bodies.select("body_id", "location_id"), "body_id", "left")
-        requests = requests.selectExpr(*kept, "struct(location_id, date_from, date_to, measures) AS site")
-    with_levels = requests.join(levels.hint("merge"), "station_id", "left" if keep_empty else "inner")
-    stations = refine(_level_series(with_levels))
-    if not extent.measures:
-        return stations.select(*kept, "series", "missing", "n_changes", "is_complete")
+    weeks = station_weeks(_only_requested(store.measurements, requests, "station_id", n_requests), extent)
+    levels = packed_by(weeks, "station_id", ["week", "level"]).hint("merge")
 
-    def add_weather(sites: DataFrame) -> DataFrame:
-        weather = refine(_weather_series(sites, store.daily_weather, extent))
-        return weather.withColumnsRenamed({name: f"weather_{name}" for name in ("series", "missing", "is_complete")})
+    def with_levels(rows: DataFrame) -> DataFrame:
+        return refine(_level_series(rows.join(levels, "station_id", "left" if keep_empty else "inner")))
 
-    return join_shared(stations, requests, "site", add_weather).selectExpr(
+    if not extent.measures:
+        return with_levels(requests).selectExpr(*kept, "series", "missing", "n_changes", "is_complete")
+
+    located = requests.join(store.water_bodies.select("body_id", "location_id"), "body_id", "left")
+    weather = _only_requested(store.daily_weather, located, "location_id", n_requests)
+    # Requests with equal `site` share one weather row. Within a struct, a missing location matches itself.
+    located = located.selectExpr(*kept, "struct(location_id, date_from, date_to, measures) AS site")
+    sites = salting.copies_needed(located, "site")
+    stations = with_levels(salting.with_salt(located, sites, "site", kept))
+    shared = refine(_weather_series(sites, weather, extent)).withColumnsRenamed(
+        {name: f"weather_{name}" for name in ("series", "missing", "is_complete")}
+    )
+    return salting.join_copies(stations, shared, "site").selectExpr(
         *kept,
         "map_concat(series, weather_series) AS series",
         "map_concat(missing, weather_missing) AS missing",
@@ -165,18 +180,33 @@ def requested_series(
     )
 
 
+def by_day(packed: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Unpack series into one row per station and day (measured_on). The partitioning is preserved."""
+    columns = ", ".join(f"series['{name}']" for name in names)
+    days = f"inline(arrays_zip(sequence(date_from + 1, date_to), {columns})) AS (measured_on, {', '.join(names)})"
+    rows = packed.where("date_to > date_from").selectExpr("station_id", *keep, days)
+    return rows.selectExpr("station_id", "measured_on", *keep, *names)
+
+
+def _only_requested(table: DataFrame, requests: DataFrame, key: str, n_requests: int | None) -> DataFrame:
+    if n_requests is None or n_requests > MAX_BROADCAST_IDS:
+        return table
+    return table.join(F.broadcast(requests.select(key)), key, "left_semi")
+
+
 def _level_series(stations: DataFrame) -> DataFrame:
     n_days = "datediff(date_to, date_from)"
-    calendar = f"{on_calendar('entries', 'date_from', 'date_to')}.level"
+    calendar = weeks_on_calendar("entries", "level", "date_from", "date_to")
     return (
-        evaluate_once(stations, "levels", calendar, drop="entries")
+        stations.selectExpr("* EXCEPT (entries)", "size(entries) AS n_weeks", f"{calendar} AS levels")
         .transform(evaluate_once, "changes", differences("levels"))
         .transform(evaluate_once, "n_changes", f"{n_days} - {null_count('changes')}")
         .selectExpr(
-            "* EXCEPT (levels, changes)",
+            "* EXCEPT (n_weeks, levels, changes)",
             f"map('level', {without_first('levels')}, 'level_diff', changes) AS series",
             f"map('level', {null_count(without_first('levels'))}, 'level_diff', {n_days} - n_changes) AS missing",
-            f"n_changes = {n_days} AS is_complete",
+            # The first test follows from the second, but lets a filter drop most stations before they are unpacked.
+            f"n_weeks * {DAYS_PER_WEEK} > {n_days} AND n_changes = {n_days} AS is_complete",
         )
     )
 
@@ -184,24 +214,14 @@ def _level_series(stations: DataFrame) -> DataFrame:
 def _weather_series(sites: DataFrame, weather: DataFrame, extent: Scope) -> DataFrame:
     measures = [name for name in MEASURES if name in extent.measures]
     days = weather_days(observed_between(weather, extent, margin_before=1), measures)
-    history = packed_days(days, "location_id", [f"double({name}) AS {name}" for name in measures])
+    history = packed_by(days, "location_id", ["day", *(f"double({name}) AS {name}" for name in measures)])
     columns = ", ".join(f"'{name}', days.{name}" for name in measures)
+    wanted = f"map_filter(map({columns}), (name, _) -> array_contains(site.measures, name))"
     return (
         sites.selectExpr("*", "site.location_id")
         .join(history.hint("merge"), "location_id", "left")
         .selectExpr(*sites.columns, f"{on_calendar('entries', '(site.date_from + 1)', 'site.date_to')} AS days")
-        .transform(
-            evaluate_once, "series", f"map_filter(map({columns}), (name, _) -> array_contains(site.measures, name))",
-            drop="days",
-        )
+        .transform(evaluate_once, "series", wanted, drop="days")
         .selectExpr("*", f"transform_values(series, (name, daily) -> {null_count('daily')}) AS missing")
         .selectExpr("*", "forall(map_values(missing), n -> n = 0) AS is_complete")
     )
-
-
-def by_day(packed: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Unpack series into one row per station and day (measured_on). The partitioning is preserved."""
-    columns = ", ".join(f"series['{name}']" for name in names)
-    days = f"inline(arrays_zip(sequence(date_from + 1, date_to), {columns})) AS (measured_on, {', '.join(names)})"
-    rows = packed.where("date_to > date_from").selectExpr("station_id", *keep, days)
-    return rows.selectExpr("station_id", "measured_on", *keep, *names)

@@ -98,7 +98,8 @@ def linked_to_sites(water: dict[str, DataFrame], entries: DataFrame, sites: Data
     serving = weather_sites.serving_entries(entries).select(*BODY, *weather_sites.SITE)
     serving = serving.join(sites.selectExpr(*weather_sites.SITE, "location_id AS site_id"), weather_sites.SITE)
     bodies = water["water_bodies"].join(serving, BODY, "left")
-    stations = water["stations"].join(bodies.where("provider = 'sensor'").select("body_id", "site_id"), "body_id", "left")
+    moves = bodies.where("provider = 'sensor'").select("body_id", "site_id")
+    stations = water["stations"].join(moves, "body_id", "left")
     return water | {
         "water_bodies": bodies.withColumn("location_id", F.coalesce("site_id", "location_id")),
         "stations": stations.withColumn("location_id", F.coalesce("site_id", "location_id")),

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from gaugeloom.functions import metrics
 from gaugeloom.operators.keyed import distribute
 from gaugeloom.session import cached, output_folder, run_together
-from gaugeloom.sources.results import DAILY_ARRAYS, FOLD, modelled_changes, read_results, stored_folds, unreadable_results
+from gaugeloom.sources.results import (
+    DAILY_ARRAYS,
+    FOLD,
+    modelled_changes,
+    read_results,
+    stored_folds,
+    unreadable_results,
+)
 
 
 def flatten_results(spark: SparkSession, data_dir: str, *, out: str | None = None, **only: Sequence) -> DataFrame:
@@ -23,7 +30,9 @@ def flatten_results(spark: SparkSession, data_dir: str, *, out: str | None = Non
     runs = read_results(spark, data_dir)
     folder = output_folder(spark, out, "flat-results")
     with cached(stored_folds(runs, **only)) as folds:
-        table = folds.selectExpr(*FOLD, "r2", "fit_seconds", "predict_seconds", "array_size(y_test) AS n_test", "n_features")
+        table = folds.selectExpr(
+            *FOLD, "r2", "fit_seconds", "predict_seconds", "array_size(y_test) AS n_test", "n_features"
+        )
         days = folds.selectExpr(*FOLD, *(f"coalesce({name}, array()) AS {name}" for name in DAILY_ARRAYS))
         days = days.selectExpr(*FOLD, f"posexplode(arrays_zip({', '.join(DAILY_ARRAYS)})) AS (day_no, day)")
         run_together(
@@ -39,6 +48,7 @@ def analyse_methods(spark: SparkSession, data_dir: str, *, out: str | None = Non
     """Summarise each run: mean and spread of r2 per method and horizon, with each method's mean times."""
     times = ("fit_seconds", "predict_seconds")
     of_method = "OVER (PARTITION BY run_id, ml_type, method)"
+    mean_times = (f"try_divide(sum({name}.total) {of_method}, sum({name}.n) {of_method}) AS {name}" for name in times)
     return (
         _scored_folds(spark, data_dir, out, only)
         .groupBy("run_id", "ml_type", "method", "horizon")
@@ -48,7 +58,7 @@ def analyse_methods(spark: SparkSession, data_dir: str, *, out: str | None = Non
             F.stddev_samp("r2").alias("r2_sd"),
             *(F.expr(f"struct(sum({name}) AS total, count({name}) AS n) AS {name}") for name in times),
         )
-        .withColumns({name: F.expr(f"try_divide(sum({name}.total) {of_method}, sum({name}.n) {of_method})") for name in times})
+        .selectExpr(f"* EXCEPT ({', '.join(times)})", *mean_times)
     )
 
 
@@ -61,7 +71,9 @@ def analyse_sensors(spark: SparkSession, data_dir: str, *, out: str | None = Non
     )
 
 
-def forecast_comparison_series(spark: SparkSession, data_dir: str, *, out: str | None = None, **only: Sequence) -> DataFrame:
+def forecast_comparison_series(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, **only: Sequence
+) -> DataFrame:
     """Lay out true against predicted changes and levels, day by day, for each model's last fold.
 
     level_pred is the level rebuilt over the model's horizon; level_cumulative adds up all predicted changes from
@@ -92,7 +104,9 @@ def regression_metrics(spark: SparkSession, data_dir: str, **only: Sequence) ->
             f"{metrics.mean_squared_error('change_true', 'change_pred')} AS mse",
             f"{metrics.r2('change_true', 'change_pred')} AS r2",
         )
-        .selectExpr(*FOLD, "n", "mse", "sqrt(mse) AS rmse", f"{metrics.adjusted_r2('r2', 'n', 'n_features')} AS r2_adjusted")
+        .selectExpr(
+            *FOLD, "n", "mse", "sqrt(mse) AS rmse", f"{metrics.adjusted_r2('r2', 'n', 'n_features')} AS r2_adjusted"
+        )
     )
 
 

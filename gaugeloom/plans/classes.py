@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gaugeloom.domain import RIVERS, STUDY, Scope
 from gaugeloom.functions import bins
+from gaugeloom.functions.bins import N_CLASSES
 from gaugeloom.operators import binning
-from gaugeloom.operators.binning import N_CLASSES
 from gaugeloom.operators.series import by_day, level_changes, station_series
 from gaugeloom.session import checkpoint, output_folder
 from gaugeloom.sources.tables import Store
@@ -79,7 +79,9 @@ def rounded_class_frequencies(
     absolute, relative = bins.nearest_multiple("level", level_step), bins.nearest_multiple("level_diff", change_step)
     return (
         level_changes(Store(spark, data_dir), scope)
-        .selectExpr("station_id", f"stack(2, 'absolute', {absolute}, 'relative', {relative}) AS (value_kind, class_value)")
+        .selectExpr(
+            "station_id", f"stack(2, 'absolute', {absolute}, 'relative', {relative}) AS (value_kind, class_value)"
+        )
         .where("class_value IS NOT NULL")
         .groupBy("station_id", "value_kind", "class_value")
         .agg(F.count("*").alias("n_days"))

@@ -34,6 +34,11 @@ def weather_correlations(spark: SparkSession, data_dir: str, *, scope: Scope = S
     return correlation.correlations(station_series(Store(spark, data_dir), scope))
 
 
+def correlation_distances(spark: SparkSession, data_dir: str, *, scope: Scope = STUDY) -> DataFrame:
+    """Measure how differently two of a station's variables correlate with all others; near zero means redundant."""
+    return correlation.profile_distances(station_series(Store(spark, data_dir), scope))
+
+
 def cluster_correlated_measures(
     spark: SparkSession, data_dir: str, *, scope: Scope = STUDY, cut_share: float = 0.5
 ) -> DataFrame:

@@ -135,6 +135,20 @@ def multinomial_nb_classification(spark: SparkSession, data_dir: str, *, scope:
     return naive_bayes.multinomial_predictions(rows, len(HAND_PICKED))
 
 
+def feature_importances(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    method: str = "forest",
+    ml_type: str = "reg",
+    scope: Scope = STUDY,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Show what moves each station's level: every hand-picked feature's share of a tree model's gain."""
+    fits = model_table.holdout_fits(model_rows(Store(spark, data_dir), scope), Method(method, ml_type), seed)
+    return model_table.feature_importances(fits)
+
+
 def grid_search(
     spark: SparkSession,
     data_dir: str,
@@ -142,15 +156,18 @@ def grid_search(
     method: str = "tree",
     ml_type: str = "reg",
     grid: Grid | None = None,
+    n_candidates: int | None = None,
     scope: Scope = STUDY,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tune any method per station by trying every setting of a grid under cross-validation on the training rows.
 
-    `grid` maps settings to the values to try and defaults to the method's own.
+    `grid` maps settings to the values to try and defaults to the method's own. With `n_candidates` the search
+    is randomised, and tries only that many settings.
     """
     chosen = Method(method, ml_type, grid=grid)
-    return model_table.grid_search(model_rows(Store(spark, data_dir), scope, scaled=chosen.scaled), chosen, seed)
+    rows = model_rows(Store(spark, data_dir), scope, scaled=chosen.scaled)
+    return model_table.grid_search(rows, chosen, n_candidates, seed)
 
 
 def grid_search_neighbors(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:

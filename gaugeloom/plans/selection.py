@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,20 +18,15 @@ from gaugeloom.domain import (
     WELLS,
     Scope,
 )
-from gaugeloom.functions.bins import rounded
 from gaugeloom.operators import binning, genetic, relief, scoring
-from gaugeloom.operators.blocks import Block, per_group, per_row
-from gaugeloom.operators.features import LEVEL_SERIES, FeatureGrid, FeatureValues
+from gaugeloom.operators.features import FeatureGrid
 from gaugeloom.operators.genetic import ElitistSearch, TournamentSearch
 from gaugeloom.operators.grids import complete_grids, filled_grids, holdout_features
-from gaugeloom.operators.keyed import rank_within
-from gaugeloom.operators.model_table import HAND_PICKED, model_rows, with_target
+from gaugeloom.operators.model_table import HAND_PICKED, model_rows
 from gaugeloom.operators.series import station_series
 from gaugeloom.session import output_folder
 from gaugeloom.sources.tables import Store
 
-_WEIGHTS = "feature string, weight double"
-
 
 def regression_f_scores(spark: SparkSession, data_dir: str, *, scope: Scope = STUDY) -> DataFrame:
     """Score every grid feature of every complete station by its linear relation to the daily level change."""
@@ -46,7 +40,12 @@ def anova_f_scores(spark: SparkSession, data_dir: str, *, scope: Scope = STUDY)
 
 
 def select_k_best(
-    spark: SparkSession, data_dir: str, *, scope: Scope = STUDY, horizons: Sequence[int] = HORIZONS, k: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: Scope = STUDY,
+    horizons: Sequence[int] = HORIZONS,
+    k: int | None = None,
 ) -> DataFrame:
     """Pick each station's best features per forecast horizon, barring level changes not yet known by then.
 
@@ -82,54 +81,27 @@ def select_holdout_features(
 
 def relief_weights(spark: SparkSession, data_dir: str, *, scope: Scope = STUDY) -> DataFrame:
     """Weigh the hand-picked features by how much more they differ from the nearest day of another class."""
-
-    def weigh(station: Block) -> dict:
-        weights = relief.relief(station["features"], station["actual"])
-        return {"feature_no": np.arange(len(weights)) + 1, "weight": weights}
-
-    rows = with_target(model_rows(Store(spark, data_dir), scope, scaled=True), "cls")
-    return per_group(rows, ["station_id"], ["measured_on"], weigh, "feature_no int, weight double")
+    return relief.table_weights(model_rows(Store(spark, data_dir), scope, scaled=True))
 
 
 def relieff_weights(
     spark: SparkSession, data_dir: str, *, scope: Scope = WELLS, horizon: int = DEFAULT_HORIZON, n_features: int = 20
 ) -> DataFrame:
     """Weigh all grid features for classification by ten nearest days per class, and mark the best."""
-
-    def weigh(row: Block) -> dict:
-        values = FeatureValues.of_grid(row)
-        return {"feature": values.names, "weight": relief.relieff(values.by_day(), row["labels"][-len(values.change) :])}
-
-    stations = complete_grids(Store(spark, data_dir), scope, FeatureGrid(horizon=horizon), tasks_per_core=4)
-    labelled = binning.with_edges(stations).selectExpr("station_id", "series", "grid", f"{binning.LABELS} AS labels")
-    return scoring.flag_best(per_row(labelled, ["station_id"], weigh, _WEIGHTS), "weight", n_features, "is_selected")
+    weights = relief.grid_weights(_searched_grids(spark, data_dir, scope, horizon), "cls")
+    return scoring.flag_best(weights, "weight", n_features, "is_selected")
 
 
 def relieff_gappy_weights(spark: SparkSession, data_dir: str, *, scope: Scope = STUDY) -> DataFrame:
     """Weigh weather measures for classification without filling their gaps, for stations with a year of changes."""
-
-    def weigh(row: Block) -> dict:
-        has_label = np.isfinite(row["labels"])
-        measures = [name for name in row["series"] if name not in LEVEL_SERIES]
-        x = np.column_stack([row["series"][name][has_label] for name in measures])
-        return {"feature": measures, "weight": relief.relieff_with_gaps(x, row["labels"][has_label])}
-
-    stations = station_series(Store(spark, data_dir), scope).where(f"n_changes >= {DAYS_PER_YEAR}")
-    labelled = binning.with_edges(stations).selectExpr("station_id", "series", f"{binning.LABELS} AS labels")
-    return per_row(labelled, ["station_id"], weigh, _WEIGHTS)
+    return relief.measure_weights(station_series(Store(spark, data_dir), scope).where(f"n_changes >= {DAYS_PER_YEAR}"))
 
 
 def rrelieff_weights(
     spark: SparkSession, data_dir: str, *, scope: Scope = WELLS, horizon: int = DEFAULT_HORIZON, n_features: int = 30
 ) -> DataFrame:
     """Weigh all grid features for regression by how their differences go with the target's, and mark the best."""
-
-    def weigh(row: Block) -> dict:
-        values = FeatureValues.of_grid(row)
-        return {"feature": values.names, "weight": relief.rrelieff(values.by_day(), values.change)}
-
-    stations = complete_grids(Store(spark, data_dir), scope, FeatureGrid(horizon=horizon), tasks_per_core=4)
-    weights = per_row(stations.select("station_id", "series", "grid"), ["station_id"], weigh, _WEIGHTS)
+    weights = relief.grid_weights(_searched_grids(spark, data_dir, scope, horizon), "reg")
     return scoring.flag_best(weights, "weight", n_features, "is_selected")
 
 
@@ -140,22 +112,12 @@ def feature_subset_errors(
 
     A mask has a 1 or 0 for each hand-picked feature. By default: each alone, all but each, and all.
     """
-    n_features = len(HAND_PICKED)
-    alone, all_but = (
-        [rest * place + one + rest * (n_features - place - 1) for place in range(n_features)] for one, rest in ("10", "01")
-    )
-    masks = sorted(set(masks or [*alone, *all_but, "1" * n_features]))
-    if any(len(mask) != n_features or set(mask) | {"0"} != {"0", "1"} for mask in masks):
-        raise ValueError(f"a mask is {n_features} characters 0 or 1, with at least one 1")
-
-    def score(station: Block) -> dict:
-        fitness = genetic.linear_fitness(station["features"].T, station["actual"])
-        return {"mask": masks, "cv_error": [fitness(np.flatnonzero([used == "1" for used in mask])) for mask in masks]}
-
-    rows = with_target(model_rows(Store(spark, data_dir), scope), "reg")
-    errors = per_group(rows, ["station_id"], ["measured_on"], score, "mask string, cv_error double")
-    best_first = f"{rounded('cv_error', 9)}, length(replace(mask, '0')), mask"
-    return errors.selectExpr("*", f"{rank_within(['station_id'], best_first)} = 1 AS is_best")
+    size = len(HAND_PICKED)
+    one_differs = (rest * at + one + rest * (size - at - 1) for one, rest in ("10", "01") for at in range(size))
+    masks = sorted(set(masks or [*one_differs, "1" * size]))
+    if any(len(mask) != size or set(mask) | {"0"} != {"0", "1"} for mask in masks):
+        raise ValueError(f"a mask is {size} characters 0 or 1, with at least one 1")
+    return genetic.subset_errors(model_rows(Store(spark, data_dir), scope), masks)
 
 
 def genetic_selection_elitist(
@@ -172,7 +134,7 @@ def genetic_selection_elitist(
     `settings` are those of ElitistSearch. Returns every generation's best set and errors.
     """
     search = ElitistSearch(**settings)
-    stations = complete_grids(Store(spark, data_dir), scope, FeatureGrid(horizon=horizon), tasks_per_core=4)
+    stations = _searched_grids(spark, data_dir, scope, horizon)
     return genetic.search_history(stations, search, seed).selectExpr(
         "station_id", "generation + 1 AS generation", "selected", "min_error AS best_error", "mean_error"
     )
@@ -194,17 +156,11 @@ def genetic_selection_tournament(
     and returns each station's best set ever seen.
     """
     search = TournamentSearch(**settings)
-    stations = complete_grids(Store(spark, data_dir), scope, FeatureGrid(horizon=horizon), tasks_per_core=4)
-    history = (output_folder(spark, out, "genetic-search") / "generations").write_once(
-        genetic.search_history(stations, search, seed)
-    )
-    standing = f"if(min_error IS NULL, NULL, struct({rounded('min_error', 12)}, size(selected), generation))"
-    return (
-        history.groupBy("station_id")
-        .agg(
-            F.expr(f"min_by(selected, {standing}) AS selected"),
-            F.min("min_error").alias("best_error"),
-            F.min_by("min_error", "generation").alias("start_error"),
-            F.max("generation").alias("n_generations"),
-        )
-    )
+    stations = _searched_grids(spark, data_dir, scope, horizon)
+    table = output_folder(spark, out, "genetic-search") / "generations"
+    return genetic.best_ever(table.write_once(genetic.search_history(stations, search, seed)))
+
+
+def _searched_grids(spark: SparkSession, data_dir: str, scope: Scope, horizon: int) -> DataFrame:
+    """Complete stations in extra-small partitions, since each one takes a sizeable part of a second."""
+    return complete_grids(Store(spark, data_dir), scope, FeatureGrid(horizon=horizon), tasks_per_core=4)

@@ -63,7 +63,8 @@ def lags_and_rolling_means(
         "lagged_change_means": [Feature("level_diff", horizon, window) for window in windows],
     }
     daily = _daily_features(Store(spark, data_dir), scope, [feature for group in arrays.values() for feature in group])
-    return daily.selectExpr("station_id", "measured_on", *(f"{feature_array(of)} AS {name}" for name, of in arrays.items()))
+    columns = (f"{feature_array(features)} AS {name}" for name, features in arrays.items())
+    return daily.selectExpr("station_id", "measured_on", *columns)
 
 
 def normalised_series(spark: SparkSession, data_dir: str, *, scope: Scope = STUDY) -> DataFrame:

@@ -5,7 +5,8 @@ WITH smoothing AS (
     FROM (SELECT station_id, feature_no, var_pop(x) AS spread FROM model_cells WHERE NOT is_test GROUP BY ALL)
     GROUP BY station_id
 ), normals AS (
-    SELECT station_id, label AS candidate, feature_no, count(*) AS n, avg(x) AS centre, var_pop(x) + max(extra) AS spread
+    SELECT station_id, label AS candidate, feature_no, count(*) AS n, avg(x) AS centre,
+           var_pop(x) + max(extra) AS spread
     FROM model_cells JOIN smoothing USING (station_id)
     WHERE NOT is_test
     GROUP BY ALL

@@ -1,7 +1,8 @@
 -- Ten bins of equal width over each station's levels.
 -- uses: level_series
 WITH levels AS (
-    SELECT station_id, level, min(level) OVER (PARTITION BY station_id) AS lo, max(level) OVER (PARTITION BY station_id) AS hi
+    SELECT station_id, level, min(level) OVER (PARTITION BY station_id) AS lo,
+           max(level) OVER (PARTITION BY station_id) AS hi
     FROM level_series
     WHERE level IS NOT NULL
 )

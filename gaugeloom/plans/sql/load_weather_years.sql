@@ -12,7 +12,8 @@ WITH days AS (
     FROM days
 ), numbers AS (
     SELECT *, map_from_entries(list_transform(
-               list_filter(list_distinct(json_keys(record)), lambda k: json_type(record -> k) IN ('BIGINT', 'UBIGINT', 'DOUBLE')),
+               list_filter(list_distinct(json_keys(record)),
+                   lambda k: json_type(record -> k) IN ('BIGINT', 'UBIGINT', 'DOUBLE')),
                lambda k: {'key': k, 'value': CAST(record ->> k AS DOUBLE)})) AS number,
            number['precipAccumulation'] IS NOT NULL AND (record ->> 'precipType') = 'snow' AS is_snow
     FROM records

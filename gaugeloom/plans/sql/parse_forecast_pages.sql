@@ -18,7 +18,8 @@ WITH pages AS (
 ), fields AS (
     SELECT page_id,
            try_cast(script.stamp AS BIGINT) AS forecast_time,
-           list_transform(clocks, lambda c: CAST(epoch(forecast_date) AS BIGINT) - try_cast(script.shift AS BIGINT) * 3600
+           list_transform(clocks, lambda c: CAST(epoch(forecast_date) AS BIGINT)
+               - try_cast(script.shift AS BIGINT) * 3600
                + try_cast(c.h AS BIGINT) * 3600 + try_cast(c.m AS BIGINT) * 60 + if(c.half = 'pm', 43200, 0)) AS times,
            lower(page.label) AS precipitation_type,
            trim(page.amount || ' ' || page.unit) AS precipitation,

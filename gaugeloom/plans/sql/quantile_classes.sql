@@ -9,6 +9,7 @@ WITH bins AS (
     SELECT *, CAST(len(list_filter(edges[2:-2], lambda edge: edge <= v)) AS INTEGER) AS label
     FROM level_changes JOIN bins USING (station_id)
 )
-SELECT station_id, measured_on, label, edges[label + 1] AS lower_edge, coalesce(edges[label + 2], edges[1]) AS upper_edge,
+SELECT station_id, measured_on, label, edges[label + 1] AS lower_edge,
+       coalesce(edges[label + 2], edges[1]) AS upper_edge,
        (lower_edge + upper_edge) / 2 AS midpoint
 FROM labelled

@@ -6,7 +6,8 @@ WITH specs AS (
 ), ranges AS (
     SELECT site, try_cast(left(spec, 10) AS DATE) AS first_day, try_cast(right(spec, 10) AS DATE) AS last_day
     FROM specs
-    QUALIFY bool_and(coalesce(regexp_full_match(spec, '\d{4}-\d\d-\d\d(:\d{4}-\d\d-\d\d)?') AND first_day <= last_day, false))
+    QUALIFY bool_and(coalesce(regexp_full_match(spec, '\d{4}-\d\d-\d\d(:\d{4}-\d\d-\d\d)?') AND first_day <= last_day,
+        false))
         OVER (PARTITION BY entry_id)
 )
 SELECT DISTINCT site, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS forecast_date

@@ -13,7 +13,8 @@ WITH sensors AS (
            unnest(json_keys(part -> 'methods')) AS method, unnest(part -> '$.methods.*') AS part
     FROM horizons
 ), folds AS (
-    SELECT * EXCLUDE (part), coalesce(json_array_length(part -> '$.feature_selection.selected'), n_shared) AS n_features,
+    SELECT * EXCLUDE (part), coalesce(json_array_length(part -> '$.feature_selection.selected'),
+           n_shared) AS n_features,
            unnest(json_keys(part -> 'cv')) AS k, unnest(part -> '$.cv.*') AS part
     FROM methods
 )

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeloom.domain import ALL_TIME, MEASURES, RIVERS, STUDY, TARGET, Scope
-from gaugeloom.functions.arrays import on_calendar
-from gaugeloom.operators import series, stations
+from gaugeloom.domain import ALL_TIME, MEASURES, RIVERS, STUDY, Scope
+from gaugeloom.operators import calendars, stations
 from gaugeloom.operators.locations import PLACE
+from gaugeloom.operators.series import DAILY_COLUMNS
 from gaugeloom.sources.tables import Store
 
 YEARLY_BODY_SUMMARY = """
@@ -28,13 +28,6 @@ JOIN water_bodies AS b ON b.body_id = s.body_id
 GROUP BY ALL
 """
 
-# The columns that daily_levels offers, each as an aggregate over one station day's readings.
-DAILY_COLUMNS = {
-    "level": f"max_by({TARGET}, if({TARGET} IS NULL, NULL, measurement_id))",
-    "flow": "max_by(flow, if(flow IS NULL, NULL, measurement_id))",
-    "n_readings": "count(*)",
-}
-
 
 def adhoc_store_sql(spark: SparkSession, data_dir: str, *, statement: str = YEARLY_BODY_SUMMARY) -> DataFrame:
     """Answer any SQL query over the store's tables; by default a yearly summary per water body."""
@@ -87,22 +80,7 @@ def daily_levels(
     """
     if not columns or not set(columns) <= set(DAILY_COLUMNS):
         raise ValueError(f"columns must be among {list(DAILY_COLUMNS)}")
-    store = Store(spark, data_dir)
-    days = (
-        scope.keep_ids(store.measurements)
-        .where(scope.covers("measured_on"))
-        .groupBy("station_id", F.col("measured_on").alias("day"))
-        .agg(*(F.expr(f"{DAILY_COLUMNS[name]} AS {name}") for name in columns))
-    )
-    calendar = on_calendar("entries", "date_from", "date_to")
-    return (
-        series.packed_days(days, "station_id", columns)
-        .join(scope.keep_stations(store.stations).select("station_id", "archive"), "station_id")
-        .selectExpr("*", *series.whole_years(scope))
-        .selectExpr("station_id", "archive", "date_from", f"posexplode({calendar}) AS (place, entry)")
-        .selectExpr("station_id", "date_from + place AS measured_on", "archive", *(f"entry.{name}" for name in columns))
-        .fillna(0, [name for name in columns if name == "n_readings"])
-    )
+    return calendars.level_calendars(Store(spark, data_dir), scope, columns)
 
 
 def station_weather(spark: SparkSession, data_dir: str, *, scope: Scope = STUDY) -> DataFrame:
@@ -110,18 +88,4 @@ def station_weather(spark: SparkSession, data_dir: str, *, scope: Scope = STUDY)
 
     A scope without measures gives all of them; an open date bound extends to a whole year.
     """
-    store = Store(spark, data_dir)
-    measures = scope.measures or MEASURES
-    days = series.weather_days(series.observed_between(store.daily_weather, scope, margin_before=0), measures)
-    calendars = (
-        series.packed_days(days, "location_id", measures)
-        .selectExpr("*", *series.whole_years(scope))
-        .selectExpr("location_id", "date_from", f"{on_calendar('entries', 'date_from', 'date_to')} AS days")
-    )
-    served = scope.keep_stations(store.stations).select("station_id", "body_id")
-    served = served.join(store.water_bodies.select("body_id", "location_id"), "body_id")
-    return (
-        series.join_shared(served, served, "location_id", lambda used: used.join(calendars.hint("merge"), "location_id"))
-        .selectExpr("station_id", "date_from", "posexplode(days) AS (place, entry)")
-        .selectExpr("station_id", "date_from + place AS weather_day", *(f"entry.{name}" for name in measures))
-    )
+    return calendars.weather_calendars(Store(spark, data_dir), scope, scope.measures or MEASURES)

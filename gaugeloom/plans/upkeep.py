@@ -93,11 +93,15 @@ def append_new_measurements(spark: SparkSession, data_dir: str, *, out: str | No
     store = Store(spark, data_dir)
     folder = output_folder(spark, out, "appended-measurements")
     working_copy = table_folder(folder, "measurements")
-    stored = working_copy.write_once(store.measurements)
     parsed = station_csv.parse_station_files(current_files(read_landed(spark, data_dir), "station_csv"))
+    stored, incoming = run_together(
+        spark,
+        lambda: working_copy.write_once(store.measurements),
+        lambda: checkpoint(merging.incoming_days(station_csv.loaded_lines(parsed))),
+    )
     outcomes, last_id = run_together(
         spark,
-        lambda: checkpoint(merging.measurement_outcomes(station_csv.loaded_lines(parsed), stored, store.stations)),
+        lambda: checkpoint(merging.measurement_outcomes(incoming, stored, store.stations)),
         lambda: highest("measurement_id", stored),
     )
     inserted = number_rows(outcomes.where("outcome = 'inserted'"), STATION_DAY, "measurement_id", after=last_id)

@@ -34,20 +34,26 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
-    """Partitions for a stage whose cost is computation, which adaptive coalescing cannot see in its bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, per_core * spark.sparkContext.defaultParallelism)
+    """Partitions for a stage whose cost is computation, which adaptive coalescing cannot see in its bytes.
+
+    That is at least spark.sql.shuffle.partitions, except that one machine does not need Spark's default of 200.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    shuffle_partitions = spark.conf.get(setting, "1") if _is_local(spark) else spark.conf.get(setting)
+    return max(int(shuffle_partitions), per_core * spark.sparkContext.defaultParallelism)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """This application's folder under spark.checkpoint.dir. Only a local session may leave that unset."""
+    """The folder that spark.checkpoint.dir names. Only a local session may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gaugeloom-"))
-    return Folder(spark, context.getCheckpointDir())
+        path = tempfile.mkdtemp(prefix="gaugeloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
+    return Folder(spark, path)
 
 
 def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder:
@@ -88,5 +94,9 @@ def ship_package(spark: SparkSession) -> None:
             bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     target = shared_folder(spark) / f"{package.name}-{uuid.uuid4().hex}.zip"
     target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.path)
+    spark.sparkContext.addPyFile(target.uri)
     _contexts_with_package.add(spark.sparkContext)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -16,7 +16,7 @@ FOLD = ["run_id", "station_id", "ml_type", "horizon", "method", "fold"]
 # The arrays of a fold, by test day: predicted and true change (or class), true level, and the classes' midpoints.
 DAILY_ARRAYS = ("y_pred", "y_test", "ya_test", "y_pred_reg", "y_test_reg")
 
-_MODELLED_FOLDS = "transform(map_entries(cv), fold -> if(fold.value.modelling IS NULL, NULL, try_cast(fold.key AS int)))"
+_MODELLED_FOLDS = "try_cast(map_keys(map_filter(cv, (_, fold) -> fold.modelling IS NOT NULL)) AS array<int>)"
 
 
 def results_type(arrays: Sequence[str]) -> str:
@@ -56,8 +56,9 @@ def stored_folds(
     methods; an empty list keeps all.
     """
     keys = FOLD[:4]
+    document = parsed_json("results_json", results_type(arrays))
     folds = (
-        runs.selectExpr("run_id", f"explode({parsed_json('results_json', results_type(arrays))}.sensors) AS (code, sensor)")
+        runs.selectExpr("run_id", f"explode({document}.sensors) AS (code, sensor)")
         .selectExpr("run_id", "try_cast(code AS bigint) AS station_id", "explode(sensor.types) AS (ml_type, of_type)")
         .selectExpr(*keys[:3], "explode(of_type.horizons) AS (days, of_horizon)")
         .selectExpr(
@@ -67,9 +68,8 @@ def stored_folds(
             "of_horizon.methods",
         )
         .selectExpr(*keys, "n_shared", "explode(methods) AS (method, of_method)")
-        .selectExpr(
-            *keys, "method", "coalesce(array_size(of_method.feature_selection.selected), n_shared) AS n_features", "of_method.cv"
-        )
+        .selectExpr("*", "coalesce(array_size(of_method.feature_selection.selected), n_shared) AS n_features")
+        .selectExpr(*keys, "method", "n_features", "of_method.cv")
         .selectExpr("*", f"array_max({_MODELLED_FOLDS}) AS last_fold")
         .selectExpr("* EXCEPT (cv)", "explode(cv) AS (number, entry)")
         .selectExpr(

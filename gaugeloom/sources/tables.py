@@ -5,6 +5,7 @@ Table NAME lies at FOLDER/NAME.parquet, as one file or as a folder of files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from functools import cached_property, partial
 
@@ -119,6 +120,6 @@ class Store:
     def sql(self, statement: str) -> DataFrame:
         """Run a query that names the store's tables. They stay registered as temporary views."""
         for name in STORE_SCHEMAS:
-            if name in statement.lower():
+            if re.search(rf"\b{name}\b", statement, re.IGNORECASE):
                 self.table(name).createOrReplaceTempView(name)
         return self.spark.sql(statement)

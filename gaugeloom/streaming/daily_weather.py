@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeloom.domain import MEASURES
+from gaugeloom.functions.dates import epoch_seconds, nearest_day
 from gaugeloom.functions.json_text import parsed_json
 from gaugeloom.operators.keyed import evaluate_once
 from gaugeloom.session import cached, run_together
 from gaugeloom.sources.folders import Folder
 from gaugeloom.sources.tables import SCHEMAS
 from gaugeloom.sources.weather_json import HOUR_RECORD, daily_rollup
-from gaugeloom.streaming.jobs import BatchwiseJob
+from gaugeloom.streaming.jobs import BatchwiseJob, StreamJob
 from gaugeloom.streaming.upserts import UpsertTable
 
 MAX_DELAY_HOURS = 24
 
 LOCATION_DAY = ["location_id", "weather_day"]
 _ROLLED_UP = [name for name in MEASURES if name not in ("day_time", "sun_duration", "snow_depth")]
+_KEY_SCHEMA = "location_id bigint, weather_day date"
+_DAY_SCHEMA = f"{_KEY_SCHEMA}, n_hours bigint, {', '.join(f'{name} double' for name in _ROLLED_UP)}"
 
 
 def checked_readings(readings: DataFrame, max_delay_hours: int = MAX_DELAY_HOURS) -> DataFrame:
@@ -35,44 +39,66 @@ class DailyWeather(BatchwiseJob):
     """From a stream of hourly readings, keeps each location's days up to date in `daily_weather`.
 
     Each reading is stored once in `readings`, and the days that a batch touches are rolled up anew from there.
-    Lateness is judged by a reading's own send time, so the result does not depend on when it arrives. Late and
+    Lateness follows from a reading's own send time, so the result does not depend on when it arrives. Late and
     unreadable readings also go to `set_aside`.
     """
 
     def __init__(self, folder: Folder, max_delay_hours: int = MAX_DELAY_HOURS):
         super().__init__(folder)
         self.max_delay_hours = max_delay_hours
-        day = "location_id bigint, weather_day date"
-        self.readings = UpsertTable(
-            folder / "readings",
-            f"reading_id bigint, {day}, hour {HOUR_RECORD}",
-            ["reading_id"],
-            cluster_by="weather_day",
-        )
-        self.set_aside = UpsertTable(
-            folder / "set_aside", f"{SCHEMAS['weather_hours']}, problem string", ["reading_id"]
-        )
-        self.days = UpsertTable(
-            folder / "daily_weather",
-            f"{day}, n_hours bigint, {', '.join(f'{name} double' for name in _ROLLED_UP)}",
-            LOCATION_DAY,
-            cluster_by="weather_day",
-        )
+        readings = f"reading_id bigint, {_KEY_SCHEMA}, hour {HOUR_RECORD}"
+        set_aside = f"{SCHEMAS['weather_hours']}, problem string"
+        self.readings = UpsertTable(folder / "readings", readings, ["reading_id"], cluster_by="weather_day")
+        self.set_aside = UpsertTable(folder / "set_aside", set_aside, ["reading_id"])
+        self.days = UpsertTable(folder / "daily_weather", _DAY_SCHEMA, LOCATION_DAY, cluster_by="weather_day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(checked_readings(batch.distinct(), self.max_delay_hours)) as checked:
             usable = checked.where("problem IS NULL").select("reading_id", *LOCATION_DAY, "hour")
+            unusable = checked.where("problem IS NOT NULL").drop("weather_day", "hour")
             (first, last), *_ = run_together(
                 self.folder.spark,
                 usable.agg(F.min("weather_day"), F.max("weather_day")).first,
                 lambda: self.readings.upsert(usable, batch_id),
-                lambda: self.set_aside.upsert(checked.where("problem IS NOT NULL").drop("weather_day", "hour"), batch_id),
+                lambda: self.set_aside.upsert(unusable, batch_id),
             )
         touched = self.readings.written_by(batch_id).select(*LOCATION_DAY).distinct()
         readings = self.readings.read(
             lambda rows: rows.where(F.col("weather_day").between(first, last)).join(touched, LOCATION_DAY, "left_semi")
         )
-        self.days.upsert(readings.groupBy(*LOCATION_DAY).agg(F.count("*").alias("n_hours"), *daily_rollup("hour")), batch_id)
+        self.days.upsert(_rolled_up(readings.groupBy(*LOCATION_DAY)), batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read().drop("batch_id")
+
+
+class ClosedDays(StreamJob):
+    """The same rollup for readers that want each day once and final: appends it to `closed_days` when it is over.
+
+    A day is over once the feed has moved on further than a reading may be late. The watermark then also releases
+    its state. Unlike DailyWeather, this relies on readings arriving in the order in which they were sent.
+    """
+
+    def __init__(self, folder: Folder, max_delay_hours: int = MAX_DELAY_HOURS):
+        super().__init__(folder)
+        self.max_delay_hours = max_delay_hours
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        days = _rolled_up(
+            checked_readings(stream, self.max_delay_hours)
+            .where("problem IS NULL")
+            .withColumn("event_time", F.expr(f"timestamp_seconds({epoch_seconds('observed_at')})"))
+            .withWatermark("event_time", f"{self.max_delay_hours + 1} hours")
+            .dropDuplicates(["reading_id", "event_time"])
+            .groupBy("location_id", F.window("event_time", "1 day"))
+        )
+        day = f"{nearest_day('unix_seconds(window.start)')} AS weather_day"
+        closed = days.selectExpr("* EXCEPT (window)", day)
+        return closed.writeStream.format("parquet").option("path", (self.folder / "closed_days").path)
+
+    def result(self) -> DataFrame:
+        return (self.folder / "closed_days").read(_DAY_SCHEMA)
+
+
+def _rolled_up(readings: GroupedData) -> DataFrame:
+    return readings.agg(F.count("*").alias("n_hours"), *daily_rollup("hour"))

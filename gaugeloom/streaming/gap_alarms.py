@@ -48,7 +48,7 @@ class GapAlarms(BatchwiseJob):
         standing = self.alarms.read(lambda rows: rows.join(affected, "station_id", "left_semi"), before=batch_id)
         standing = standing.where("NOT is_withdrawn").selectExpr(*_ALARM, "struct(gap_end, is_open) AS before")
         changes = _gaps(affected).join(standing, _ALARM, "full").where("NOT before <=> struct(gap_end, is_open)")
-        self.alarms.upsert(changes.selectExpr(*_ALARM, "gap_end", "is_open", "gap_end IS NULL AS is_withdrawn"), batch_id)
+        self.alarms.upsert(changes.selectExpr("* EXCEPT (before)", "gap_end IS NULL AS is_withdrawn"), batch_id)
 
     def result(self) -> DataFrame:
         standing = self.alarms.read().where("NOT is_withdrawn")
@@ -57,10 +57,14 @@ class GapAlarms(BatchwiseJob):
 
 def _merged_coverage(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch's stations with their stored runs and the batch's covered days merged into maximal runs."""
-    days = batch.groupBy("station_id", "measured_on").agg(F.expr(f"max(if({TARGET} IS NULL, NULL, measured_on)) AS day"))
-    pieces = days.selectExpr("station_id", "measured_on AS last_seen", "day AS first_day", "day AS last_day").unionByName(
-        stored.selectExpr("station_id", "last_seen", "inline_outer(runs)")
+    covered = F.expr(f"max(if({TARGET} IS NULL, NULL, measured_on)) AS day")
+    pieces = (
+        batch.groupBy("station_id", "measured_on")
+        .agg(covered)
+        .selectExpr("station_id", "measured_on AS last_seen", "day AS first_day", "day AS last_day")
+        .unionByName(stored.selectExpr("station_id", "last_seen", "inline_outer(runs)"))
     )
+    run = "if(run_start IS NULL, NULL, struct(run_start AS first_day, last_day))"
     in_order = "PARTITION BY station_id ORDER BY first_day, last_day ROWS"
     reached = f"max(last_day) OVER ({in_order} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
@@ -70,10 +74,7 @@ def _merged_coverage(batch: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy("station_id", "run_start")
         .agg(F.max("last_day").alias("last_day"), F.max("last_seen").alias("last_seen"))
         .groupBy("station_id")
-        .agg(
-            F.expr("sort_array(collect_list(if(run_start IS NULL, NULL, struct(run_start AS first_day, last_day)))) AS runs"),
-            F.max("last_seen").alias("last_seen"),
-        )
+        .agg(F.expr(f"sort_array(collect_list({run})) AS runs"), F.max("last_seen").alias("last_seen"))
     )
 
 

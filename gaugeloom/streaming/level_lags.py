@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeloom.domain import TARGET
 from gaugeloom.operators.features import day_steps
 from gaugeloom.operators.keyed import distribute
-from gaugeloom.operators.series import daily_targets
 from gaugeloom.session import run_together
 from gaugeloom.sources.folders import Folder
 from gaugeloom.streaming.jobs import BatchwiseJob
@@ -45,7 +45,7 @@ class LevelLags(BatchwiseJob):
         reach = self.shifts[-1] + 1
         span = F.expr(f"min(measured_on) - {reach} AS first_day"), F.expr(f"max(measured_on) + {reach} AS last_day")
         overall, _ = run_together(
-            self.folder.spark, batch.agg(*span).first, lambda: self.levels.upsert(daily_targets(batch), batch_id)
+            self.folder.spark, batch.agg(*span).first, lambda: self.levels.upsert(_last_levels(batch), batch_id)
         )
         spans = self.levels.written_by(batch_id).groupBy("station_id").agg(*span)
 
@@ -59,13 +59,23 @@ class LevelLags(BatchwiseJob):
             return f"max({column}) OVER ({in_order} RANGE BETWEEN {days} PRECEDING AND {days} PRECEDING)"
 
         last_change = f"max(if(batch_id = {batch_id}, measured_on, NULL)) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+        lags = ", ".join(earlier("level_diff", shift) for shift in self.shifts)
         revised = (
             self.levels.read(near_changes)
             .selectExpr("*", f"level - {earlier('level', 1)} AS level_diff", f"{last_change} AS last_change")
-            .selectExpr("*", f"array({', '.join(earlier('level_diff', shift) for shift in self.shifts)}) AS change_lags")
+            .selectExpr("*", f"array({lags}) AS change_lags")
             .where(f"measured_on <= last_change + {reach}")
         )
         self.features.upsert(revised.select(*_STATION_DAY, "level", "level_diff", "change_lags"), batch_id)
 
     def result(self) -> DataFrame:
         return self.features.read().drop("batch_id")
+
+
+def _last_levels(measurements: DataFrame) -> DataFrame:
+    """Each station day's last loaded target that is not null, with its measurement_id."""
+    return (
+        measurements.where(f"{TARGET} IS NOT NULL")
+        .groupBy(*_STATION_DAY)
+        .agg(F.expr(f"max_by({TARGET}, measurement_id) AS level"), F.max("measurement_id").alias("measurement_id"))
+    )

@@ -27,7 +27,8 @@ def complete_stations(data_dir, archive=None):
     return {
         station: days
         for station, days in per_station("fused_series", data_dir).items()
-        if archive in (None, days["archive"].iloc[0]) and days[["level_diff", *measures_of(days)]].notna().all(axis=None)
+        if archive in (None, days["archive"].iloc[0])
+        and days[["level_diff", *measures_of(days)]].notna().all(axis=None)
     }
 
 
@@ -133,7 +134,8 @@ def rmse(actual, predicted):
 
 def macro_f1(actual, predicted):
     def f1(label):
-        return 2 * ((actual == label) & (predicted == label)).sum() / ((actual == label).sum() + (predicted == label).sum())
+        is_true, is_guessed = actual == label, predicted == label
+        return 2 * (is_true & is_guessed).sum() / (is_true.sum() + is_guessed.sum())
 
     return np.mean([f1(label) for label in np.union1d(actual, predicted)])
 

@@ -86,18 +86,26 @@ def store_tables():
 
 
 def select(name, *options):
-    return f'<select id="x"\n name="{name}">' + "".join(f'<option value="{v}">\t{t} </option>' for v, t in options) + "</select>"
+    listed = "".join(f'<option value="{value}">\t{text} </option>' for value, text in options)
+    return f'<select id="x"\n name="{name}">{listed}</select>'
 
 
 def archive_pages():
     years = select("p_od_leto", ("2017", "2017"), ("2009", "2009"))
     bodies = select("p_vodotok", ("Gone", "?"), ("Al\\der", "a"), ("Birch", "b"), ("Al\\der", "again"), ("Bare", "c"))
     odd = '<select data-name="p_postaja"><option value="0">decoy</option></select><SELECT name="p_postaja"></SELECT>'
-    valueless = '<select name="p_postaja"><option>pick</option><option\nclass="a" value="" selected>\n&amp;\n</option></select>'
+    valueless = '<select name="p_postaja"><option>pick</option>'
+    valueless += '<option\nclass="a" value="" selected>\n&amp;\n</option></select>'
     pages = [
         (1, "surface", None, None, select("p_vodotok", ("Old", "stale fetch"))),
         (1, "surface", None, None, bodies + select("p_vodotok", ("Second", "list"))),
-        (1, "surface", "Al\\der", None, odd + select("p_postaja", ("11", "first"), ("12", 'Say "š"'), ("11", "last"), ("13", "x"))),
+        (
+            1,
+            "surface",
+            "Al\\der",
+            None,
+            odd + select("p_postaja", ("11", "first"), ("12", 'Say "š"'), ("11", "last"), ("13", "x")),
+        ),
         (1, "surface", "Al\\der", "11", years),
         (1, "surface", "Al\\der", "12", years),
         (1, "surface", "Al\\der", "13", years[:-9]),
@@ -114,8 +122,20 @@ def archive_pages():
 
 HOURS = [
     {"temperature": 1.5, "precipIntensity": 2, "precipProbability": 0.5, "humidity": "0.9", "icon": {"a": [1]}},
-    {"temperature": -2.5e0, "precipAccumulation": 3, "precipType": "snow", "precipIntensity": 9, "precipProbability": 1},
-    {"temperature": True, "precipAccumulation": 4, "precipType": "Snow", "precipIntensity": 1, "precipProbability": 0.25},
+    {
+        "temperature": -2.5e0,
+        "precipAccumulation": 3,
+        "precipType": "snow",
+        "precipIntensity": 9,
+        "precipProbability": 1,
+    },
+    {
+        "temperature": True,
+        "precipAccumulation": 4,
+        "precipType": "Snow",
+        "precipIntensity": 1,
+        "precipProbability": 0.25,
+    },
     {"temperature": None, "precipAccumulation": 5, "precipIntensity": "1", "precipProbability": 1, "pressure": "NaN"},
 ]
 
@@ -126,7 +146,8 @@ def forecast_page(sunrise="6:05am", sunset=" 12:30pm ", hours=json.dumps(HOURS),
         <img src="/images/sunset.png" width="28" height="30" />\n<span class="time">{sunset}</span>
         <div class="precipAccum swap"><span class="label swip">SNOW</span> <span class="num swip"> 0.2</span>
         <span class="unit swap"></span></div>
-        <script>var tz_offset = 5; var hours = {hours},\n startHour = 0, forecastTime = 1500000000, tz_offset = {zone};</script>"""
+        <script>var tz_offset = 5; var hours = {hours},
+        startHour = 0, forecastTime = 1500000000, tz_offset = {zone};</script>"""
 
 
 def forecast_pages():
@@ -160,10 +181,15 @@ WEATHER_SITES = [
 
 def landed_files():
     def listing(folder, **names):
-        return {"dir": folder, "stations": {code[1:]: {"name": name, "min_year": "1", "max_year": "2"} for code, name in names.items()}}
+        return {
+            "dir": folder,
+            "stations": {code[1:]: {"name": name, "min_year": "1", "max_year": "2"} for code, name in names.items()},
+        }
 
     def year(**days):
-        return json.dumps({f"2010-01-0{key[1]}": {"sunrise_time": 10, "sunset_time": 70} | value for key, value in days.items()})
+        return json.dumps(
+            {f"2010-01-0{key[1]}": {"sunrise_time": 10, "sunset_time": 70} | value for key, value in days.items()}
+        )
 
     first = {"surface": {"Alder": listing("1", s2="Vi[ka", s3="TRE[NJA 2", s40="x"), "Small": listing("2", s2="y")}}
     second = {
@@ -173,7 +199,8 @@ def landed_files():
     river = (
         '\N{BYTE ORDER MARK}Dan;"a; b";VODOSTAJ 7h;vodostaj 19h;Pretok\r\n'
         '10.02.2010;"say ""x; y""";  "-3.5" ;9;1.5\r\n5.1.2019;;7\r\n\r\n5.1.2019;;8;;;extra\r\n6.1.2019;; ;9;\r\n'
-        "31.2.2019;;1\r\n7.1.19;;1\r\n2019-01-07;;1\r\n7.1.2019;;12,5\r\n7.1.2019;;1;;n/a\r\n7.1.2019;;1e3\r\n8.1.2019;;;;\t2 "
+        "31.2.2019;;1\r\n7.1.19;;1\r\n2019-01-07;;1\r\n7.1.2019;;12,5\r\n"
+        "7.1.2019;;1;;n/a\r\n7.1.2019;;1e3\r\n8.1.2019;;;;\t2 "
     )
     stamp = 1262476800
     sensor = [
@@ -187,7 +214,11 @@ def landed_files():
     files = [
         ("water_catalog", "water/data-1.json", json.dumps(first)),
         ("water_catalog", "water/data-2.json", json.dumps(second)),
-        ("water_catalog", "water/data-3.json", json.dumps({"ground": {"Lost": listing("1", s1="a", s2="b", s3="c")}})[:-1]),
+        (
+            "water_catalog",
+            "water/data-3.json",
+            json.dumps({"ground": {"Lost": listing("1", s1="a", s2="b", s3="c")}})[:-1],
+        ),
         ("station_csv", "water/raw/surface/1/2.csv", "Datum;vodostaj\n1.1.2019;1\n5.1.2019;2\n"),
         ("station_csv", "water/raw/surface/1/2.csv", river),
         ("station_csv", "water/raw/surface/2/2.csv", "Datum;pretok;nivo\n8.1.2019;4;5\n"),
@@ -238,7 +269,13 @@ def weather_hours():
     def reading(reading_id, hour, payload, delay=1, location=1):
         observed = datetime(2018, 2, 17) + timedelta(hours=hour)
         sent = observed + timedelta(hours=delay)
-        return {"reading_id": reading_id, "location_id": location, "observed_at": observed, "sent_at": sent, "payload": payload}
+        return {
+            "reading_id": reading_id,
+            "location_id": location,
+            "observed_at": observed,
+            "sent_at": sent,
+            "payload": payload,
+        }
 
     readings = [
         *(reading(number, 11 * number, json.dumps(hour)) for number, hour in enumerate(HOURS)),
@@ -277,18 +314,26 @@ def config(**changes):
 
 def experiment_runs():
     def fold(predicted, true, levels, r2=None, **extra):
-        modelling = {"modelling_time": 2, "predicting_time": 0.5, "y_pred": predicted, "y_test": true, "ya_test": levels}
+        modelling = {
+            "modelling_time": 2, "predicting_time": 0.5, "y_pred": predicted, "y_test": true, "ya_test": levels
+        }
         return {"modelling": modelling | extra} | ({} if r2 is None else {"evaluation": {"r2_score": r2}})
 
     plain = fold([1, -1, 0.5, 2], [1, -2, 1, 1], [280.1, 278.1, 279.1, 280.1], 0.5)
     methods = {
         "linear": {"cv": {"2": plain, "10": fold([1, 2, 3], [0.1, 0.1, 0.1], [5, 5, 5], -1), "11": {}}},
-        "Linear": {"feature_selection": {"selected": list("abcd")}, "cv": {"1": plain, "2": {"evaluation": {"r2_score": 1}}}},
+        "Linear": {
+            "feature_selection": {"selected": list("abcd")}, "cv": {"1": plain, "2": {"evaluation": {"r2_score": 1}}}
+        },
         "unfinished": {},
     }
     classes = fold([0, 3, 3, 1], [0, 1, 2, 1], [1, 2, 3, 4], y_pred_reg=[-1, 2, 2, 0], y_test_reg=[-1, 0, 1, 0])
     types = {
-        "reg": {"horizons": {"1": {"feature_selection": {"selected": ["a", "b"]}, "methods": methods}, "3": {"methods": methods}}},
+        "reg": {
+            "horizons": {
+                "1": {"feature_selection": {"selected": ["a", "b"]}, "methods": methods}, "3": {"methods": methods}
+            }
+        },
         "cls": {"bins": [0, 1], "horizons": {"2": {"methods": {"knn": {"cv": {"1": classes}}}}, "4": {}}},
     }
     results = json.dumps({"time": 1, "sensors": {"7": {"types": types}, "8": {"missing_values": {"level": 3}}}})

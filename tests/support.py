@@ -68,7 +68,9 @@ def rows(frame, *columns):
 
 def assert_same(actual, expected, rtol=1e-9, atol=1e-9):
     """Assert that two frames hold the same rows, in any order of rows and columns."""
-    actual, expected = (frame if isinstance(frame, pd.DataFrame) else frame.toArrow().to_pandas() for frame in (actual, expected))
+    actual, expected = (
+        frame if isinstance(frame, pd.DataFrame) else frame.toArrow().to_pandas() for frame in (actual, expected)
+    )
     assert sorted(actual.columns) == sorted(expected.columns)
     assert len(actual) == len(expected)
     arrays = [name for name in actual if actual[name].map(lambda cell: isinstance(cell, np.ndarray)).any()]

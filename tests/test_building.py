@@ -38,7 +38,9 @@ def test_water_store_is_sound_reports_what_it_drops_and_is_loaded_once(spark, od
     assert data_files(out) == before
 
 
-def test_a_stopped_full_build_publishes_nothing_and_the_restart_reuses_its_tables(spark, result, odd_dir, out, monkeypatch):
+def test_a_stopped_full_build_publishes_nothing_and_the_restart_reuses_its_tables(
+    spark, result, odd_dir, out, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(integrity, "violations", lambda store: 1 / 0)
         building.build_full_store(spark, odd_dir, out=out)
@@ -48,7 +50,9 @@ def test_a_stopped_full_build_publishes_nothing_and_the_restart_reuses_its_table
         assert_same(building.build_full_store(spark, odd_dir, out=out), result("build_full_store", odd_dir))
         assert data_files(out) == before
 
-    placed = Store(spark, f"{out}/store").sql("SELECT station_id, location_name FROM stations JOIN locations USING (location_id)")
+    placed = Store(spark, f"{out}/store").sql(
+        "SELECT station_id, location_name FROM stations JOIN locations USING (location_id)"
+    )
     assert rows(placed) == [(2, "Weir (Alder)"), (3, " (Alder)"), (41, "Mast")]
     assert rows(spark.read.parquet(f"{out}/store/unplaced_weather.parquet"), "site") == [("stray",)]
 

@@ -48,7 +48,9 @@ def exact_machine(x, low, high, x_new):
         i, j = up.argmax(), down.argmin()
         if up[i] - down[j] < 1e-4:
             return kernel(x_new) @ weights + (up[i] + down[j]) / 2
-        room = min(1 - weights[i] if weights[i] >= 0 else -weights[i], 1 + weights[j] if weights[j] <= 0 else weights[j])
+        room = min(
+            1 - weights[i] if weights[i] >= 0 else -weights[i], 1 + weights[j] if weights[j] <= 0 else weights[j]
+        )
         step = min((up[i] - down[j]) / max(2 - 2 * gram[i, j], 1e-12), room)
         weights[[i, j]] += step, -step
         scores += step * (gram[i] - gram[j])
@@ -95,7 +97,9 @@ def test_unlimited_trees_grow_until_pure(sample, settings):
     x, y = sample
     np.testing.assert_allclose(Forest(**settings).fit(x, y).predict(x), y)
     corners, exclusive_or = np.array([[0, 0, 5], [0, 1, 5], [1, 0, 5], [1, 1, 5.0]]), np.array([0, 1, 1, 0])
-    np.testing.assert_array_equal(Forest(classify=True, **settings).fit(corners, exclusive_or).predict(corners), exclusive_or)
+    np.testing.assert_array_equal(
+        Forest(classify=True, **settings).fit(corners, exclusive_or).predict(corners), exclusive_or
+    )
 
 
 @pytest.mark.parametrize("depth", [2, None])

@@ -42,7 +42,9 @@ def test_regression_experiment(result, tiny_dir):
         features, y = brute.grid(days), days["level_diff"]
         k, predictors = 20 if features.shape[1] == 1392 else 30, {"linear": brute.least_squares, "pls": brute.nipals}
         fits = literal_fits(features, y.to_numpy()[39:], brute.regression_scores(features, y), k, predictors)
-        expected += [(station, *keys, brute.rmse(actual, guess), brute.r2(actual, guess)) for *keys, actual, guess in fits]
+        expected += [
+            (station, *keys, brute.rmse(actual, guess), brute.r2(actual, guess)) for *keys, actual, guess in fits
+        ]
     columns = ["station_id", "horizon", "method", "fold", "n_train", "n_neighbors", "rmse", "r2"]
     assert_same(result("run_regression_experiment", tiny_dir), pd.DataFrame(expected, columns=columns))
 
@@ -54,11 +56,15 @@ def test_classification_experiment(result, tiny_dir):
         features, y = brute.grid(labelled), labelled["level_diff"]
         midpoints = brute.per_station("quantile_classes", tiny_dir)[station].groupby("label")["midpoint"].first()
         k, scores = 20 if features.shape[1] == 1392 else 30, brute.anova_scores(features, y)
-        for *keys, actual, guess in literal_fits(features, y.to_numpy()[39:], scores, k, {"gaussian_nb": brute.gaussian_nb}, True):
+        fits = literal_fits(features, y.to_numpy()[39:], scores, k, {"gaussian_nb": brute.gaussian_nb}, vote=True)
+        for *keys, actual, guess in fits:
             changes = [midpoints.loc[labels.astype(int)].to_numpy() for labels in (actual, guess)]
             expected.append((station, *keys, brute.macro_f1(actual, guess), brute.rmse(*changes), brute.r2(*changes)))
     columns = ["station_id", "horizon", "method", "fold", "n_train", "n_neighbors", "f1_macro", "rmse", "r2"]
-    assert_same(result("run_classification_experiment", tiny_dir), pd.DataFrame(expected, columns=columns).drop(columns="n_train"))
+    assert_same(
+        result("run_classification_experiment", tiny_dir),
+        pd.DataFrame(expected, columns=columns).drop(columns="n_train"),
+    )
 
 
 def test_genetic_experiment_scores_are_those_of_refitting(result, odd_dir):
@@ -76,6 +82,16 @@ def test_genetic_experiment_scores_are_those_of_refitting(result, odd_dir):
             np.testing.assert_allclose([row.n_train, row.rmse, row.r2], refitted, atol=1e-9)
 
 
+def test_relief_experiment_learns_from_the_highest_weights(spark, odd_dir):
+    found = experiments.run_relief_experiment(spark, odd_dir, scope=ONE_WELL).collect()
+    labelled = brute.with_labels(brute.complete_stations(odd_dir)[WELL], WELL, odd_dir)
+    features = brute.grid(labelled, ["precipitation"], horizon=3)
+    x = np.ascontiguousarray(brute.scaled(features.to_numpy()))
+    weights = brute.relieff(lambda probe: np.abs(x - x[probe]), labelled["level_diff"].to_numpy()[39:])
+    assert [row.selected for row in found] == [list(features.columns[np.argsort(-weights)[:30]])] * 3
+    assert min(row.f1_macro for row in found) > 0.15
+
+
 def test_boosting_experiment_writes_every_tried_setting_and_fits_the_best(spark, tiny_dir, out):
     found = experiments.run_boosting_experiment(spark, tiny_dir, out=out).collect()
     trials = pd.read_parquet(f"{out}/trials")
@@ -90,9 +106,12 @@ def test_a_run_saves_its_settings_and_results_in_a_form_that_the_analysis_jobs_r
     scope = Scope("ground", measures=["precipitation"])
     scores = experiments.run_classification_experiment(spark, odd_dir, scope=scope, horizons=[2], out=out)
     (saved,) = documents(f"{out}/config")
-    assert saved["settings"]["selector"] == {"name": "k_best", "params": {"k": 20}} and saved["settings"]["horizons"] == [2]
+    assert saved["settings"]["selector"] == {"name": "k_best", "params": {"k": 20}}
+    assert saved["settings"]["horizons"] == [2]
 
-    sensors = {int(code): sensor for document in documents(f"{out}/results") for code, sensor in document["sensors"].items()}
+    sensors = {
+        int(code): sensor for document in documents(f"{out}/results") for code, sensor in document["sensors"].items()
+    }
     assert set(sensors) == {WELL, NO_DATA, FROZEN_WELL, PATCHY_WELL}
     assert sensors[NO_DATA] == {"missing_values": {"level": 2921, "level_diff": 2921, "precipitation": 0}}
     classified = sensors[WELL]["types"]["cls"]
@@ -106,13 +125,16 @@ def test_a_run_saves_its_settings_and_results_in_a_form_that_the_analysis_jobs_r
     assert_same(analysis.flatten_results(spark, out).select(*keys, "r2"), scores.select(*keys, "r2"))
     assert_same(analysis.classification_metrics(spark, out).select(*keys, "f1_macro"), scores.select(*keys, "f1_macro"))
     predictions = pd.read_parquet(f"{out}/predictions").query("method == 'knn'").sort_values("measured_on")
-    assert list(zip(predictions["measured_on"], predictions["level"])) == list(brute.complete_stations(odd_dir)[WELL]["level"][-960:].items())
+    levels = brute.complete_stations(odd_dir)[WELL]["level"][-960:]
+    assert list(zip(predictions["measured_on"], predictions["level"])) == list(levels.items())
 
 
 def test_a_restart_does_only_the_rest(spark, odd_dir, out, monkeypatch):
     def run(**options):
         scope = Scope(stations=[WELL, RIVER], measures=["precipitation"])
-        return experiments.run_regression_experiment(spark, odd_dir, scope=scope, **{"horizons": [1, 2], "out": out} | options)
+        return experiments.run_regression_experiment(
+            spark, odd_dir, scope=scope, **{"horizons": [1, 2], "out": out} | options
+        )
 
     fit = runner._fit
 
@@ -124,7 +146,8 @@ def test_a_restart_does_only_the_rest(spark, odd_dir, out, monkeypatch):
         patch.setattr(runner, "_fit", fit_one_station_and_stop)
         run()
     finished = {name: pd.read_parquet(f"{out}/{name}") for name in ("selections", "trials", "fits")}
-    monkeypatch.setattr(runner, "SENSORS_PER_WAVE", 0.1)
+    monkeypatch.setattr(runner, "SENSORS_PER_WAVE", 2)
+    monkeypatch.setattr(runner, "task_count", lambda session: 1)
     assert_same(run(), run(out=None))
     assert run().count() == len(pd.read_parquet(f"{out}/fits")) == 2 * len(finished["fits"]) == 36
     assert set(finished["fits"]["fit_seconds"]) < set(pd.read_parquet(f"{out}/fits")["fit_seconds"])
@@ -146,8 +169,17 @@ def test_configured_experiments_each_follow_their_own_settings(spark, odd_dir, t
     submitted = [
         config(),
         config(cv_method="contiguous", date_from="2012-03-01", date_to="2014-02-28", fs_method=None),
-        config(ml_methods={"cls": ["logistic"]}, fs_method="relieff", dis_method={"name": "kmeans", "params": {"n_bins": 3}}),
-        config(ml_methods={"reg": ["tree"], "cls": ["hoeffding"]}, fs_method="rrelieff", hpo_method="random_search", dis_method="uniform"),
+        config(
+            ml_methods={"cls": ["logistic"]},
+            fs_method="relieff",
+            dis_method={"name": "kmeans", "params": {"n_bins": 3}},
+        ),
+        config(
+            ml_methods={"reg": ["tree"], "cls": ["hoeffding"]},
+            fs_method="rrelieff",
+            hpo_method="random_search",
+            dis_method="uniform",
+        ),
         config(ml_methods={"reg": ["pls", "knn"]}, fs_method={"name": "genetic_tournament", "params": small_search}),
         config(sensors=[str(PATCHY_WELL), str(RIVER), "404"]),
         config(ml_methods={"reg": ["oracle"]}),
@@ -188,7 +220,9 @@ def test_compare_models_holdout(spark, odd_dir, out):
     averaged = pd.read_parquet(f"{out}/predictions").sort_values("measured_on")
     for station, days, _, x in brute.holdout_data(odd_dir):
         y, levels = days["level_diff"].to_numpy(), days["level"].to_numpy()[-721:]
-        for method, predict, z in (("linear", brute.least_squares, x), ("pls", brute.nipals, x), ("knn", brute.knn, brute.scaled(x))):
+        for method, predict, z in (
+            ("linear", brute.least_squares, x), ("pls", brute.nipals, x), ("knn", brute.knn, brute.scaled(x))
+        ):
             predicted = predict(z[:-721], y[:-721], z[-721:])
             rebuilt = [levels[t - 3] + predicted[t - 3 : t].sum() for t in range(3, 721)]
             scores = [brute.r2(y[-721:], predicted)] * 3 + [brute.r2(levels[3:], rebuilt)] * 3

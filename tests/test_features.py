@@ -21,7 +21,9 @@ def data_dir(request):
 @pytest.fixture(scope="module")
 def scores(data_dir):
     stations = brute.complete_stations(data_dir)
-    return {station: brute.regression_scores(brute.grid(days), days["level_diff"]) for station, days in stations.items()}
+    return {
+        station: brute.regression_scores(brute.grid(days), days["level_diff"]) for station, days in stations.items()
+    }
 
 
 def test_steps_thin_out_with_distance():
@@ -76,7 +78,9 @@ def test_select_k_best(result, data_dir, scores):
         f_score = scored.set_index("feature")["f_score"]
         for horizon in range(1, 6):
             chosen, forced = brute.k_best(scored, horizon, 20 if len(scored) == 1392 else 30)
-            expected += [(station, horizon, name, pos, f_score[name], name in forced) for pos, name in enumerate(chosen, 1)]
+            expected += [
+                (station, horizon, name, pos, f_score[name], name in forced) for pos, name in enumerate(chosen, 1)
+            ]
     columns = ["station_id", "horizon", "feature", "pos", "f_score", "is_forced"]
     assert_same(result("select_k_best", data_dir), pd.DataFrame(expected, columns=columns))
 

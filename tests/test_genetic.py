@@ -28,7 +28,9 @@ def test_feature_subset_errors(result, odd_dir):
         x, y = np.stack(days["features"]), days["level_diff"].to_numpy()
         errors = {"".join(map(str, mask.astype(int))): brute.cv_error(x[:, mask], y) for mask in masks}
         best = min((round(error, 9), mask.count("1"), mask) for mask, error in errors.items())[2]
-        expected[station] = pd.DataFrame([(*item, item[0] == best) for item in errors.items()], columns=["mask", "cv_error", "is_best"])
+        expected[station] = pd.DataFrame(
+            [(*item, item[0] == best) for item in errors.items()], columns=["mask", "cv_error", "is_best"]
+        )
     assert_same(result("feature_subset_errors", odd_dir), stacked(expected))
 
 
@@ -75,6 +77,8 @@ def test_tournament_keeps_the_best_set_and_writes_its_generations(spark, odd_dir
     for row in found:
         assert row.best_error == pytest.approx(recomputed(row.station_id, row.selected), rel=1e-9, abs=1e-12)
         assert row.best_error <= row.start_error and 10 <= row.n_generations <= 40
-        own = rows(history.where(f"station_id = {row.station_id}"), "generation", "min_error", "mean_error", "max_error")
+        own = rows(
+            history.where(f"station_id = {row.station_id}"), "generation", "min_error", "mean_error", "max_error"
+        )
         assert [generation[0] for generation in own] == list(range(row.n_generations + 1))
         assert all(low <= mean <= high for _, low, mean, high in own)

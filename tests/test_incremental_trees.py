@@ -64,7 +64,9 @@ def test_a_leaf_splits_on_clear_evidence_only(classify):
 @pytest.mark.parametrize("settings", [{"classify": True}, {"leaf_prediction": "mean"}])
 def test_the_adaptive_tree_recovers_from_drift_sooner(settings):
     x, y = drifting(4000)
-    plain, adaptive = (np.abs(HoeffdingTree(adaptive=flag, **settings).learn(x, y) - y)[2400:3000].mean() for flag in (False, True))
+    plain, adaptive = (
+        np.abs(HoeffdingTree(adaptive=flag, **settings).learn(x, y) - y)[2400:3000].mean() for flag in (False, True)
+    )
     assert adaptive < plain / 3
 
 

@@ -33,7 +33,9 @@ def test_catalog_files_and_dead_ends(spark, odd_dir, out):
 
 
 def test_catalog_filters_keep_each_bodys_place(spark, odd_dir):
-    catalog = landing.build_water_catalog(spark, odd_dir, archives=["surface"], bodies=["Birch", "Cedar"], stations=[11])
+    catalog = landing.build_water_catalog(
+        spark, odd_dir, archives=["surface"], bodies=["Birch", "Cedar"], stations=[11]
+    )
     assert rows(catalog, "body_name", "body_dir", "station_code") == [("Birch", "00003", "11")]
 
 
@@ -63,7 +65,9 @@ def test_year_files_keep_hour_records_and_can_be_loaded(spark, odd_dir, out):
         "sunset_time": 1_483_056_000 + 27 * 3600 + 1800,
         "hourly": HOURS,
     }
-    assert rows(spark.read.parquet(f"{out}/unparsed_days"), "forecast_date") == [(date(2017, 1, 1),), (date(2018, 5, 6),)]
+    assert rows(spark.read.parquet(f"{out}/unparsed_days"), "forecast_date") == [
+        (date(2017, 1, 1),), (date(2018, 5, 6),)
+    ]
     assert rows(spark.read.parquet(f"{out}/sites")) == rows(landing.merge_site_metadata(spark, odd_dir))
     assert rows(loading.load_weather_years(spark, out), "site", "precipitation", "snow_accumulation") == [
         ("new", 1.25, 3.0),

@@ -66,7 +66,10 @@ def test_a_model_depends_on_its_own_station_only_and_reports_importances(spark,
     alone = models.forest_regression(spark, odd_dir, scope=Scope(stations=[RIVER]), out=out)
     assert_same(alone, result("forest_regression", odd_dir).query(f"station_id == {RIVER}"), rtol=0, atol=0)
     shares = dict(rows(spark.read.parquet(f"{out}/feature_importances"), "feature", "importance"))
-    assert len(shares) == 12 and sum(shares.values()) == pytest.approx(1) and max(shares, key=shares.get) == "precipitation"
+    assert len(shares) == 12
+    assert sum(shares.values()) == pytest.approx(1)
+    assert max(shares, key=shares.get) == "precipitation"
+    assert dict(result("feature_importances", odd_dir).query(f"station_id == {RIVER}").iloc[:, 1:].values) == shares
 
 
 def test_grid_search_neighbors(result, odd_dir):
@@ -82,7 +85,8 @@ def test_grid_search_neighbors(result, odd_dir):
 def test_grid_search_takes_any_method_and_grid(spark, odd_dir):
     grid = {"max_depth": [1, 4], "splitter": ["best"]}
     tried = models.grid_search(spark, odd_dir, method="tree", ml_type="cls", grid=grid, scope=Scope(stations=[RIVER]))
-    assert [(json.loads(settings)["max_depth"], best) for settings, best in rows(tried, "settings", "is_best")] == [(1, False), (4, True)]
+    is_best = {json.loads(row.settings)["max_depth"]: row.is_best for row in tried.collect()}
+    assert is_best == {1: False, 4: True}
 
 
 def test_nearest_days(result, odd_dir):
@@ -103,23 +107,31 @@ def assert_good_neighbors(found, days):
     found = found.sort_values(["station_id", "measured_on", "pos"])
     asking = days.loc[list(zip(found["station_id"], found["measured_on"]))]
     offered = days.loc[list(zip(found["neighbor_station"], found["neighbor_day"]))]
-    assert list(asking.index[::5]) == list(days.index[days["is_test"]]) and list(found["pos"]) == [1, 2, 3, 4, 5] * days["is_test"].sum()
+    assert list(asking.index[::5]) == list(days.index[days["is_test"]])
+    assert list(found["pos"]) == [1, 2, 3, 4, 5] * days["is_test"].sum()
     assert not found.drop(columns=["pos", "distance"]).duplicated().any()
     assert not offered["is_test"].any() and list(offered["archive"]) == list(asking["archive"])
     distances = found["distance"].to_numpy()
-    np.testing.assert_allclose(distances, np.linalg.norm(np.stack(asking["features"]) - np.stack(offered["features"]), axis=1))
+    np.testing.assert_allclose(
+        distances, np.linalg.norm(np.stack(asking["features"]) - np.stack(offered["features"]), axis=1)
+    )
     assert (np.diff(distances.reshape(-1, 5)) >= 0).all()
 
     pools = {archive: np.stack(pool["features"]) for archive, pool in days[~days["is_test"]].groupby("archive")}
     sampled = np.arange(0, len(found), 23)
-    fifth = [np.partition(np.linalg.norm(pools[row.archive] - row.features, axis=1), 4)[4] for row in asking.iloc[sampled].itertuples()]
+    fifth = [
+        np.partition(np.linalg.norm(pools[row.archive] - row.features, axis=1), 4)[4]
+        for row in asking.iloc[sampled].itertuples()
+    ]
     assert (distances[sampled] <= 1.25 * np.array(fifth) + 1e-9).mean() >= 0.97
 
 
 def test_approx_nearest_days(result, small_dir):
     archives = pd.read_parquet(f"{small_dir}/stations.parquet")[["station_id", "archive"]]
     stations = brute.per_station("model_table", small_dir)
-    days = stacked({s: rows.assign(features=list(split(rows, scale=True)[0])).reset_index() for s, rows in stations.items()})
+    days = stacked(
+        {s: rows.assign(features=list(split(rows, scale=True)[0])).reset_index() for s, rows in stations.items()}
+    )
     assert_good_neighbors(result("approx_nearest_days", small_dir), days.merge(archives))
 
 

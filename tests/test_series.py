@@ -23,7 +23,9 @@ def test_a_bad_scope_is_refused(bad):
 def test_station_choices_take_archive_dates_threshold_and_exclusions(spark, odd_dir):
     scope = Scope("surface", date_from=day(0), date_to=day(9))
     rates = stations.station_availability(spark, odd_dir, scope=scope, threshold=0.3)
-    assert rows(rates, "station_id", "availability", "day_share") == [(2, 1, 1), (3, 1, 1), (4, 4, 0.5), (6, 1, 1), (99, 0.3, 0.2)]
+    assert rows(rates, "station_id", "availability", "day_share") == [
+        (2, 1, 1), (3, 1, 1), (4, 4, 0.5), (6, 1, 1), (99, 0.3, 0.2)
+    ]
     chosen = stations.select_stations(spark, odd_dir, scope=Scope("ground", exclude=[WELL]), threshold=0.1)
     assert rows(chosen, "station_name", "n_bodies") == [("Frozen well", 2), ("Patchy well", 2)]
 
@@ -32,7 +34,8 @@ def test_calendars_take_stations_columns_and_open_bounds(spark, odd_dir):
     scope = Scope(stations=[NO_BODY], date_from=None, date_to=day(1))
     levels = stations.daily_levels(spark, odd_dir, scope=scope, columns=["flow"])
     assert levels.columns == ["station_id", "measured_on", "archive", "flow"]
-    assert tuple(levels.selectExpr("min(measured_on)", "max(measured_on)", "count(flow)").first()) == (date(2009, 1, 1), day(1), 22)
+    extent = levels.selectExpr("min(measured_on)", "max(measured_on)", "count(flow)")
+    assert rows(extent) == [(date(2009, 1, 1), day(1), 22)]
 
     scope = Scope(stations=[BUSY_RIVER], date_from=day(1390), date_to=None, measures=["snow_depth"])
     weather = stations.station_weather(spark, odd_dir, scope=scope)
@@ -50,7 +53,9 @@ def test_a_shorter_period_gives_the_same_days(spark, odd_dir, first, last):
     part = series.fused_series(spark, odd_dir, scope=Scope(date_from=day(first), date_to=day(last)))
     whole = by_sql("fused_series", odd_dir)
     days = whole[whole["measured_on"].between(day(first), day(last))]
-    expected = days[days["station_id"].isin(days.dropna(subset="level")["station_id"]) & (days["measured_on"] > day(first))]
+    expected = days[
+        days["station_id"].isin(days.dropna(subset="level")["station_id"]) & (days["measured_on"] > day(first))
+    ]
     assert_same(part, expected)
 
 
@@ -75,7 +80,10 @@ def test_splines_carry_a_straight_line_across_years_of_missing_days():
 
 def test_spline_imputation_keeps_known_values_and_fills_the_same_cells_as_interpolation(result, odd_dir):
     keys, columns = ["station_id", "measured_on"], ["level", "level_diff", *STUDIED_MEASURES]
-    filled, raw = (frame.sort_values(keys) for frame in (result("impute_smoothing_spline", odd_dir), by_sql("fused_series", odd_dir)))
+    filled, raw = (
+        frame.sort_values(keys)
+        for frame in (result("impute_smoothing_spline", odd_dir), by_sql("fused_series", odd_dir))
+    )
     counts = [*keys, "n_interpolated", "n_zeroed"]
     assert_same(filled[counts], by_sql("impute_series", odd_dir)[counts])
     known = raw[columns].notna().to_numpy()
@@ -104,7 +112,10 @@ def test_kmeans_bins(result, request, tables):
             if np.array_equal(previous, labels):
                 break
             centres = np.array([v[labels == k].mean() if k in labels else centres[k] for k in range(8)])
-        expected += [(station, k, centres[k], (labels == k).sum(), v[labels == k].min(), v[labels == k].max()) for k in set(labels)]
+        expected += [
+            (station, k, centres[k], (labels == k).sum(), v[labels == k].min(), v[labels == k].max())
+            for k in set(labels)
+        ]
     columns = ["station_id", "label", "centre", "n_days", "smallest", "largest"]
     assert_same(result("kmeans_bins", data_dir), pd.DataFrame(expected, columns=columns))
 
@@ -119,11 +130,27 @@ def test_cluster_correlated_measures(result, request, tables):
         apart = {(a, b): np.linalg.norm(profiles[a] - profiles[b]) for a in names for b in names if a != b}
         clusters = [[name] for name in names if apart]
         while len(clusters) > 1:
-            gap, left, right = min((max(apart[a, b] for a in p for b in q), p, q) for p, q in combinations(sorted(clusters), 2))
+            gap, left, right = min(
+                (max(apart[a, b] for a in p for b in q), p, q) for p, q in combinations(sorted(clusters), 2)
+            )
             if gap > max(apart.values()) / 2:
                 break
             clusters = [cluster for cluster in clusters if cluster not in (left, right)] + [sorted(left + right)]
         for cluster in clusters:
-            expected += [(station, a, cluster[0], len(cluster), min(apart[a, b] for b in names if b != a)) for a in cluster]
+            expected += [
+                (station, a, cluster[0], len(cluster), min(apart[a, b] for b in names if b != a)) for a in cluster
+            ]
     columns = ["station_id", "variable_name", "cluster_name", "cluster_size", "nearest_distance"]
     assert_same(result("cluster_correlated_measures", data_dir), pd.DataFrame(expected, columns=columns))
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_pooled_quantiles_are_within_their_rank_error(result, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    pooled = by_sql("level_series", data_dir).dropna(subset="level_diff").groupby("archive")["level_diff"]
+    edges = result("approx_change_quantiles", data_dir)
+    assert len(edges) == 2 * 7
+    for row in edges.itertuples():
+        v = pooled.get_group(row.archive).round(6)
+        assert row.n_days == len(v) and (v == row.edge).any()
+        assert (v < row.edge).mean() - 0.001 <= row.edge_no / 8 <= (v <= row.edge).mean() + 0.001

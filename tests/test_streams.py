@@ -1,7 +1,6 @@
 from datetime import date
 
 import numpy as np
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -35,7 +34,9 @@ def readings(spark, *entries):
         (LevelLags, "measurements", "stream_level_lags"),
     ],
 )
-def test_any_arrival_order_and_a_stop_inside_a_batch_give_the_same_table(spark, odd_dir, tmp_path, monkeypatch, job_class, table, name):
+def test_any_arrival_order_and_a_stop_inside_a_batch_give_the_same_table(
+    spark, odd_dir, tmp_path, monkeypatch, job_class, table, name
+):
     source = pq.read_table(f"{odd_dir}/{table}.parquet")
     stream = watch(Folder(spark, str(tmp_path / "inbox")), SCHEMAS[table])
     upsert = UpsertTable.upsert
@@ -124,7 +125,9 @@ def test_learners_predict_every_row_once_and_well(result, small_dir, name, least
 
 
 def test_learning_does_not_depend_on_batching(spark, odd_dir):
-    whole, cut = (streams.stream_bagging_regression(spark, odd_dir, member="adaptive", n_trees=2, n_batches=n) for n in (1, 4))
+    whole, cut = (
+        streams.stream_bagging_regression(spark, odd_dir, member="adaptive", n_trees=2, n_batches=n) for n in (1, 4)
+    )
     assert_same(whole, cut)
 
 

@@ -25,7 +25,9 @@ def test_attaching_sites_moves_bodies_and_sensor_stations_to_unused_ids(spark, o
     added = after.locations.subtract(before.locations)
     assert rows(added.selectExpr("location_name", "location_id > 88")) == [("Mast", True), ("New Hill (top)", True)]
     bodies = after.water_bodies.join(after.locations, "location_id", "left")
-    assert rows(bodies, "body_id", "location_name") == [(1, "Upper Hill"), (2, "Upper Hill"), (3, "Mast"), (4, "New Hill (top)"), (5, None)]
+    assert rows(bodies, "body_id", "location_name") == [
+        (1, "Upper Hill"), (2, "Upper Hill"), (3, "Mast"), (4, "New Hill (top)"), (5, None)
+    ]
     moved = after.stations.subtract(before.stations).join(after.locations, "location_id")
     assert rows(moved, "station_id", "location_name") == [(BUSY_RIVER, "Mast"), (ONE_DAY, "Mast")]
 
@@ -70,15 +72,22 @@ def test_appending_resumes_after_a_partial_write_and_then_adds_nothing(spark, od
     before, after = Store(spark, odd_dir).measurements, Store(spark, out).measurements
     assert before.exceptAll(after).isEmpty()
     added = after.exceptAll(before)
-    assert rows(added, "station_id", "measured_on") == [(1, date(2018, 6, 1)), (RIVER, date(2019, 1, 5)), (RIVER, date(2019, 1, 8))]
+    assert rows(added, "station_id", "measured_on") == [
+        (1, date(2018, 6, 1)), (RIVER, date(2019, 1, 5)), (RIVER, date(2019, 1, 8))
+    ]
     assert added.where(f"measurement_id > {before.count()}").select("measurement_id").distinct().count() == 3
-    assert rows(spark.read.parquet(f"{out}/for_review"), "station_id", "outcome") == [(RIVER, "conflict"), (41, "unknown_station")]
+    assert rows(spark.read.parquet(f"{out}/for_review"), "station_id", "outcome") == [
+        (RIVER, "conflict"), (41, "unknown_station")
+    ]
 
 
 def test_upserting_replaces_whole_days_and_keeps_the_others(spark, odd_dir, out):
     outcomes = upkeep.upsert_daily_weather(spark, odd_dir, out=out).where("location_id IS NOT NULL")
     keys = ["location_id", "weather_day"]
-    before, after = (Store(spark, path).daily_weather.selectExpr("*", f"{WEATHER_DAY} AS weather_day") for path in (odd_dir, f"{out}/store"))
+    before, after = (
+        Store(spark, path).daily_weather.selectExpr("*", f"{WEATHER_DAY} AS weather_day")
+        for path in (odd_dir, f"{out}/store")
+    )
     assert rows(after.join(outcomes, keys, "left_anti")) == rows(before.join(outcomes, keys, "left_anti"))
     values = [*keys, "precipitation", "temperature_avg"]
     assert rows(after.join(outcomes, keys, "left_semi"), *values) == rows(outcomes, *values)
