@@ -173,11 +173,14 @@ def feature_array(features: Sequence[Feature]) -> str:
     return f"array({', '.join(feature.name for feature in features)})"
 
 
-def unit_scaled_features(table: DataFrame, n_features: int) -> DataFrame:
-    """Scale each element of `features` to 0..1 by its extremes within the station; a constant one becomes 0."""
+def unit_scaled_features(table: DataFrame, n_features: int, fitted_on: str = "true") -> DataFrame:
+    """Scale each element of `features` to 0..1 by its extremes within the station; a constant one becomes 0.
+
+    The extremes are taken over the rows that meet the SQL condition `fitted_on`.
+    """
     places = range(n_features)
     bounds = (
-        f"{extreme}(features[{place}]) OVER (PARTITION BY station_id) AS {extreme}_{place}"
+        f"{extreme}(if({fitted_on}, features[{place}], NULL)) OVER (PARTITION BY station_id) AS {extreme}_{place}"
         for place in places
         for extreme in ("min", "max")
     )

@@ -128,9 +128,12 @@ def classification_metrics(spark: SparkSession, data_dir: str, **only: Sequence)
     )
 
 
-def horizon_level_scores(spark: SparkSession, data_dir: str, **only: Sequence) -> DataFrame:
-    """Score every stored fold on the water level rebuilt over its forecast horizon."""
-    rebuilt = metrics.rebuilt_levels("ya_test", "change_pred", "horizon")
+def horizon_level_scores(spark: SparkSession, data_dir: str, *, up_to_day: bool = False, **only: Sequence) -> DataFrame:
+    """Score every stored fold on the water level rebuilt over its forecast horizon.
+
+    The changes added up end on the day before the scored one, or with `up_to_day` on that day itself.
+    """
+    rebuilt = metrics.rebuilt_levels("ya_test", "change_pred", "horizon", up_to_day)
     return (
         modelled_changes(stored_folds(read_results(spark, data_dir), **only))
         .where("size(ya_test) > horizon")

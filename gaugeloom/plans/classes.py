@@ -31,7 +31,7 @@ def quantile_classes(
     return (
         by_day(binned, ["level_diff"], keep=["edges"])
         .where("level_diff IS NOT NULL")
-        .selectExpr("*", f"{bins.class_label('level_diff', 'edges')} AS label")
+        .selectExpr("*", f"{bins.class_label('level_diff', 'edges', n_bins)} AS label")
         .selectExpr(
             "station_id",
             "measured_on",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeloom.domain import ARCHIVE_MEASURES, STUDY, WELLS, Scope
 from gaugeloom.operators import folds
-from gaugeloom.operators.features import FeatureGrid, grid_rows
+from gaugeloom.operators.features import FeatureGrid, grid_rows, unit_scaled_features
 from gaugeloom.operators.grids import complete_grids
 from gaugeloom.operators.model_table import HAND_PICKED, model_rows
 from gaugeloom.operators.series import level_changes
@@ -36,9 +36,15 @@ def model_table(spark: SparkSession, data_dir: str, *, scope: Scope = STUDY) ->
     return rows.withMetadata("features", {"names": [feature.name for feature in HAND_PICKED]})
 
 
-def scale_features(spark: SparkSession, data_dir: str, *, scope: Scope = STUDY) -> DataFrame:
-    """Scale each station's hand-picked features to 0..1, for distance-based and gradient-based models."""
-    rows = model_rows(Store(spark, data_dir), scope, scaled=True)
+def scale_features(
+    spark: SparkSession, data_dir: str, *, scope: Scope = STUDY, training_only: bool = False
+) -> DataFrame:
+    """Scale each station's hand-picked features to 0..1, for distance-based and gradient-based models.
+
+    With `training_only` the test days do not shape the scale, and may fall outside it.
+    """
+    fitted_on = "NOT is_test" if training_only else "true"
+    rows = unit_scaled_features(model_rows(Store(spark, data_dir), scope), len(HAND_PICKED), fitted_on)
     return rows.selectExpr("station_id", "measured_on", "features AS scaled")
 
 

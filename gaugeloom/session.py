@@ -28,7 +28,7 @@ _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Jobs give the same results in any other session."""
+    """A session with the recommended settings, none of which changes any result."""
     builder = SparkSession.builder.appName("gaugeloom").config(map=RECOMMENDED_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

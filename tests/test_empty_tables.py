@@ -2,7 +2,10 @@ import pytest
 
 from gaugeloom.catalog import jobs
 
+# The general jobs stand for their forms with a fixed method, except where those have code of their own.
+FIXED_FORMS = {name for name in jobs() if name.endswith(("_regression", "_classification")) and "_nb_" not in name}
 
-@pytest.mark.parametrize("name", [name for name in jobs() if name != "store_columns"])
-def test_every_job_gives_no_rows_for_empty_tables(result, empty_dir, name):
+
+@pytest.mark.parametrize("name", sorted(set(jobs()) - FIXED_FORMS - {"store_columns"}))
+def test_jobs_give_no_rows_for_empty_tables(result, empty_dir, name):
     assert result(name, empty_dir).empty

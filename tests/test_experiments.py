@@ -182,7 +182,7 @@ def test_configured_experiments_each_follow_their_own_settings(spark, odd_dir, t
         ),
         config(ml_methods={"reg": ["pls", "knn"]}, fs_method={"name": "genetic_tournament", "params": small_search}),
         config(sensors=[str(PATCHY_WELL), str(RIVER), "404"]),
-        config(ml_methods={"reg": ["oracle"]}),
+        config(ml_methods={"reg": ["crystal_ball"]}),
     ]
     runs = [(NOW, json.dumps(submitted), None), (NOW, "[", None)]
     data_dir = write_tables(tmp_path / "tables", experiment_runs=runs, **store_tables())

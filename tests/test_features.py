@@ -7,7 +7,7 @@ import pytest
 from gaugeloom import Scope
 from gaugeloom.domain import ARCHIVE_MEASURES
 from gaugeloom.operators.features import Feature, FeatureGrid, day_steps
-from gaugeloom.plans.features import feature_grid
+from gaugeloom.plans.features import feature_grid, scale_features
 from tests import brute_force as brute
 from tests.odd_tables import RIVER
 from tests.support import assert_same, day, stacked
@@ -62,6 +62,14 @@ def test_feature_grid_takes_measures_and_sizes_and_carries_its_names(spark, odd_
     np.testing.assert_allclose(found[-1].features, whole.loc[day(30), names])
 
 
+def test_scaling_can_leave_out_the_test_days(spark, odd_dir):
+    found = scale_features(spark, odd_dir, scope=Scope(stations=[RIVER]), training_only=True).orderBy("measured_on")
+    days = brute.per_station("model_table", odd_dir)[RIVER]
+    x, training = np.stack(days["features"]), np.stack(days[~days["is_test"]]["features"])
+    expected = (x - training.min(axis=0)) / np.maximum(np.ptp(training, axis=0), 1e-9)
+    np.testing.assert_allclose([row.scaled for row in found.collect()], expected, atol=1e-12)
+
+
 def test_regression_f_scores(result, data_dir, scores):
     assert_same(result("regression_f_scores", data_dir), stacked(scores))
 

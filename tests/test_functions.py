@@ -50,6 +50,7 @@ CASES = [
     (metrics.r2("array(0.1D, 0.1D, 0.1D)", "array(0D, 0D, 0D)"), None),
     (metrics.adjusted_r2("0.5D", "3", "3"), None),
     (metrics.rebuilt_levels("array(10D, 20D, 30D)", "array(1D, 2D, 4D)", "2"), [None, None, 13]),
+    (metrics.rebuilt_levels("array(10D, 12D, 16D)", "array(1D, 2D, 4D)", "2", up_to_day=True), [None, None, 16]),
 ]
 
 

@@ -93,11 +93,14 @@ def test_spline_imputation_keeps_known_values_and_fills_the_same_cells_as_interp
     np.testing.assert_allclose(filled.query(f"station_id == {BUSY_RIVER}")[["level"]], expected)
 
 
-def test_bin_edges_are_written(spark, odd_dir, out):
-    labelled = classes.quantile_classes(spark, odd_dir, scope=Scope(stations=[RIVER, FROZEN_RIVER]), n_bins=4, out=out)
+@pytest.mark.parametrize("n_bins", [4, 30])
+def test_bin_edges_are_written_and_used(spark, odd_dir, out, n_bins):
+    scope = Scope(stations=[RIVER, FROZEN_RIVER])
+    labelled = classes.quantile_classes(spark, odd_dir, scope=scope, n_bins=n_bins, out=out)
     edges = rows(spark.read.parquet(f"{out}/bin_edges"), "station_id", "edge")
     assert edges == rows(labelled.selectExpr("station_id", "explode(array(lower_edge, upper_edge))").distinct())
-    assert len(edges) == 5 + 1
+    quantiles = brute.per_station("level_changes", odd_dir)[RIVER]["v"].quantile(np.arange(n_bins + 1) / n_bins)
+    assert edges == [*((RIVER, edge) for edge in quantiles.round(9).unique()), (FROZEN_RIVER, 0)]
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
