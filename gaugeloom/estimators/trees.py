@@ -159,11 +159,11 @@ class Forest(_TreeModel):
         self._start(x)
         self.labels, self.bounds = np.unique(y), (y.min(), y.max())
         targets = (y == self.labels[:, None]).astype(float) if self.classify else y[None, :]
+        order, values = _presorted(x)
         per_group = max(_VALUES_PER_GROUP // x.size, 1)
         for grown in range(0, self.n_trees, per_group):
-            shape = min(per_group, self.n_trees - grown), len(x)
-            drawn = self.random.integers(len(x), size=shape) if self.bootstrap else np.indices(shape)[1]
-            self._grow(*_presorted(x.T[:, drawn]), targets.take(drawn.ravel(), axis=1), shape[0])
+            n_trees = min(per_group, self.n_trees - grown)
+            self._grow(*self._resampled(order, values, n_trees), np.tile(targets, n_trees), n_trees)
         return self
 
     def predict(self, x: np.ndarray) -> np.ndarray:
@@ -177,6 +177,17 @@ class Forest(_TreeModel):
             return [self.labels[mean.round(12).argmax(axis=1)] for mean in means]
         return [mean[:, 0].clip(*self.bounds) for mean in means]
 
+    def _resampled(self, order: np.ndarray, values: np.ndarray, n_trees: int) -> tuple[np.ndarray, np.ndarray]:
+        """The presorted rows once per tree, each repeated as often as the tree draws it. That keeps them sorted."""
+        n_rows = order.shape[1]
+        tree_start = (n_rows * np.arange(n_trees)).repeat(n_rows)
+        order, values = np.tile(order, n_trees) + tree_start, np.tile(values, n_trees)
+        if not self.bootstrap:
+            return order, values
+        draws = np.bincount(tree_start + self.random.integers(n_rows, size=len(tree_start)), minlength=len(tree_start))
+        picks = np.arange(order.size).repeat(draws.take(order).ravel()).reshape(order.shape)
+        return order.take(picks), values.take(picks)
+
 
 @dataclass
 class Boosting(_TreeModel):
@@ -192,7 +203,7 @@ class Boosting(_TreeModel):
         self._start(x)
         self.mean = y.mean() if np.ptp(y) else y[0]
         residuals = y - self.mean
-        order, values = _presorted(x.T[:, None, :])
+        order, values = _presorted(x)
         is_deterministic = self.splitter == "best" and self.max_features is None
         for _ in range(self.n_trees):
             leaf_of = self._grow(order, values, residuals[None, :], 1)
@@ -213,10 +224,8 @@ class Boosting(_TreeModel):
         return [stages[setting.get("n_trees", self.n_trees) - 1] for setting in settings]
 
 
-def _presorted(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From values by feature, tree and row: per feature the row numbers, sorted within each tree, and their values."""
-    n_features, n_trees, n_rows = samples.shape
-    order = samples.argsort(axis=2, kind="stable")
-    values = np.take_along_axis(samples, order, axis=2)
-    order += n_rows * np.arange(n_trees)[:, None]
-    return tuple(np.ascontiguousarray(table.reshape(n_features, -1)) for table in (order, values))
+def _presorted(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One line per feature with the row numbers in its order, and one with its sorted values."""
+    lines = np.ascontiguousarray(x.T)
+    order = lines.argsort(axis=1, kind="stable")
+    return order, np.take_along_axis(lines, order, axis=1)

@@ -7,6 +7,7 @@ however skewed the raw readings were. Spark decides where each block runs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache
 from typing import Any
 
 import numpy as np
@@ -32,6 +33,7 @@ def per_row(frame: DataFrame, keep: Sequence[str], step: Step, schema: str) -> D
     result_type, arrow_schema = _result_schemas(frame, keep, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _retain_freed_memory()
         for batch in batches:
             for place in range(batch.num_rows):
                 cells = {name: column[place] for name, column in zip(batch.schema.names, batch.columns)}
@@ -47,6 +49,7 @@ def per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str], step:
     result_type, arrow_schema = _result_schemas(frame, keys, schema)
 
     def run(table: pa.Table) -> pa.Table:
+        _retain_freed_memory()
         table = table.sort_by([(name, "ascending") for name in order])
         rows = step({name: _from_column(table[name].combine_chunks()) for name in table.column_names})
         return pa.Table.from_batches([_to_batch([table[name][0] for name in keys], rows, arrow_schema)])
@@ -55,6 +58,15 @@ def per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str], step:
     return frame.groupBy(*keys).applyInArrow(run, result_type)
 
 
+@cache
+def _retain_freed_memory() -> None:
+    """Free one large buffer, after which glibc reuses smaller ones instead of mapping fresh pages for each.
+
+    Steps make many short-lived arrays, and without this they spend up to a third of their time on page faults.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 def _result_schemas(frame: DataFrame, keys: Sequence[str], schema: str) -> tuple[StructType, pa.Schema]:
     result_type = StructType([*(frame.schema[name] for name in keys), *StructType.fromDDL(schema)]).toNullable()
     return result_type, to_arrow_schema(result_type)
