@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeloom.domain import ALL_TIME
 from gaugeloom.operators.keyed import union_all
+from gaugeloom.operators.series import station_weeks
 from gaugeloom.sources.tables import NO_LOCATION, Store
 
 UNIQUE_KEYS = {
@@ -35,10 +37,10 @@ FOREIGN_KEYS = {
 def findings(store: Store) -> DataFrame:
     """Dangling ids, empty bodies, repeated days and untimed weather, as (check_name, subject_id, n)."""
     by_station = (
-        store.measurements.groupBy("station_id", "measured_on")
-        .count()
+        station_weeks(store.measurements, ALL_TIME, ["n_readings"])
+        .selectExpr("station_id", "explode(n_readings) AS n")
         .groupBy("station_id")
-        .agg(F.sum("count").alias("n_rows"), F.expr("count_if(count > 1) AS n_repeated"))
+        .agg(F.sum("n").alias("n_rows"), F.expr("count_if(n > 1) AS n_repeated"))
         .join(store.stations.selectExpr("station_id", "true AS known"), "station_id", "left")
     )
     by_location = (

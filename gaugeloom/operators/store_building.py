@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeloom.functions.dates import from_epoch
 from gaugeloom.functions.text import repaired_name
-from gaugeloom.operators.keyed import first_row, number_rows
+from gaugeloom.operators.keyed import distribute, first_row, number_rows
 from gaugeloom.operators.locations import PLACE, with_sheet_place
 from gaugeloom.sources import catalogs, station_csv, weather_sites
 from gaugeloom.sources.landed import DELIVERY, current_files
@@ -59,15 +59,14 @@ def water_tables(files: DataFrame, stations: DataFrame) -> dict[str, DataFrame]:
         "*", f"if(lat IS NULL, {NO_LOCATION}, 2 * station_no) AS location_id"
     )
     bodies = kept.groupBy(*BODY).agg(F.min("station_no").alias("body_id"))
-    lines = station_csv.loaded_lines(station_csv.parse_station_files(current_files(files, "station_csv")))
-    measurements = lines.join(kept.select(*DELIVERY, "station_no"), DELIVERY)
+    texts = distribute(files.where("kind = 'station_csv'"), *DELIVERY)
+    texts = texts.join(kept.select(*DELIVERY, "station_no").hint("shuffle_hash"), DELIVERY)
+    lines = station_csv.parse_station_files(texts, keep=["station_no"]).where("problem IS NULL")
     return {
         "water_bodies": bodies.withColumn("location_id", F.lit(NO_LOCATION)),
         "stations": kept.join(bodies, BODY).select(*STATION, "body_id", "location_id", "station_name"),
         "locations": kept.where("lat IS NOT NULL").select("location_id", *PLACE),
-        "measurements": measurements.selectExpr(
-            "*", f"shiftleft(station_no, {PLACE_BITS}) + line_no AS measurement_id"
-        ),
+        "measurements": lines.selectExpr("*", f"shiftleft(station_no, {PLACE_BITS}) + line_no AS measurement_id"),
     }
 
 

@@ -13,18 +13,30 @@ from gaugeloom.operators.locations import PLACE
 from gaugeloom.operators.series import DAILY_COLUMNS
 from gaugeloom.sources.tables import Store
 
+# Readings are reduced to station years before the joins, so a busy gauge cannot skew them.
 YEARLY_BODY_SUMMARY = """
-SELECT b.body_id,
-       year(m.measured_on) AS year_no,
-       b.body_name,
-       count(*) AS n_rows,
-       count(DISTINCT m.station_id) AS n_stations,
-       min(CASE WHEN m.archive = 'ground' THEN m.altitude ELSE m.level END) AS target_min,
-       max(CASE WHEN m.archive = 'ground' THEN m.altitude ELSE m.level END) AS target_max,
-       avg(m.flow) AS flow_avg
-FROM measurements AS m
-JOIN stations AS s ON s.station_id = m.station_id
-JOIN water_bodies AS b ON b.body_id = s.body_id
+WITH station_years AS (
+    SELECT station_id,
+           year(measured_on) AS year_no,
+           count(*) AS n_rows,
+           min(if(archive = 'ground', altitude, level)) AS target_min,
+           max(if(archive = 'ground', altitude, level)) AS target_max,
+           sum(flow) AS flow_sum,
+           count(flow) AS n_flows
+    FROM measurements
+    GROUP BY ALL
+)
+SELECT body_id,
+       year_no,
+       body_name,
+       sum(n_rows) AS n_rows,
+       count(*) AS n_stations,
+       min(target_min) AS target_min,
+       max(target_max) AS target_max,
+       try_divide(sum(flow_sum), sum(n_flows)) AS flow_avg
+FROM station_years
+JOIN stations USING (station_id)
+JOIN water_bodies USING (body_id)
 GROUP BY ALL
 """
 

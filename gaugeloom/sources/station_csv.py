@@ -6,11 +6,13 @@ so any mix of headers loads in one pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from gaugeloom.functions.dates import dotted_date
 from gaugeloom.functions.text import trimmed
-from gaugeloom.operators.keyed import evaluate_once
+from gaugeloom.operators.keyed import distribute, evaluate_once
 from gaugeloom.sources.landed import DELIVERY, path_part
 
 # The word that marks each value's column in a heading, and the archives that record the value.
@@ -22,6 +24,9 @@ HEADINGS = {
 VALUES = list(HEADINGS)
 STATION_DAY = ["archive", "station_id", "measured_on"]
 
+LARGE_FILE_BYTES = 1 << 20
+LINES_PER_CHUNK = 10_000
+
 _NUMBER = r"\A-?\d+(\.\d+)?\z"
 _CELL = r'(\s*"(?:[^"]++|"")*+"[^;]*|[^;]*);'
 _QUOTED = r'(?s)\A\s*"(.*)"\s*\z'
@@ -47,8 +52,7 @@ def map_headers(files: DataFrame) -> DataFrame:
     ]
     return (
         files.selectExpr(
-            *DELIVERY,
-            "file_text",
+            "*",
             f"{path_part('station_csv', 1)} AS archive",
             f"try_cast({path_part('station_csv', 2)} AS bigint) AS station_id",
             f"{_cells(header)} AS headings",
@@ -63,25 +67,41 @@ def map_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_station_files(files: DataFrame) -> DataFrame:
+def _lines(files: DataFrame) -> DataFrame:
+    """Each file's lines with their `place` from 0, or one row without either for a rejected file.
+
+    The lines of a large file are first dealt out in chunks, so that no single task has to parse them all.
+    """
+    is_large = f"octet_length(file_text) > {LARGE_FILE_BYTES} AND rejection IS NULL"
+    split = "* EXCEPT (file_text)", r"if(rejection IS NULL, split(file_text, r'\r?\n'), NULL) AS lines"
+    starts = f"sequence(0, size(lines) - 1, {LINES_PER_CHUNK})"
+    chunks = f"inline(transform({starts}, at -> struct(at AS start, slice(lines, at + 1, {LINES_PER_CHUNK}) AS lines)))"
+    large = files.where(is_large).selectExpr(*split).selectExpr("* EXCEPT (lines)", chunks)
+    return (
+        files.where(f"NOT ({is_large})")
+        .selectExpr(*split, "0 AS start")
+        .unionByName(distribute(large, *DELIVERY, "start"))
+        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (in_chunk, line)")
+        .selectExpr("*", "start + in_chunk AS place")
+    )
+
+
+def parse_station_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per line that holds a value, and one without line_no per rejected file.
 
-    `problem` is null on the rows that can be loaded. Any frame of files works, a streaming one too.
+    `problem` is null on the rows that can be loaded. The files' `keep` columns are passed on to their lines.
     """
     texts = ", ".join(f"{_cell_text(f'{name}_at')} AS {name}" for name in VALUES)
     unreadable = " OR ".join(f"(cell.{name} != '' AND cell.{name} NOT RLIKE r'{_NUMBER}')" for name in VALUES)
     return (
-        map_headers(files)
-        .selectExpr(
-            "* EXCEPT (file_text)",
-            r"posexplode_outer(if(rejection IS NULL, split(file_text, r'\r?\n'), NULL)) AS (place, line)",
-        )
+        _lines(map_headers(files))
         .where("place IS DISTINCT FROM 0")
         .selectExpr("*", f"{_cells('line')} AS cells")
         .transform(evaluate_once, "cell", f"struct({dotted_date(_cell_text('0'))} AS measured_on, {texts})")
         .where("rejection IS NOT NULL OR concat(cell.flow, cell.altitude, cell.level) != ''")
         .selectExpr(
             *DELIVERY,
+            *keep,
             "archive",
             "station_id",
             "place + 1 AS line_no",

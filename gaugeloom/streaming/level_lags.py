@@ -26,6 +26,7 @@ class LevelLags(BatchwiseJob):
     def __init__(self, folder: Folder, max_shift: int = 20):
         super().__init__(folder)
         self.shifts = day_steps(1, max_shift)
+        self.reach = self.shifts[-1] + 1
         day = "station_id bigint, measured_on date, level double"
         self.levels = UpsertTable(
             folder / "levels",
@@ -42,8 +43,10 @@ class LevelLags(BatchwiseJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reach = self.shifts[-1] + 1
-        span = F.expr(f"min(measured_on) - {reach} AS first_day"), F.expr(f"max(measured_on) + {reach} AS last_day")
+        span = (
+            F.expr(f"min(measured_on) - {self.reach} AS first_day"),
+            F.expr(f"max(measured_on) + {self.reach} AS last_day"),
+        )
         overall, _ = run_together(
             self.folder.spark, batch.agg(*span).first, lambda: self.levels.upsert(_last_levels(batch), batch_id)
         )
@@ -53,6 +56,13 @@ class LevelLags(BatchwiseJob):
             near = rows.where(F.col("measured_on").between(*overall)).join(spans, "station_id")
             return distribute(near.where("measured_on BETWEEN first_day AND last_day"), "station_id")
 
+        self.features.upsert(self._revised(self.levels.read(near_changes), batch_id), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.features.read().drop("batch_id")
+
+    def _revised(self, levels: DataFrame, batch_id: int) -> DataFrame:
+        """The feature rows within reach of a level that this batch has set."""
         in_order = "PARTITION BY station_id ORDER BY measured_on"
 
         def earlier(column: str, days: int) -> str:
@@ -60,16 +70,12 @@ class LevelLags(BatchwiseJob):
 
         last_change = f"max(if(batch_id = {batch_id}, measured_on, NULL)) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
         lags = ", ".join(earlier("level_diff", shift) for shift in self.shifts)
-        revised = (
-            self.levels.read(near_changes)
-            .selectExpr("*", f"level - {earlier('level', 1)} AS level_diff", f"{last_change} AS last_change")
+        return (
+            levels.selectExpr("*", f"level - {earlier('level', 1)} AS level_diff", f"{last_change} AS last_change")
             .selectExpr("*", f"array({lags}) AS change_lags")
-            .where(f"measured_on <= last_change + {reach}")
+            .where(f"measured_on <= last_change + {self.reach}")
+            .select(*_STATION_DAY, "level", "level_diff", "change_lags")
         )
-        self.features.upsert(revised.select(*_STATION_DAY, "level", "level_diff", "change_lags"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.features.read().drop("batch_id")
 
 
 def _last_levels(measurements: DataFrame) -> DataFrame:

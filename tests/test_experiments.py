@@ -115,7 +115,9 @@ def test_a_run_saves_its_settings_and_results_in_a_form_that_the_analysis_jobs_r
     assert set(sensors) == {WELL, NO_DATA, FROZEN_WELL, PATCHY_WELL}
     assert sensors[NO_DATA] == {"missing_values": {"level": 2921, "level_diff": 2921, "precipitation": 0}}
     classified = sensors[WELL]["types"]["cls"]
-    assert classified["horizons"]["2"]["feature_selection"]["selected"][0] == "level_diff_shift_2d"
+    labelled = brute.with_labels(brute.complete_stations(odd_dir)[WELL], WELL, odd_dir)
+    ranked, _ = brute.k_best(brute.anova_scores(brute.grid(labelled, ["precipitation"]), labelled["level_diff"]), 2, 20)
+    assert classified["horizons"]["2"]["feature_selection"]["selected"] == ranked
     fold = classified["horizons"]["2"]["methods"]["knn"]["cv"]["3"]
     assert list(fold["hyperparameter_optimization"]["selected"]) == ["n_neighbors"]
     assert max(fold["modelling"]["y_test"]) == len(classified["bins"]) - 2

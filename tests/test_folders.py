@@ -47,3 +47,12 @@ def test_no_file_is_written_outside_its_root(spark, tmp_path):
     with pytest.raises(Exception, match="would lie outside"):
         write_tree(pieces, ["place"], Folder(spark, str(tmp_path / "root")))
     assert os.listdir(tmp_path) == []
+
+
+def test_a_file_that_cannot_be_finished_is_not_left_behind(spark, tmp_path):
+    pieces = spark.createDataFrame(
+        [("a.json", 1, "{"), ("a.json", 2, None)], "file_path string, place int, text string"
+    )
+    with pytest.raises(Exception, match="encode"):
+        write_tree(pieces, ["place"], Folder(spark, str(tmp_path)))
+    assert os.listdir(tmp_path) == []

@@ -4,6 +4,7 @@ import pytest
 
 from gaugeloom.domain import MEASURES
 from gaugeloom.plans import loading
+from gaugeloom.sources.station_csv import parse_station_files
 from tests.odd_tables import NOW, landed_files
 from tests.support import assert_same, rows, write_tables
 
@@ -31,6 +32,14 @@ def test_station_files_are_split_by_archive_and_bad_input_is_set_aside_once(spar
     ]
 
 
+def test_a_large_file_is_parsed_by_several_tasks_and_keeps_its_line_numbers(spark):
+    text = "Datum;nivo\n" + "".join(f"1.1.2010;{line_no}\n" for line_no in range(2, 100_002))
+    files = spark.createDataFrame([("water/raw/ground/1/5.csv", 1, text)], ["file_path", "file_id", "file_text"])
+    parsed = parse_station_files(files).selectExpr("*", "spark_partition_id() AS task")
+    summary = parsed.selectExpr("count(*)", "count_if(line_no = altitude)", "count(DISTINCT task) > 1")
+    assert rows(summary) == [(100_000, 100_000, True)]
+
+
 def test_a_file_delivered_again_between_runs_replaces_its_rows(spark, tmp_path, out):
     files = [("station_csv", "water/raw/ground/1/5.csv", NOW, f"Datum;nivo\n1.1.2010;{value}") for value in (1, 2)]
     loading.load_measurement_files(spark, write_tables(tmp_path / "before", landed_files=files[:1]), out=out)
