@@ -16,11 +16,17 @@ from gaugeloom.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    given = _parser().parse_args(arguments)
+    parser = _parser()
+    given = parser.parse_args(arguments)
+    job = jobs()[given.job]
+    try:
+        options = _options(job, given)
+        inspect.signature(job).bind_partial(**options)
+    except (TypeError, ValueError) as error:
+        parser.error(f"{given.job}: {error}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gaugeloom").setLevel(logging.INFO)
-    job = jobs()[given.job]
-    result = job(build_session(), given.data_dir, **_options(job, given))
+    result = job(build_session(), given.data_dir, **options)
     if given.save:
         result.write.parquet(given.save)
     else:

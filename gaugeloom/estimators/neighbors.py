@@ -29,7 +29,7 @@ def nearest(queries: np.ndarray, candidates: np.ndarray, k: int, metric: Metric)
     slab = max(_SLAB_PAIRS // len(candidates), 1)
     found, distances = [], []
     for block, rough, error in screen(np.split(queries, range(slab, len(queries), slab)), candidates):
-        limit = np.partition(rough, k - 1, axis=1)[:, k - 1 : k] + 2 * error
+        limit = _at_least_kth_smallest(rough, k) + 2 * error
         query, candidate = np.divmod(np.flatnonzero(rough <= limit), len(candidates))
         exact = np.linalg.norm(block[query] - candidates[candidate], 2 if metric == "euclidean" else 1, axis=1)
         ranked = np.lexsort((exact.round(DISTANCE_DECIMALS), query))
@@ -39,6 +39,14 @@ def nearest(queries: np.ndarray, candidates: np.ndarray, k: int, metric: Metric)
     return np.concatenate(found), np.concatenate(distances)
 
 
+def _at_least_kth_smallest(values: np.ndarray, k: int) -> np.ndarray:
+    """A close upper bound on each row's k-th smallest value: the k-th smallest of the minima of column groups."""
+    n_groups = min(values.shape[1], max(16 * k, 128))
+    depth = values.shape[1] // n_groups
+    minima = values[:, : depth * n_groups].reshape(len(values), depth, n_groups).min(axis=1)
+    return np.partition(minima, k - 1, axis=1)[:, k - 1 : k]
+
+
 def _screen_euclidean(blocks: list[np.ndarray], candidates: np.ndarray) -> Iterator[tuple]:
     """Squared distances less a constant per query, by one matrix product."""
     norms = np.vecdot(candidates, candidates)

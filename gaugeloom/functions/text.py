@@ -1,5 +1,7 @@
 """String functions for names, cells and page text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WHITE_SPACE = r"' \t\n\r\u000B\u000C'"
 
 
@@ -8,6 +10,12 @@ def trimmed(text: str) -> str:
     return f"btrim({text}, {_WHITE_SPACE})"
 
 
+def lower_case(text: str) -> str:
+    """Text in lower case. Plain ASCII avoids `lower`, whose first use costs every executor seconds of start-up."""
+    is_ascii = f"octet_length({text}) = length({text})"
+    return f"if({is_ascii}, translate({text}, '{ascii_uppercase}', '{ascii_lowercase}'), lower({text}))"
+
+
 def repaired_name(name: str) -> str:
     """A station name with the archive's stand-in "[" turned back into š, or Š in an all-capitals name."""
     all_capitals = rf"{name} RLIKE r'\p{{IsUppercase}}' AND {name} NOT RLIKE r'\p{{IsLowercase}}'"

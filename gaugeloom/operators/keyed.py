@@ -12,6 +12,7 @@ from gaugeloom.session import task_count
 
 # Fixed, so that the same rows get the same ids on any cluster.
 ID_BUCKETS = 65_536
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def rank_within(keys: Sequence[str], order: str) -> str:
@@ -73,6 +74,11 @@ def spread_scan(frame: DataFrame, *keys: str) -> DataFrame:
     return distribute(frame, *keys)
 
 
+def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a frame of narrow rows for broadcast if its counted size allows; otherwise its joins shuffle."""
+    return F.broadcast(frame) if n_rows <= MAX_BROADCAST_ROWS else frame
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; columns that one lacks are null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

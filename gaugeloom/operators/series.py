@@ -27,12 +27,9 @@ from gaugeloom.functions.arrays import differences, null_count, on_calendar, wee
 from gaugeloom.functions.dates import DAYS_PER_WEEK, day_in_week, epoch_seconds, nearest_day, place_in_week, week_number
 from gaugeloom.functions.text import text_array
 from gaugeloom.operators import salting
-from gaugeloom.operators.keyed import distribute, evaluate_once, first_row
+from gaugeloom.operators.keyed import MAX_BROADCAST_ROWS, distribute, evaluate_once, first_row
 from gaugeloom.sources.tables import Store
 
-# Up to this many requested ids are broadcast to filter the scans. Beyond it, all keys are aggregated and then joined.
-MAX_BROADCAST_IDS = 1_000_000
-
 # What is kept of a station's day, as aggregates over the readings at a given place in the week: the last loaded
 # target and flow that are not null, and the number of readings.
 DAILY_COLUMNS = {
@@ -189,7 +186,8 @@ def by_day(packed: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) ->
 
 
 def _only_requested(table: DataFrame, requests: DataFrame, key: str, n_requests: int | None) -> DataFrame:
-    if n_requests is None or n_requests > MAX_BROADCAST_IDS:
+    """Filter a scan by few requested ids. With many, it is cheaper to aggregate all keys and join afterwards."""
+    if n_requests is None or n_requests > MAX_BROADCAST_ROWS:
         return table
     return table.join(F.broadcast(requests.select(key)), key, "left_semi")
 

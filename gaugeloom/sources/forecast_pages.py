@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gaugeloom.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, clock_seconds
 from gaugeloom.functions.json_text import is_json, json_literal
-from gaugeloom.functions.text import trimmed
+from gaugeloom.functions.text import lower_case, trimmed
 from gaugeloom.operators.keyed import evaluate_once
 from gaugeloom.sources.folders import Folder
 from gaugeloom.sources.landed import write_tree
@@ -57,7 +57,7 @@ def parse_pages(pages: DataFrame, correct_twelve: bool = False) -> DataFrame:
             "try_cast(epoch AS bigint) AS forecast_time",
             f"{midnight} + {clock_seconds('sunrise', correct_twelve)} AS sunrise_time",
             f"{midnight} + {clock_seconds('sunset', correct_twelve)} AS sunset_time",
-            "lower(label) AS precipitation_type",
+            f"{lower_case('label')} AS precipitation_type",
             f"{trimmed(amount)} AS precipitation",
             f"if({is_json('hours')}, json_array_length(hours), NULL) AS n_hours",
             "hours",

@@ -118,8 +118,14 @@ class Store:
         return self.table("daily_weather")
 
     def sql(self, statement: str) -> DataFrame:
-        """Run a query that names the store's tables. They stay registered as temporary views."""
-        for name in STORE_SCHEMAS:
-            if re.search(rf"\b{name}\b", statement, re.IGNORECASE):
-                self.table(name).createOrReplaceTempView(name)
-        return self.spark.sql(statement)
+        """Run a query that names the store's tables.
+
+        The tables are bound for this query alone, so no view of the session is touched. Anything but a query is
+        a syntax error.
+        """
+        named = {name: self.table(name) for name in STORE_SCHEMAS if re.search(rf"(?i)\b{name}\b", statement)}
+        bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in named)
+        query = statement.strip().removesuffix(";")
+        if not named:
+            return self.spark.sql(f"({query}\n)")
+        return self.spark.sql(f"WITH {bindings} ({query.replace('{', '{{').replace('}', '}}')}\n)", **named)

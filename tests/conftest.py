@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
@@ -37,14 +38,24 @@ def small_dir():
 
 
 @pytest.fixture(scope="session")
-def result(spark):
-    """A job's result with default options, as a pandas frame. Each is computed once per test session."""
-
-    @cache
-    def run(name, data_dir):
-        return jobs()[name](spark, data_dir).toArrow()
-
-    return lambda name, data_dir: run(name, data_dir).to_pandas()
+def start_job(spark):
+    """Starts a job with its default options in the background, once per test session, and gives its future."""
+    pool = ThreadPoolExecutor(3)
+    yield cache(lambda name, data_dir: pool.submit(lambda: jobs()[name](spark, data_dir).toArrow()))
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def result(request, start_job):
+    """A job's result as a pandas frame.
+
+    On small tables jobs mostly wait, so those that the module's parameters `name` and `tables` ask for run ahead.
+    """
+    for item in request.session.items:
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        if item.module is request.module and {"name", "tables"} <= parameters.keys():
+            start_job(parameters["name"], request.getfixturevalue(parameters["tables"]))
+    return lambda name, data_dir: start_job(name, data_dir).result().to_pandas()
 
 
 @pytest.fixture(scope="session")

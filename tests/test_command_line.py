@@ -11,6 +11,12 @@ def test_scope_flags_and_options_reach_the_job(spark, odd_dir, out, monkeypatch)
     assert rows(spark.read.parquet(out), "station_name") == [("Frozen well",), ("Patchy well",)]
 
 
+def test_an_option_that_the_job_lacks_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        main(["fused_series", "tables", "--out", "somewhere"])
+    assert "unexpected keyword argument 'out'" in capsys.readouterr().err
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -7,5 +7,6 @@ FIXED_FORMS = {name for name in jobs() if name.endswith(("_regression", "_classi
 
 
 @pytest.mark.parametrize("name", sorted(set(jobs()) - FIXED_FORMS - {"store_columns"}))
-def test_jobs_give_no_rows_for_empty_tables(result, empty_dir, name):
-    assert result(name, empty_dir).empty
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_jobs_give_no_rows_for_empty_tables(result, request, name, tables):
+    assert result(name, request.getfixturevalue(tables)).empty

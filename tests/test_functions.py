@@ -15,6 +15,8 @@ CASES = [
     (text.repaired_name("'Vi[ka'"), "Viška"),
     (text.repaired_name("'ŽA[A 2'"), "ŽAŠA 2"),
     (text.repaired_name("'[ 12'"), "š 12"),
+    (text.lower_case("'SNOW 2'"), "snow 2"),
+    (text.lower_case("'DEŽ'"), "dež"),
     (text.place_label("NULL", "'Alder'"), " (Alder)"),
     (stamp("1970-01-01 12:00:00"), date(1970, 1, 1)),
     (stamp("1970-01-02 12:00:00"), date(1970, 1, 3)),

@@ -52,10 +52,12 @@ def test_exact_models(result, odd_dir, name, target, predict):
         ("perceptron_classification", 0.15),
     ],
 )
-def test_held_out_accuracy(result, small_dir, name, least):
-    predictions, scores = result(name, small_dir).sort_values("measured_on"), []
+@pytest.mark.parametrize("tables", ["small_dir"])
+def test_held_out_accuracy(result, request, name, least, tables):
+    data_dir = request.getfixturevalue(tables)
+    predictions, scores = result(name, data_dir).sort_values("measured_on"), []
     target, score = ("label", brute.macro_f1) if "classification" in name else ("level_diff", brute.r2)
-    for station, days in brute.per_station("model_table", small_dir).items():
+    for station, days in brute.per_station("model_table", data_dir).items():
         own = predictions[predictions["station_id"] == station]
         assert list(zip(own["measured_on"], own["actual"])) == list(days[days["is_test"]][target].items())
         scores.append(score(own["actual"].to_numpy(), own["predicted"].to_numpy()))

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import ParseException
 
 from gaugeloom import Scope
 from gaugeloom.domain import STUDIED_MEASURES
@@ -44,7 +45,11 @@ def test_calendars_take_stations_columns_and_open_bounds(spark, odd_dir):
 
 
 def test_any_sql_and_column_lists(spark, odd_dir):
-    assert rows(stations.adhoc_store_sql(spark, odd_dir, statement="SELECT count(*) FROM Locations")) == [(3,)]
+    statement = "SELECT location_name FROM Locations WHERE location_name RLIKE 'l{2}' ORDER BY 1 -- hills\n;"
+    found = stations.adhoc_store_sql(spark, odd_dir, statement=statement).collect()
+    assert [row.location_name for row in found] == ["Lower Hill", "Upper Hill"]
+    with pytest.raises(ParseException):
+        stations.adhoc_store_sql(spark, odd_dir, statement="DROP TABLE stations")
     assert rows(stations.store_columns(spark, odd_dir, table="locations"))[-1] == (4, "lng", "double")
 
 
