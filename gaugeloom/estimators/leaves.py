@@ -94,7 +94,10 @@ class ValueLeaf:
 
 @dataclass
 class LabelLeaf:
-    """Answers by majority ("mc"), by naive Bayes ("nb"), or by whichever has been right more often ("nba")."""
+    """Answers by majority ("mc"), by naive Bayes ("nb"), or by whichever has been right more often ("nba").
+
+    Under "nb" it answers by majority until it has seen `nb_threshold` days.
+    """
 
     rule: str
     nb_threshold: int
@@ -108,10 +111,12 @@ class LabelLeaf:
         powers = np.hstack([np.ones((len(days.y), 1)), days.x, days.x * days.x])
         moments, self.moments = totals_before(self.moments, shown[:, :, None] * powers[:, None, :])
         majority = counts.argmax(axis=1)
-        bayes = np.where(moments[:, :, 0].sum(axis=1) > self.nb_threshold, _most_likely(days.x, moments), majority)
+        n_seen = moments[:, :, 0].sum(axis=1)
+        bayes = np.where(n_seen > 0, _most_likely(days.x, moments), majority)
         wins = days.weight * ((bayes == days.y).astype(int) - (majority == days.y))
         lead, self.bayes_lead = totals_before(self.bayes_lead, wins)
-        return np.where({"mc": False, "nb": True, "nba": lead >= 0}[self.rule], bayes, majority)
+        use_bayes = {"mc": False, "nb": n_seen >= self.nb_threshold, "nba": lead >= 0}[self.rule]
+        return np.where(use_bayes, bayes, majority)
 
     def child(self, totals: np.ndarray) -> Self:
         return replace(self, totals=totals, moments=np.zeros_like(self.moments), bayes_lead=np.zeros(()))

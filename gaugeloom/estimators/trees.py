@@ -112,7 +112,8 @@ class _TreeModel(Estimator):
             order, values = order.take(picks), values.take(picks)
         can_cut = np.zeros(order.shape, bool)
         if self.splitter == "random":
-            cuts = self.random.uniform(values[:, starts], values[:, starts + sizes - 1])
+            lowest, highest = values[:, starts], values[:, starts + sizes - 1]
+            cuts = lowest + self.random.random(lowest.shape) * (highest - lowest)
             above = values > cuts.repeat(sizes, axis=1)
             np.less(above[:, :-1], above[:, 1:], out=can_cut[:, :-1])
         else:

@@ -14,7 +14,7 @@ from gaugeloom.session import cached, run_together
 from gaugeloom.sources.folders import Folder
 from gaugeloom.sources.tables import SCHEMAS
 from gaugeloom.sources.weather_json import HOUR_RECORD, daily_rollup
-from gaugeloom.streaming.jobs import BatchwiseJob, StreamJob
+from gaugeloom.streaming.jobs import BatchwiseJob, StreamJob, within_days_of
 from gaugeloom.streaming.upserts import UpsertTable
 
 MAX_DELAY_HOURS = 24
@@ -56,16 +56,14 @@ class DailyWeather(BatchwiseJob):
         with cached(checked_readings(batch.distinct(), self.max_delay_hours)) as checked:
             usable = checked.where("problem IS NULL").select("reading_id", *LOCATION_DAY, "hour")
             unusable = checked.where("problem IS NOT NULL").drop("weather_day", "hour")
-            (first, last), *_ = run_together(
+            in_range, *_ = run_together(
                 self.folder.spark,
-                usable.agg(F.min("weather_day"), F.max("weather_day")).first,
+                lambda: within_days_of(usable, "weather_day"),
                 lambda: self.readings.upsert(usable, batch_id),
                 lambda: self.set_aside.upsert(unusable, batch_id),
             )
         touched = self.readings.written_by(batch_id).select(*LOCATION_DAY).distinct()
-        readings = self.readings.read(
-            lambda rows: rows.where(F.col("weather_day").between(first, last)).join(touched, LOCATION_DAY, "left_semi")
-        )
+        readings = self.readings.read(lambda rows: rows.where(in_range).join(touched, LOCATION_DAY, "left_semi"))
         self.days.upsert(_rolled_up(readings.groupBy(*LOCATION_DAY)), batch_id)
 
     def result(self) -> DataFrame:

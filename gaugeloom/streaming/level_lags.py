@@ -10,7 +10,7 @@ from gaugeloom.operators.features import day_steps
 from gaugeloom.operators.keyed import distribute
 from gaugeloom.session import run_together
 from gaugeloom.sources.folders import Folder
-from gaugeloom.streaming.jobs import BatchwiseJob
+from gaugeloom.streaming.jobs import BatchwiseJob, within_days_of
 from gaugeloom.streaming.upserts import UpsertTable
 
 _STATION_DAY = ["station_id", "measured_on"]
@@ -43,17 +43,19 @@ class LevelLags(BatchwiseJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        span = (
+        in_range, _ = run_together(
+            self.folder.spark,
+            lambda: within_days_of(batch, "measured_on", margin=self.reach),
+            lambda: self.levels.upsert(_last_levels(batch), batch_id),
+        )
+        changed = self.levels.written_by(batch_id)
+        spans = changed.groupBy("station_id").agg(
             F.expr(f"min(measured_on) - {self.reach} AS first_day"),
             F.expr(f"max(measured_on) + {self.reach} AS last_day"),
         )
-        overall, _ = run_together(
-            self.folder.spark, batch.agg(*span).first, lambda: self.levels.upsert(_last_levels(batch), batch_id)
-        )
-        spans = self.levels.written_by(batch_id).groupBy("station_id").agg(*span)
 
         def near_changes(rows: DataFrame) -> DataFrame:
-            near = rows.where(F.col("measured_on").between(*overall)).join(spans, "station_id")
+            near = rows.where(in_range).join(spans, "station_id")
             return distribute(near.where("measured_on BETWEEN first_day AND last_day"), "station_id")
 
         self.features.upsert(self._revised(self.levels.read(near_changes), batch_id), batch_id)

@@ -102,6 +102,11 @@ def test_unlimited_trees_grow_until_pure(sample, settings):
     )
 
 
+def test_random_thresholds_cope_with_zeros_of_both_signs():
+    x, y = np.array([[0.0, 1], [-0.0, 2]]), np.array([1.0, 5])
+    np.testing.assert_array_equal(Forest(splitter="random").fit(x, y).predict(x), y)
+
+
 @pytest.mark.parametrize("depth", [2, None])
 def test_boosting_adds_trees_fitted_to_residuals(sample, depth):
     x, y = sample[0][:60, :2].round(1), sample[1][:60]

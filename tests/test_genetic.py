@@ -48,6 +48,15 @@ def test_linear_fitness_takes_smallest_slopes_where_training_blocks_leave_them_o
     )
 
 
+def test_a_spike_in_one_block_costs_the_other_blocks_no_precision():
+    a, b, noise = np.random.default_rng(3).normal(0, 0.05, size=(3, 500))
+    target = a - b + noise
+    a[450] = 1e5
+    lines = np.array([a, b])
+    expected = brute.cv_error(lines.T, target)
+    assert genetic.linear_fitness(lines, target)(np.array([0, 1])) == pytest.approx(expected, rel=1e-10)
+
+
 @pytest.mark.parametrize("search", [genetic.ElitistSearch(max_features=8), genetic.TournamentSearch(max_features=8)])
 def test_searches_find_the_features_that_matter(search):
     lines = np.random.default_rng(0).normal(size=(40, 300))

@@ -70,6 +70,16 @@ def test_the_adaptive_tree_recovers_from_drift_sooner(settings):
     assert adaptive < plain / 3
 
 
+def test_a_naive_bayes_leaf_answers_by_majority_below_its_threshold():
+    x, y = drifting(400)
+    majority, bayes, late = (
+        HoeffdingTree(classify=True, leaf_prediction=rule, nb_threshold=days).learn(x[:150], y[:150])
+        for rule, days in (("mc", 0), ("nb", 0), ("nb", 50))
+    )
+    np.testing.assert_array_equal(late, np.append(majority[:50], bayes[50:]))
+    assert (bayes == y[:150]).mean() > 0.85 > (majority == y[:150]).mean()
+
+
 def test_state_stays_small_on_a_long_stream():
     random = np.random.default_rng(1)
     tree = HoeffdingTree(adaptive=True).fit(random.random((3000, 12)), random.random(3000))

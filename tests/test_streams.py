@@ -91,6 +91,13 @@ def test_a_correction_revises_only_the_days_that_it_reaches(spark, out):
     assert revised[0][1:] == (6, [1] * 12) and revised[-1][1:] == (1, [1] * 11 + [-4])
 
 
+def test_placeholder_dates_at_the_ends_of_the_calendar_do_not_stop_a_stream(spark, out):
+    job = LevelLags(Folder(spark, out))
+    job.apply(readings(spark, (1, 1, (date.min - day(0)).days, 1.0), (2, 1, (date.max - day(0)).days, 2.0)), 0)
+    job.apply(readings(spark), 1)
+    assert rows(job.result(), "measured_on", "level") == [(date.min, 1), (date.max, 2)]
+
+
 def test_upsert_tables_compact_and_ignore_repeated_batches(spark, out):
     table = UpsertTable(Folder(spark, out), "key int, value int", ["key"], compact_every=3)
     for batch_id in (0, 1, 2, 2, 3):
