@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,9 +88,9 @@ def weather_days(weather: DataFrame, measures: Sequence[str]) -> DataFrame:
 def observed_between(weather: DataFrame, scope: Scope, margin_before: int) -> DataFrame:
     """Rows stamped from `margin_before` days before the period up to the midnight that ends it, inclusive."""
     if scope.date_from:
-        weather = weather.where(f"observed_at >= TIMESTAMP_NTZ '{scope.date_from - timedelta(margin_before)}'")
+        weather = weather.where(f"observed_at >= TIMESTAMP_NTZ '{scope.date_from}' - INTERVAL {margin_before} DAYS")
     if scope.date_to:
-        weather = weather.where(f"observed_at <= TIMESTAMP_NTZ '{scope.date_to + timedelta(1)}'")
+        weather = weather.where(f"observed_at <= TIMESTAMP_NTZ '{scope.date_to}' + INTERVAL 1 DAY")
     return weather
 
 
