@@ -113,7 +113,8 @@ class _Search:
         ids = np.hstack([self.ids[asking], np.broadcast_to(ids, (len(asking), len(ids)))])
         rows, columns = np.nonzero(scores >= np.partition(scores, -self.k, axis=1)[:, [-self.k]])
         scores, ids = scores[rows, columns], ids[rows, columns]
-        best = np.lexsort((ids, ~scores, rows))[np.searchsorted(rows, np.arange(len(asking)))[:, None] + np.arange(self.k)]
+        row_starts = np.searchsorted(rows, np.arange(len(asking)))
+        best = np.lexsort((ids, ~scores, rows))[row_starts[:, None] + np.arange(self.k)]
         self.scores[asking], self.ids[asking] = scores[best], ids[best]
         self.floors[asking] = np.maximum(self.floors[asking], self.scores[asking, -1])
 

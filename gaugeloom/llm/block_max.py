@@ -13,7 +13,9 @@ class BlockMaxIndex:
     Each term keeps its largest weight in each block. For a query these add up to a bound on every score in the block.
     """
 
-    def __init__(self, terms: np.ndarray, examples: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int = 32):
+    def __init__(
+        self, terms: np.ndarray, examples: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int = 32
+    ):
         order = np.lexsort((examples, terms))
         terms, self._weights = terms[order], weights[order]
         blocks, self._place_in_block = np.divmod(examples[order], block_size)

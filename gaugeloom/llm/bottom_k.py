@@ -1,4 +1,4 @@
-"""Bottom-k sketches: the k smallest values of one hash function over a set, and links between a bounded group of sets."""
+"""Bottom-k sketches: the k smallest values of one hash function over a set, and links within a group of sets."""
 
 from __future__ import annotations
 

@@ -41,8 +41,8 @@ def find_overlaps(
         raise ValueError("a window needs at least one word")
     earlier = [F.lit(0), F.array().cast(_SPANS), F.array().cast("array<string>")]
     for number, block in enumerate(_blocks(items, block_bytes)):
-        kernel = BenchmarkIndex(block, window).match
-        docs = with_fields(checkpoint(docs) if number else docs, _FIELDS, lambda kernel=kernel: kernel, "text", *earlier)
+        index, docs = BenchmarkIndex(block, window), checkpoint(docs) if number else docs
+        docs = with_fields(docs, _FIELDS, lambda index=index: index.match, "text", *earlier)
         earlier = ["longest_match", "hit_spans", "item_ids"]
     return docs.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {int(max_percent)} * n_words"))
 

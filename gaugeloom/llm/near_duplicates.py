@@ -87,7 +87,8 @@ def _with_sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "n_needed": similarity.shared_needed(np.diff(bounds)),
         }
 
-    return with_fields(texts, "n_shingles bigint, fingerprint binary, sketch array<bigint>, n_needed int", lambda: sketch)
+    fields = "n_shingles bigint, fingerprint binary, sketch array<bigint>, n_needed int"
+    return with_fields(texts, fields, lambda: sketch)
 
 
 def _neighborhoods(sketches: DataFrame) -> DataFrame:
@@ -167,7 +168,8 @@ def _shared_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
         return {"shingles": lists_of(bounds, values.view(np.int64))}
 
     sets = with_fields(members.select("doc_id", "key", "text").distinct(), "shingles array<bigint>", lambda: shingles)
-    uses = checkpoint(sets.drop("text")).selectExpr("doc_id", "key", "size(shingles) n_shingles", "explode(shingles) shingle")
+    sets = checkpoint(sets.drop("text"))
+    uses = sets.selectExpr("doc_id", "key", "size(shingles) AS n_shingles", "explode(shingles) AS shingle")
     shared = with_key_totals(uses, "shingle", min_rows=2).groupBy("doc_id", "key", "n_shingles")
     return checkpoint(shared.agg(F.count("*").alias("n_shared"), F.avg("key_rows").alias("popularity")))
 
@@ -179,9 +181,10 @@ def _link_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
         tile = tile.sort_by("doc_id").combine_chunks()
         group = SetGroup(tile["text"].chunk(0).cast(pa.binary()), similarity)
         first_reached = group.components(np.flatnonzero(tile["probe"].to_numpy()))
-        links = pa.table({"leader": tile["leader"], "left": tile["doc_id"], "right": tile["doc_id"].take(first_reached)})
+        ids = tile["doc_id"]
+        links = pa.table({"leader": tile["leader"], "left": ids, "right": ids.take(first_reached)})
         return links.filter(first_reached != np.arange(len(tile)))
 
-    tiles = distribute(members.selectExpr("leader", "tile", "doc_id", "probe", "binary(text) AS text"), "leader", "tile")
+    tiles = members.selectExpr("leader", "tile", "doc_id", "probe", "binary(text) AS text")
     schema = tiles.selectExpr("leader", "doc_id AS left", "doc_id AS right").schema.toNullable()
-    return tiles.groupBy("leader", "tile").applyInArrow(link, schema)
+    return distribute(tiles, "leader", "tile").groupBy("leader", "tile").applyInArrow(link, schema)

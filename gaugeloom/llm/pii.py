@@ -78,7 +78,8 @@ def fit_span_model(examples: Iterable[tuple[str, Iterable[Span]]], min_precision
     trees = BoostedTrees.fit(inputs[~held_back], labels[~held_back])
     margins, labels, kinds = trees.margins(inputs[held_back]), labels[held_back], kinds[held_back]
     scale = PlattScale.fit(margins, labels)
-    thresholds = {kind: _threshold(scale(margins[kinds == kind]), labels[kinds == kind], min_precision) for kind in KINDS}
+    chances = scale(margins)
+    thresholds = {kind: _threshold(chances[kinds == kind], labels[kinds == kind], min_precision) for kind in KINDS}
     return SpanModel(trees, scale, thresholds)
 
 
@@ -105,7 +106,7 @@ def redact_pii(docs: DataFrame, model: SpanModel) -> DataFrame:
     """
 
     def redact(texts: pa.BinaryArray, is_null: pa.BooleanArray) -> dict:
-        changed = [_redacted(text, spans) if text and (spans := model.find(text)) else None for text in _suspect_texts(texts)]
+        changed = [_redacted(text, model.find(text)) if text else None for text in _suspect_texts(texts)]
         return {"text": pc.if_else(is_null, None, pc.coalesce(pa.array(changed, pa.binary()), texts))}
 
     redacted = with_fields(docs, "text binary", lambda: redact, "text", docs["text"].isNull())
@@ -117,13 +118,14 @@ def _suspect_texts(texts: pa.BinaryArray) -> list[str]:
     return strings_of(pc.if_else(pc.match_substring_regex(texts, TRIGGER), texts, b""))
 
 
-def _redacted(text: str, spans: list[dict]) -> bytes:
+def _redacted(text: str, spans: list[dict]) -> bytes | None:
+    """The text with markers, or None if nothing changes."""
     parts, done = [], 0
     for span in spans:
         if span["start"] >= done:
             parts += [text[done : span["start"]], f"<{span['kind'].upper()}>"]
         done = max(done, span["end"])
-    return "".join([*parts, text[done:]]).encode()
+    return "".join([*parts, text[done:]]).encode() if spans else None
 
 
 def _threshold(probabilities: np.ndarray, labels: np.ndarray, min_precision: float) -> float:

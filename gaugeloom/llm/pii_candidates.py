@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 import regex
 
-KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
+CERTAIN_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*CERTAIN_KINDS, "national_id", "iban", "secret")
 
 
 class Span(NamedTuple):
@@ -80,7 +81,7 @@ _GENERATORS = tuple(
         ("email", r"(?<![\w.%+-])", rf"([\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,8}})"),
         ("ip", _NUMBER_START, rf"(\d{{1,3}}(?:(?:\.|\[\.\])\d{{1,3}}){{3}}){_NUMBER_END}"),
         ("ip", r"(?<![\w:])", r"([0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7})(?!\w)"),
-        ("card", _NUMBER_START, rf"(\d{{12,19}}|\d{{4}}(?:[ .-]\d{{4}}){{3}}|\d{{4}}[ .-]\d{{6}}[ .-]\d{{5}}){_NUMBER_END}"),
+        ("card", _NUMBER_START, r"(\d{12,19}|\d{4}(?:[ .-]\d{4}){3}|\d{4}[ .-]\d{6}[ .-]\d{5})" + _NUMBER_END),
         ("phone", _NUMBER_START, rf"((?:\+?1[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-]?)\d{{3}}[ .-]?\d{{4}}){_NUMBER_END}"),
         ("phone", _NUMBER_START, rf"([+0]\d{{1,4}}(?:[ ./-]\d{{1,8}}){{1,5}}){_NUMBER_END}"),
         ("national_id", _NUMBER_START, rf"(\d{{3}}[ -]?\d{{2}}[ -]?\d{{4}}){_NUMBER_END}"),
@@ -111,6 +112,9 @@ HARMLESS_CUES = (
 # How the keys of some widely used services begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
 
+# The leading digits and lengths that the large card networks issue.
+_ISSUED_CARD = re.compile(r"4\d{15}(\d{3})?|(5[1-5]|2[2-7]|35|6[0245])\d{14}|3[47]\d{13}|3[068]\d{12}")
+
 _CONTEXT_CHARS = 32
 _LINE = re.compile(r"[^\n]+")
 _TRIGGER = re.compile(TRIGGER)
@@ -167,7 +171,7 @@ def candidate_features(text: str, candidate: Candidate) -> list[float]:
 def _passes_check(kind: str, value: str) -> bool:
     """Whether the check digits or ranges of this kind hold. Kinds without any never pass."""
     if kind == "card":
-        return passes_luhn(digits_of(value))
+        return bool(_ISSUED_CARD.fullmatch(digits_of(value))) and passes_luhn(digits_of(value))
     if kind == "iban":
         return iban_remainder(value) == 1
     return kind == "ip" and "." in value and _are_octets(value)

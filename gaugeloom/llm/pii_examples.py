@@ -23,8 +23,11 @@ _ALPHABETS = {
 # Forms that are personal wherever they stand, and forms that are only where a cue announces them.
 _EVIDENT_FORMS = {
     "email": ("~@~.com", "~.~##@~.~.org", "~ [at] ~ [dot] com", "~(at)~.net", "~ AT ~ DOT org", "~ @ ~.de"),
-    "ip": ("1##.##.1##.#", "##.#.##.1##", "1##[.]##[.]#[.]##", "2%%%:%%%:%%%%:%:%%%%:%%%%:%%%:%%%%", "2%%%:%%%::%%%%:%%"),
-    "card": ("4###############", "5### #### #### ####", "4###-####-####-####", "4###.####.####.####", "37## ###### #####"),
+    "ip": ("1##.##.1##.#", "##.#.##.1##", "1##[.]##[.]#[.]##", "2%%%:%%%:%%%%:%:%%%%:%%%%:%%%:%%%%", "2%%%:%%%::%%%%"),
+    "card": (
+        "4###############", "53##############", "51## #### #### ####", "4###-####-####-####", "4###.####.####.####",
+        "37## ###### #####",
+    ),
     "phone": (
         "+1 (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "1-###-###-####", "+## ## #### ####",
         "+## ### #######", "+## # ## ## ## ##", "0# ## ## ## ##",
@@ -43,8 +46,8 @@ _ANNOUNCED_FORMS = {
 _HARMLESS_FORMS = (
     "#.#.#", "9##.###.7##.###", "#.#.#.#.#.#", "20##-0#-##", "0#/##/20##", "0#.##.19##", "##:##:##", "#########",
     "##########", "#############", "################", "978-#-###-#####-#", "19## 19## 20## 20##", "+#.##", "+##.####",
-    "0#-##", "0#.##", "~@#.#.#", "%" * 32, "%" * 40, "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "~_~_~_~_#", "~-~-~-~-20##",
-    "~~~~#", "XY## #### #### ####", "AB##########", "# ## ### # ##",
+    "0#-##", "0#.##", "~@#.#.#", "%" * 32, "%" * 40, "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "~_~_~_~_#",
+    "~-~-~-~-20##", "~~~~#", "XY## #### #### ####", "AB##########", "# ## ### # ##",
 )
 _DISCLAIMED_FORMS = ("###-###-####", "#.##.#.##", "###-##-####", "####-####-####-####", "&" * 24)
 _PLACEHOLDER_FORMS = ("********", "xxxxxxxx", "<~>", "${~}", "{{~}}", "None", "null", "true", "~", "~_~", "~.~()")

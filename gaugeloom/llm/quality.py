@@ -50,7 +50,8 @@ def preferences_from_labels(labels: DataFrame, max_examples: int = 20_000, partn
     )
     n_pairs = partners * max(len(winners), len(losers)) if len(winners) and len(losers) else 0
     opponents = np.random.default_rng(0).permutation(np.resize(losers, n_pairs))
-    return labels.sparkSession.createDataFrame(pa.table({"winner_id": np.resize(winners, n_pairs), "loser_id": opponents}))
+    pairs = pa.table({"winner_id": np.resize(winners, n_pairs), "loser_id": opponents})
+    return labels.sparkSession.createDataFrame(pairs)
 
 
 def fit_ranking(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gaugeloom.llm import bpe, decontamination, licenses, near_duplicates, pii, quality, sharding, toxicity
 from gaugeloom.llm.bottom_k import Similarity
 from gaugeloom.llm.license_templates import LICENSE_NAMES
+from gaugeloom.llm.pii_candidates import CERTAIN_KINDS
 from gaugeloom.llm.pii_examples import made_up_examples
 from gaugeloom.llm.tables import is_held_out, multilingual_vocabulary, read_table, training_labels
 from gaugeloom.llm.url_filters import Rule, filter_urls, junk_outcomes
@@ -127,7 +128,7 @@ def pii_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     found = pii.find_pii(_texts(spark, corpus_dir), pii.fit_span_model(made_up_examples()))
     return found.withColumn("base", F.filter("pii_spans", lambda x: x.certain)).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(base, x -> x.kind = '{kind}'))) AS n_{kind}" for kind in ("email", "ip", "card", "phone")),
+        *(f"bigint(size(filter(base, x -> x.kind = '{kind}'))) AS n_{kind}" for kind in CERTAIN_KINDS),
         f"sha2({listed('base')}, 256) AS base_sha256",
         f"{listed('pii_spans')} AS spans",
     )

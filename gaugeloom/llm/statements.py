@@ -17,7 +17,7 @@ def _runs(table: str, key: str) -> str:
 CONTAMINATION_REPORT = f"""
 WITH texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS width FROM benchmark),
-windows AS ({_runs("items", "item_id")}),
+windows AS (SELECT item_id, width, passage FROM ({_runs("items", "item_id")})),
 places AS ({_runs("texts, (SELECT DISTINCT width FROM windows)", "doc_id")}),
 hits AS (
     SELECT doc_id, item_id::VARCHAR AS item_id, unnest(range(first_word, first_word + width)) AS word
@@ -32,7 +32,8 @@ FROM texts LEFT JOIN totals USING (doc_id)
 """
 
 DUPLICATE_GROUPS = f"""
-WITH RECURSIVE texts AS (SELECT doc_id, {_BLANK_SEPARATED_WORDS} AS words, least(len(words), 5) AS width FROM documents),
+WITH RECURSIVE
+texts AS (SELECT doc_id, {_BLANK_SEPARATED_WORDS} AS words, least(len(words), 5) AS width FROM documents),
 shingles AS MATERIALIZED (SELECT DISTINCT doc_id, passage AS shingle FROM ({_runs("texts", "doc_id")})),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 uses AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),

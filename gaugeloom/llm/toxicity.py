@@ -147,7 +147,8 @@ def _telling_terms(examples: DataFrame, max_terms: int, chance_terms: float) ->
         terms, bounds = sorted_sets(words.hashes, words.bounds)
         return {"terms": lists_of(bounds, terms.view(np.int64))}
 
-    uses = with_fields(examples, "terms array<bigint>", lambda: distinct_terms).selectExpr("explode(terms) term", "toxic")
+    uses = with_fields(examples, "terms array<bigint>", lambda: distinct_terms)
+    uses = uses.selectExpr("explode(terms) AS term", "toxic")
     counts = checkpoint(uses.groupBy("term").agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n")))
     share, n_tested = counts.selectExpr("try_divide(sum(n_toxic), sum(n))", f"count_if(n >= {_MIN_USES})").first()
     if share in (None, 0, 1):

@@ -120,7 +120,8 @@ def junk_outcomes(pages: DataFrame, min_chars: int = 100, max_noise: float = 0.1
     markup = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^>]*+>?|\s++"
     shown = pages.select("url", F.explode(F.array(F.regexp_replace("html", markup, ""))).alias("shown"))
     n_noisy = F.length(F.regexp_replace("shown", r"[^A-Z!#$%&*+=@^_|~]++", ""))
-    return shown.select("url", ((F.length("shown") < min_chars) | (n_noisy > max_noise * F.length("shown"))).alias("bad"))
+    n_shown = F.length("shown")
+    return shown.select("url", ((n_shown < min_chars) | (n_noisy > max_noise * n_shown)).alias("bad"))
 
 
 def _with_ancestors(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:

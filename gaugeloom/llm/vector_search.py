@@ -56,7 +56,7 @@ def top_inner_products(
     queries = queries.selectExpr("*", f"pmod(xxhash64(query_id, vector), {n_blocks}) AS block")
 
     def best_of(found: DataFrame) -> DataFrame:
-        return top_rows(found, ["query_id"], "score DESC, vec_id", k, "rank").select("query_id", "rank", "vec_id", "score")
+        return top_rows(found, ["query_id"], "score DESC, vec_id", k, "rank")
 
     best = best_of(_search_wave(shards, queries.withColumn("floor", F.lit(NO_FLOOR)), range(1), n_blocks, k))
     n_searched = 1
@@ -66,7 +66,7 @@ def top_inner_products(
         informed = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
         best = best_of(best.drop("rank").unionByName(_search_wave(shards, informed, wave, n_blocks, k)))
         n_searched = wave.stop
-    return best
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(frame: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from gaugeloom.llm.tables import multilingual_vocabulary
 from tests.llm.support import by_id, documents
 from tests.support import rows
 
-PIECES = ["the", "a", " ", "  ", "\n", "'", "l", "s", "re", "ción", "ß", "日本", "🙂", "12", "!", "\x1c", "\x85", "\xa0", "\0"]
+PIECES = ["the", "a", " ", "  ", "\n", "'", "l", "s", "re", "ción", "ß", "日本", "🙂", "12", *"!\x1c\x85\xa0\0"]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=20).map("".join)
 
 

@@ -53,8 +53,8 @@ def test_hits_are_the_words_inside_any_window(spark, block_bytes):
 
 def test_contaminated_documents_go_and_lesser_hits_are_cut_out(spark):
     item, before, after = prose(1, 13), "Grüße, " + prose(2, 200_000), prose(3, 50)
-    texts = [f"{before} ({item.upper()}) {after}", f"{prose(4, 247)} {item}", f"{prose(4, 248)} {item}", after, "", None]
-    docs = documents(spark, texts).withColumn("n_hit", F.lit("mine"))
+    texts = [f"{before} ({item.upper()}) {after}", f"{prose(4, 247)} {item}", f"{prose(4, 248)} {item}"]
+    docs = documents(spark, [*texts, after, "", None]).withColumn("n_hit", F.lit("mine"))
     assert rows(decontaminate(docs, benchmark(spark, [(1, item)]))) == [
         (0, f"{before} (\n) {after}", "mine"),
         (2, f"{prose(4, 248)} \n", "mine"),

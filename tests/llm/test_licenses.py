@@ -66,7 +66,8 @@ def test_the_report_counts_every_place_where_a_license_is_named(spark, small_dir
     for doc in spark.read.parquet(f"{small_dir}/documents.parquet").collect():
         words, row = alphanumeric_words(doc.text), report[doc.doc_id]
         names = [(label, name.lower().split()) for label, name in LICENSE_NAMES]
-        places = [(at, label) for at in range(len(words)) for label, name in names if words[at : at + len(name)] == name]
+        starts = range(len(words))
+        places = [(at, label) for at in starts for label, name in names if words[at : at + len(name)] == name]
         assert (row.n_words, row.n_base) == (len(words), len(places))
         assert (row.first_word, row.last_word) == ((places[0][0], places[-1][0]) if places else (None, None))
         assert row.base_labels == ",".join(sorted({label for _, label in places}))

@@ -61,7 +61,8 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     one, other = prose(1, 50), prose(2, 50)
-    table = [(3, one, "a"), (1, one, "b"), (1, one, "b"), (None, one, "c"), (4, None, "d"), (5, "", "e"), (6, other, "f")]
+    table = [(3, one, "a"), (1, one, "b"), (1, one, "b"), (None, one, "c"), (4, None, "d")]
+    table += [(5, "", "e"), (6, other, "f")]
     docs = spark.createDataFrame(table, "doc_id bigint, text string, kept string")
     assert rows(drop_near_duplicates(docs), "doc_id", "kept") == [(None, "c"), (1, "b"), (4, "d"), (5, "e"), (6, "f")]
 

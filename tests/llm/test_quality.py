@@ -41,8 +41,8 @@ def test_labels_give_a_bounded_number_of_pairs(spark):
 
 def test_the_quantile_never_splits_ties(spark):
     ranked = spark.createDataFrame([(x,) for x in (-1.0, 0.0, 0.0, 0.0, 2.0)], "strength double")
-    below = [ranked.where(ranked.strength < quality.strength_quantile(ranked, share)).count() for share in (0, 0.3, 0.7, 1)]
-    assert below == [0, 1, 4, 5]
+    thresholds = [quality.strength_quantile(ranked, share) for share in (0, 0.3, 0.7, 1)]
+    assert [ranked.where(ranked.strength < threshold).count() for threshold in thresholds] == [0, 1, 4, 5]
 
 
 def test_held_out_documents_are_classified_well(spark, small_dir):

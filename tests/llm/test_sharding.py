@@ -35,7 +35,8 @@ def test_one_more_shard_moves_few_rows(spark):
 
 
 def test_a_null_key_with_a_third_of_the_rows_is_spread(spark):
-    frame = spark.range(900).selectExpr("if(id % 3 = 0, NULL, id) AS key", "'mine' AS cell", "map(1, 2) AS row", "0 AS slot")
+    clashing = ["'mine' AS cell", "map(1, 2) AS row", "0 AS slot"]
+    frame = spark.range(900).selectExpr("if(id % 3 = 0, NULL, id) AS key", *clashing)
     placed = assign_shards(frame, "key", 8, max_cell_rows=50)
     assert placed.columns == ["key", "cell", "row", "shard", "slot", "home_shard"]
     assert_balanced_and_gapless(rows(placed, "shard", "slot"), 8)

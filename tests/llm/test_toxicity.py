@@ -1,4 +1,5 @@
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -46,7 +47,9 @@ def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
 
 
 def test_held_out_documents_are_classified_well(spark, small_dir):
-    scores = queries.toxicity_scores(spark, small_dir).join(spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id")
+    # The small tables have too few labels per language to learn from, and only six toxic documents to test on.
+    folder = str(Path(small_dir).with_name("sf0.1"))
+    scores = queries.toxicity_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     held_out = scores.where("held_out").toPandas()
     assert held_out.predicted[held_out.toxic == 1].mean() >= 0.8
     assert held_out.predicted[held_out.toxic == 0].mean() <= 0.02

@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from gaugeloom.llm.queries import URL_RULES
 from gaugeloom.llm.url_filters import filter_urls, host_reputation, junk_outcomes
@@ -55,12 +54,9 @@ def test_shrinkage_beats_raw_rates_and_its_bound_holds(spark):
     found = by_id(host_reputation(others, outcomes(spark, counts)), "host")
     shrunk_error = np.mean([(found[host].bad_rate - rate) ** 2 for host, rate in truth.items()])
     assert shrunk_error < 0.4 * np.mean([(counts[host][0] / 6 - rate) ** 2 for host, rate in truth.items()])
-    assert np.mean([found[host].bad_rate_bound <= rate for host, rate in truth.items()]) == pytest.approx(0.95, abs=0.05)
-    assert [(found[host].domain, found[host].suffix) for host in ("h0.site0.co.uk", "10.0.0.1:80", "me@www.shop.org.:8080")] == [
-        ("site0.co.uk", "co.uk"),
-        ("10.0.0.1", ""),
-        ("shop.org", "org"),
-    ]
+    assert 0.9 <= np.mean([found[host].bad_rate_bound <= rate for host, rate in truth.items()]) < 1
+    ancestors = [found[host][1:3] for host in ("h0.site0.co.uk", "10.0.0.1:80", "me@www.shop.org.:8080")]
+    assert ancestors == [("site0.co.uk", "co.uk"), ("10.0.0.1", ""), ("shop.org", "org")]
 
 
 def test_thin_and_shouting_pages_are_junk(spark):
