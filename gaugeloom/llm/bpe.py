@@ -118,25 +118,35 @@ class _Memo(dict):
 
 
 class Encoder:
-    """The working state for one vocabulary: a matcher of its tokens, and memos of pairs and frequent pieces."""
+    """Splits texts into pieces and remembers the ids of the frequent ones.
+
+    No memo refers back to its owner, so all of them are freed the moment a task ends.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.splitter = regex.compile(vocabulary.pattern)
-        self._ranks = vocabulary.ranks
-        self._tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-        self._lengths = [len(self._tokens.get(rank, b"")) for rank in range(max(self._tokens) + 1)]
+        self.pieces = PieceEncoder(vocabulary.ranks)
+        self._known = _Memo(self.pieces.packed_ids_of, lambda piece: len(piece) <= _MEMO_PIECE_CHARS)
+
+    def encode_packed(self, text: str) -> bytes:
+        return b"".join(map(self._known.__getitem__, self.splitter.findall(text)))
+
+
+class PieceEncoder:
+    """Fills the table of last tokens, from a matcher that gives the tokens ending at each byte, longest first."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        tokens = {rank: token for token, rank in ranks.items()}
+        self._ranks = ranks
+        self._lengths = [len(tokens.get(rank, b"")) for rank in range(max(tokens) + 1)]
         self._matcher = ahocorasick.Automaton()
-        for token, rank in vocabulary.ranks.items():
+        for token, rank in ranks.items():
             self._matcher.add_word(token.decode("latin-1"), rank)
         self._matcher.make_automaton()
-        self._histories = _Memo(self._merge_history)
-        self._may_follow = _Memo(self._stay_apart)
-        self._pieces = _Memo(self._encode_piece, lambda piece: len(piece) <= _MEMO_PIECE_CHARS)
+        histories = _Memo(lambda rank: _merge_history(ranks, tokens[rank]))
+        self._may_follow = _Memo(partial(_stay_apart, ranks, histories))
 
-    def encode_packed(self, text: str) -> bytes:
-        return b"".join(map(self._pieces.__getitem__, self.splitter.findall(text)))
-
-    def _encode_piece(self, piece: str) -> bytes:
+    def packed_ids_of(self, piece: str) -> bytes:
         ids = self.ids_of(piece.encode(), [])
         return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -164,38 +174,40 @@ class Encoder:
                     last_tokens.append(token)
                     n_known += 1
 
-    def _merge_history(self, token: int) -> list[tuple[float, bytes, bytes]] | None:
-        """The stages by which a token's bytes merge: the next merge's rank, and the first and last part until then.
 
-        None if the merges stop short of the token.
-        """
-        parts, stages = [bytes([code]) for code in self._tokens[token]], []
-        while len(parts) > 1:
-            ranks = [self._ranks.get(left + right, math.inf) for left, right in zip(parts, parts[1:])]
-            if min(ranks) == math.inf:
-                return None
-            stages.append((min(ranks), parts[0], parts[-1]))
-            at = ranks.index(min(ranks))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [*stages, (math.inf, parts[0], parts[0])]
-
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
-        """Whether two tokens' merges, run side by side in rank order, finish before any merge across their border."""
-        right = self._histories[pair[1]]
-        if right is None or pair[0] == _NO_TOKEN:
-            return right is not None
-        left, on_left, on_right = self._histories[pair[0]], 0, 0
-        while True:
-            (left_rank, _, left_edge), (right_rank, right_edge, _) = left[on_left], right[on_right]
-            across = self._ranks.get(left_edge + right_edge, math.inf)
-            if across < left_rank and across <= right_rank:
-                return False
-            if left_rank == right_rank == math.inf:
-                return True
-            if left_rank <= right_rank:
-                on_left += 1
-            else:
-                on_right += 1
+def _merge_history(ranks: Mapping[bytes, int], token: bytes) -> list[tuple[float, bytes, bytes]] | None:
+    """The stages by which a token's bytes merge: the next merge's rank, and the first and last part until then.
+
+    None if the merges stop short of the token.
+    """
+    parts, stages = [token[at : at + 1] for at in range(len(token))], []
+    while len(parts) > 1:
+        merges = [ranks.get(left + right, math.inf) for left, right in zip(parts, parts[1:])]
+        if min(merges) == math.inf:
+            return None
+        stages.append((min(merges), parts[0], parts[-1]))
+        at = merges.index(min(merges))
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return [*stages, (math.inf, token, token)]
+
+
+def _stay_apart(ranks: Mapping[bytes, int], histories: Mapping[int, list | None], pair: tuple[int, int]) -> bool:
+    """Whether two tokens' merges, run side by side in rank order, finish before any merge across their border."""
+    right = histories[pair[1]]
+    if right is None or pair[0] == _NO_TOKEN:
+        return right is not None
+    left, on_left, on_right = histories[pair[0]], 0, 0
+    while True:
+        (left_rank, _, left_edge), (right_rank, right_edge, _) = left[on_left], right[on_right]
+        across = ranks.get(left_edge + right_edge, math.inf)
+        if across < left_rank and across <= right_rank:
+            return False
+        if left_rank == right_rank == math.inf:
+            return True
+        if left_rank <= right_rank:
+            on_left += 1
+        else:
+            on_right += 1
 
 
 class EncodedText:
@@ -235,7 +247,7 @@ class EncodedText:
             old_content, old_table, _ = (b"", [], []) if old is None else self._pieces[old]
             table = old_table[: len(os.path.commonprefix([content, old_content]))]
             starts.append(match.start())
-            pieces.append((content, table, self._encoder.ids_of(content, table)))
+            pieces.append((content, table, self._encoder.pieces.ids_of(content, table)))
         self._starts[first:] = starts + [old_start + shift for old_start in self._starts[resume:]]
         self._pieces[first:resume] = pieces
 

@@ -16,7 +16,8 @@ from gaugeloom.llm.words import Words
 from gaugeloom.session import checkpoint
 
 _SPANS = "array<struct<first_word: bigint, end_word: bigint>>"
-_FIELDS = f"n_words bigint, n_hit bigint, longest_match bigint, hit_spans {_SPANS}, item_ids array<string>"
+_FIELDS = f"""n_words bigint, n_hit bigint, longest_match bigint, hit_spans {_SPANS}, item_ids array<string>,
+              remainder binary"""
 _ITEM_OVERHEAD_BYTES = 16
 
 
@@ -27,8 +28,8 @@ def find_overlaps(
 
     A word is hit if it lies in a stretch of `window` words that an item has too, or in a copy of a whole shorter
     item. The added columns are `n_words`, `n_hit`, `hit_spans` (first_word, end_word), `item_ids` (distinct, sorted
-    as strings), `longest_match` (in words, of any length) and `contaminated`: at least `max_percent` of the words
-    are hit.
+    as strings), `longest_match` (in words, of any length), `remainder` (the text's bytes with a line break for each
+    span; null without hits) and `contaminated`: at least `max_percent` of the words are hit.
 
     An automaton holds about `block_bytes` of item text, which bounds the memory of driver and workers. A larger
     benchmark is matched whole, in one pass over the documents per block.
@@ -55,10 +56,8 @@ def decontaminate(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """
     packed = docs.select("text", F.struct(*columns_except(docs, [])).alias("original"))
     kept = find_overlaps(packed, items, **options).where("NOT contaminated")
-    is_hit = F.col("n_hit") > 0
-    cut = with_fields(kept, "remainder binary", lambda: _cut_spans, F.when(is_hit, F.col("text")), "hit_spans")
-    text = F.when(is_hit, F.col("remainder").cast("string")).otherwise(F.col("text"))
-    return cut.select(F.col("original").withField("text", text).alias("row")).select("row.*")
+    text = F.coalesce(F.col("remainder").cast("string"), "text")
+    return kept.select(F.col("original").withField("text", text).alias("row")).select("row.*")
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
@@ -129,6 +128,7 @@ class BenchmarkIndex:
             "longest_match": np.maximum(longest.to_numpy(), longest_here),
             "hit_spans": lists_of(span_bounds, {"first_word": firsts - origin, "end_word": ends - origin}),
             "item_ids": [sorted(ids - {None}) for ids in listed],
+            "remainder": _remainders(texts, words, firsts, ends, span_bounds),
         }
 
 
@@ -141,11 +141,12 @@ def _merged(firsts: np.ndarray, ends: np.ndarray, words: Words) -> tuple[np.ndar
     return firsts[opens], reached[np.roll(opens, -1)]
 
 
-def _cut_spans(texts: pa.BinaryArray, spans: pa.ListArray) -> dict:
-    words = Words.split(texts)
-    remainders = []
-    for text, cuts, base, offset in zip(texts.to_pylist(), spans.to_pylist(), words.bounds, words.text_bounds):
-        starts = [words.starts[base + cut["first_word"]] - offset for cut in cuts]
-        ends = [words.ends[base + cut["end_word"] - 1] - offset for cut in cuts]
-        remainders.append(b"\n".join(text[end:start] for end, start in zip([0, *ends], [*starts, len(text)])))
-    return {"remainder": remainders}
+def _remainders(
+    texts: pa.BinaryArray, words: Words, firsts: np.ndarray, ends: np.ndarray, span_bounds: np.ndarray
+) -> list[bytes | None]:
+    remainders = [None] * len(texts)
+    for place in np.flatnonzero(np.diff(span_bounds)):
+        text, offset, own = texts[place].as_py(), words.text_bounds[place], slice(*span_bounds[place : place + 2])
+        stops, resumes = words.starts[firsts[own]] - offset, words.ends[ends[own] - 1] - offset
+        remainders[place] = b"\n".join(text[start:stop] for start, stop in zip([0, *resumes], [*stops, len(text)]))
+    return remainders

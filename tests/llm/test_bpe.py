@@ -60,8 +60,8 @@ def test_appends_and_edits_keep_the_encoding_exact(text, edits):
 
 def test_an_edit_encodes_only_the_pieces_next_to_it(monkeypatch):
     encoder, _ = both_encoders()
-    encoded, seen, encode = EncodedText(encoder, "one two three " * 1000), [], encoder.ids_of
-    monkeypatch.setattr(encoder, "ids_of", lambda piece, table: seen.append(piece) or encode(piece, table))
+    encoded, seen, encode = EncodedText(encoder, "one two three " * 1000), [], encoder.pieces.ids_of
+    monkeypatch.setattr(encoder.pieces, "ids_of", lambda piece, table: seen.append(piece) or encode(piece, table))
     encoded.replace(7001, 7002, "zzz")
     assert len(seen) <= 4
 
