@@ -15,13 +15,12 @@ import numpy as np
 from gaugeloom.estimators.base import Estimator, with_intercept
 from gaugeloom.estimators.leaves import Days, LabelLeaf, ValueLeaf
 
-# A leaf considers this many thresholds per feature, at quantiles of its first grace period.
-_N_THRESHOLDS = 15
-_MIN_BRANCH_SHARE = 0.01
-# Standardised features are cut off here, so that one freak value cannot throw a perceptron far off.
-_MAX_DEVIATIONS = 8
+# A leaf sums up the days it has seen in this many bins per feature.
+_N_BINS = 32
+# Merits below this are rounding errors.
+_NO_MERIT = 1e-9
 
-# A node's errors are summed and tested in buckets of this many days; it remembers at most this many buckets.
+# A node's errors are summed and tested in buckets of this many days. Beyond this many, older buckets are merged.
 _BUCKET_DAYS = 32
 _MAX_BUCKETS = 256
 _DRIFT_CONFIDENCE = 0.002
@@ -51,36 +50,58 @@ class _Clock:
 
 
 class _SplitSearch:
-    """A leaf's target totals to the left of each candidate threshold. Its size does not grow with the days seen."""
+    """A streaming histogram per feature (Ben-Haim and Tom-Tov, 2010), with the target's totals in each bin.
+
+    At every try the new days are sorted in among the bins, every gap is a candidate threshold, and the bins are then
+    drawn anew with equal weights. They thus follow all days seen, and their size does not grow.
+    """
 
     def __init__(self) -> None:
         self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
-        self.thresholds = None
-        self.left = self.totals = 0.0
+        self.centres = self.totals = None
 
     def decide(self, leaf: ValueLeaf | LabelLeaf, tree: HoeffdingTree) -> tuple | None:
         """The feature, threshold and two sides' totals of a split that the Hoeffding bound supports, if any."""
+        centres, terms = self._sorted_in()
+        running = terms.cumsum(axis=1)
+        self._rebin(centres, terms, leaf.size(terms))
+
+        totals, left = running[0, -1], running[:, :-1]
+        n_days, right = leaf.size(totals), totals - left
+        share = leaf.size(left) / n_days
+        merits = leaf.impurity(totals) - share * leaf.impurity(left) - (1 - share) * leaf.impurity(right)
+        merits[(centres[:, :-1] == centres[:, 1:]) | (centres[:, 1:] == np.inf)] = -np.inf
+        runner_up, best = np.sort(np.append(merits.max(axis=1, initial=-np.inf), -np.inf))[-2:]
+        if best == -np.inf or best < _NO_MERIT and not tree.no_preprune:
+            return None
+        unit, merit_range = leaf.merit_range(totals, best)
+        bound = merit_range * np.sqrt(np.log(1 / tree.split_confidence) / n_days / 2)
+        if not (best - max(runner_up, 0) > bound * unit or bound < tree.tie_threshold):
+            return None
+        feature, gap = np.unravel_index(merits.argmax(), merits.shape)
+        return feature, centres[feature, gap : gap + 2].mean(), left[feature, gap].copy(), right[feature, gap].copy()
+
+    def _sorted_in(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bins and the waiting days together, with a line per feature in ascending order. Empty bins are last."""
         x, statistics = map(np.concatenate, zip(*self.waiting))
         self.waiting = []
-        if self.thresholds is None:
-            places = np.arange(1, _N_THRESHOLDS + 1) * len(x) // (_N_THRESHOLDS + 1)
-            self.thresholds = np.sort(x.T, axis=1)[:, places]
-        self.left = self.left + (x.T[:, None, :] <= self.thresholds[:, :, None]).astype(float, order="C") @ statistics
-        self.totals = self.totals + statistics.sum(axis=0)
-
-        n_days, impurity, right = leaf.size(self.totals), leaf.impurity(self.totals), self.totals - self.left
-        share = leaf.size(self.left) / n_days
-        merits = impurity - share * leaf.impurity(self.left) - (1 - share) * leaf.impurity(right)
-        merits *= np.minimum(share, 1 - share) >= _MIN_BRANCH_SHARE
-        runner_up, best = np.sort(np.append(merits.max(axis=1), 0))[-2:]
-        unit, merit_range = leaf.merit_range(self.totals, best)
-        doubt = np.log(1 / tree.split_confidence) / n_days
-        bound = merit_range * np.sqrt(doubt / 2)
-        beats_chance = best > doubt * impurity + 1e-9
-        if not (beats_chance and (best - runner_up > bound * unit or bound < tree.tie_threshold)):
-            return None
-        chosen = np.unravel_index(merits.argmax(), merits.shape)
-        return chosen[0], self.thresholds[chosen], self.left[chosen], right[chosen]
+        centres, terms = x.T, np.broadcast_to(statistics, (x.shape[1], *statistics.shape))
+        if self.centres is not None:
+            centres, terms = np.hstack([self.centres, centres]), np.hstack([self.totals, terms])
+        order = np.arange(len(centres))[:, None], centres.argsort(axis=1, kind="stable")
+        return centres[order], terms[order]
+
+    def _rebin(self, centres: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
+        """A bin of one value keeps exactly that as its centre, so that a constant feature never offers a gap."""
+        middles = (weights.cumsum(axis=1) - weights / 2) / weights[0].sum()
+        bins = (np.arange(len(centres))[:, None] * _N_BINS + (middles * _N_BINS).astype(int))[weights > 0]
+        self.centres = np.full((len(centres), _N_BINS), np.inf)
+        self.totals = np.zeros((*self.centres.shape, terms.shape[2]))
+        centres, terms, weights = (each[weights > 0] for each in (centres, terms, weights))
+        filled, starts, sizes = np.unique(bins, return_index=True, return_counts=True)
+        means = np.add.reduceat(centres * weights, starts) / np.add.reduceat(weights, starts)
+        self.centres[np.divmod(filled, _N_BINS)] = means.clip(centres[starts], centres[starts + sizes - 1])
+        self.totals[np.divmod(filled, _N_BINS)] = np.add.reduceat(terms, starts)
 
 
 class _ErrorWindow:
@@ -93,8 +114,10 @@ class _ErrorWindow:
         weighted = weight * errors
         self.filling = self.filling + (weight.sum(), weighted.sum(), weighted @ errors)
         if close:
-            self.buckets = np.concatenate([self.buckets[1 - _MAX_BUCKETS :], self.filling[None]])
-            self.filling = np.zeros(3)
+            self.buckets, self.filling = np.concatenate([self.buckets, self.filling[None]]), np.zeros(3)
+        if len(self.buckets) > _MAX_BUCKETS:
+            half = _MAX_BUCKETS // 2
+            self.buckets = np.add.reduceat(self.buckets, np.r_[0:half:2, half : len(self.buckets)])
 
     def has_risen(self) -> bool:
         """Forget the older part if its mean differs significantly from the newer (ADWIN). True if that is worse."""
@@ -174,6 +197,11 @@ class _Node:
 
 @dataclass
 class _TreeSettings(Estimator):
+    """`no_preprune` lets a tie be broken even in favour of a split without merit.
+
+    All features are numeric, so splits are binary with or without `binary_split`.
+    """
+
     adaptive: bool = False
     grace_period: int = 200
     split_confidence: float = 1e-7
@@ -181,6 +209,13 @@ class _TreeSettings(Estimator):
     leaf_prediction: Literal["perceptron", "mean", "mc", "nb", "nba"] | None = None
     nb_threshold: int = 0
     n_labels: int = 8
+    no_preprune: bool = False
+    binary_split: bool = False
+
+    @property
+    def NESTED(self) -> tuple[str, ...]:
+        """The settings that make no difference to this tree, so that one fit serves all their values."""
+        return ("binary_split",) if self.leaf_prediction == "nb" else ("binary_split", "nb_threshold")
 
 
 @dataclass
@@ -225,7 +260,7 @@ class HoeffdingTree(_TreeSettings):
         means, squares = np.split(moments[:, 1:] / np.maximum(moments[:, :1], 1), 2, axis=1)
         spread = np.sqrt(np.maximum(squares - means * means, 0))
         deviations = (values - means) / np.where(spread > 1e-9, spread, np.inf)
-        return with_intercept(deviations[:, :-1].clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)), spread[:, -1]
+        return with_intercept(deviations[:, :-1]), spread[:, -1]
 
 
 @dataclass

@@ -52,13 +52,32 @@ def test_predicting_does_not_change_a_model(method):
 
 
 @pytest.mark.parametrize("classify", [False, True])
-def test_a_leaf_splits_on_clear_evidence_only(classify):
+def test_a_leaf_splits_when_one_feature_clearly_leads(classify):
     x, y = drifting(800)
     tree = HoeffdingTree(classify=classify).fit(x[:199], y[:199])
     assert tree.root.branches is None
     tree.learn(x[199:200], y[199:200])
     assert tree.root.feature == 0 and tree.root.threshold == pytest.approx(0.5, abs=0.05)
-    assert HoeffdingTree(classify=classify).fit(x[:, 1:], y).root.branches is None
+    assert HoeffdingTree(classify=classify).fit(x[:400, [0, 0]], y[:400]).root.branches is None
+
+
+@pytest.mark.parametrize("classify", [False, True])
+def test_a_feature_that_starts_constant_can_still_split(classify):
+    x = np.random.default_rng(2).random((1000, 1)).repeat(3, axis=1)
+    x[:200, 0], x[200:, 0] = 0.1, np.random.default_rng(3).random(800)
+    root = HoeffdingTree(classify=classify).fit(x, (x[:, 0] > 0.6).astype(float)).root
+    assert root.feature == 0 and root.threshold == pytest.approx(0.6, abs=0.02)
+
+
+def test_the_bound_alone_decides_even_on_a_faint_merit():
+    random = np.random.default_rng(4)
+    x = np.column_stack([np.arange(200) % 2, np.ones(200)])
+    assert HoeffdingTree().fit(x, random.normal(size=200) + 0.05 * x[:, 0]).root.feature == 0
+
+
+def test_a_tie_without_merit_is_broken_only_without_pre_pruning():
+    x, y = np.random.default_rng(5).random((3400, 2)), np.zeros(3400)
+    assert [HoeffdingTree(no_preprune=flag).fit(x, y).root.branches is None for flag in (False, True)] == [True, False]
 
 
 @pytest.mark.parametrize("settings", [{"classify": True}, {"leaf_prediction": "mean"}])
@@ -80,7 +99,8 @@ def test_a_naive_bayes_leaf_answers_by_majority_below_its_threshold():
     assert (bayes == y[:150]).mean() > 0.85 > (majority == y[:150]).mean()
 
 
-def test_state_stays_small_on_a_long_stream():
+def test_a_leaf_stays_small_on_a_long_stream():
     random = np.random.default_rng(1)
-    tree = HoeffdingTree(adaptive=True).fit(random.random((3000, 12)), random.random(3000))
+    tied_features = random.random((3000, 6)).repeat(2, axis=1)
+    tree = HoeffdingTree(adaptive=True).fit(tied_features, random.random(3000))
     assert len(pickle.dumps(tree)) < 20_000
