@@ -39,10 +39,11 @@ class Estimator(ABC):
         return None
 
 
-def unit_scaled(x: np.ndarray) -> np.ndarray:
-    """Each column scaled to 0..1 by its extremes; a constant column becomes 0."""
-    span = np.ptp(x, axis=0)
-    return (x - x.min(axis=0)) / np.where(span < FLAT_RANGE, np.inf, span)
+def unit_scaled(x: np.ndarray, by: np.ndarray | None = None) -> np.ndarray:
+    """Each column scaled to 0..1 by its extremes, or by those in the rows `by`; a constant column becomes 0."""
+    by = x if by is None else by
+    span = np.ptp(by, axis=0)
+    return (x - by.min(axis=0)) / np.where(span < FLAT_RANGE, np.inf, span)
 
 
 def with_intercept(x: np.ndarray) -> np.ndarray:

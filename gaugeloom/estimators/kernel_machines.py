@@ -1,29 +1,51 @@
 """Support vector regression and classification with a Gaussian kernel.
 
-A pivoted Cholesky factor of the kernel matrix (Fine and Scheinberg, 2001) turns both into linear problems on a
-few dozen columns. Both then have the same loss, the distance of a prediction from an interval.
+A pivoted Cholesky factor of the kernel matrix (Fine and Scheinberg, 2001) turns both into linear problems on
+far fewer columns than days. Both then have the same loss, the distance of a prediction from an interval.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from dataclasses import dataclass
-from typing import Literal, Self
+from itertools import combinations
+from typing import Literal, NamedTuple, Self
 
 import numpy as np
 
 from gaugeloom.estimators.base import Estimator
 
-# Factoring stops once no day's kernel value is off by more than this.
-_KERNEL_TOLERANCE = 1e-5
 _OVER_RELAXATION = 1.7
 
 
+class Machine(NamedTuple):
+    """A linear function of kernel features. In a classifier it votes for `first` where it is not negative."""
+
+    weights: np.ndarray
+    intercept: float
+    first: int | None = None
+    second: int | None = None
+
+
 @dataclass
-class _KernelMachine(Estimator):
+class KernelMachine(Estimator):
+    """Factoring goes on until no day's kernel value is off by more than `kernel_tolerance`.
+
+    Solving goes on until a step moves the predictions by less than `tolerance` of the target's scale.
+    """
+
     cost: float = 1.0
     gamma: float | Literal["auto"] = "auto"
-    max_rank: int = 96
-    n_steps: int = 200
+    kernel_tolerance: float = 1e-3
+    tolerance: float = 1e-3
+
+    @abstractmethod
+    def machines(self, rows: np.ndarray, y: np.ndarray) -> list[Machine]:
+        """Solve the linear problems on rows of kernel features."""
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> Self:
+        self.solved = self.machines(self._factor(x), y)
+        return self
 
     def _kernel(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
         gamma = 1 / rows.shape[1] if self.gamma == "auto" else self.gamma
@@ -31,9 +53,10 @@ class _KernelMachine(Estimator):
 
     def _factor(self, x: np.ndarray) -> np.ndarray:
         """Choose landmark days greedily and return the training rows in the space that they span."""
-        factor = np.zeros((min(self.max_rank, len(x)), len(x)))
-        unexplained, landmarks = np.ones(len(x)), []
-        while (rank := len(landmarks)) < len(factor) and unexplained.max() > _KERNEL_TOLERANCE:
+        factor, unexplained, landmarks = np.zeros((0, len(x))), np.ones(len(x)), []
+        while (rank := len(landmarks)) < len(x) and unexplained.max() > self.kernel_tolerance:
+            if rank == len(factor):
+                factor = np.pad(factor, ((0, rank + 1), (0, 0)))
             day = unexplained.argmax()
             rest = self._kernel(x[day : day + 1], x)[0] - factor[:rank, day] @ factor[:rank]
             factor[rank] = rest / np.sqrt(unexplained[day])
@@ -48,57 +71,59 @@ class _KernelMachine(Estimator):
         `pull` is the furthest that one step moves a prediction towards its interval.
         """
         centred = rows - rows.mean(axis=0)
-        ridge = np.linalg.inv(centred.T @ centred + np.eye(rows.shape[1]) * pull / self.cost)
-        fitted = np.zeros(len(rows)).clip(low, high)
-        dual = np.zeros(len(rows))
-        for _ in range(self.n_steps):
+        ridge = np.eye(min(rows.shape)) * pull / self.cost
+        if len(rows) < rows.shape[1]:
+            to_weights = np.linalg.solve(centred @ centred.T + ridge, centred)
+        else:
+            to_weights = centred @ np.linalg.inv(centred.T @ centred + ridge)
+        fitted, dual = np.zeros(len(rows)).clip(low, high), np.zeros(len(rows))
+        while True:
             wanted = fitted - dual
-            weights = ridge @ (wanted @ centred)
-            moved = fitted + dual + _OVER_RELAXATION * (centred @ weights + wanted.sum() / len(rows) - fitted)
+            weights = wanted @ to_weights
+            step = centred @ weights + wanted.sum() / len(rows) - fitted
+            if not step @ step > len(rows) * (self.tolerance * pull) ** 2:
+                break
+            moved = fitted + dual + _OVER_RELAXATION * step
             dual = np.minimum(np.maximum(moved - np.minimum(np.maximum(moved, low), high), -pull), pull)
             fitted = moved - dual
         scores = rows @ weights
         return weights, np.median(np.concatenate([low - scores, high - scores]))
 
     def _scores(self, x: np.ndarray) -> np.ndarray:
-        return self._kernel(x, self.landmarks) @ (self.projection @ self.weights) + self.intercept
+        """A column per machine."""
+        weights, intercepts, *_ = map(np.array, zip(*self.solved))
+        return self._kernel(x, self.landmarks) @ (self.projection @ weights.T) + intercepts
 
 
 @dataclass
-class SupportVectorRegression(_KernelMachine):
+class SupportVectorRegression(KernelMachine):
     """Errors up to `epsilon`, in the target's own unit, cost nothing."""
 
     epsilon: float = 0.1
+    tolerance: float = 1e-5
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> Self:
+    def machines(self, rows: np.ndarray, y: np.ndarray) -> list[Machine]:
         pull = y.std() + 10 * self.epsilon or 1.0
-        self.weights, self.intercept = self._solve(self._factor(x), y - self.epsilon, y + self.epsilon, pull)
-        return self
+        return [Machine(*self._solve(rows, y - self.epsilon, y + self.epsilon, pull))]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        return self._scores(x)
+        return self._scores(x)[:, 0]
 
 
 @dataclass
-class SupportVectorClassifier(_KernelMachine):
+class SupportVectorClassifier(KernelMachine):
     """One soft-margin machine per pair of labels. The label with most wins is predicted; ties go to the smaller."""
 
-    max_rank: int = 64
-    n_steps: int = 40
-
-    def fit(self, x: np.ndarray, y: np.ndarray) -> Self:
-        self.labels, codes = np.unique(y, return_inverse=True)
-        self.pairs = np.triu_indices(len(self.labels), 1)
-        rows = self._factor(x)
-        self.weights = np.zeros((rows.shape[1], len(self.pairs[0])))
-        self.intercept = np.zeros(len(self.pairs[0]))
-        for pair, (first, second) in enumerate(zip(*self.pairs)):
-            members = (codes == first) | (codes == second)
-            is_first = codes[members] == first
+    def machines(self, rows: np.ndarray, y: np.ndarray) -> list[Machine]:
+        solved = []
+        for first, second in combinations(np.unique(y).tolist(), 2):
+            members = (y == first) | (y == second)
+            is_first = y[members] == first
             low, high = np.where(is_first, 1, -np.inf), np.where(is_first, np.inf, -1)
-            self.weights[:, pair], self.intercept[pair] = self._solve(rows[members], low, high, pull=1.0)
-        return self
+            solved.append(Machine(*self._solve(rows[members], low, high, pull=1.0), first, second))
+        return solved or [Machine(np.zeros(rows.shape[1]), 0.0, y[0].item(), y[0].item())]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        winners = np.where(self._scores(x) >= 0, *self.pairs)
-        return self.labels[(winners[:, :, None] == np.arange(len(self.labels))).sum(axis=1).argmax(axis=1)]
+        pairs = np.array([(machine.first, machine.second) for machine in self.solved])
+        labels, winners = np.unique(pairs), np.where(self._scores(x) >= 0, *pairs.T)
+        return labels[(winners[:, :, None] == labels).sum(axis=1).argmax(axis=1)]

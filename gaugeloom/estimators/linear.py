@@ -142,3 +142,19 @@ class GaussianBayes(Estimator):
     def predict(self, x: np.ndarray) -> np.ndarray:
         misfit = ((x[:, None] - self.means) ** 2 / self.variances).sum(axis=2) + np.log(self.variances).sum(axis=1)
         return self.labels[np.argmax(np.log(self.counts) - misfit / 2, axis=1)]
+
+
+@dataclass
+class MultinomialBayes(Estimator):
+    """Naive Bayes that takes non-negative features as counts, with add-one smoothing."""
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> Self:
+        if x.min() < 0:
+            raise ValueError("multinomial naive Bayes needs features that are not negative")
+        self.labels, self.counts = np.unique(y, return_counts=True)
+        masses = (y == self.labels[:, None]) @ x + 1
+        self.log_shares = np.log(masses / masses.sum(axis=1, keepdims=True))
+        return self
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return self.labels[np.argmax(np.log(self.counts) + x @ self.log_shares.T, axis=1)]

@@ -14,7 +14,14 @@ from gaugeloom.domain import DEFAULT_SEED
 from gaugeloom.estimators.base import Estimator
 from gaugeloom.estimators.hoeffding import HoeffdingTree, OnlineBagging
 from gaugeloom.estimators.kernel_machines import SupportVectorClassifier, SupportVectorRegression
-from gaugeloom.estimators.linear import GaussianBayes, LeastSquares, Logistic, PartialLeastSquares, Perceptron
+from gaugeloom.estimators.linear import (
+    GaussianBayes,
+    LeastSquares,
+    Logistic,
+    MultinomialBayes,
+    PartialLeastSquares,
+    Perceptron,
+)
 from gaugeloom.estimators.neighbors import NearestNeighbors
 from gaugeloom.estimators.neural import NeuralNetwork
 from gaugeloom.estimators.trees import Boosting, Forest
@@ -33,7 +40,12 @@ _SIZES = np.linspace(10, 200, 10).astype(int).tolist()
 _DEPTHS = [2, 3, 5, 7, None]
 _TREE_GRID = {"splitter": ["random", "best"], "max_depth": _DEPTHS}
 _ENSEMBLE_GRID = {"max_depth": _DEPTHS, "n_trees": _SIZES}
-_GRACE_GRID = {"grace_period": [10, 25, 50, 100, 200, 500]}
+_HOEFFDING_GRID = {
+    "grace_period": [10, 25, 50, 100, 200, 500],
+    "binary_split": [True, False],
+    "no_preprune": [True, False],
+    "nb_threshold": list(range(6)),
+}
 _KNN = Entry(partial(NearestNeighbors), {"n_neighbors": [3, 5, 7, 13]}, scaled=True)
 
 # "reg" methods predict the daily level change, "cls" methods its class.
@@ -48,8 +60,8 @@ REGISTRY: dict[str, dict[str, Entry]] = {
         "boosting": Entry(partial(Boosting), _ENSEMBLE_GRID),
         "svr": Entry(partial(SupportVectorRegression), scaled=True),
         "mlp": Entry(partial(NeuralNetwork), {"n_hidden": _SIZES}, scaled=True),
-        "hoeffding": Entry(partial(HoeffdingTree), _GRACE_GRID),
-        "adaptive": Entry(partial(HoeffdingTree, adaptive=True), _GRACE_GRID),
+        "hoeffding": Entry(partial(HoeffdingTree), _HOEFFDING_GRID),
+        "adaptive": Entry(partial(HoeffdingTree, adaptive=True), _HOEFFDING_GRID),
         "bagging": Entry(partial(OnlineBagging)),
         "bagging:hoeffding": Entry(partial(OnlineBagging)),
         "bagging:adaptive": Entry(partial(OnlineBagging, adaptive=True)),
@@ -58,16 +70,26 @@ REGISTRY: dict[str, dict[str, Entry]] = {
         "logistic": Entry(partial(Logistic)),
         "knn": _KNN,
         "gaussian_nb": Entry(partial(GaussianBayes)),
+        "multinomial_nb": Entry(partial(MultinomialBayes), scaled=True),
         "tree": Entry(partial(Forest), _TREE_GRID),
         "extra_tree": Entry(partial(Forest, splitter="random", max_features="sqrt"), _TREE_GRID),
         "forest": Entry(partial(Forest, n_trees=10, bootstrap=True, max_features="sqrt"), _ENSEMBLE_GRID),
         "svc": Entry(partial(SupportVectorClassifier), scaled=True),
         "perceptron": Entry(partial(Perceptron), scaled=True),
-        "hoeffding": Entry(partial(HoeffdingTree), _GRACE_GRID),
-        "adaptive": Entry(partial(HoeffdingTree, adaptive=True), _GRACE_GRID),
+        "hoeffding": Entry(partial(HoeffdingTree), _HOEFFDING_GRID),
+        "adaptive": Entry(partial(HoeffdingTree, adaptive=True), _HOEFFDING_GRID),
     },
 }
-_QUICK_METHODS = {"linear", "pls", "knn", "logistic", "gaussian_nb"}
+_QUICK_METHODS = {"linear", "pls", "knn", "logistic", "gaussian_nb", "multinomial_nb"}
+# Numeric settings must be above zero, except that these may also be zero.
+_MAY_BE_ZERO = {"seed", "nb_threshold", "tie_threshold", "epsilon", "penalty", "patience"}
+# The words that settings with a choice of words accept.
+_WORDS = {
+    "splitter": ("best", "random"),
+    "max_features": ("sqrt",),
+    "gamma": ("auto",),
+    "leaf_prediction": ("perceptron", "mean", "mc", "nb", "nba"),
+}
 
 
 @dataclass(frozen=True)
@@ -91,6 +113,11 @@ class Method:
         unknown = sorted({*self.params, *self.grid} - known)
         if unknown:
             raise ValueError(f"{self.name} has no settings {unknown}; it has {sorted(known)}")
+        tried = [(name, value) for name, values in self.grid.items() for value in values]
+        for name, value in [*self.params.items(), *tried]:
+            is_too_small = type(value) in (int, float) and not (value > 0 or value == 0 and name in _MAY_BE_ZERO)
+            if is_too_small or isinstance(value, str) and value not in _WORDS.get(name, [value]):
+                raise ValueError(f"{name} of {self.name} cannot be {value!r}")
 
     @property
     def is_costly(self) -> bool:
@@ -107,3 +134,12 @@ class Method:
         combinations = [dict(zip(self.grid, values)) for values in itertools.product(*self.grid.values())]
         drawn = np.random.default_rng(seed).permutation(len(combinations))[:n_drawn]
         return [combinations[place] for place in sorted(drawn)]
+
+
+def method_label(name: str, occurrence: int) -> str:
+    """What a method is called in results: its name, or from its second listing on with a number, as in knn#2."""
+    return name if occurrence == 1 else f"{name}#{occurrence}"
+
+
+def labelled_name(label: str) -> str:
+    return label.partition("#")[0]

@@ -58,6 +58,15 @@ class NeuralNetwork(Estimator):
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self._forward(self._inputs(x))[1].astype(float) * self.spread + self.mean
 
+    def units(self) -> dict[str, np.ndarray]:
+        """The hidden units in the units of features and target. One more, which is always on, carries the mean."""
+        first, second, bias = (layer.astype(float) for layer in self._layers())
+        return {
+            "inputs": np.vstack([first[:-1].T, np.zeros(len(self.centre))]),
+            "bias": np.append(first[-1] - self.centre @ first[:-1], 1),
+            "output": np.append(second * self.spread, bias * self.spread + self.mean),
+        }
+
     def _inputs(self, x: np.ndarray) -> np.ndarray:
         return with_intercept(x - self.centre).astype(np.float32)
 

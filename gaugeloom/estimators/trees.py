@@ -1,128 +1,149 @@
 """Decision trees, extremely randomised trees, random forests and gradient boosting.
 
-Trees grow a whole level at a time on presorted columns, with exact thresholds. Labels are encoded one-hot, so
-that reducing squared error is also reducing Gini impurity.
+A tree grows a whole level at a time on presorted columns, with exact thresholds. A split's merit is the squared sum
+of the targets' deviations on its left. For labels, as one-hot targets, that is the reduction of Gini impurity.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any, ClassVar, Literal, Self
+from itertools import count
+from typing import Any, ClassVar, Literal, NamedTuple, Self
 
 import numpy as np
 
 from gaugeloom.estimators.base import Estimator
 
-DEPTH_LIMIT = 30
-# A forest's trees grow side by side until they hold about this many values.
-_VALUES_PER_GROUP = 60_000
 
+class Tree(NamedTuple):
+    """The nodes of a tree, root first. A leaf is its own child, and `value` has a column per output."""
 
-@dataclass
-class _Nodes:
-    """The nodes of one or more trees. The first `n_trees` are the roots; a leaf is its own child."""
-
-    n_trees: int
+    depth: int
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
     gain: np.ndarray
     value: np.ndarray
 
-    def values_at(self, x: np.ndarray, depth: int | None) -> np.ndarray:
-        """Per tree and row, the value of the node reached after at most `depth` splits."""
-        node = np.repeat(np.arange(self.n_trees)[:, None], len(x), axis=1)
-        for _ in range(depth or DEPTH_LIMIT):
-            goes_right = x[np.arange(len(x)), self.feature[node]] > self.threshold[node]
-            node, parent = self.children[node, goes_right.astype(np.intp)], node
-            if np.array_equal(node, parent):
-                break
+    def values_at(self, x: np.ndarray, depth: int | None = None) -> np.ndarray:
+        """Per row, the value of the node reached after at most `depth` splits."""
+        rows, node = np.arange(len(x)), np.zeros(len(x), np.intp)
+        for _ in range(min(depth or self.depth, self.depth)):
+            node = self.children[node, (x[rows, self.feature[node]] > self.threshold[node]).astype(np.intp)]
         return self.value[node]
 
 
+class _Values:
+    """Numeric targets on one level, whose nodes have `sizes` rows each, in the order of `rows`."""
+
+    def __init__(self, y: np.ndarray, rows: np.ndarray, sizes: np.ndarray):
+        starts, self._deviations = sizes.cumsum() - sizes, np.empty(len(y))
+        self.means = (np.add.reduceat(y[rows], starts) / sizes)[:, None]
+        self._deviations[rows] = in_order = y[rows] - self.means.repeat(sizes)
+        self.is_mixed = np.maximum.reduceat(np.abs(in_order), starts) > 1e-12 * np.abs(y).max()
+
+    def merits(self, order: np.ndarray) -> np.ndarray:
+        """Deviations add up to zero in every node, so one running sum serves all nodes."""
+        return self._deviations.take(order).cumsum(axis=1) ** 2
+
+
+class _Labels:
+    """The same for label codes."""
+
+    def __init__(self, codes: np.ndarray, rows: np.ndarray, sizes: np.ndarray):
+        self._codes, self._sizes, n_labels = codes, sizes, int(codes.max()) + 1
+        cells = (np.arange(len(sizes)) * n_labels).repeat(sizes) + codes[rows]
+        self._counts = np.bincount(cells, minlength=len(sizes) * n_labels).reshape(len(sizes), n_labels)
+        self.means = self._counts / sizes[:, None]
+        self.is_mixed = self._counts.max(axis=1) < sizes
+
+    def merits(self, order: np.ndarray) -> np.ndarray:
+        """The square is multiplied out into running sums, so the cost does not depend on the number of labels."""
+        sizes, runs, places = self._sizes, self._counts.T.ravel(), np.arange(order.shape[1])
+        by_label = np.empty_like(order)
+        np.put_along_axis(by_label, self._codes.take(order).argsort(axis=1, kind="stable"), places[None], axis=1)
+        n_earlier_alike, n_alike = places - (runs.cumsum() - runs).repeat(runs), runs.repeat(runs)
+        squares = (self._counts**2).sum(axis=1)
+        share = (places + 1 - (sizes.cumsum() - sizes).repeat(sizes)) / sizes.repeat(sizes)
+        merits = n_alike.take(by_label).cumsum(axis=1) * (-2 * share)
+        merits += (2 * n_earlier_alike + 1).take(by_label).cumsum(axis=1)
+        merits += share**2 * squares.repeat(sizes) - (1 - 2 * share) * (squares.cumsum() - squares).repeat(sizes)
+        return np.maximum(merits, 0, out=merits)
+
+
 @dataclass
-class _TreeModel(Estimator):
+class TreeModel(Estimator):
+    """`max_depth` None grows a tree until its leaves are pure or cannot be split."""
+
     max_depth: int | None = None
     max_features: int | Literal["sqrt"] | None = None
     splitter: Literal["best", "random"] = "best"
 
     def importances(self) -> np.ndarray:
-        gains = sum(np.bincount(nodes.feature, nodes.gain, self.n_features) for nodes in self.groups)
+        gains = sum(np.bincount(tree.feature, tree.gain, self.n_features) for tree in self.trees)
         return gains / (gains.sum() or 1.0)
 
-    def _start(self, x: np.ndarray) -> None:
-        self.n_features = x.shape[1]
-        self.random = np.random.default_rng(self.seed)
-        self.groups: list[_Nodes] = []
-
-    def _grow(self, order: np.ndarray, values: np.ndarray, targets: np.ndarray, n_trees: int) -> np.ndarray:
-        """Grow trees on equal shares of the rows, add them to `groups`, and return each row's leaf.
+    def _grow(self, order: np.ndarray, values: np.ndarray, y: np.ndarray, random: np.random.Generator) -> Tree:
+        """Grow one tree, and note each row's leaf in `_leaf_of`.
 
         Each line of `order` lists the row numbers node by node, sorted by one feature; `values` holds that
         feature in the same order. Moving all left children in front of all right ones preserves this.
         """
-        sizes = np.full(n_trees, order.shape[1] // n_trees)
-        leaf_of = np.empty(order.shape[1], np.intp)
-        side = np.empty(order.shape[1], np.int8)
-        deviations = np.empty_like(targets)
-        noise = 1e-12 * np.abs(targets).max()
-        levels, n_nodes = [], 0
-        for splits_left in range(self.max_depth or DEPTH_LIMIT, -1, -1):
-            starts, rows = sizes.cumsum() - sizes, order[0]
+        sizes, levels, n_nodes = np.array([order.shape[1]]), [], 0
+        self._leaf_of, side = np.empty(len(y), np.intp), np.empty(len(y), np.int8)
+        for depth in count():
+            starts = sizes.cumsum() - sizes
             numbers = np.arange(n_nodes, n_nodes := n_nodes + len(sizes))
-            leaf_of[rows] = numbers.repeat(sizes)
-            in_order = targets.take(rows, axis=1)
-            means = np.add.reduceat(in_order, starts, axis=1) / sizes
-            children = numbers.repeat(2).reshape(-1, 2)
-            if splits_left == 0:
-                levels.append((np.zeros_like(sizes), np.zeros(len(sizes)), children, np.zeros(len(sizes)), means.T))
+            self._leaf_of[order[0]] = numbers.repeat(sizes)
+            targets = (_Labels if self.classify else _Values)(y, order[0], sizes)
+            children, nothing = numbers.repeat(2).reshape(-1, 2), np.zeros(len(sizes))
+            if depth == self.max_depth:
+                levels.append((np.zeros_like(sizes), nothing, children, nothing, targets.means))
                 break
-            in_order -= means.repeat(sizes, axis=1)
-            deviations[:, rows] = in_order
-            feature, threshold, n_left, gain = self._best_splits(order, values, deviations, starts, sizes)
-            gain *= np.maximum.reduceat(np.abs(in_order).max(axis=0), starts) > noise
+            feature, threshold, n_left, gain = self._best_splits(order, values, targets, sizes, random)
+            gain *= targets.is_mixed
             splits = gain > 0
             children[splits] = np.arange(n_nodes, n_nodes + 2 * np.count_nonzero(splits)).reshape(2, -1).T
-            levels.append((feature, threshold, children, gain, means.T))
+            levels.append((feature, threshold, children, gain, targets.means))
             if not splits.any():
                 break
 
-            places = np.arange(len(rows))
+            places = np.arange(order.shape[1])
             goes_right = places >= (starts + n_left).repeat(sizes)
             side[order[feature.repeat(sizes), places]] = np.where(splits.repeat(sizes), goes_right, -1)
-            if splits_left == 1:
+            if depth + 1 == self.max_depth:
                 order, values = order[:1], values[:1]
             sides = side.take(order)
             moves = np.hstack([np.flatnonzero(sides == way).reshape(len(order), -1) for way in (0, 1)])
             order, values = order.take(moves), values.take(moves)
             sizes = np.concatenate([n_left[splits], (sizes - n_left)[splits]])
-        self.groups.append(_Nodes(n_trees, *map(np.concatenate, zip(*levels))))
-        self.hit_depth_limit = splits_left == 0
-        return leaf_of
+        return Tree(depth, *map(np.concatenate, zip(*levels)))
 
     def _best_splits(
-        self, order: np.ndarray, values: np.ndarray, deviations: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+        self,
+        order: np.ndarray,
+        values: np.ndarray,
+        targets: _Values | _Labels,
+        sizes: np.ndarray,
+        random: np.random.Generator,
     ) -> tuple[np.ndarray, ...]:
         """Per node the feature, threshold, left size and gain of its best split. The gain is 0 if it has none."""
-        nodes, places = np.arange(len(sizes)), np.arange(order.shape[1])
-        offered = self._offered_features(values, starts, sizes)
+        starts, nodes, places = sizes.cumsum() - sizes, np.arange(len(sizes)), np.arange(order.shape[1])
+        offered = self._offered_features(values[:, starts] == values[:, starts + sizes - 1], random)
         if offered is not None:
             picks = offered.repeat(sizes, axis=1) * len(places) + places
             order, values = order.take(picks), values.take(picks)
         can_cut = np.zeros(order.shape, bool)
         if self.splitter == "random":
             lowest, highest = values[:, starts], values[:, starts + sizes - 1]
-            cuts = lowest + self.random.random(lowest.shape) * (highest - lowest)
+            cuts = lowest + random.random(lowest.shape) * (highest - lowest)
             above = values > cuts.repeat(sizes, axis=1)
             np.less(above[:, :-1], above[:, 1:], out=can_cut[:, :-1])
         else:
             np.less(values[:, :-1], values[:, 1:], out=can_cut[:, :-1])
 
-        # Deviations add up to zero in every node, so one running sum serves all nodes.
-        left_sums = deviations.take(order, axis=1)
-        left_sums.cumsum(axis=2, out=left_sums)
-        merit = np.einsum("cfr,cfr->fr", left_sums, left_sums)
+        merit = targets.merits(order)
         merit += 1e-200
         merit *= can_cut
         n_left, n_all = places + 1 - starts.repeat(sizes), sizes.repeat(sizes)
@@ -138,18 +159,17 @@ class _TreeModel(Estimator):
             threshold = np.where((below + following) / 2 < following, (below + following) / 2, below)
         return line if offered is None else offered[line, nodes], threshold, n_left[place], gain
 
-    def _offered_features(self, values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray | None:
+    def _offered_features(self, is_constant: np.ndarray, random: np.random.Generator) -> np.ndarray | None:
         """A random choice of features per node, constant ones last; None if all features are open."""
         n_offered = int(np.sqrt(self.n_features)) if self.max_features == "sqrt" else self.max_features
         if n_offered is None or n_offered >= self.n_features:
             return None
-        constant = values[:, starts] == values[:, starts + sizes - 1]
-        return (self.random.random(constant.shape) + constant).argsort(axis=0)[:n_offered]
+        return (random.random(is_constant.shape) + is_constant).argsort(axis=0)[:n_offered]
 
 
 @dataclass
-class Forest(_TreeModel):
-    """The mean of `n_trees` trees. With the default settings that is one plain decision tree."""
+class Forest(TreeModel):
+    """The mean of `n_trees` trees, each seeded by its own number. By default that is one plain decision tree."""
 
     n_trees: int = 1
     bootstrap: bool = False
@@ -157,14 +177,17 @@ class Forest(_TreeModel):
     NESTED: ClassVar = ("n_trees", "max_depth")
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> Self:
-        self._start(x)
-        self.labels, self.bounds = np.unique(y), (y.min(), y.max())
-        targets = (y == self.labels[:, None]).astype(float) if self.classify else y[None, :]
+        self.n_features, self.trees, self.bounds = x.shape[1], [], (y.min(), y.max())
+        self.labels, codes = np.unique(y, return_inverse=True)
+        targets = codes.astype(np.min_scalar_type(codes.max())) if self.classify else y
         order, values = _presorted(x)
-        per_group = max(_VALUES_PER_GROUP // x.size, 1)
-        for grown in range(0, self.n_trees, per_group):
-            n_trees = min(per_group, self.n_trees - grown)
-            self._grow(*self._resampled(order, values, n_trees), np.tile(targets, n_trees), n_trees)
+        picks = np.arange(order.size)
+        for number in range(self.n_trees):
+            random = np.random.default_rng([self.seed, number])
+            # Repeating each presorted row as often as it is drawn keeps the resample sorted.
+            draws = np.bincount(random.integers(len(x), size=len(x)), minlength=len(x)) if self.bootstrap else None
+            drawn = (picks if draws is None else picks.repeat(draws.take(order).ravel())).reshape(order.shape)
+            self.trees.append(self._grow(order.take(drawn), values.take(drawn), targets, random))
         return self
 
     def predict(self, x: np.ndarray) -> np.ndarray:
@@ -172,26 +195,15 @@ class Forest(_TreeModel):
 
     def predict_nested(self, x: np.ndarray, settings: Sequence[Mapping[str, Any]]) -> list[np.ndarray]:
         depths = [setting.get("max_depth", self.max_depth) for setting in settings]
-        votes = {depth: np.concatenate([nodes.values_at(x, depth) for nodes in self.groups]) for depth in set(depths)}
+        votes = {depth: np.array([tree.values_at(x, depth) for tree in self.trees]) for depth in set(depths)}
         means = (votes[depth][: setting.get("n_trees")].mean(axis=0) for depth, setting in zip(depths, settings))
         if self.classify:
             return [self.labels[mean.round(12).argmax(axis=1)] for mean in means]
         return [mean[:, 0].clip(*self.bounds) for mean in means]
 
-    def _resampled(self, order: np.ndarray, values: np.ndarray, n_trees: int) -> tuple[np.ndarray, np.ndarray]:
-        """The presorted rows once per tree, each repeated as often as the tree draws it. That keeps them sorted."""
-        n_rows = order.shape[1]
-        tree_start = (n_rows * np.arange(n_trees)).repeat(n_rows)
-        order, values = np.tile(order, n_trees) + tree_start, np.tile(values, n_trees)
-        if not self.bootstrap:
-            return order, values
-        draws = np.bincount(tree_start + self.random.integers(n_rows, size=len(tree_start)), minlength=len(tree_start))
-        picks = np.arange(order.size).repeat(draws.take(order).ravel()).reshape(order.shape)
-        return order.take(picks), values.take(picks)
-
 
 @dataclass
-class Boosting(_TreeModel):
+class Boosting(TreeModel):
     """Gradient boosting under squared error, starting from the training mean."""
 
     max_depth: int | None = 3
@@ -201,28 +213,30 @@ class Boosting(_TreeModel):
     NESTED: ClassVar = ("n_trees",)
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> Self:
-        self._start(x)
-        self.mean = y.mean() if np.ptp(y) else y[0]
-        residuals = y - self.mean
+        self.n_features, self.trees, self.mean = x.shape[1], [], y.mean() if np.ptp(y) else float(y[0])
+        residuals, random = y - self.mean, np.random.default_rng(self.seed)
         order, values = _presorted(x)
         is_deterministic = self.splitter == "best" and self.max_features is None
         for _ in range(self.n_trees):
-            leaf_of = self._grow(order, values, residuals[None, :], 1)
-            if is_deterministic and not self.hit_depth_limit:
+            self.trees.append(tree := self._grow(order, values, residuals, random))
+            if is_deterministic and tree.depth != self.max_depth:
                 # A fully grown tree only scales what is left to learn, so all later trees would repeat it.
                 break
-            residuals -= self.learning_rate * self.groups[-1].value[leaf_of, 0]
+            residuals -= self.learning_rate * tree.value[self._leaf_of, 0]
         return self
 
+    def tree_weights(self, n_stages: int | None = None) -> np.ndarray:
+        """Each grown tree's factor after so many stages. The last one also stands for its ever smaller repeats."""
+        stages = np.arange(n_stages or self.n_trees)
+        grown = np.minimum(stages, len(self.trees) - 1)
+        return np.bincount(grown, self.learning_rate * (1 - self.learning_rate) ** (stages - grown), len(self.trees))
+
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self.predict_nested(x, [{}])[0]
 
     def predict_nested(self, x: np.ndarray, settings: Sequence[Mapping[str, Any]]) -> list[np.ndarray]:
-        steps = [nodes.values_at(x, self.max_depth)[0, :, 0] for nodes in self.groups]
-        while len(steps) < self.n_trees:
-            steps.append(steps[-1] * (1 - self.learning_rate))
-        stages = self.mean + self.learning_rate * np.cumsum(steps, axis=0)
-        return [stages[setting.get("n_trees", self.n_trees) - 1] for setting in settings]
+        steps = np.array([tree.values_at(x)[:, 0] for tree in self.trees])
+        return [self.mean + self.tree_weights(setting.get("n_trees")) @ steps for setting in settings]
 
 
 def _presorted(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from gaugeloom.domain import DAYS_PER_YEAR, DEFAULT_SEED, FLAT_RANGE, Scope
 from gaugeloom.estimators.base import Estimator, consecutive_blocks
 from gaugeloom.estimators.methods import Method, Settings
+from gaugeloom.estimators.scores import SCORES
+from gaugeloom.functions import metrics
 from gaugeloom.functions.bins import class_label, rounded
 from gaugeloom.operators import features, folds
 from gaugeloom.operators.binning import with_edges
-from gaugeloom.operators.blocks import Block, per_group
+from gaugeloom.operators.blocks import Block, per_group, per_row
 from gaugeloom.operators.features import LEVEL_SERIES, Feature
 from gaugeloom.operators.keyed import distribute, rank_within
 from gaugeloom.operators.series import by_day, station_series
@@ -84,6 +86,20 @@ def with_target(rows: DataFrame, ml_type: str) -> DataFrame:
     return rows.selectExpr("station_id", "measured_on", "features", f"{target} AS actual", "is_test")
 
 
+def packed_days(days: DataFrame) -> DataFrame:
+    """One row per station: its training features end to end in `x`, their targets in `y`, and its `tests` days."""
+    packed = days.groupBy("station_id").agg(
+        F.expr("sort_array(collect_list(struct(measured_on, is_test, actual, features))) AS days")
+    )
+    split = packed.selectExpr("*", "filter(days, day -> NOT day.is_test) AS training")
+    return split.selectExpr(
+        "station_id",
+        "flatten(training.features) AS x",
+        "CAST(training.actual AS array<double>) AS y",
+        "filter(days, day -> day.is_test) AS tests",
+    )
+
+
 def holdout_fits(rows: DataFrame, method: Method, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit one model per station on its training rows. One row per station, with its test days in arrays."""
 
@@ -92,10 +108,10 @@ def holdout_fits(rows: DataFrame, method: Method, seed: int = DEFAULT_SEED) -> D
         model = method.factory(seed)().fit(x[~is_test], y[~is_test])
         predicted = model.predict(x[is_test]).astype(y.dtype)
         days = station["measured_on"][is_test]
-        return [{"days": days, "actual": y[is_test], "predicted": predicted, "importances": model.importances()}]
+        return [{"days": days, "actual": y[is_test], "predicted": predicted}]
 
     values = "array<int>" if method.ml_type == "cls" else "array<double>"
-    schema = f"days array<date>, actual {values}, predicted {values}, importances array<double>"
+    schema = f"days array<date>, actual {values}, predicted {values}"
     return per_group(with_target(rows, method.ml_type), ["station_id"], ["measured_on"], fit, schema)
 
 
@@ -105,35 +121,44 @@ def daily_predictions(fits: DataFrame) -> DataFrame:
     )
 
 
-def feature_importances(fits: DataFrame, chosen: Sequence[Feature] = HAND_PICKED) -> DataFrame:
-    names = F.lit([feature.name for feature in chosen])
-    return fits.select("station_id", F.explode(F.map_from_arrays(names, "importances")).alias("feature", "importance"))
-
-
 def block_scores(
-    make: Callable[..., Estimator], candidates: Sequence[Settings], x: np.ndarray, y: np.ndarray, n_blocks: int
+    make: Callable[..., Estimator],
+    candidates: Sequence[Settings],
+    x: np.ndarray,
+    y: np.ndarray,
+    n_blocks: int,
+    scoring: str | None = None,
 ) -> np.ndarray:
-    """Per candidate and consecutive block, the r2 or accuracy of predicting that block from the others.
+    """Per candidate and consecutive block, the score of predicting that block from the others.
 
-    Candidates that differ only in nested settings, such as the number of trees, share one fit.
+    `scoring` names the score, by default r2 or accuracy.
     """
-    nested = make().NESTED
+    score = SCORES[scoring or ("accuracy" if make().classify else "r2")]
+    scores = np.zeros((len(candidates), n_blocks))
+    for numbers in _families(make, candidates):
+        for block_no, block in enumerate(consecutive_blocks(len(y), n_blocks)):
+            answers = _predict_block(make, [candidates[number] for number in numbers], x, y, block)
+            scores[numbers, block_no] = [score(y[block], predicted) for predicted in answers]
+    return scores
+
+
+def _families(make: Callable[..., Estimator], candidates: Sequence[Settings]) -> list[list[int]]:
+    """The numbers of candidates that differ only in nested settings, such as the number of trees, and share a fit."""
     families: dict[str, list[int]] = {}
     for number, candidate in enumerate(candidates):
+        nested = make(**candidate).NESTED
         families.setdefault(repr([item for item in candidate.items() if item[0] not in nested]), []).append(number)
+    return list(families.values())
 
-    scores = np.zeros((len(candidates), n_blocks))
-    for numbers in families.values():
-        family = [candidates[number] for number in numbers]
-        largest = {name: _largest([settings[name] for settings in family]) for name in nested if name in family[0]}
-        for block_no, block in enumerate(consecutive_blocks(len(y), n_blocks)):
-            model = make(**{**family[0], **largest}).fit(np.delete(x, block, axis=0), np.delete(y, block))
-            misses = np.array(model.predict_nested(x[block], family)) - y[block]
-            if model.classify:
-                scores[numbers, block_no] = (misses == 0).mean(axis=1)
-            elif np.ptp(y[block]) >= FLAT_RANGE:
-                scores[numbers, block_no] = 1 - (misses**2).mean(axis=1) / y[block].var()
-    return scores
+
+def _predict_block(
+    make: Callable[..., Estimator], family: Sequence[Settings], x: np.ndarray, y: np.ndarray, block: np.ndarray
+) -> list[np.ndarray]:
+    """Each family member's predictions for a block, from one fit on all other days."""
+    nested = [name for name in make(**family[0]).NESTED if name in family[0]]
+    largest = {name: _largest([settings[name] for settings in family]) for name in nested}
+    model = make(**{**family[0], **largest}).fit(np.delete(x, block, axis=0), np.delete(y, block))
+    return model.predict_nested(x[block], family)
 
 
 def _largest(limits: list[int | None]) -> int | None:
@@ -143,19 +168,32 @@ def _largest(limits: list[int | None]) -> int | None:
 def grid_search(rows: DataFrame, method: Method, n_candidates: int | None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cross-validate the method's grid, or `n_candidates` random settings of it, on each station's training rows.
 
-    One row per station and setting, with `settings` as JSON, mean_score and is_best.
+    Every (station, family of settings, block) is a row of its own, and Spark scores and ranks their predictions.
+    Returns one row per station and setting, with `settings` as JSON, mean_score and is_best.
     """
-    candidates = method.candidates(n_candidates, seed)
+    candidates, make = method.candidates(n_candidates, seed), method.factory(seed)
 
-    def search(station: Block) -> dict:
-        scores = block_scores(method.factory(seed), candidates, station["features"], station["actual"], N_SEARCH_BLOCKS)
+    def predict(fit: Block) -> dict:
+        y, family = fit["y"], [candidates[number] for number in fit["numbers"]]
+        block = consecutive_blocks(len(y), N_SEARCH_BLOCKS)[fit["block"]]
         return {
-            "candidate_no": np.arange(len(candidates)),
-            "settings": [json.dumps(candidate) for candidate in candidates],
-            "mean_score": scores.mean(axis=1),
+            "candidate_no": fit["numbers"],
+            "settings": [json.dumps(settings) for settings in family],
+            "actual": [y[block]] * len(family),
+            "predicted": np.array(_predict_block(make, family, fit["x"].reshape(len(y), -1), y, block), float),
         }
 
-    training = with_target(rows, method.ml_type).where("NOT is_test")
-    schema = "candidate_no int, settings string, mean_score double"
-    tried = per_group(training, ["station_id"], ["measured_on"], search, schema)
-    return tried.selectExpr("* EXCEPT (candidate_no)", f"{rank_within(['station_id'], BY_MEAN_SCORE)} = 1 AS is_best")
+    fits = (
+        packed_days(with_target(rows, method.ml_type).where("NOT is_test"))
+        .select("station_id", "x", "y", F.explode(F.lit(_families(make, candidates))).alias("numbers"))
+        .selectExpr("*", f"explode(sequence(0, {N_SEARCH_BLOCKS - 1})) AS block")
+    )
+    schema = "candidate_no int, settings string, actual array<double>, predicted array<double>"
+    score = {
+        "reg": f"if(array_max(actual) - array_min(actual) < {FLAT_RANGE}, 0, {metrics.r2('actual', 'predicted')})",
+        "cls": metrics.accuracy(metrics.label_counts("actual", "predicted")),
+    }[method.ml_type]
+    tried = per_row(fits, ["station_id"], predict, schema).groupBy("station_id", "candidate_no", "settings")
+    return tried.agg(F.avg(F.expr(score)).alias("mean_score")).selectExpr(
+        "* EXCEPT (candidate_no)", f"{rank_within(['station_id'], BY_MEAN_SCORE)} = 1 AS is_best"
+    )

@@ -11,12 +11,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeloom.domain import DEFAULT_SEED, STUDY, Scope
+from gaugeloom.estimators.kernel_machines import KernelMachine
 from gaugeloom.estimators.methods import Grid, Method
-from gaugeloom.operators import model_table, naive_bayes, similar_days
+from gaugeloom.estimators.neural import NeuralNetwork
+from gaugeloom.estimators.trees import TreeModel
+from gaugeloom.operators import basis_models, model_table, naive_bayes, similar_days, tree_models
 from gaugeloom.operators.model_table import HAND_PICKED, model_rows
-from gaugeloom.session import output_folder
+from gaugeloom.session import checkpoint, output_folder
 from gaugeloom.sources.tables import Store
 
+_FEATURE_NAMES = [feature.name for feature in HAND_PICKED]
+
 
 def predict_holdout(
     spark: SparkSession,
@@ -31,15 +36,28 @@ def predict_holdout(
 ) -> DataFrame:
     """Predict each station's test days with any registered method.
 
-    Given `out`, it also writes the `fits` and, for tree models, each station's `feature_importances`.
+    Given `out`, it also writes the `models`: trees, kernel machines or network units, or else the fitted predictions.
+    For trees it adds each station's `feature_importances`.
     """
     chosen = Method(method, ml_type, settings)
-    fits = model_table.holdout_fits(model_rows(Store(spark, data_dir), scope, scaled=chosen.scaled), chosen, seed)
-    if out:
-        folder = output_folder(spark, out, method)
-        fits = (folder / "fits").write_once(fits)
-        (folder / "feature_importances").write_once(model_table.feature_importances(fits))
-    return model_table.daily_predictions(fits)
+    model, folder = chosen.factory(seed)(), out and output_folder(spark, out, method)
+    rows = model_rows(Store(spark, data_dir), scope, scaled=chosen.scaled)
+    days = model_table.with_target(rows, ml_type)
+
+    def saved(table: DataFrame, name: str = "models") -> DataFrame:
+        return (folder / name).write_once(table) if folder else table
+
+    if isinstance(model, TreeModel):
+        stations = checkpoint(model_table.packed_days(days))
+        trees = saved(tree_models.grow_trees(stations, model))
+        saved(tree_models.importances(trees, _FEATURE_NAMES), "feature_importances")
+        return tree_models.predictions(stations, trees, model)
+    if isinstance(model, KernelMachine) and model.gamma == "auto":
+        days = basis_models.with_kernel_features(days, len(HAND_PICKED))
+        return basis_models.machine_predictions(days, saved(basis_models.fit_machines(days, model)), model.classify)
+    if isinstance(model, NeuralNetwork):
+        return basis_models.network_predictions(days, saved(basis_models.fit_units(days, model)), len(HAND_PICKED))
+    return model_table.daily_predictions(saved(model_table.holdout_fits(rows, chosen, seed)))
 
 
 def linear_regression(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
@@ -145,8 +163,11 @@ def feature_importances(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Show what moves each station's level: every hand-picked feature's share of a tree model's gain."""
-    fits = model_table.holdout_fits(model_rows(Store(spark, data_dir), scope), Method(method, ml_type), seed)
-    return model_table.feature_importances(fits)
+    model = Method(method, ml_type).factory(seed)()
+    if not isinstance(model, TreeModel):
+        raise ValueError(f"{method} is not a tree model")
+    days = model_table.with_target(model_rows(Store(spark, data_dir), scope), ml_type)
+    return tree_models.importances(tree_models.grow_trees(model_table.packed_days(days), model), _FEATURE_NAMES)
 
 
 def grid_search(
@@ -182,6 +203,11 @@ def nearest_days(spark: SparkSession, data_dir: str, *, scope: Scope = STUDY, k:
     return similar_days.within_station(model_rows(Store(spark, data_dir), scope, scaled=True), k)
 
 
-def approx_nearest_days(spark: SparkSession, data_dir: str, *, scope: Scope = STUDY, k: int = 5) -> DataFrame:
-    """Find similar training days across all stations of an archive for every test day, approximately."""
-    return similar_days.across_stations(model_rows(Store(spark, data_dir), scope, scaled=True), k)
+def approx_nearest_days(
+    spark: SparkSession, data_dir: str, *, scope: Scope = STUDY, k: int = 5, **cells: int
+) -> DataFrame:
+    """Find similar training days across all stations of an archive for every test day, approximately.
+
+    `cell_size`, `crowding` and `n_visited` trade time for accuracy; see operators.similar_days.across_stations.
+    """
+    return similar_days.across_stations(model_rows(Store(spark, data_dir), scope, scaled=True), k, **cells)

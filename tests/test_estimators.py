@@ -102,6 +102,12 @@ def test_unlimited_trees_grow_until_pure(sample, settings):
     )
 
 
+def test_unlimited_depth_has_no_limit():
+    x, alternating = np.arange(100.0)[:, None], np.arange(100) % 2
+    model = Forest(classify=True).fit(x, alternating)
+    assert model.trees[0].depth > 30 and (model.predict(x) == alternating).all()
+
+
 def test_random_thresholds_cope_with_zeros_of_both_signs():
     x, y = np.array([[0.0, 1], [-0.0, 2]]), np.array([1.0, 5])
     np.testing.assert_array_equal(Forest(splitter="random").fit(x, y).predict(x), y)
@@ -124,7 +130,13 @@ def test_importances_go_to_the_features_that_matter(sample):
 
 @pytest.mark.parametrize(
     "method",
-    [Method("knn"), Method("tree"), Method("boosting", grid={"max_depth": [2, None], "n_trees": [3, 8]})],
+    [
+        Method("knn"),
+        Method("tree"),
+        *(Method(name, grid={"max_depth": [2, None], "n_trees": [3, 8]}) for name in ("boosting", "forest")),
+        Method("forest", "cls", grid={"max_depth": [2, None], "n_trees": [3, 8]}),
+        Method("hoeffding", "cls", grid={"leaf_prediction": ["nb", "nba"], "nb_threshold": [0, 500]}),
+    ],
     ids=lambda method: method.name,
 )
 def test_sharing_fits_among_nested_settings_changes_no_score(method, sample):

@@ -6,11 +6,13 @@ import pytest
 
 from gaugeloom import Scope
 from gaugeloom.estimators.linear import GaussianBayes
+from gaugeloom.estimators.methods import Method
 from gaugeloom.operators import similar_days
 from gaugeloom.plans import models
 from tests import brute_force as brute
 from tests.odd_tables import RIVER
 from tests.support import assert_same, rows, stacked
+from tests.test_estimators import exact_machine
 
 
 def split(days, scale=False):
@@ -74,6 +76,36 @@ def test_a_model_depends_on_its_own_station_only_and_reports_importances(spark,
     assert dict(result("feature_importances", odd_dir).query(f"station_id == {RIVER}").iloc[:, 1:].values) == shares
 
 
+@pytest.mark.parametrize(
+    "name, method",
+    [
+        ("tree_regression", Method("tree")),
+        ("tree_classification", Method("tree", "cls")),
+        ("boosting_regression", Method("boosting")),
+        ("mlp_regression", Method("mlp")),
+    ],
+)
+def test_models_applied_as_tables_answer_like_their_estimators(result, small_dir, name, method):
+    predictions = result(name, small_dir).sort_values("measured_on")
+    features = result("scale_features" if method.scaled else "model_table", small_dir).sort_values("measured_on")
+    for station, days in list(brute.per_station("model_table", small_dir).items())[:4]:
+        own = features[features["station_id"] == station].select_dtypes(object).drop(columns="measured_on")
+        x, test = np.stack(own.iloc[:, -1]), days["is_test"].to_numpy()
+        y = days["label" if method.ml_type == "cls" else "level_diff"].to_numpy()
+        expected = method.factory()().fit(x[~test], y[~test]).predict(x[test])
+        found = predictions["predicted"][predictions["station_id"] == station]
+        np.testing.assert_allclose(found, expected, atol=1e-4 * y.std())
+
+
+def test_kernel_features_keep_regression_close_to_the_exact_model(result, small_dir):
+    predictions = result("svr_regression", small_dir).sort_values("measured_on")
+    for station, days in brute.per_station("model_table", small_dir).items():
+        (x, test), y = split(days, scale=True), days["level_diff"].to_numpy()
+        exact = exact_machine(x[~test], y[~test] - 0.1, y[~test] + 0.1, x[test])
+        found = predictions["predicted"][predictions["station_id"] == station].to_numpy()
+        assert brute.rmse(exact, found) <= 0.1 * y[~test].std() + 1e-6
+
+
 def test_grid_search_neighbors(result, odd_dir):
     expected = []
     for station, days in brute.per_station("model_table", odd_dir).items():
@@ -137,8 +169,10 @@ def test_approx_nearest_days(result, small_dir):
     assert_good_neighbors(result("approx_nearest_days", small_dir), days.merge(archives))
 
 
-def test_cells_are_divided_again_and_survive_a_third_of_all_days_being_equal(spark, monkeypatch):
-    monkeypatch.setattr(similar_days, "_MAX_PARTS", 6)
+@pytest.mark.parametrize("max_parts", [6, 1], ids=["divided-again", "indivisible"])
+def test_crowded_cells_survive_a_third_of_all_days_being_equal(spark, monkeypatch, max_parts):
+    monkeypatch.setattr(similar_days, "_MAX_PARTS", max_parts)
+    monkeypatch.setattr(similar_days, "_GROUP_DAYS", 1500)
     random = np.random.default_rng(4)
     features = np.where(random.random((9000, 1)) < 1 / 3, 0.5, random.random((9000, 4)))
     days = pd.DataFrame(
