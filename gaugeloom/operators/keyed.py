@@ -88,3 +88,11 @@ def highest(column: str, *frames: DataFrame) -> int:
     """The largest value of an id column in any of the frames, at least 0."""
     largest = union_all(frame.select(column) for frame in frames).agg(F.max(column)).first()[0]
     return max(largest or 0, 0)
+
+
+def within_days_of(rows: DataFrame, day: str, margin: int = 0) -> str:
+    """A SQL filter for the range of dates that the rows span. Its bounds are constants, so scans can skip by it."""
+    first, last = rows.selectExpr(f"min(unix_date({day}))", f"max(unix_date({day}))").first()
+    if first is None:
+        return "false"
+    return f"{day} BETWEEN date_from_unix_date({first - margin}) AND date_from_unix_date({last + margin})"

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeloom.domain import MEASURES
 from gaugeloom.functions.dates import epoch_seconds, nearest_day
 from gaugeloom.functions.json_text import parsed_json
-from gaugeloom.operators.keyed import evaluate_once
+from gaugeloom.operators.keyed import evaluate_once, within_days_of
 from gaugeloom.session import cached, run_together
 from gaugeloom.sources.folders import Folder
 from gaugeloom.sources.tables import SCHEMAS
 from gaugeloom.sources.weather_json import HOUR_RECORD, daily_rollup
-from gaugeloom.streaming.jobs import BatchwiseJob, StreamJob, within_days_of
+from gaugeloom.streaming.jobs import BatchwiseJob, StreamJob
 from gaugeloom.streaming.upserts import UpsertTable
 
 MAX_DELAY_HOURS = 24
@@ -48,9 +48,10 @@ class DailyWeather(BatchwiseJob):
         self.max_delay_hours = max_delay_hours
         readings = f"reading_id bigint, {_KEY_SCHEMA}, hour {HOUR_RECORD}"
         set_aside = f"{SCHEMAS['weather_hours']}, problem string"
-        self.readings = UpsertTable(folder / "readings", readings, ["reading_id"], cluster_by="weather_day")
-        self.set_aside = UpsertTable(folder / "set_aside", set_aside, ["reading_id"])
-        self.days = UpsertTable(folder / "daily_weather", _DAY_SCHEMA, LOCATION_DAY, cluster_by="weather_day")
+        by_month = {"partition": _month("weather_day"), "cluster_by": "weather_day"}
+        self.readings = UpsertTable(folder / "readings", readings, ["reading_id"], **by_month)
+        self.set_aside = UpsertTable(folder / "set_aside", set_aside, ["reading_id"], _month("observed_at"))
+        self.days = UpsertTable(folder / "daily_weather", _DAY_SCHEMA, LOCATION_DAY, **by_month)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(checked_readings(batch.distinct(), self.max_delay_hours)) as checked:
@@ -63,7 +64,10 @@ class DailyWeather(BatchwiseJob):
                 lambda: self.set_aside.upsert(unusable, batch_id),
             )
         touched = self.readings.written_by(batch_id).select(*LOCATION_DAY).distinct()
-        readings = self.readings.read(lambda rows: rows.where(in_range).join(touched, LOCATION_DAY, "left_semi"))
+        readings = self.readings.read(
+            lambda rows: rows.where(in_range).join(touched, LOCATION_DAY, "left_semi"),
+            partitions=self.readings.touched_by(batch_id),
+        )
         self.days.upsert(_rolled_up(readings.groupBy(*LOCATION_DAY)), batch_id)
 
     def result(self) -> DataFrame:
@@ -75,6 +79,7 @@ class ClosedDays(StreamJob):
 
     A day is over once the feed has moved on further than a reading may be late. The watermark then also releases
     its state. Unlike DailyWeather, this relies on readings arriving in the order in which they were sent.
+    Each day records its readings' ids, from which `left_out` tells the readings that came too late to count.
     """
 
     def __init__(self, folder: Folder, max_delay_hours: int = MAX_DELAY_HOURS):
@@ -88,7 +93,8 @@ class ClosedDays(StreamJob):
             .withColumn("event_time", F.expr(f"timestamp_seconds({epoch_seconds('observed_at')})"))
             .withWatermark("event_time", f"{self.max_delay_hours + 1} hours")
             .dropDuplicates(["reading_id", "event_time"])
-            .groupBy("location_id", F.window("event_time", "1 day"))
+            .groupBy("location_id", F.window("event_time", "1 day")),
+            F.collect_list("reading_id").alias("reading_ids"),
         )
         day = f"{nearest_day('unix_seconds(window.start)')} AS weather_day"
         closed = days.selectExpr("* EXCEPT (window)", day)
@@ -97,6 +103,20 @@ class ClosedDays(StreamJob):
     def result(self) -> DataFrame:
         return (self.folder / "closed_days").read(_DAY_SCHEMA)
 
+    def left_out(self, delivered: DataFrame) -> DataFrame:
+        """Those of the delivered readings that will never count, with their `problem`: late, unreadable or closed."""
+        closed = (self.folder / "closed_days").read(f"{_KEY_SCHEMA}, reading_ids array<bigint>")
+        last_closed = closed.agg(F.max("weather_day")).first()[0]
+        checked = checked_readings(delivered, self.max_delay_hours).drop("hour").join(closed, LOCATION_DAY, "left")
+        is_missed = F.expr("array_contains(reading_ids, reading_id) IS NOT TRUE")
+        too_late = F.when((F.col("weather_day") <= F.lit(last_closed).cast("date")) & is_missed, "closed")
+        with_problems = checked.select(*delivered.columns, F.coalesce("problem", too_late).alias("problem"))
+        return with_problems.where("problem IS NOT NULL").distinct()
+
+
+def _rolled_up(readings: GroupedData, *more: Column) -> DataFrame:
+    return readings.agg(F.count("*").alias("n_hours"), *daily_rollup("hour"), *more)
+
 
-def _rolled_up(readings: GroupedData) -> DataFrame:
-    return readings.agg(F.count("*").alias("n_hours"), *daily_rollup("hour"))
+def _month(day: str) -> str:
+    return f"year({day}) * 100 + month({day})"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeloom.domain import TARGET
 from gaugeloom.operators.keyed import distribute
+from gaugeloom.session import run_together
 from gaugeloom.sources.folders import Folder
 from gaugeloom.streaming.jobs import BatchwiseJob
 from gaugeloom.streaming.upserts import UpsertTable
@@ -17,42 +18,43 @@ _ALARM = ["station_id", "gap_start"]
 class GapAlarms(BatchwiseJob):
     """From a stream of measurements, keeps every station's runs of days without a reading in `alarms`.
 
-    The state is `coverage`: per station, its runs of covered days, however many readings made them. A batch
-    stores only the alarms that it raises, changes or withdraws, so its part of `alarms` can feed notifications.
+    The state is `coverage`: per station, its runs of covered days, however many readings made them, in `n_buckets`
+    partitions. A batch stores only the alarms that it raises, changes or withdraws, so its part of `alarms` can feed
+    notifications. The gap after a station's last run is stored without an end. It lasts to the feed's last day, which
+    is stored once in `feed`, so silent stations cost a batch nothing.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, n_buckets: int = 16):
         super().__init__(folder)
-        self.coverage = UpsertTable(
-            folder / "coverage",
-            "station_id bigint, runs array<struct<first_day: date, last_day: date>>, last_seen date",
-            ["station_id"],
-        )
-        self.alarms = UpsertTable(
-            folder / "alarms",
-            "station_id bigint, gap_start date, gap_end date, is_open boolean, is_withdrawn boolean",
-            _ALARM,
-        )
+        coverage = "station_id bigint, runs array<struct<first_day: date, last_day: date>>, last_seen date"
+        alarms = "station_id bigint, gap_start date, gap_end date, is_open boolean, is_withdrawn boolean"
+        bucket = f"pmod(xxhash64(station_id), {int(n_buckets)})"
+        self.coverage = UpsertTable(folder / "coverage", coverage, ["station_id"], bucket)
+        self.alarms = UpsertTable(folder / "alarms", alarms, _ALARM, "year(gap_start)")
+        self.feed = UpsertTable(folder / "feed", "feed_id int, end_day date", ["feed_id"], order="end_day DESC")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("station_id").distinct()
-        stored = self.coverage.read(lambda rows: rows.join(touched, "station_id", "left_semi"), before=batch_id)
+        buckets = [row[0] for row in batch.selectExpr(self.coverage.partition).distinct().collect()]
+        stored = self.coverage.read(lambda rows: rows.join(touched, "station_id", "left_semi"), batch_id, buckets)
         self.coverage.upsert(_merged_coverage(batch, stored), batch_id)
 
-        coverage = self.coverage.read()
-        end_day = coverage.agg(F.max("last_seen")).first()[0]
-        # Besides the stations in the batch, silent ones change too: their open alarm grows with the end day.
-        affected = coverage.withColumn("end_day", F.lit(end_day).cast("date")).where(
-            f"batch_id = {batch_id} OR try_element_at(runs, -1).last_day < end_day"
+        current = self.coverage.written_by(batch_id)
+        standing = _gaps(stored).selectExpr(*_ALARM, "struct(gap_end, is_open) AS before")
+        changes = _gaps(current).join(standing, _ALARM, "full").where("NOT before <=> struct(gap_end, is_open)")
+        changes = changes.selectExpr("* EXCEPT (before)", "is_open IS NULL AS is_withdrawn")
+        run_together(
+            self.folder.spark,
+            lambda: self.alarms.upsert(changes, batch_id),
+            lambda: self.feed.upsert(current.selectExpr("0 AS feed_id", "max(last_seen) AS end_day"), batch_id),
         )
-        standing = self.alarms.read(lambda rows: rows.join(affected, "station_id", "left_semi"), before=batch_id)
-        standing = standing.where("NOT is_withdrawn").selectExpr(*_ALARM, "struct(gap_end, is_open) AS before")
-        changes = _gaps(affected).join(standing, _ALARM, "full").where("NOT before <=> struct(gap_end, is_open)")
-        self.alarms.upsert(changes.selectExpr("* EXCEPT (before)", "gap_end IS NULL AS is_withdrawn"), batch_id)
 
     def result(self) -> DataFrame:
-        standing = self.alarms.read().where("NOT is_withdrawn")
-        return standing.selectExpr(*_ALARM, "gap_end", "datediff(gap_end, gap_start) + 1 AS n_days", "is_open")
+        end_day = F.lit(self.feed.read().agg(F.max("end_day")).first()[0]).cast("date")
+        standing = self.alarms.read().withColumn("gap_end", F.coalesce("gap_end", end_day))
+        return standing.where("NOT is_withdrawn AND gap_start <= gap_end").selectExpr(
+            *_ALARM, "gap_end", "datediff(gap_end, gap_start) + 1 AS n_days", "is_open"
+        )
 
 
 def _merged_coverage(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -79,9 +81,9 @@ def _merged_coverage(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _gaps(coverage: DataFrame) -> DataFrame:
-    """The days after each run, up to the next run or, as an open gap, up to `end_day`."""
+    """The days after each run, up to the next run or, as an open gap, without an end."""
     gaps = """transform(runs, (run, place) -> named_struct(
         'gap_start', run.last_day + 1,
-        'gap_end', coalesce(get(runs, place + 1).first_day - 1, end_day),
+        'gap_end', get(runs, place + 1).first_day - 1,
         'is_open', place = size(runs) - 1))"""
-    return coverage.selectExpr("station_id", f"inline({gaps})").where("gap_start <= gap_end")
+    return coverage.selectExpr("station_id", f"inline({gaps})")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeloom.domain import TARGET
+from gaugeloom.domain import DAYS_PER_YEAR, TARGET
 from gaugeloom.operators.features import day_steps
-from gaugeloom.operators.keyed import distribute
+from gaugeloom.operators.keyed import distribute, within_days_of
 from gaugeloom.session import run_together
 from gaugeloom.sources.folders import Folder
-from gaugeloom.streaming.jobs import BatchwiseJob, within_days_of
+from gaugeloom.streaming.jobs import BatchwiseJob
 from gaugeloom.streaming.upserts import UpsertTable
 
 _STATION_DAY = ["station_id", "measured_on"]
@@ -32,6 +32,7 @@ class LevelLags(BatchwiseJob):
             folder / "levels",
             f"{day}, measurement_id bigint",
             _STATION_DAY,
+            partition="year(measured_on)",
             order="measurement_id DESC, batch_id",
             cluster_by="measured_on",
         )
@@ -39,6 +40,7 @@ class LevelLags(BatchwiseJob):
             folder / "features",
             f"{day}, level_diff double, change_lags array<double>",
             _STATION_DAY,
+            partition="year(measured_on)",
             cluster_by="measured_on",
         )
 
@@ -58,7 +60,9 @@ class LevelLags(BatchwiseJob):
             near = rows.where(in_range).join(spans, "station_id")
             return distribute(near.where("measured_on BETWEEN first_day AND last_day"), "station_id")
 
-        self.features.upsert(self._revised(self.levels.read(near_changes), batch_id), batch_id)
+        margin = self.reach // DAYS_PER_YEAR + 1
+        years = {year + offset for year in self.levels.touched_by(batch_id) for offset in range(-margin, margin + 1)}
+        self.features.upsert(self._revised(self.levels.read(near_changes, partitions=years), batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.features.read().drop("batch_id")

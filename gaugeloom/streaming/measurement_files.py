@@ -30,6 +30,7 @@ class MeasurementFiles(BatchwiseJob):
             "archive string, station_id bigint, measured_on date, file_id bigint, line_no int, "
             "flow double, altitude double, level double",
             STATION_DAY,
+            partition="year(measured_on)",
             order=_LATEST_LINE,
             cluster_by="measured_on",
         )

@@ -1,13 +1,14 @@
-"""A keyed Parquet table that micro-batches upsert into.
+"""A keyed, partitioned Parquet table that micro-batches upsert into.
 
 Plain Parquet has no MERGE. So each batch publishes its changed rows as a new part, and readers take the winning
-row per key. A batch that runs again finds its part and changes nothing. Every so often a batch writes the whole
-table instead, after which readers skip the older parts; those can then be expired by a retention rule.
+row per key. A batch that runs again finds its part and changes nothing. Once a partition has many parts, the batch
+that touches it writes it whole, after which readers skip its older parts; those can be expired by a retention rule.
+Partitions that a batch does not touch are neither listed, read nor rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,39 +22,67 @@ from gaugeloom.sources.folders import Folder
 class UpsertTable:
     """Rows carry the `batch_id` that wrote them. Per key, the first row in `order` wins.
 
-    Whole copies are sorted by `cluster_by`, so that filters on it skip most of a file.
+    `partition` is an integer expression with few values that is the same for all rows of a key, such as a year.
+    Files are sorted by `cluster_by`, so that filters on it skip most of a file.
     """
 
     folder: Folder
     schema: str
     keys: Sequence[str]
+    partition: str = "0"
     order: str = "batch_id DESC"
     cluster_by: str | None = None
     compact_every: int = 32
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store one batch's rows, at most one per key, unless that batch is stored already."""
-        rows = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        is_whole = (batch_id + 1) % self.compact_every == 0
-        if is_whole:
-            rows = first_row(self.read(before=batch_id).unionByName(rows), self.keys, self.order)
-            rows = rows.sortWithinPartitions(self.cluster_by or self.keys[0])
-        part = self.folder / f"{batch_id:012d}-{'whole' if is_whole else 'changes'}"
-        part.publish(lambda staging: rows.write.parquet(staging.path))
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None, before: int | None = None) -> DataFrame:
+        self._write(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), _part_name(batch_id))
+        if due := [number for number in self.touched_by(batch_id) if len(self._paths(number)) >= self.compact_every]:
+            self._write(self.read(partitions=due), _part_name(batch_id, "whole"))
+
+    def read(
+        self,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        before: int | None = None,
+        partitions: Iterable[int] | None = None,
+    ) -> DataFrame:
         """The current rows, or those from before a batch. `narrow` drops whole keys ahead of the merge."""
-        parts = [name for name in self.folder.children() if before is None or int(name.split("-")[0]) < before]
-        parts = parts[max((place for place, name in enumerate(parts) if name.endswith("whole")), default=0) :]
-        rows = self._read_parts(parts)
+        numbers = (self.folder / "index").children() if partitions is None else partitions
+        paths = [self._paths(number, before) for number in numbers]
+        rows = self._scan(path for own in paths for path in own)
         rows = narrow(rows) if narrow else rows
-        return first_row(rows, self.keys, self.order) if len(parts) > 1 else rows
+        return first_row(rows, self.keys, self.order) if any(len(own) > 1 for own in paths) else rows
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that one batch stored."""
-        parts = [name for name in self.folder.children() if int(name.split("-")[0]) == batch_id]
-        return self._read_parts(parts).where(f"batch_id = {batch_id}")
+        return self._scan(f"{_part_name(batch_id)}/partition={number}" for number in self.touched_by(batch_id))
+
+    def touched_by(self, batch_id: int) -> list[int]:
+        """The partitions that one batch stored rows in."""
+        return self._partitions_of(_part_name(batch_id))
+
+    def _write(self, rows: DataFrame, part: str) -> None:
+        """Publish a part, and then enter it in the index of each partition that it has rows of."""
+        rows = rows.selectExpr("*", f"int({self.partition}) AS partition").hint("rebalance", "partition")
+        rows = rows.sortWithinPartitions("partition", self.cluster_by or self.keys[0])
+        (self.folder / part).publish(lambda staging: rows.write.parquet(staging.path, partitionBy="partition"))
+        for number in self._partitions_of(part):
+            (self.folder / f"index/{number}/{part}").create()
+
+    def _partitions_of(self, part: str) -> list[int]:
+        return [int(name.removeprefix("partition=")) for name in (self.folder / part).children()]
+
+    def _paths(self, number: int | str, before: int | None = None) -> list[str]:
+        """A partition's folders from its last whole copy on."""
+        parts = (self.folder / f"index/{number}").children()
+        parts = [part for part in parts if before is None or part < _part_name(before)]
+        parts = parts[max((place for place, part in enumerate(parts) if part.endswith("whole")), default=0) :]
+        return [f"{part}/partition={number}" for part in parts]
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.schema}, batch_id bigint")
+        return reader.parquet(*((self.folder / path).path for path in paths))
+
 
-    def _read_parts(self, parts: list[str]) -> DataFrame:
-        paths = [(self.folder / name).path for name in parts]
-        return self.folder.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
+def _part_name(batch_id: int, kind: str = "changes") -> str:
+    return f"{batch_id:012d}-{kind}"

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ from gaugeloom.estimators.methods import Method
 from gaugeloom.plans import streams
 from gaugeloom.sources.folders import Folder
 from gaugeloom.sources.tables import SCHEMAS
-from gaugeloom.streaming.daily_weather import DailyWeather
+from gaugeloom.streaming.daily_weather import ClosedDays, DailyWeather
 from gaugeloom.streaming.gap_alarms import GapAlarms
 from gaugeloom.streaming.jobs import watch
 from gaugeloom.streaming.learners import IncrementalLearner
@@ -16,7 +17,7 @@ from gaugeloom.streaming.level_lags import LevelLags
 from gaugeloom.streaming.measurement_files import MeasurementFiles
 from gaugeloom.streaming.upserts import UpsertTable
 from tests import brute_force as brute
-from tests.support import assert_same, by_sql, day, rows
+from tests.support import assert_same, by_sql, day, midnight, rows
 
 
 def readings(spark, *entries):
@@ -105,7 +106,49 @@ def test_upsert_tables_compact_and_ignore_repeated_batches(spark, out):
     assert rows(table.read(), "key", "value") == [(0, 3), (1, 0), (2, 1), (3, 2), (4, 3)]
     assert rows(table.read(before=2), "key", "value") == [(0, 1), (1, 0), (2, 1)]
     assert rows(table.written_by(2), "key") == [(0,), (3,)]
-    assert len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()}) == 2
+    assert len({path.rsplit("/", 3)[1] for path in table.read().inputFiles()}) == 2
+
+
+def test_batches_neither_read_nor_rewrite_the_partitions_that_they_do_not_touch(spark, out):
+    table = UpsertTable(Folder(spark, out), "key int, value int", ["key"], partition="key DIV 100")
+    for batch_id in range(34):
+        table.upsert(spark.sql(f"SELECT {100 + batch_id % 2 if batch_id else 0} AS key, {batch_id} AS value"), batch_id)
+    assert [path.parent.name for path in Path(out).glob("*/partition=0")] == ["000000000000-changes"]
+    touched = table.read(partitions=table.touched_by(33))
+    assert rows(touched, "key", "value") == [(100, 32), (101, 33)] and len(touched.inputFiles()) == 2
+    assert rows(table.read(), "key") == [(0,), (100,), (101,)]
+
+
+def test_lags_reach_across_a_new_year_and_leave_distant_years_unread(spark, out):
+    job = LevelLags(Folder(spark, out))
+    job.apply(readings(spark, (1, 1, 364, 1.0), (2, 1, 2000, 9.0)), 0)
+    for path in Path(out).glob("*/*/partition=2015/*.parquet"):
+        path.write_text("spoilt on purpose, so that reading it would fail")
+    job.apply(readings(spark, (3, 1, 365, 4.0)), 1)
+    assert rows(job.features.written_by(1), "measured_on", "level_diff") == [(day(365), 3)]
+
+
+def test_a_silent_station_is_not_rewritten_as_the_feed_moves_on(spark, out):
+    job = GapAlarms(Folder(spark, out))
+    job.apply(readings(spark, (1, 1, 0, 5.0), (2, 2, 3, 5.0)), 0)
+    job.apply(readings(spark, (3, 2, 4, 5.0)), 1)
+    assert rows(job.result()) == [(1, day(1), day(4), 4, True)]
+    assert job.alarms.written_by(1).where("station_id = 1").isEmpty()
+
+
+def test_closed_days_account_for_every_reading(spark, tmp_path, out):
+    def reading(number, observed, sent, payload):
+        return number, 1, midnight(observed), midnight(sent), payload
+
+    first = [reading(1, 0, 0, '{"temperature": 2}'), reading(2, 0, 1, '{"temperature": 4}'), reading(3, 0, 2, "{}")]
+    first += [first[0], reading(4, 0, 0, "{"), reading(5, 5, 5, "{}")]
+    inbox, job = Folder(spark, str(tmp_path / "inbox")), ClosedDays(Folder(spark, out))
+    for delivery in (first, [reading(6, 0, 0, '{"temperature": 90}')]):
+        inbox.append(spark.createDataFrame(delivery, SCHEMAS["weather_hours"]))
+        job.start(watch(inbox, SCHEMAS["weather_hours"])).awaitTermination()
+    assert rows(job.result(), "weather_day", "n_hours", "temperature_avg") == [(day(0), 2, 3)]
+    left_out = job.left_out(inbox.read(SCHEMAS["weather_hours"]))
+    assert rows(left_out, "reading_id", "problem") == [(3, "late"), (4, "unreadable"), (6, "closed")]
 
 
 @pytest.mark.parametrize(
