@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.functions.dates import epoch_seconds, from_epoch, nearest_day
-from gaugeloom.operators.keyed import first_row, highest, number_rows, union_all
+from gaugeloom.operators.keyed import first_row, highest, number_rows, union_all, within_days_of
+from gaugeloom.session import checkpoint
 from gaugeloom.sources.station_csv import STATION_DAY, VALUES
 from gaugeloom.sources.tables import conformed
 from gaugeloom.sources.weather_sites import site_positions
@@ -23,12 +24,13 @@ def incoming_days(lines: DataFrame) -> DataFrame:
 def measurement_outcomes(incoming: DataFrame, stored: DataFrame, stations: DataFrame) -> DataFrame:
     """Each incoming station day with its outcome: unknown_station, inserted, present or conflict.
 
-    The store is far larger than a delivery, so it is cut down to each delivered station's span of days first.
+    The store is far larger than a delivery, so it is cut down to the delivered dates. It is then reduced to station
+    days before any shuffle, so that a gauge with very many readings loads no single task.
     """
     values = f"struct({', '.join(VALUES)})"
-    spans = incoming.groupBy("station_id").agg(F.min("measured_on").alias("first"), F.max("measured_on").alias("last"))
-    nearby = stored.join(spans, "station_id").where("measured_on BETWEEN first AND last").drop("first", "last")
-    stored_days = first_row(nearby, STATION_DAY, "measurement_id DESC").selectExpr(*STATION_DAY, f"{values} AS stored")
+    nearby = stored.where(within_days_of(incoming, "measured_on")).groupBy(*STATION_DAY)
+    last_loaded = nearby.agg(*(F.max_by(name, "measurement_id").alias(name) for name in VALUES))
+    stored_days = last_loaded.selectExpr(*STATION_DAY, f"{values} AS stored")
     return (
         incoming.join(stored_days, STATION_DAY, "left")
         .join(stations.selectExpr("archive", "station_id", "true AS known"), ["archive", "station_id"], "left")
@@ -49,12 +51,11 @@ def weather_outcomes(landed: DataFrame, stored: DataFrame, entries: DataFrame, l
     An updated day carries the weather_id of the row it replaces.
     """
     days = landed.where("observed_epoch IS NOT NULL").selectExpr("*", f"{nearest_day('observed_epoch')} AS weather_day")
-    incoming = first_row(days, ["site", "weather_day"], "file_id DESC, forecast_date DESC, pos DESC")
+    incoming = checkpoint(first_row(days, ["site", "weather_day"], "file_id DESC, forecast_date DESC, pos DESC"))
     places = locations.groupBy("lat", "lng").agg(F.min("location_id").alias("location_id"))
     sites = site_positions(entries, ["site"]).join(places, ["lat", "lng"]).select("site", "location_id")
-    stored_days = stored.groupBy("location_id", F.expr(f"{WEATHER_DAY} AS weather_day")).agg(
-        F.max("weather_id").alias("weather_id")
-    )
+    nearby = stored.selectExpr("*", f"{WEATHER_DAY} AS weather_day").where(within_days_of(incoming, "weather_day"))
+    stored_days = nearby.groupBy(*LOCATION_DAY).agg(F.max("weather_id").alias("weather_id"))
     return (
         incoming.join(sites, "site", "left")
         .join(stored_days, LOCATION_DAY, "left")
@@ -70,13 +71,15 @@ def weather_outcomes(landed: DataFrame, stored: DataFrame, entries: DataFrame, l
 def merged_weather(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The stored weather with every delivered location day replaced or added.
 
-    Where two sites share a location, the later file wins.
+    Where two sites share a location, the later file wins. Rows outside the delivered dates pass without a shuffle.
     """
     located = outcomes.where("location_id IS NOT NULL").withColumn("observed_at", F.expr(from_epoch("observed_epoch")))
     delivered = first_row(located, LOCATION_DAY, "file_id DESC, site")
     added = delivered.where("weather_id IS NULL").drop("weather_id")
+    dated, is_near = stored.selectExpr("*", f"{WEATHER_DAY} AS weather_day"), within_days_of(located, "weather_day")
     parts = [
-        stored.selectExpr("*", f"{WEATHER_DAY} AS weather_day").join(located, LOCATION_DAY, "left_anti"),
+        dated.where(f"({is_near}) IS NOT TRUE"),
+        dated.where(is_near).join(located, LOCATION_DAY, "left_anti"),
         delivered.where("weather_id IS NOT NULL"),
         number_rows(added, LOCATION_DAY, "weather_id", after=highest("weather_id", stored)),
     ]

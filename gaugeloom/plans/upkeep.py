@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def attach_weather_sites(spark: SparkSession, data_dir: str, *, out: str | None
         }
         write_tables(staging, tables)
 
-    (output_folder(spark, out, "attached-sites") / "store").publish(write)
+    _publish_store(output_folder(spark, out, "attached-sites"), write, changes=bodies)
     return (
         _with_present_place(bodies, store)
         .join(store.stations.groupBy("body_id").count(), "body_id", "left")
@@ -72,7 +74,7 @@ def update_station_locations(spark: SparkSession, data_dir: str, *, out: str | N
         stations = updated.unionByName(store.stations.where("archive != 'surface'"))
         write_tables(staging, {"locations": locations, "stations": stations})
 
-    (output_folder(spark, out, "station-locations") / "store").publish(write)
+    _publish_store(output_folder(spark, out, "station-locations"), write, changes=rivers)
     return rivers.selectExpr(
         "station_id",
         """CASE WHEN lat IS NULL THEN 'kept'
@@ -129,7 +131,7 @@ def upsert_daily_weather(spark: SparkSession, data_dir: str, *, out: str | None
         merged = merging.merged_weather(store.daily_weather, outcomes)
         write_tables(staging, {"daily_weather": merged, "unknown_sites": outcomes.where("location_id IS NULL")})
 
-    (output_folder(spark, out, "merged-weather") / "store").publish(write)
+    _publish_store(output_folder(spark, out, "merged-weather"), write, changes=outcomes)
     return outcomes.select("site", "weather_day", "location_id", "outcome", "precipitation", "temperature_avg")
 
 
@@ -138,6 +140,19 @@ def check_store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.findings(Store(spark, data_dir))
 
 
+def _publish_store(folder: Folder, write: Callable[[Folder], None], changes: DataFrame) -> None:
+    """Publish `store` with a fingerprint of its changes. A rerun leaves it as it is, and other changes are refused."""
+    fingerprint = changes.selectExpr("coalesce(sum(CAST(xxhash64(*) AS decimal(38))), 0)").first()[0]
+    store, mark = folder / "store", f"_changes_{fingerprint}"
+
+    def write_marked(staging: Folder) -> None:
+        write(staging)
+        (staging / mark).create()
+
+    if not store.publish(write_marked) and not (store / mark).exists():
+        raise ValueError(f"{store.path} holds the result of another delivery; use a new output folder")
+
+
 def _with_present_place(frame: DataFrame, store: Store) -> DataFrame:
     """Add `present`, the stored location that the row's location_id points to, or null."""
     return frame.join(store.locations.selectExpr("location_id", f"{_PLACE_STRUCT} AS present"), "location_id", "left")

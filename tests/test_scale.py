@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeloom import Scope
 from gaugeloom.catalog import jobs
-from gaugeloom.operators import series
+from gaugeloom.operators import merging, series
 from gaugeloom.sources.tables import Store
 from tests.support import day, midnight, rows, write_tables
 
@@ -45,6 +45,8 @@ def nothing_is_small(spark):
         "select_holdout_features",
         "relieff_weights",
         "knn_regression",
+        "tree_regression",
+        "svc_classification",
         "gaussian_nb_classification",
         "plan_experiment_tasks",
     ],
@@ -53,6 +55,14 @@ def test_no_cross_join_forced_broadcast_or_single_partition(spark, tiny_dir, not
     assert not re.findall("Cartesian|Broadcast|SinglePartition|BatchEvalPython", plan_of(jobs()[name](spark, tiny_dir)))
 
 
+def test_stored_measurements_are_reduced_to_station_days_before_any_shuffle(spark, tiny_dir, nothing_is_small):
+    store = Store(spark, tiny_dir)
+    incoming = spark.createDataFrame(store.measurements.drop("measurement_id").limit(5).toArrow())
+    outcomes = merging.measurement_outcomes(incoming, store.measurements, store.stations)
+    assert not re.search(r"hashpartitioning\(station_id#\w+, \d+\)", plan_of(outcomes))
+    assert "partial_max_by" in plan_of(outcomes) and "GreaterThanOrEqual(measured_on" in plan_of(outcomes)
+
+
 def test_scans_read_only_the_days_and_columns_needed(spark, tiny_dir):
     plan = plan_of(jobs()["lags_and_rolling_means"](spark, tiny_dir, scope=Scope(stations=[7], date_from="2015-01-01")))
     pushed, read = (" ".join(re.findall(f"{part}: (.*)", plan)) for part in ("PushedFilters", "ReadSchema"))

@@ -93,3 +93,10 @@ def test_upserting_replaces_whole_days_and_keeps_the_others(spark, odd_dir, out)
     assert rows(after.join(outcomes, keys, "left_semi"), *values) == rows(outcomes, *values)
     assert after.select("weather_id").distinct().count() == after.count()
     assert rows(spark.read.parquet(f"{out}/store/unknown_sites.parquet"), "site") == [("stray",)]
+
+
+def test_a_second_delivery_to_the_same_folder_is_refused_but_a_rerun_is_not(spark, odd_dir, empty_dir, out):
+    upkeep.upsert_daily_weather(spark, odd_dir, out=out)
+    upkeep.upsert_daily_weather(spark, odd_dir, out=out)
+    with pytest.raises(ValueError, match="another delivery"):
+        upkeep.upsert_daily_weather(spark, empty_dir, out=out)
