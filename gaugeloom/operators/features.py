@@ -19,6 +19,8 @@ from gaugeloom.domain import FLAT_RANGE
 from gaugeloom.operators.blocks import Block, per_row
 
 LEVEL_SERIES = ("level", "level_diff")
+# A series of this name is predicted in place of the level change, and gives no features.
+LABEL_SERIES = "label"
 
 # Shifts and windows thin out as they grow: up to each bound, only multiples of its step are used.
 DAY_STEPS = ((10, 1), (50, 5), (100, 10), (500, 50), (1000, 100))
@@ -83,7 +85,7 @@ class FeatureGrid:
 
     def features(self, series_names: Iterable[str]) -> tuple[Feature, ...]:
         """The features of a station with these series, in ascending order of name."""
-        return _grid_features(self, frozenset(series_names).difference(LEVEL_SERIES))
+        return _grid_features(self, frozenset(series_names).difference(LEVEL_SERIES, [LABEL_SERIES]))
 
     def attach(self, packed: DataFrame) -> DataFrame:
         """Add this grid to packed series as the column `grid`, which the grid operators read."""
@@ -111,7 +113,7 @@ class FeatureValues:
 
     def __init__(self, series: Mapping[str, np.ndarray], features: Sequence[Feature], warm_up: int):
         self.names = [feature.name for feature in features]
-        self.level, self.change = series["level"][warm_up:], series["level_diff"][warm_up:]
+        self.level, self.change = series["level"][warm_up:], series.get(LABEL_SERIES, series["level_diff"])[warm_up:]
         bases, self._base = np.unique([feature.base for feature in features], return_inverse=True)
         windows, self._window = np.unique([feature.window for feature in features], return_inverse=True)
         self._start = warm_up - np.array([feature.shift for feature in features])

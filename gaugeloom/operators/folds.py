@@ -43,12 +43,16 @@ def contiguous_folds(n_days: str, n_splits: str) -> str:
     """SQL for the array of consecutive folds, the first (n_days mod n_splits) one day longer; none below two."""
     size, n_longer = f"({n_days} DIV {n_splits})", f"({n_days} % {n_splits})"
     n_test = f"({size} + int(split <= {n_longer}))"
-    # With two splits, a validation block as long as the test block would leave nothing to train on.
-    n_validate = f"if({n_splits} = 2, {n_test} DIV 2, {n_test})"
-    fold = _fold("split", f"(split - 1) * {size} + least(split - 1, {n_longer})", n_test, n_days, n_validate)
+    fold = _fold("split", f"(split - 1) * {size} + least(split - 1, {n_longer})", n_test, n_days, n_test)
     return f"transform(filter(sequence(0, {n_splits}), split -> split > 0 AND {n_splits} > 1), split -> {fold})"
 
 
+def usable_folds(splits: str, max_used: str) -> str:
+    """SQL for the splits that have test and training days, if at most `max_used` other days are used."""
+    n_others = f"least(split.used_end - split.test_end + split.test_start, {max_used})"
+    return f"filter({splits}, split -> split.test_end > split.test_start AND {n_others} > split.n_validate)"
+
+
 def holdout_size(n_days: str, test_share: float) -> str:
     """SQL for the number of last days that an ordered hold-out tests."""
     if not 0 < test_share < 1:
@@ -72,8 +76,15 @@ def numbered_days(daily: DataFrame) -> DataFrame:
     )
 
 
-def fold_days(fold: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The numbers of a fold's training, validation and test days."""
-    others = np.r_[: fold["test_start"], fold["test_end"] : fold["used_end"]]
+def fold_days(fold: dict[str, int | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of a fold's training, validation and test days.
+
+    With a `shuffle_seed` the blocks keep their sizes but hold random days. With a `max_train_size` only that many of
+    the latest other days are used.
+    """
+    days, seed = np.arange(fold["used_end"]), fold.get("shuffle_seed")
+    dealt = days if seed is None else np.random.default_rng(seed).permutation(days)
+    test = np.sort(dealt[fold["test_start"] : fold["test_end"]])
+    others = np.delete(days, test)[-(fold.get("max_train_size") or len(days)) :]
     n_train = max(len(others) - fold["n_validate"], 0)
-    return others[:n_train], others[n_train:], np.arange(fold["test_start"], fold["test_end"])
+    return others[:n_train], others[n_train:], test

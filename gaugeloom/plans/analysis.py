@@ -2,7 +2,8 @@
 
 `data_dir` holds an experiment_runs table, or is the `out` folder of an experiment job. The keywords `sensors`,
 `horizons` and `methods` keep only those listed. Results that are not valid JSON give no rows; jobs that take
-`out` write them to `unreadable_results`.
+`out` write them to `unreadable_results`. Results from a folder have one more key, `pos`, which keeps the experiments
+of one configuration apart.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from gaugeloom.operators.keyed import distribute
 from gaugeloom.session import cached, output_folder, run_together
 from gaugeloom.sources.results import (
     DAILY_ARRAYS,
-    FOLD,
+    keys_in,
     modelled_changes,
     read_results,
     stored_folds,
@@ -28,17 +29,17 @@ from gaugeloom.sources.results import (
 def flatten_results(spark: SparkSession, data_dir: str, *, out: str | None = None, **only: Sequence) -> DataFrame:
     """Turn nested results into the flat tables `folds` and `predictions`, and return the folds as read back."""
     runs = read_results(spark, data_dir)
-    folder = output_folder(spark, out, "flat-results")
+    folder, keys = output_folder(spark, out, "flat-results"), keys_in(runs)
     with cached(stored_folds(runs, **only)) as folds:
         table = folds.selectExpr(
-            *FOLD, "r2", "fit_seconds", "predict_seconds", "array_size(y_test) AS n_test", "n_features"
+            *keys, "r2", "fit_seconds", "predict_seconds", "array_size(y_test) AS n_test", "n_features"
         )
-        days = folds.selectExpr(*FOLD, *(f"coalesce({name}, array()) AS {name}" for name in DAILY_ARRAYS))
-        days = days.selectExpr(*FOLD, f"posexplode(arrays_zip({', '.join(DAILY_ARRAYS)})) AS (day_no, day)")
+        days = folds.selectExpr(*keys, *(f"coalesce({name}, array()) AS {name}" for name in DAILY_ARRAYS))
+        days = days.selectExpr(*keys, f"posexplode(arrays_zip({', '.join(DAILY_ARRAYS)})) AS (day_no, day)")
         run_together(
             spark,
-            lambda: (folder / "predictions").append_new(days.select(*FOLD, "day_no", "day.*"), [*FOLD, "day_no"]),
-            lambda: (folder / "folds").append_new(table, FOLD),
+            lambda: (folder / "predictions").append_new(days.select(*keys, "day_no", "day.*"), [*keys, "day_no"]),
+            lambda: (folder / "folds").append_new(table, keys),
             lambda: _report_unreadable(runs, folder.path),
         )
     return (folder / "folds").read(table.schema)
@@ -46,12 +47,12 @@ def flatten_results(spark: SparkSession, data_dir: str, *, out: str | None = Non
 
 def analyse_methods(spark: SparkSession, data_dir: str, *, out: str | None = None, **only: Sequence) -> DataFrame:
     """Summarise each run: mean and spread of r2 per method and horizon, with each method's mean times."""
-    times = ("fit_seconds", "predict_seconds")
-    of_method = "OVER (PARTITION BY run_id, ml_type, method)"
+    folds, times = _scored_folds(spark, data_dir, out, only), ("fit_seconds", "predict_seconds")
+    method = keys_in(folds, ["run_id", "ml_type", "method"])
+    of_method = f"OVER (PARTITION BY {', '.join(method)})"
     mean_times = (f"try_divide(sum({name}.total) {of_method}, sum({name}.n) {of_method}) AS {name}" for name in times)
     return (
-        _scored_folds(spark, data_dir, out, only)
-        .groupBy("run_id", "ml_type", "method", "horizon")
+        folds.groupBy(*method, "horizon")
         .agg(
             F.count("*").alias("n_scores"),
             F.avg("r2").alias("r2_mean"),
@@ -64,11 +65,31 @@ def analyse_methods(spark: SparkSession, data_dir: str, *, out: str | None = Non
 
 def analyse_sensors(spark: SparkSession, data_dir: str, *, out: str | None = None, **only: Sequence) -> DataFrame:
     """Summarise each run per sensor: the mean r2 over folds for every method and horizon."""
-    return (
-        _scored_folds(spark, data_dir, out, only)
-        .groupBy("run_id", "ml_type", "station_id", "method", "horizon")
-        .agg(F.count("*").alias("n_folds"), F.avg("r2").alias("r2_mean"))
+    folds = _scored_folds(spark, data_dir, out, only)
+    models = folds.groupBy(*keys_in(folds, ["run_id", "ml_type", "station_id", "method", "horizon"]))
+    return models.agg(F.count("*").alias("n_folds"), F.avg("r2").alias("r2_mean"))
+
+
+def cross_validation_averages(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, **only: Sequence
+) -> DataFrame:
+    """Report each stored model's mean r2, errors and, for classifiers, macro F1 over its folds.
+
+    The metrics come from the folds' predictions, not from their stored scores. Folds weigh equally, and one on which
+    a metric is undefined is left out of that mean only.
+    """
+    runs = read_results(spark, data_dir)
+    _report_unreadable(runs, out)
+    model = keys_in(runs)[:-1]
+    scores = modelled_changes(stored_folds(runs, **only)).selectExpr(
+        *model,
+        f"{metrics.r2('change_true', 'change_pred')} AS r2",
+        f"{metrics.mean_squared_error('change_true', 'change_pred')} AS mse",
+        f"if(ml_type = 'cls', {metrics.label_counts('y_test', 'y_pred')}, NULL) AS counts",
     )
+    scores = scores.selectExpr("*", "sqrt(mse) AS rmse", f"{metrics.macro_f1('counts')} AS f1_macro")
+    means = (F.avg(name).alias(f"{name}_mean") for name in ("r2", "mse", "rmse", "f1_macro"))
+    return scores.groupBy(*model).agg(F.count("*").alias("n_folds"), *means)
 
 
 def forecast_comparison_series(
@@ -81,13 +102,14 @@ def forecast_comparison_series(
     """
     runs = read_results(spark, data_dir)
     _report_unreadable(runs, out)
-    model = FOLD[:-1]
+    keys = keys_in(runs)
+    model = keys[:-1]
     last_folds = modelled_changes(stored_folds(runs, **only).where("fold = last_fold"))
     so_far = f"OVER (PARTITION BY {', '.join(model)} ORDER BY day_no ROWS UNBOUNDED PRECEDING)"
     return (
-        distribute(last_folds.selectExpr(*FOLD, "change_true", "change_pred", "ya_test AS level_true"), *model)
+        distribute(last_folds.selectExpr(*keys, "change_true", "change_pred", "ya_test AS level_true"), *model)
         .selectExpr("*", f"{metrics.rebuilt_levels('level_true', 'change_pred', 'horizon')} AS level_pred")
-        .selectExpr(*FOLD, "posexplode(arrays_zip(change_true, change_pred, level_true, level_pred)) AS (day_no, day)")
+        .selectExpr(*keys, "posexplode(arrays_zip(change_true, change_pred, level_true, level_pred)) AS (day_no, day)")
         .selectExpr(*model, "day_no", "fold", "day.*")
         .selectExpr("*", f"sum(if(day_no = 0, level_true, change_pred)) {so_far} AS level_cumulative")
     )
@@ -95,26 +117,29 @@ def forecast_comparison_series(
 
 def regression_metrics(spark: SparkSession, data_dir: str, **only: Sequence) -> DataFrame:
     """Compute error measures and adjusted r2 for every stored fold, for classifiers on their bin midpoints."""
+    runs = read_results(spark, data_dir)
+    keys = keys_in(runs)
     return (
-        modelled_changes(stored_folds(read_results(spark, data_dir), **only))
+        modelled_changes(stored_folds(runs, **only))
         .selectExpr(
-            *FOLD,
+            *keys,
             "n_features",
             "array_size(change_true) AS n",
             f"{metrics.mean_squared_error('change_true', 'change_pred')} AS mse",
             f"{metrics.r2('change_true', 'change_pred')} AS r2",
         )
         .selectExpr(
-            *FOLD, "n", "mse", "sqrt(mse) AS rmse", f"{metrics.adjusted_r2('r2', 'n', 'n_features')} AS r2_adjusted"
+            *keys, "n", "mse", "sqrt(mse) AS rmse", f"{metrics.adjusted_r2('r2', 'n', 'n_features')} AS r2_adjusted"
         )
     )
 
 
 def classification_metrics(spark: SparkSession, data_dir: str, **only: Sequence) -> DataFrame:
     """Compute accuracy and macro precision, recall and F1 for every stored classification fold."""
-    keys = [name for name in FOLD if name != "ml_type"]
+    runs = read_results(spark, data_dir)
+    keys = [name for name in keys_in(runs) if name != "ml_type"]
     return (
-        stored_folds(read_results(spark, data_dir), ("y_pred", "y_test"), **only)
+        stored_folds(runs, ("y_pred", "y_test"), **only)
         .where("ml_type = 'cls' AND y_test IS NOT NULL")
         .selectExpr(*keys, f"{metrics.label_counts('y_test', 'y_pred')} AS counts")
         .selectExpr(
@@ -134,13 +159,15 @@ def horizon_level_scores(spark: SparkSession, data_dir: str, *, up_to_day: bool
     The changes added up end on the day before the scored one, or with `up_to_day` on that day itself.
     """
     rebuilt = metrics.rebuilt_levels("ya_test", "change_pred", "horizon", up_to_day)
+    runs = read_results(spark, data_dir)
+    keys = keys_in(runs)
     return (
-        modelled_changes(stored_folds(read_results(spark, data_dir), **only))
+        modelled_changes(stored_folds(runs, **only))
         .where("size(ya_test) > horizon")
-        .selectExpr(*FOLD, "ya_test", f"{rebuilt} AS rebuilt")
-        .selectExpr(*FOLD, *(f"{metrics.after_horizon(name, 'horizon')} AS {name}" for name in ("ya_test", "rebuilt")))
+        .selectExpr(*keys, "ya_test", f"{rebuilt} AS rebuilt")
+        .selectExpr(*keys, *(f"{metrics.after_horizon(name, 'horizon')} AS {name}" for name in ("ya_test", "rebuilt")))
         .selectExpr(
-            *FOLD,
+            *keys,
             "size(ya_test) AS n_scored",
             f"{metrics.root_mean_squared_error('ya_test', 'rebuilt')} AS level_rmse",
             f"{metrics.r2('ya_test', 'rebuilt')} AS level_r2",
@@ -150,7 +177,7 @@ def horizon_level_scores(spark: SparkSession, data_dir: str, *, up_to_day: bool
 
 def _report_unreadable(runs: DataFrame, out: str | None) -> None:
     report = output_folder(runs.sparkSession, out, "analysis") / "unreadable_results"
-    report.append_new(unreadable_results(runs), ["run_id"])
+    report.append_new(unreadable_results(runs), keys_in(runs, ["run_id"]))
 
 
 def _scored_folds(spark: SparkSession, data_dir: str, out: str | None, only: dict[str, Sequence]) -> DataFrame:

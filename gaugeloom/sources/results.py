@@ -30,13 +30,21 @@ def results_type(arrays: Sequence[str]) -> str:
 
 
 def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(run_id, results_json) from an experiment_runs table or, failing that, from the folder of an experiment run."""
+    """(run_id, results_json) from an experiment_runs table or, failing that, from the folder of an experiment run.
+
+    A folder can hold several experiments of one run, so its rows also have `pos`, the experiment's place in the run.
+    """
     folder = Folder(spark, str(data_dir))
     if table_folder(folder, "experiment_runs").exists():
         runs = read_table(spark, data_dir, "experiment_runs")
         return spread_scan(runs.where("results_json IS NOT NULL").select("run_id", "results_json"), "run_id")
     documents = spark.read.text((folder / "results").path)
-    return documents.selectExpr("bigint(get_json_object(value, '$.run_id')) AS run_id", "value AS results_json")
+    return documents.selectExpr("inline(array(from_json(value, 'run_id bigint, pos int')))", "value AS results_json")
+
+
+def keys_in(frame: DataFrame, keys: Sequence[str] = FOLD) -> list[str]:
+    """Keys that begin with run_id, with `pos` after that if the frame has it."""
+    return [keys[0], *(["pos"] if "pos" in frame.columns else []), *keys[1:]]
 
 
 def unreadable_results(runs: DataFrame) -> DataFrame:
@@ -55,14 +63,14 @@ def stored_folds(
     `last_fold` is the model's highest fold with predictions. The lists keep only those sensors, horizons and
     methods; an empty list keeps all.
     """
-    keys = FOLD[:4]
+    run, keys = keys_in(runs, FOLD[:1]), keys_in(runs, FOLD[:4])
     document = parsed_json("results_json", results_type(arrays))
     folds = (
-        runs.selectExpr("run_id", f"explode({document}.sensors) AS (code, sensor)")
-        .selectExpr("run_id", "try_cast(code AS bigint) AS station_id", "explode(sensor.types) AS (ml_type, of_type)")
-        .selectExpr(*keys[:3], "explode(of_type.horizons) AS (days, of_horizon)")
+        runs.selectExpr(*run, f"explode({document}.sensors) AS (code, sensor)")
+        .selectExpr(*run, "try_cast(code AS bigint) AS station_id", "explode(sensor.types) AS (ml_type, of_type)")
+        .selectExpr(*keys[:-1], "explode(of_type.horizons) AS (days, of_horizon)")
         .selectExpr(
-            *keys[:3],
+            *keys[:-1],
             "try_cast(days AS int) AS horizon",
             "array_size(of_horizon.feature_selection.selected) AS n_shared",
             "of_horizon.methods",
@@ -73,7 +81,8 @@ def stored_folds(
         .selectExpr("*", f"array_max({_MODELLED_FOLDS}) AS last_fold")
         .selectExpr("* EXCEPT (cv)", "explode(cv) AS (number, entry)")
         .selectExpr(
-            *FOLD[:-1],
+            *keys,
+            "method",
             "try_cast(number AS int) AS fold",
             "entry.evaluation.r2_score AS r2",
             "entry.modelling.modelling_time AS fit_seconds",

@@ -49,6 +49,7 @@ INPUT_SCHEMAS = {
         "reading_id bigint, location_id bigint, observed_at timestamp_ntz, sent_at timestamp_ntz, payload string"
     ),
     "experiment_runs": "run_id bigint, submitted_at timestamp_ntz, config_text string, results_json string",
+    "experiment_requests": "run_id bigint, submitted_at timestamp_ntz, config_text string",
 }
 
 SCHEMAS = STORE_SCHEMAS | INPUT_SCHEMAS

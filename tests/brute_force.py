@@ -177,7 +177,7 @@ def relieff(differences_to, labels):
     return np.mean(gains, axis=0)
 
 
-def holdout_data(data_dir):
+def holdout_data(data_dir, rounded_to=None):
     """Per fully available river station: its filled days, and its marked features with their values."""
     available = by_sql("station_availability", data_dir).query("archive == 'surface' and availability >= 1")
     measures = [name for name in ARCHIVE_MEASURES["surface"] if not name.startswith(("dew", "pressure"))]
@@ -185,7 +185,9 @@ def holdout_data(data_dir):
         days = per_station("impute_series", data_dir)[station]
         days = days.assign(level_diff=days["level"].diff(), day_time=days["day_time"] / 3600)
         features = grid(days, measures, horizon=3, history=("level", "level_diff"), warm_up=40)
-        scored = regression_scores(features, days["level_diff"]).drop(columns="correlation")
+        change = days["level_diff"]
+        days["target"] = (change.round(6) / rounded_to).round() * rounded_to if rounded_to else change
+        scored = regression_scores(features, days["target"]).drop(columns="correlation")
         scored["is_top"] = scored["feature"].isin(best_first(scored)["feature"].head(54))
         scored["is_manual"] = scored["feature"].isin([*measures, "level_shift_3d", "level_shift_4d", "level_shift_5d"])
         marked = scored.query("is_top or is_manual")

@@ -6,7 +6,9 @@ import pandas as pd
 import pytest
 
 from gaugeloom import Scope
-from gaugeloom.experiments import runner
+from gaugeloom.estimators.methods import Method
+from gaugeloom.experiments import runner, selectors
+from gaugeloom.operators import genetic
 from gaugeloom.plans import analysis, experiments
 from tests import brute_force as brute
 from tests.odd_tables import BUSY_RIVER, FROZEN_WELL, NO_DATA, NOW, PATCHY_WELL, RIVER, WELL, config, store_tables
@@ -106,7 +108,7 @@ def test_a_run_saves_its_settings_and_results_in_a_form_that_the_analysis_jobs_r
     scope = Scope("ground", measures=["precipitation"])
     scores = experiments.run_classification_experiment(spark, odd_dir, scope=scope, horizons=[2], out=out)
     (saved,) = documents(f"{out}/config")
-    assert saved["settings"]["selector"] == {"name": "k_best", "params": {"k": 20}}
+    assert saved["settings"]["selector"] == {"name": "k_best", "params": {"k": 20, "score_func": None}}
     assert saved["settings"]["horizons"] == [2]
 
     sensors = {
@@ -170,7 +172,7 @@ def test_configured_experiments_each_follow_their_own_settings(spark, odd_dir, t
     small_search = {"size": 4, "n_generations": 1, "max_features": 3, "estimator": None}
     submitted = [
         config(),
-        config(cv_method="contiguous", date_from="2012-03-01", date_to="2014-02-28", fs_method=None),
+        config(cv_method="contiguous", date_from="2012-03-01", date_to="2015-02-28", fs_method=None),
         config(
             ml_methods={"cls": ["logistic"]},
             fs_method="relieff",
@@ -191,11 +193,11 @@ def test_configured_experiments_each_follow_their_own_settings(spark, odd_dir, t
     found = experiments.run_configured_experiments(spark, data_dir, out=out)
     assert rows(found.groupBy("run_id", "pos", "status").count()) == [
         (1, 1, "done", 3),
-        (1, 2, "done", 2),
+        (1, 2, "done", 3),
         (1, 3, "done", 3),
         (1, 4, "done", 6),
         (1, 5, "done", 6),
-        (1, 6, "skipped", 1),
+        (1, 6, "skipped", 3),
         (1, 7, "rejected", 1),
         (2, 0, "rejected", 1),
     ]
@@ -206,10 +208,116 @@ def test_configured_experiments_each_follow_their_own_settings(spark, odd_dir, t
 
     days = brute.complete_stations(odd_dir)[WELL]
     second = pd.read_parquet(f"{out}/predictions").query("pos == 2").sort_values("measured_on")
-    assert list(zip(second["measured_on"], second["actual"])) == list(days["level_diff"][day(797) : day(1519)].items())
+    assert list(zip(second["measured_on"], second["actual"])) == list(days["level_diff"][day(797) : day(1884)].items())
     assert rows(experiments.run_configured_experiments(spark, data_dir, out=out)) == rows(found)
 
 
+def choice(name, members=(), **params):
+    return {"name": name, "params": params, **dict(members)}
+
+
+@pytest.fixture(scope="module")
+def varied(spark, tmp_path_factory):
+    """The rows of one run by experiment name, and its folder. Most experiments differ from another in one setting."""
+    knn, bayes = {"reg": ["knn"]}, {"cls": ["gaussian_nb"]}
+    few_days = choice("time_series", max_train_size=340)
+    by_train = choice("knn", {"scaler": choice("min_max", fit_on="train")})
+    submitted = {
+        "plain": config(),
+        "repeated": config(ml_methods={"reg": [choice("knn", n_neighbors=n) for n in (3, 13)]}),
+        "short history": config(cv_method=few_days),
+        "blocks": config(cv_method="contiguous"),
+        "shuffled": config(cv_method=choice("contiguous", shuffle=True)),
+        "unscaled": config(ml_methods={"reg": [choice("knn")]}, cv_method=few_days),
+        "scaled": config(ml_methods=knn, cv_method=few_days),
+        "scaled on training": config(ml_methods={"reg": [by_train]}, cv_method=few_days),
+        "tuned": config(ml_methods=knn, hpo_method=choice("grid_search", scoring="neg_mean_absolute_error")),
+        "relief": config(fs_method=choice("rrelieff", n_features=4)),
+        "ramp": config(fs_method=choice("rrelieff", n_features=4, ramp=True)),
+        "categorical": config(fs_method=choice("rrelieff", n_features=4, categorical=["precipitation"])),
+        "classes": config(ml_methods=bayes, fs_method="k_best"),
+        "anova": config(ml_methods=bayes, fs_method=choice("k_best", score_func="f_classif")),
+        "micro": config(ml_methods=bayes, eval_methods={"cls": [choice("f1_score", average="micro")]}),
+        "no fold": config(date_to="2012-12-31"),
+        "no feature": config(sensors=[str(FROZEN_WELL)]),
+        "no sensor": config(sensors=[]),
+        "unknown sensor": config(sensors=["404"]),
+    }
+    folder = tmp_path_factory.mktemp("varied")
+    requests = [(NOW, json.dumps(list(submitted.values())))]
+    data_dir = write_tables(folder / "tables", experiment_requests=requests, **store_tables())
+    found = experiments.run_requested_experiments(spark, data_dir, out=str(folder / "out")).toPandas()
+    by_name = {name: found[found["pos"] == pos].sort_values("fold") for pos, name in enumerate(submitted, start=1)}
+    return by_name, str(folder / "out")
+
+
+@pytest.mark.parametrize(
+    "one, other",
+    [
+        ("plain", "short history"),
+        ("blocks", "shuffled"),
+        ("unscaled", "scaled"),
+        ("scaled", "scaled on training"),
+        ("relief", "ramp"),
+        ("relief", "categorical"),
+        ("classes", "anova"),
+    ],
+)
+def test_each_setting_changes_the_result(varied, one, other):
+    one, other = varied[0][one], varied[0][other]
+    assert {*one["status"], *other["status"]} == {"done"} and not np.allclose(one["r2"], other["r2"])
+
+
+def test_scores_and_averages_are_the_chosen_ones(varied):
+    found, folder = varied
+    scores = pd.read_parquet(f"{folder}/scores").set_index("pos")
+    assert (scores.loc[found["tuned"]["pos"], "search_score"] < 0).all()
+    micro = scores.loc[found["micro"]["pos"]]
+    assert (micro["f1"] == micro["accuracy"]).all() and (micro["f1"] != micro["f1_macro"]).all()
+    assert set(found["short history"]["n_train"]) == {340 - 2915 // 9}
+    shuffled = pd.read_parquet(f"{folder}/predictions").query(f"pos == {found['shuffled']['pos'].iloc[0]}")
+    assert len(shuffled) == shuffled["measured_on"].nunique() == 2915
+
+
+def test_every_method_runs_and_every_experiment_has_a_status(varied):
+    found, _ = varied
+    assert found["repeated"].groupby("method")["r2"].mean().nunique() == 2
+    assert sorted(found["repeated"]["method"]) == ["knn"] * 3 + ["knn#2"] * 3
+    idle = [found[name] for name in ("no fold", "no feature", "no sensor", "unknown sensor")]
+    assert list(pd.concat(idle).query("status == 'skipped'")["reason"]) == [
+        "too few days for any fold",
+        "no feature could be scored",
+        "no sensors",
+        "sensor 404 is not available",
+    ]
+
+
+def test_analysis_keeps_the_experiments_of_a_folder_apart(spark, varied):
+    done, model = pd.concat(varied[0].values()).query("status == 'done'"), ["pos", "ml_type", "method"]
+    assert_same(analysis.flatten_results(spark, varied[1]).select(*model, "r2"), done[[*model, "r2"]])
+    means = done.groupby(model, as_index=False).agg(r2_mean=("r2", "mean"), rmse_mean=("rmse", "mean"))
+    assert_same(analysis.cross_validation_averages(spark, varied[1]).select(*means.columns), means)
+    assert_same(analysis.analyse_sensors(spark, varied[1]).select(*model, "r2_mean"), means.drop(columns="rmse_mean"))
+
+
+def test_a_costly_search_is_spread_resumes_and_finds_what_one_task_would(spark, odd_dir, out, monkeypatch):
+    search, stump = {"size": 8, "n_generations": 2, "max_features": 4}, choice("tree", max_depth=2)
+    options = {"scope": ONE_WELL, "methods": [stump], "horizons": [3], "out": out}
+    options["selector"] = choice("genetic_tournament", **search)
+    steps, checkpoint = iter(range(2)), selectors.checkpoint
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(selectors, "checkpoint", lambda frame: [next(steps), checkpoint(frame)][1])
+        experiments.run_genetic_experiment(spark, odd_dir, **options)
+    assert len(pd.read_parquet(f"{out}/ratings")) == 8
+    found = experiments.run_genetic_experiment(spark, odd_dir, **options).first()
+    assert not pd.read_parquet(f"{out}/ratings")["selected"].map(tuple).duplicated().any()
+
+    days = brute.complete_stations(odd_dir)[WELL]
+    grid, make = brute.grid(days, ["precipitation"], horizon=3), Method("tree", params=stump["params"]).factory()
+    fitness = genetic.estimator_fitness(make, grid.to_numpy().T, days["level_diff"].to_numpy()[39:])
+    assert found.selected == list(grid.columns[genetic.TournamentSearch(**search).best(fitness, grid.shape[1], 1234)])
+
+
 def test_gaps_can_be_imputed_instead_of_skipping_the_station(spark, odd_dir):
     scope = Scope("surface", stations=[BUSY_RIVER], date_to=day(1400), measures=["precipitation"])
     options = {"scope": scope, "methods": ["linear"], "horizons": [1], "folds": "contiguous"}
@@ -234,6 +342,28 @@ def test_compare_models_holdout(spark, odd_dir, out):
     assert len(found) == 3 * 5 and (found.loc[RIVER, "r2_mean"] > 0.3).all()
 
 
+def test_compare_classifiers_holdout(spark, odd_dir, out):
+    options = {"scope": Scope("surface", stations=[RIVER]), "n_trials": 2, "out": out}
+    methods = ["knn", "gaussian_nb", "extra_tree", "hoeffding"]
+    found = experiments.compare_classifiers_holdout(spark, odd_dir, methods=methods, **options).toPandas()
+    found = found.set_index("method")
+    _, days, marked, x = next(entry for entry in brute.holdout_data(odd_dir, rounded_to=5) if entry[0] == RIVER)
+    assert list(pd.read_parquet(f"{out}/selections")["selected"][0]) == sorted(marked["feature"])
+
+    y, z = days["target"].to_numpy(), np.ascontiguousarray(brute.scaled(x))
+    labels, codes = np.unique(y, return_inverse=True)
+    best = brute.neighbor_scores(z[:-721], codes[:-721], vote=True)[1]
+    for method, predicted in (
+        ("knn", brute.knn(z[:-721], codes[:-721], z[-721:], best, vote=True)),
+        ("gaussian_nb", brute.gaussian_nb(x[:-721], codes[:-721], x[-721:])),
+    ):
+        expected = [721, *[brute.macro_f1(codes[-721:], predicted)] * 3]
+        assert list(found.loc[method, ["n_test", "f1_mean", "f1_min", "f1_max"]]) == pytest.approx(expected)
+    settings = dict(rows(spark.read.parquet(f"{out}/settings"), "method", "tuned"))
+    assert json.loads(settings["knn"]) == {"n_neighbors": best} and "max_features" in settings["extra_tree"]
+    assert set(pd.read_parquet(f"{out}/predictions").query("method == 'hoeffding'")["label_pred"]) <= set(labels)
+
+
 def test_analysis_filters_and_reports_unreadable_runs(spark, odd_dir, out):
     summary = analysis.analyse_sensors(spark, odd_dir, sensors=["7"], horizons=[3], methods=["linear"], out=out)
     assert rows(summary) == [(1, "reg", 7, "linear", 3, 2, -0.25)]
