@@ -1,13 +1,15 @@
 """Support vector regression and classification with a Gaussian kernel.
 
-A pivoted Cholesky factor of the kernel matrix (Fine and Scheinberg, 2001) turns both into linear problems on
-far fewer columns than days. Both then have the same loss, the distance of a prediction from an interval.
+Both minimise half the squared norm plus `cost` times each prediction's distance from an interval [low, high]. That
+is solved exactly in the dual, or as a linear problem where Spark has made explicit kernel features.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import combinations
 from typing import Literal, NamedTuple, Self
 
@@ -16,10 +18,11 @@ import numpy as np
 from gaugeloom.estimators.base import Estimator
 
 _OVER_RELAXATION = 1.7
+_CACHED_KERNEL_VALUES = 16_000_000
 
 
 class Machine(NamedTuple):
-    """A linear function of kernel features. In a classifier it votes for `first` where it is not negative."""
+    """Weights of training days or of kernel features. In a classifier it votes for `first` where not negative."""
 
     weights: np.ndarray
     intercept: float
@@ -27,72 +30,95 @@ class Machine(NamedTuple):
     second: int | None = None
 
 
+class _Problem(NamedTuple):
+    """The days that one machine learns from, their intervals, the targets' scale and the pair of labels, if any."""
+
+    days: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    scale: float
+    labels: tuple[int, ...] = ()
+
+
 @dataclass
 class KernelMachine(Estimator):
-    """Factoring goes on until no day's kernel value is off by more than `kernel_tolerance`.
-
-    Solving goes on until a step moves the predictions by less than `tolerance` of the target's scale.
-    """
+    """Solving goes on until the optimum is missed by less than a tolerance, as a share of the targets' scale."""
 
     cost: float = 1.0
     gamma: float | Literal["auto"] = "auto"
-    kernel_tolerance: float = 1e-3
     tolerance: float = 1e-3
+    linear_tolerance: float = 1e-3
 
     @abstractmethod
-    def machines(self, rows: np.ndarray, y: np.ndarray) -> list[Machine]:
-        """Solve the linear problems on rows of kernel features."""
+    def _problems(self, y: np.ndarray) -> Iterator[_Problem]:
+        """One for each machine."""
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> Self:
-        self.solved = self.machines(self._factor(x), y)
+        self.centre, self.solved = x.mean(axis=0), []
+        self.days = x - self.centre
+        for problem in self._problems(y):
+            weights = np.zeros(len(x))
+            weights[problem.days], scores = self._solve_dual(self.days[problem.days], problem)
+            self.solved.append(Machine(weights, _intercept(scores, problem), *problem.labels))
         return self
 
-    def _kernel(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    def machines(self, rows: np.ndarray, y: np.ndarray) -> Iterator[Machine]:
+        """The machines on rows of kernel features."""
+        for problem in self._problems(y):
+            weights = self._solve_linear(rows[problem.days], problem)
+            yield Machine(weights, _intercept(rows[problem.days] @ weights, problem), *problem.labels)
+
+    def _kernel(self, rows: np.ndarray, others: np.ndarray, their_norms: np.ndarray) -> np.ndarray:
         gamma = 1 / rows.shape[1] if self.gamma == "auto" else self.gamma
-        return np.exp(gamma * (2 * rows @ others.T - np.vecdot(rows, rows)[:, None] - np.vecdot(others, others)))
-
-    def _factor(self, x: np.ndarray) -> np.ndarray:
-        """Choose landmark days greedily and return the training rows in the space that they span."""
-        factor, unexplained, landmarks = np.zeros((0, len(x))), np.ones(len(x)), []
-        while (rank := len(landmarks)) < len(x) and unexplained.max() > self.kernel_tolerance:
-            if rank == len(factor):
-                factor = np.pad(factor, ((0, rank + 1), (0, 0)))
-            day = unexplained.argmax()
-            rest = self._kernel(x[day : day + 1], x)[0] - factor[:rank, day] @ factor[:rank]
-            factor[rank] = rest / np.sqrt(unexplained[day])
-            unexplained -= factor[rank] ** 2
-            landmarks.append(day)
-        self.landmarks, self.projection = x[landmarks], np.linalg.inv(factor[:rank, landmarks])
-        return factor[:rank].T
-
-    def _solve(self, rows: np.ndarray, low: np.ndarray, high: np.ndarray, pull: float) -> tuple[np.ndarray, float]:
-        """Minimise half the squared weights plus cost times each prediction's distance from [low, high], by ADMM.
-
-        `pull` is the furthest that one step moves a prediction towards its interval.
+        return np.exp(gamma * np.minimum(2 * rows @ others.T - np.vecdot(rows, rows)[:, None] - their_norms, 0))
+
+    def _solve_dual(self, x: np.ndarray, problem: _Problem) -> tuple[np.ndarray, np.ndarray]:
+        """The days' weights and scores, by sequential minimal optimisation (Fan, Chen and Lin, 2005).
+
+        A day's weight can rise while the intercept is below `to_rise` less its score, and fall while it is above
+        `to_fall` less its score. Each step moves weight between the two days that gain most from it.
         """
+        norms, weights, scores = np.vecdot(x, x), np.zeros(len(x)), np.zeros(len(x))
+        similarities = lru_cache(_CACHED_KERNEL_VALUES // len(x))(lambda day: self._kernel(x[[day]], x, norms)[0])
+        to_rise, to_fall = problem.low.astype(float), problem.high.astype(float)
+        while True:
+            taker = (to_rise - scores).argmax()
+            slopes = np.maximum(to_rise[taker] - scores[taker] - to_fall + scores, 0)
+            if not slopes.max() > self.tolerance * problem.scale:
+                return weights, scores
+            steps = slopes / np.maximum(2 - 2 * similarities(taker), 1e-12)
+            giver = (steps * slopes).argmax()
+            ceiling, floor = self.cost * (weights[taker] >= 0), -self.cost * (weights[giver] <= 0)
+            step = min(steps[giver], ceiling - weights[taker], weights[giver] - floor)
+            scores += step * (similarities(taker) - similarities(giver))
+            weights[[taker, giver]] = min(weights[taker] + step, ceiling), max(weights[giver] - step, floor)
+            for day in (taker, giver):
+                weight, low, high = weights[day], problem.low[day], problem.high[day]
+                to_rise[day] = -np.inf if weight == self.cost else low if weight >= 0 else high
+                to_fall[day] = np.inf if weight == -self.cost else high if weight <= 0 else low
+
+    def _solve_linear(self, rows: np.ndarray, problem: _Problem) -> np.ndarray:
+        """The features' weights, by ADMM. One step moves a prediction by at most the scale towards its interval."""
+        _, low, high, pull, _ = problem
         centred = rows - rows.mean(axis=0)
-        ridge = np.eye(min(rows.shape)) * pull / self.cost
-        if len(rows) < rows.shape[1]:
-            to_weights = np.linalg.solve(centred @ centred.T + ridge, centred)
-        else:
-            to_weights = centred @ np.linalg.inv(centred.T @ centred + ridge)
+        to_weights = centred @ np.linalg.inv(centred.T @ centred + np.eye(rows.shape[1]) * pull / self.cost)
         fitted, dual = np.zeros(len(rows)).clip(low, high), np.zeros(len(rows))
         while True:
             wanted = fitted - dual
             weights = wanted @ to_weights
             step = centred @ weights + wanted.sum() / len(rows) - fitted
-            if not step @ step > len(rows) * (self.tolerance * pull) ** 2:
-                break
+            if not step @ step > len(rows) * (self.linear_tolerance * pull) ** 2:
+                return weights
             moved = fitted + dual + _OVER_RELAXATION * step
             dual = np.minimum(np.maximum(moved - np.minimum(np.maximum(moved, low), high), -pull), pull)
             fitted = moved - dual
-        scores = rows @ weights
-        return weights, np.median(np.concatenate([low - scores, high - scores]))
 
     def _scores(self, x: np.ndarray) -> np.ndarray:
         """A column per machine."""
         weights, intercepts, *_ = map(np.array, zip(*self.solved))
-        return self._kernel(x, self.landmarks) @ (self.projection @ weights.T) + intercepts
+        supports = weights.any(axis=0)
+        days = self.days[supports]
+        return self._kernel(x - self.centre, days, np.vecdot(days, days)) @ weights.T[supports] + intercepts
 
 
 @dataclass
@@ -100,11 +126,10 @@ class SupportVectorRegression(KernelMachine):
     """Errors up to `epsilon`, in the target's own unit, cost nothing."""
 
     epsilon: float = 0.1
-    tolerance: float = 1e-5
+    linear_tolerance: float = 1e-5
 
-    def machines(self, rows: np.ndarray, y: np.ndarray) -> list[Machine]:
-        pull = y.std() + 10 * self.epsilon or 1.0
-        return [Machine(*self._solve(rows, y - self.epsilon, y + self.epsilon, pull))]
+    def _problems(self, y: np.ndarray) -> Iterator[_Problem]:
+        yield _Problem(np.arange(len(y)), y - self.epsilon, y + self.epsilon, y.std() + 10 * self.epsilon or 1.0)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self._scores(x)[:, 0]
@@ -114,16 +139,21 @@ class SupportVectorRegression(KernelMachine):
 class SupportVectorClassifier(KernelMachine):
     """One soft-margin machine per pair of labels. The label with most wins is predicted; ties go to the smaller."""
 
-    def machines(self, rows: np.ndarray, y: np.ndarray) -> list[Machine]:
-        solved = []
-        for first, second in combinations(np.unique(y).tolist(), 2):
-            members = (y == first) | (y == second)
-            is_first = y[members] == first
-            low, high = np.where(is_first, 1, -np.inf), np.where(is_first, np.inf, -1)
-            solved.append(Machine(*self._solve(rows[members], low, high, pull=1.0), first, second))
-        return solved or [Machine(np.zeros(rows.shape[1]), 0.0, y[0].item(), y[0].item())]
+    def _problems(self, y: np.ndarray) -> Iterator[_Problem]:
+        labels = np.unique(y).tolist()
+        if len(labels) == 1:
+            yield _Problem(np.arange(1), np.zeros(1), np.zeros(1), 1.0, (labels[0], labels[0]))
+        for first, second in combinations(labels, 2):
+            days = np.flatnonzero((y == first) | (y == second))
+            is_first = y[days] == first
+            yield _Problem(days, np.where(is_first, 1, -np.inf), np.where(is_first, np.inf, -1), 1.0, (first, second))
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         pairs = np.array([(machine.first, machine.second) for machine in self.solved])
         labels, winners = np.unique(pairs), np.where(self._scores(x) >= 0, *pairs.T)
         return labels[(winners[:, :, None] == labels).sum(axis=1).argmax(axis=1)]
+
+
+def _intercept(scores: np.ndarray, problem: _Problem) -> float:
+    """The shift that brings the scores closest to their intervals."""
+    return np.median(np.concatenate([problem.low - scores, problem.high - scores]))
