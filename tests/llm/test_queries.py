@@ -19,7 +19,7 @@ PER_DOCUMENT = [
     queries.duplicate_groups,
     queries.pii_report,
 ]
-ODD_TEXTS = [(1, None), (2, ""), (3, " "), (4, prose(1, 100_000)), (5, "twice"), (5, "twice"), (None, "lost"), (6, "é")]
+ODD_TEXTS = [(1, None), (2, ""), (3, " "), (4, prose(1, 100_000)), *[(5, "twice")] * 2, (None, "no id"), (6, "é")]
 
 
 def results(spark, reports, corpus_dir):
