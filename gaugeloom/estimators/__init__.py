@@ -2,5 +2,6 @@
 
 Every station gets its own models, so a study fits millions of small ones, while MLlib fits one large model per
 job. Spark therefore hands each task a few thousand rows and these classes fit them. Feature building, scaling,
-folds, fan-out, the choice among settings and all scoring stay in the operators.
+folds, fan-out, the choice among settings and the reported scores stay in the operators, and so do the tables of
+trees, machines and units that single-model jobs predict from.
 """

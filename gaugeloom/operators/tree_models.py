@@ -21,6 +21,8 @@ from gaugeloom.operators.blocks import Block, per_row
 
 _TREE = """tree int, base double, weight double, depth int, feature array<int>, threshold array<double>,
            children array<int>, gain array<double>, value array<double>"""
+# A day descends this many levels between checks of whether it has reached a leaf.
+_STRIDE = 3
 # A uniform draw has this many bits, so the Poisson distribution function reaches 1 within the listed counts.
 _DRAW_BITS = 32
 _POISSON_STEPS = [round(2**_DRAW_BITS * p) for p in accumulate(1 / math.e / math.factorial(n) for n in range(13))]
@@ -64,7 +66,8 @@ def predictions(stations: DataFrame, trees: DataFrame, model: Forest | Boosting)
     """One row per test day, with the ensemble's value or the label of highest mean share; ties go to the smaller."""
     width = N_CLASSES if model.classify else 1
     descend = "(node, step) -> children[2 * node + int(day.features[feature[node]] > threshold[node])]"
-    leaf = f"aggregate(array_repeat(0, depth), 0, {descend})"
+    stride = f"(at, turn) -> if(children[2 * at] = at, at, aggregate(sequence(1, {_STRIDE}), at, {descend}))"
+    leaf = f"aggregate(array_repeat(0, int(ceil(depth / {_STRIDE}))), 0, {stride})"
     at_leaves = f"flatten(transform(tests, day -> slice(value, {leaf} * {width} + 1, {width})))"
     answers = trees.join(stations.select("station_id", "tests").hint("merge"), "station_id").selectExpr(
         "station_id", f"struct(tree, transform({at_leaves}, found -> base + weight * found) AS terms) AS answer"

@@ -40,7 +40,7 @@ def results_dir(tmp_path_factory):
         arrays = {"y_pred": predicted, "y_test": true, "ya_test": levels}
         return {"modelling": arrays | {"modelling_time": seconds, "predicting_time": 1}, "evaluation": {"r2_score": r2}}
 
-    folds = {"9": fold([1, 1], [3, 3], [5, 8], 2, 0.1), "10": fold([1, 2, 5], [1, 2, 3], [10, 12, 15], 4, 0.5), "11": {}}
+    folds = {9: fold([1, 1], [3, 3], [5, 8], 2, 0.1), 10: fold([1, 2, 5], [1, 2, 3], [10, 12, 15], 4, 0.5), 11: {}}
     horizon = {"feature_selection": {"selected": ["a", "b"]}, "methods": {"m": {"cv": folds}}}
     results = json.dumps({"sensors": {"7": {"types": {"reg": {"horizons": {"1": horizon}}}}, "8": {}}})
     runs = [(NOW, None, results), (NOW, None, results[:-1]), (NOW, None, None)]
@@ -86,10 +86,11 @@ def test_missing_value_profile(spark, river_dir):
 def test_correlation_distances(spark, river_dir):
     scope = Scope(stations=[1], measures=["precipitation", "temperature_avg"])
     distances = exploration.correlation_distances(spark, river_dir, scope=scope)
-    assert_close(
-        distances.selectExpr("variable_a", "variable_b", "round(distance * distance, 6)"),
-        [("level_diff", "precipitation", 0), *((name, "temperature_avg", 12) for name in ("level_diff", "precipitation"))],
-    )
+    assert rows(distances.selectExpr("variable_a", "variable_b", "round(distance * distance, 6)")) == [
+        ("level_diff", "precipitation", 0),
+        ("level_diff", "temperature_avg", 12),
+        ("precipitation", "temperature_avg", 12),
+    ]
 
 
 def test_uniform_bins(spark, river_dir):
