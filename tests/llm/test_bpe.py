@@ -2,7 +2,6 @@ import hashlib
 import struct
 from functools import cache
 
-import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
