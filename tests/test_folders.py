@@ -53,6 +53,6 @@ def test_a_file_that_cannot_be_finished_is_not_left_behind(spark, tmp_path):
     pieces = spark.createDataFrame(
         [("a.json", 1, "{"), ("a.json", 2, None)], "file_path string, place int, text string"
     )
-    with pytest.raises(Exception, match="encode"):
+    with pytest.raises(Exception, match="has no text"):
         write_tree(pieces, ["place"], Folder(spark, str(tmp_path)))
     assert os.listdir(tmp_path) == []

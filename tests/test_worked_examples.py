@@ -98,6 +98,15 @@ def test_uniform_bins(spark, river_dir):
     assert rows(found) == [(1, 0, 0.5, 1), (1, 1, 1.5, 1), (1, 7, 7.5, 2), (2, 0, 1, 731)]
 
 
+def test_rounded_class_frequencies_send_halves_to_the_even_quotient(spark, tmp_path):
+    measurements = [("surface", 1, day(at), None, None, level) for at, level in enumerate([22.5, 25.0, 35.0, 42.5])]
+    data_dir = write_tables(tmp_path, stations=[("surface", 1, 0, "Weir")], measurements=measurements)
+    assert_close(
+        classes.rounded_class_frequencies(spark, data_dir).select("value_kind", "class_value", "n_days", "day_share"),
+        [("absolute", 20, 1, 1 / 3), ("absolute", 40, 2, 2 / 3), ("relative", 0, 1, 1 / 3), ("relative", 10, 2, 2 / 3)],
+    )
+
+
 def test_contiguous_folds(spark, river_dir):
     found = rows(features.contiguous_folds(spark, river_dir), "station_id", "measured_on", "fold")
     assert found == [(2, day(at), 1 if at <= 366 else 2) for at in range(1, 732)]
