@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any, ClassVar, Self
 
 import numpy as np
@@ -34,6 +34,11 @@ class Estimator(ABC):
         """Predictions under each of several NESTED settings, which lets a search share one fit among them."""
         return [self.predict(x)] * len(settings)
 
+    def cross_predict(self, x: np.ndarray, y: np.ndarray, blocks: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each of the consecutive blocks, what a new model with these settings predicts from all other rows."""
+        for block in blocks:
+            yield replace(self).fit(np.delete(x, block, axis=0), np.delete(y, block)).predict(x[block])
+
     def importances(self) -> np.ndarray | None:
         """Each feature's share of the model's gain, for the methods that have one."""
         return None

@@ -6,8 +6,10 @@ fixed count of days, so a model does not depend on how its days were cut into ba
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, fields
+import pickle
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, fields, replace
 from typing import Literal, Self
 
 import numpy as np
@@ -37,10 +39,10 @@ class _Clock:
 
     def cut(self, weight: np.ndarray) -> Iterator[tuple[slice, bool]]:
         """The slices of a run, each with whether it completes a period."""
-        reached = weight.cumsum()
+        reached = weight.cumsum().tolist()
         start, used = 0, 0.0
         while start < len(weight):
-            stop = min(reached.searchsorted(used + self.period - self.elapsed) + 1, len(weight))
+            stop = min(bisect_left(reached, used + self.period - self.elapsed) + 1, len(weight))
             self.elapsed += reached[stop - 1] - used
             is_due = self.elapsed >= self.period
             if is_due:
@@ -63,8 +65,8 @@ class _SplitSearch:
     def decide(self, leaf: ValueLeaf | LabelLeaf, tree: HoeffdingTree) -> tuple | None:
         """The feature, threshold and two sides' totals of a split that the Hoeffding bound supports, if any."""
         centres, terms = self._sorted_in()
-        running = terms.cumsum(axis=1)
-        self._rebin(centres, terms, leaf.size(terms))
+        running = terms.cumsum(axis=2).transpose(1, 2, 0)
+        self._rebin(centres, terms, leaf.size(terms.transpose(1, 2, 0)), leaf.size(running))
 
         totals, left = running[0, -1], running[:, :-1]
         n_days, right = leaf.size(totals), totals - left
@@ -82,26 +84,35 @@ class _SplitSearch:
         return feature, centres[feature, gap : gap + 2].mean(), left[feature, gap].copy(), right[feature, gap].copy()
 
     def _sorted_in(self) -> tuple[np.ndarray, np.ndarray]:
-        """The bins and the waiting days together, with a line per feature in ascending order. Empty bins are last."""
+        """The bins and the waiting days together, with a line per feature in ascending order. Empty bins are last.
+
+        The terms have one such table for each of the target's statistics.
+        """
         x, statistics = map(np.concatenate, zip(*self.waiting))
         self.waiting = []
-        centres, terms = x.T, np.broadcast_to(statistics, (x.shape[1], *statistics.shape))
-        if self.centres is not None:
-            centres, terms = np.hstack([self.centres, centres]), np.hstack([self.totals, terms])
-        order = np.arange(len(centres))[:, None], centres.argsort(axis=1, kind="stable")
-        return centres[order], terms[order]
-
-    def _rebin(self, centres: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
+        if self.centres is None:
+            self.centres, self.totals = np.zeros((x.shape[1], 0)), np.zeros((statistics.shape[1], 0))
+        centres, terms = np.hstack([self.centres, x.T]), np.hstack([self.totals, statistics.T])
+        lines, n_bins = np.arange(len(centres))[:, None], self.centres.shape[1]
+        order = centres.argsort(axis=1, kind="stable")
+        columns = order + np.where(order < n_bins, lines * n_bins, self.centres.size - n_bins)
+        return centres.take(order + lines * centres.shape[1]), terms.take(columns, axis=1)
+
+    def _rebin(self, centres: np.ndarray, terms: np.ndarray, weights: np.ndarray, reached: np.ndarray) -> None:
         """A bin of one value keeps exactly that as its centre, so that a constant feature never offers a gap."""
-        middles = (weights.cumsum(axis=1) - weights / 2) / weights[0].sum()
-        bins = (np.arange(len(centres))[:, None] * _N_BINS + (middles * _N_BINS).astype(int))[weights > 0]
-        self.centres = np.full((len(centres), _N_BINS), np.inf)
-        self.totals = np.zeros((*self.centres.shape, terms.shape[2]))
-        centres, terms, weights = (each[weights > 0] for each in (centres, terms, weights))
-        filled, starts, sizes = np.unique(bins, return_index=True, return_counts=True)
-        means = np.add.reduceat(centres * weights, starts) / np.add.reduceat(weights, starts)
-        self.centres[np.divmod(filled, _N_BINS)] = means.clip(centres[starts], centres[starts + sizes - 1])
-        self.totals[np.divmod(filled, _N_BINS)] = np.add.reduceat(terms, starts)
+        bins = ((reached - weights / 2) / reached[0, -1] * _N_BINS).astype(int)
+        bins += np.arange(len(centres))[:, None] * _N_BINS
+        bins[weights == 0] = -1
+        bins, centres, weights = bins.ravel(), np.where(weights > 0, centres, 0).ravel(), weights.ravel()
+        edges = np.concatenate([[0], np.flatnonzero(bins[1:] != bins[:-1]) + 1, [len(bins)]])
+        starts, n_features = edges[:-1], len(reached)
+        means = np.add.reduceat(centres * weights, starts) / np.maximum(np.add.reduceat(weights, starts), 1e-300)
+        # One place past the last bin takes what was empty.
+        new_centres = np.full(n_features * _N_BINS + 1, np.inf)
+        new_totals = np.zeros((len(terms), len(new_centres)))
+        new_centres[bins[starts]] = np.minimum(np.maximum(means, centres[starts]), centres[edges[1:] - 1])
+        new_totals[:, bins[starts]] = np.add.reduceat(terms.reshape(len(terms), -1), starts, axis=1)
+        self.centres, self.totals = new_centres[:-1].reshape(n_features, _N_BINS), new_totals[:, :-1]
 
 
 class _ErrorWindow:
@@ -110,24 +121,31 @@ class _ErrorWindow:
     def __init__(self) -> None:
         self.buckets, self.filling = np.zeros((0, 3)), np.zeros(3)
 
-    def add(self, errors: np.ndarray, weight: np.ndarray, close: bool) -> None:
-        weighted = weight * errors
-        self.filling = self.filling + (weight.sum(), weighted.sum(), weighted @ errors)
+    def add(self, sums: np.ndarray, close: bool) -> None:
+        self.filling = self.filling + sums
         if close:
             self.buckets, self.filling = np.concatenate([self.buckets, self.filling[None]]), np.zeros(3)
         if len(self.buckets) > _MAX_BUCKETS:
             half = _MAX_BUCKETS // 2
             self.buckets = np.add.reduceat(self.buckets, np.r_[0:half:2, half : len(self.buckets)])
 
+    def add_while_steady(self, sums: np.ndarray) -> int:
+        """Close a bucket for each of the sums, short of the first that shows a change or forces a merge. How many?"""
+        n_known = len(self.buckets)
+        buckets = np.concatenate([self.buckets, sums[: _MAX_BUCKETS - n_known]])
+        if len(buckets) == n_known:
+            return 0
+        buckets[n_known] += self.filling
+        changed = np.flatnonzero(_shifts(buckets, n_known)[1].max(axis=1) > 0)
+        n_steady = changed[0] if len(changed) else len(buckets) - n_known
+        if n_steady:
+            self.buckets, self.filling = buckets[: n_known + n_steady], np.zeros(3)
+        return n_steady
+
     def has_risen(self) -> bool:
         """Forget the older part if its mean differs significantly from the newer (ADWIN). True if that is worse."""
-        n_old, sum_old, squares = self.buckets.cumsum(axis=0).T
-        n_all, mean = n_old[-1], sum_old[-1] / n_old[-1]
-        n_old, n_new = n_old[:-1], n_all - n_old[:-1]
-        rise = (mean - sum_old[:-1] / n_old) * n_all / n_new
-        surprise = np.log(2 * np.log(n_all) / _DRIFT_CONFIDENCE) * n_all / (n_old * n_new)
-        excess = np.abs(rise) - np.sqrt(2 * max(squares[-1] / n_all - mean**2, 0) * surprise) - 2 * surprise / 3
-        if excess.max(initial=0) <= 0:
+        (rise,), (excess,) = _shifts(self.buckets, len(self.buckets) - 1)
+        if excess.max() <= 0:
             return False
         self.buckets = self.buckets[excess.argmax() + 1 :]
         return rise[excess.argmax()] > 0
@@ -139,6 +157,25 @@ class _ErrorWindow:
         return int(np.sign(total)) if is_significant else 0
 
 
+def _error_sums(errors: np.ndarray, weight: np.ndarray, starts: list[int]) -> np.ndarray:
+    """The count, sum and sum of squares of the errors in each run of days."""
+    return np.add.reduceat([weight, weight * errors, weight * errors * errors], starts, axis=1).T
+
+
+def _shifts(buckets: np.ndarray, first_end: int) -> tuple[np.ndarray, np.ndarray]:
+    """How far the mean after a cut lies above the mean before it, and by how much that shift exceeds chance.
+
+    There is a row for each window that ends with bucket `first_end` or a later one, and a column for each cut.
+    """
+    running = buckets.cumsum(axis=0).T
+    (n_old, sum_old, _), (n_all, total, squares) = running, running[:, first_end:, None]
+    mean, is_inside = total / n_all, n_old < n_all
+    stretch = n_all / np.where(is_inside, n_all - n_old, np.inf)
+    rise = (mean - sum_old / n_old) * stretch
+    surprise = np.log(2 * np.log(n_all) / _DRIFT_CONFIDENCE) / n_old * stretch
+    return rise, np.abs(rise) - np.sqrt(2 * np.maximum(squares / n_all - mean**2, 0) * surprise) - 2 / 3 * surprise
+
+
 class _Node:
     """A leaf until it splits. In an adaptive tree it also watches its error and may grow an alternative."""
 
@@ -156,7 +193,7 @@ class _Node:
             for branch, taken in zip(self.branches, (~goes_right, goes_right)):
                 which = n_as_leaf + np.flatnonzero(taken)
                 predicted[which] = branch.learn(days.take(which), tree, watch)
-        if watch:
+        if watch and days.weight.any():
             self._adapt(days, tree, predicted)
         return predicted
 
@@ -176,13 +213,21 @@ class _Node:
 
     def _adapt(self, days: Days, tree: HoeffdingTree, predicted: np.ndarray) -> None:
         """Follow this subtree's errors. If an alternative takes over, it replaces the later predictions."""
-        errors = self.leaf.errors(days, predicted)
-        for part, is_due in self.error_clock.cut(days.weight):
-            self.errors.add(errors[part], days.weight[part], is_due)
+        errors, parts = self.leaf.errors(days, predicted), list(self.error_clock.cut(days.weight))
+        sums = _error_sums(errors, days.weight, [part.start for part, _ in parts])
+        n_due, n_done = sum(is_due for _, is_due in parts), 0
+        while n_done < len(parts):
+            if not self.alternative:
+                n_done += self.errors.add_while_steady(sums[n_done:n_due])
+                if n_done == len(parts):
+                    return
+            part, is_due = parts[n_done]
+            self.errors.add(sums[n_done], is_due)
+            n_done += 1
             if self.alternative:
                 run = days.take(part)
                 rival_errors = self.leaf.errors(run, self.alternative.learn(run, tree, watch=False))
-                self.contest.add(errors[part] - rival_errors, run.weight, is_due)
+                self.contest.add(_error_sums(errors[part] - rival_errors, run.weight, [0])[0], is_due)
             if not is_due:
                 continue
             if self.errors.has_risen() and not self.alternative:
@@ -253,14 +298,16 @@ class HoeffdingTree(_TreeSettings):
         if self.moments is None:
             self.origin, self.moments = values[0].copy(), np.zeros(2 * values.shape[1] + 1)
         values -= self.origin
-        terms = np.column_stack([weight, values * weight[:, None], values * values * weight[:, None]])
+        # Days that are only predicted all see the same moments, so the first stands for them.
+        counted, weight = (values, weight[:, None]) if weight.any() else (values[:1], weight[:1, None])
+        terms = np.hstack([weight, counted * weight, counted * counted * weight])
         terms[0] += self.moments
         moments = terms.cumsum(axis=0)
         self.moments = moments[-1].copy()
         means, squares = np.split(moments[:, 1:] / np.maximum(moments[:, :1], 1), 2, axis=1)
         spread = np.sqrt(np.maximum(squares - means * means, 0))
         deviations = (values - means) / np.where(spread > 1e-9, spread, np.inf)
-        return with_intercept(deviations[:, :-1]), spread[:, -1]
+        return with_intercept(deviations[:, :-1]), np.broadcast_to(spread[:, -1], len(y))
 
 
 @dataclass
@@ -275,12 +322,25 @@ class OnlineBagging(_TreeSettings):
         self.random = np.random.default_rng(self.seed)
 
     def learn(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        weights = self.random.poisson(1, (len(y), self.n_trees))
-        return np.mean([member.learn(x, y, weight) for member, weight in zip(self.members, weights.T)], axis=0)
+        return np.mean([member.learn(x, y, weight) for member, weight in self._draws(len(y))], axis=0)
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> Self:
-        self.learn(x, y)
+        """No predictions are wanted, so a member sees only the days that it drew."""
+        for member, weight in self._draws(len(y)):
+            if (drawn := weight > 0).any():
+                member.learn(x[drawn], y[drawn], weight[drawn])
         return self
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         return np.mean([member.predict(x) for member in self.members], axis=0)
+
+    def cross_predict(self, x: np.ndarray, y: np.ndarray, blocks: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """The days before a block are learnt once for all blocks, and a copy of that model learns the days after."""
+        so_far, n_learnt, start = replace(self), 0, 0
+        for block in blocks:
+            so_far.fit(x[n_learnt:start], y[n_learnt:start])
+            n_learnt, start = start, start + len(block)
+            yield pickle.loads(pickle.dumps(so_far)).fit(x[start:], y[start:]).predict(x[block])
+
+    def _draws(self, n_days: int) -> Iterator[tuple[HoeffdingTree, np.ndarray]]:
+        return zip(self.members, self.random.poisson(1, (n_days, self.n_trees)).T)

@@ -14,8 +14,8 @@ import numpy as np
 # Share of a day's error that one perceptron update removes.
 _STEP = 0.1
 # Perceptron updates are solved together for this many days.
-_RUN = 64
-_EARLIER = np.tri(_RUN, k=-1)
+_RUN = 48
+_EARLIER, _SAME = np.tri(_RUN, k=-1), np.eye(_RUN)
 # Share of a feature's variance in the leaf that is added to each class's, so that rare classes are not overconfident.
 _SMOOTHING = 0.01
 
@@ -49,23 +49,21 @@ class ValueLeaf:
 
     def learn(self, days: Days) -> np.ndarray:
         if self.use_perceptron:
-            runs = (days.take(slice(start, start + _RUN)) for start in range(0, len(days.y), _RUN))
-            return np.concatenate([self._update(run) for run in runs])
+            return self._update(days) if days.weight.any() else days.standardised @ self.slopes
         before, self.totals = totals_before(self.totals, self.statistics(days))
         return before[:, 1] / np.maximum(before[:, 0], 1)
 
     def _update(self, days: Days) -> np.ndarray:
-        """Each update depends linearly on the earlier ones, so a run of them is one triangular system."""
-        inputs, n_days = days.standardised, len(days.y)
-        overlap = inputs @ inputs.T
-        rates = (1 - (1 - _STEP) ** days.weight) / overlap.diagonal()
-        overlap *= _EARLIER[:n_days, :n_days]
-        at_start = inputs @ self.slopes
-        system = overlap * rates[:, None]
-        system.flat[:: n_days + 1] = 1
-        updates = np.linalg.solve(system, rates * (days.y - at_start))
-        self.slopes = self.slopes + updates @ inputs
-        return at_start + overlap @ updates
+        """Each day's error depends linearly on the earlier ones, so a run of them is one triangular system."""
+        rates = (1 - (1 - _STEP) ** days.weight) / np.vecdot(days.standardised, days.standardised)
+        steps, predicted = days.standardised * rates[:, None], np.empty(len(days.y))
+        for start in range(0, len(days.y), _RUN):
+            run = slice(start, start + _RUN)
+            at_start, n_days = days.standardised[run] @ self.slopes, len(days.y[run])
+            influence = days.standardised[run] @ steps[run].T * _EARLIER[:n_days, :n_days]
+            misses = np.linalg.solve(influence + _SAME[:n_days, :n_days], days.y[run] - at_start)
+            self.slopes, predicted[run] = self.slopes + misses @ steps[run], at_start + influence @ misses
+        return predicted
 
     def child(self, totals: np.ndarray) -> Self:
         return replace(self, totals=totals)

@@ -3,6 +3,7 @@ import pickle
 import numpy as np
 import pytest
 
+from gaugeloom.estimators.base import Estimator, consecutive_blocks
 from gaugeloom.estimators.hoeffding import HoeffdingTree
 from gaugeloom.estimators.methods import Method
 
@@ -104,3 +105,27 @@ def test_a_leaf_stays_small_on_a_long_stream():
     tied_features = random.random((3000, 6)).repeat(2, axis=1)
     tree = HoeffdingTree(adaptive=True).fit(tied_features, random.random(3000))
     assert len(pickle.dumps(tree)) < 20_000
+
+
+@pytest.mark.parametrize("n_days", [1, 2500])
+def test_fitting_a_bag_on_the_drawn_days_gives_the_model_of_learning_them_all(n_days):
+    x, y = drifting(n_days)
+    y = y + np.random.default_rng(6).normal(size=n_days)
+    fitted, taught = (Method("bagging:adaptive", params={"n_trees": 4}).factory()() for _ in range(2))
+    taught.learn(x, y)
+    np.testing.assert_allclose(fitted.fit(x, y).predict(x), taught.predict(x), rtol=1e-8)
+
+
+def test_drift_is_found_on_the_same_day_after_old_error_buckets_were_merged():
+    x, y = drifting(18_000)
+    whole, weekly = (HoeffdingTree(adaptive=True, leaf_prediction="mean") for _ in range(2))
+    pieces = [weekly.learn(x[start : start + 7], y[start : start + 7]) for start in range(0, len(y), 7)]
+    np.testing.assert_allclose(np.concatenate(pieces), whole.learn(x, y), rtol=1e-10)
+
+
+def test_sharing_the_early_days_among_blocks_changes_no_prediction():
+    x, y = drifting(1503)
+    y = y + np.random.default_rng(7).normal(size=len(y))
+    bag, blocks = Method("bagging:adaptive", params={"n_trees": 3}).factory()(), consecutive_blocks(len(y), 5)
+    shared, refitted = (np.concatenate(list(way.cross_predict(bag, x, y, blocks))) for way in (type(bag), Estimator))
+    np.testing.assert_allclose(shared, refitted, rtol=1e-8)
