@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from gaugeloom.functions import metrics
 from gaugeloom.operators.keyed import distribute
-from gaugeloom.session import cached, output_folder, run_together
+from gaugeloom.session import checkpoint, output_folder, run_together
 from gaugeloom.sources.results import (
     DAILY_ARRAYS,
+    folds_of,
     keys_in,
     modelled_changes,
+    parsed_results,
     read_results,
     stored_folds,
     unreadable_results,
@@ -28,20 +30,19 @@ from gaugeloom.sources.results import (
 
 def flatten_results(spark: SparkSession, data_dir: str, *, out: str | None = None, **only: Sequence) -> DataFrame:
     """Turn nested results into the flat tables `folds` and `predictions`, and return the folds as read back."""
-    runs = read_results(spark, data_dir)
-    folder, keys = output_folder(spark, out, "flat-results"), keys_in(runs)
-    with cached(stored_folds(runs, **only)) as folds:
-        table = folds.selectExpr(
-            *keys, "r2", "fit_seconds", "predict_seconds", "array_size(y_test) AS n_test", "n_features"
-        )
-        days = folds.selectExpr(*keys, *(f"coalesce({name}, array()) AS {name}" for name in DAILY_ARRAYS))
-        days = days.selectExpr(*keys, f"posexplode(arrays_zip({', '.join(DAILY_ARRAYS)})) AS (day_no, day)")
-        run_together(
-            spark,
-            lambda: (folder / "predictions").append_new(days.select(*keys, "day_no", "day.*"), [*keys, "day_no"]),
-            lambda: (folder / "folds").append_new(table, keys),
-            lambda: _report_unreadable(runs, folder.path),
-        )
+    folder = output_folder(spark, out, "flat-results")
+    folds = _checked_folds(spark, data_dir, folder.path, only)
+    keys = keys_in(folds)
+    table = folds.selectExpr(
+        *keys, "r2", "fit_seconds", "predict_seconds", "array_size(y_test) AS n_test", "n_features"
+    )
+    days = folds.selectExpr(*keys, *(f"coalesce({name}, array()) AS {name}" for name in DAILY_ARRAYS))
+    days = days.selectExpr(*keys, f"posexplode(arrays_zip({', '.join(DAILY_ARRAYS)})) AS (day_no, day)")
+    run_together(
+        spark,
+        lambda: (folder / "predictions").append_new(days.select(*keys, "day_no", "day.*"), [*keys, "day_no"]),
+        lambda: (folder / "folds").append_new(table, keys),
+    )
     return (folder / "folds").read(table.schema)
 
 
@@ -78,10 +79,9 @@ def cross_validation_averages(
     The metrics come from the folds' predictions, not from their stored scores. Folds weigh equally, and one on which
     a metric is undefined is left out of that mean only.
     """
-    runs = read_results(spark, data_dir)
-    _report_unreadable(runs, out)
-    model = keys_in(runs)[:-1]
-    scores = modelled_changes(stored_folds(runs, **only)).selectExpr(
+    folds = _checked_folds(spark, data_dir, out, only)
+    model = keys_in(folds)[:-1]
+    scores = modelled_changes(folds).selectExpr(
         *model,
         f"{metrics.r2('change_true', 'change_pred')} AS r2",
         f"{metrics.mean_squared_error('change_true', 'change_pred')} AS mse",
@@ -100,11 +100,9 @@ def forecast_comparison_series(
     level_pred is the level rebuilt over the model's horizon; level_cumulative adds up all predicted changes from
     the first true level on, which shows drift.
     """
-    runs = read_results(spark, data_dir)
-    _report_unreadable(runs, out)
-    keys = keys_in(runs)
+    last_folds = modelled_changes(_checked_folds(spark, data_dir, out, only).where("fold = last_fold"))
+    keys = keys_in(last_folds)
     model = keys[:-1]
-    last_folds = modelled_changes(stored_folds(runs, **only).where("fold = last_fold"))
     so_far = f"OVER (PARTITION BY {', '.join(model)} ORDER BY day_no ROWS UNBOUNDED PRECEDING)"
     return (
         distribute(last_folds.selectExpr(*keys, "change_true", "change_pred", "ya_test AS level_true"), *model)
@@ -175,12 +173,15 @@ def horizon_level_scores(spark: SparkSession, data_dir: str, *, up_to_day: bool
     )
 
 
-def _report_unreadable(runs: DataFrame, out: str | None) -> None:
-    report = output_folder(runs.sparkSession, out, "analysis") / "unreadable_results"
-    report.append_new(unreadable_results(runs), keys_in(runs, ["run_id"]))
+def _checked_folds(
+    spark: SparkSession, data_dir: str, out: str | None, only: dict[str, Sequence], arrays: Sequence[str] = DAILY_ARRAYS
+) -> DataFrame:
+    """The stored folds, after writing `unreadable_results`. One pass of the parser serves both."""
+    parsed = checkpoint(parsed_results(read_results(spark, data_dir), arrays))
+    report = output_folder(spark, out, "analysis") / "unreadable_results"
+    report.append_new(unreadable_results(parsed), keys_in(parsed, ["run_id"]))
+    return folds_of(parsed, arrays, **only)
 
 
 def _scored_folds(spark: SparkSession, data_dir: str, out: str | None, only: dict[str, Sequence]) -> DataFrame:
-    runs = read_results(spark, data_dir)
-    _report_unreadable(runs, out)
-    return stored_folds(runs, arrays=(), **only).where("r2 IS NOT NULL")
+    return _checked_folds(spark, data_dir, out, only, arrays=()).where("r2 IS NOT NULL")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeloom.functions.json_text import is_json, parsed_json
-from gaugeloom.operators.keyed import keep_listed, spread_scan
+from gaugeloom.operators.keyed import evaluate_once, keep_listed, spread_scan
 from gaugeloom.sources.folders import Folder
 from gaugeloom.sources.tables import read_table, table_folder
 
@@ -47,12 +47,24 @@ def keys_in(frame: DataFrame, keys: Sequence[str] = FOLD) -> list[str]:
     return [keys[0], *(["pos"] if "pos" in frame.columns else []), *keys[1:]]
 
 
-def unreadable_results(runs: DataFrame) -> DataFrame:
-    return runs.where(f"NOT {is_json('results_json')}")
+def parsed_results(runs: DataFrame, arrays: Sequence[str] = DAILY_ARRAYS) -> DataFrame:
+    """Each run's `document` with the named daily arrays. results_json stays only where it gave no document."""
+    parsed = evaluate_once(runs, "document", parsed_json("results_json", results_type(arrays)))
+    return parsed.selectExpr("* EXCEPT (results_json)", "if(document IS NULL, results_json, NULL) AS results_json")
 
 
-def stored_folds(
-    runs: DataFrame,
+def unreadable_results(parsed: DataFrame) -> DataFrame:
+    """The parsed results whose text is not valid JSON, as opposed to JSON of another shape."""
+    return parsed.where(f"results_json IS NOT NULL AND NOT {is_json('results_json')}").drop("document")
+
+
+def stored_folds(runs: DataFrame, arrays: Sequence[str] = DAILY_ARRAYS, **only: Sequence) -> DataFrame:
+    """The folds of the runs' result texts; see `folds_of`."""
+    return folds_of(parsed_results(runs, arrays), arrays, **only)
+
+
+def folds_of(
+    parsed: DataFrame,
     arrays: Sequence[str] = DAILY_ARRAYS,
     sensors: Sequence[int | str] = (),
     horizons: Sequence[int] = (),
@@ -63,10 +75,9 @@ def stored_folds(
     `last_fold` is the model's highest fold with predictions. The lists keep only those sensors, horizons and
     methods; an empty list keeps all.
     """
-    run, keys = keys_in(runs, FOLD[:1]), keys_in(runs, FOLD[:4])
-    document = parsed_json("results_json", results_type(arrays))
+    run, keys = keys_in(parsed, FOLD[:1]), keys_in(parsed, FOLD[:4])
     folds = (
-        runs.selectExpr(*run, f"explode({document}.sensors) AS (code, sensor)")
+        parsed.selectExpr(*run, "explode(document.sensors) AS (code, sensor)")
         .selectExpr(*run, "try_cast(code AS bigint) AS station_id", "explode(sensor.types) AS (ml_type, of_type)")
         .selectExpr(*keys[:-1], "explode(of_type.horizons) AS (days, of_horizon)")
         .selectExpr(
