@@ -13,7 +13,7 @@ import math
 import os
 import struct
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -78,6 +78,34 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False)
     return with_fields(docs, fields, lambda: partial(encode, Encoder(vocabulary)))
 
 
+def encode_revisions(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add `revisions`: the token ids after each of a text's `edits` (start, end, replacement). Nothing is shuffled.
+
+    The text is encoded once, and after that only the pieces next to an edit. Places count code points in the text
+    as the earlier edits left it, with the end excluded, and are held within it. A null start is the end of the text,
+    which appends; a null end is the start, which inserts.
+
+    A null text or replacement is empty, a null edit changes nothing, and without edits there are no revisions.
+    Repeated rows stay, an empty table gives no rows, and an input column of that name is replaced.
+    """
+
+    def revisions_of(encoded: EncodedText, edits: list[dict]) -> Iterator[list[int]]:
+        for edit in edits:
+            size = len(encoded.text)
+            start = size if edit["start"] is None else min(max(edit["start"], 0), size)
+            encoded.replace(start, min(max(edit["end"] or 0, start), size), edit["replacement"] or "")
+            yield encoded.ids
+
+    def revise(encoder: Encoder, texts: pa.BinaryArray, histories: pa.ListArray) -> dict:
+        pairs = zip(strings_of(texts), histories.to_pylist())
+        return {"revisions": [list(revisions_of(EncodedText(encoder, text), edits or [])) for text, edits in pairs]}
+
+    members = ("start", "end", "replacement")
+    histories = F.transform("edits", lambda edit: F.struct(*(edit[name].alias(name) for name in members)))
+    fields = "revisions array<array<int>>"
+    return with_fields(docs, fields, lambda: partial(revise, Encoder(vocabulary)), "text", histories)
+
+
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for, in either form that `encode_texts` gives.
 

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gaugeloom.llm import queries
-from gaugeloom.llm.bpe import EncodedText, Encoder, Vocabulary, decode_tokens, encode_texts
+from gaugeloom.llm.bpe import EncodedText, Encoder, Vocabulary, decode_tokens, encode_revisions, encode_texts
 from gaugeloom.llm.tables import multilingual_vocabulary
 from tests.llm.support import by_id, documents
 from tests.support import rows
@@ -65,6 +65,24 @@ def test_an_edit_encodes_only_the_pieces_next_to_it(monkeypatch):
     assert len(seen) <= 4
 
 
+def test_every_revision_has_the_ids_of_its_whole_text(spark):
+    long = "x y" * 20_000
+    histories = {
+        "a café": ([(None, None, "'s"), (2, 6, "日本"), (0, None, " ")], ["a café's", "a 日本's", " a 日本's"]),
+        None: ([(-3, 99, "new"), None, (2, 1, "e"), (1, 99, None)], ["new", "new", "neew", "n"]),
+        "": ([], []),
+        "unedited": (None, []),
+        long: ([(30_000, 30_001, "z")], [long[:30_000] + "z" + long[30_001:]]),
+    }
+    schema = "text string, edits array<struct<start: int, end: int, replacement: string>>, revisions int"
+    docs = spark.createDataFrame([(text, edits, 7) for text, (edits, _) in histories.items()] * 2, schema)
+    found = encode_revisions(docs, multilingual_vocabulary()).collect()
+    assert len(found) == 10
+    for row in found:
+        assert row.revisions == [both_encoders()[1](text) for text in histories[row.text][1]]
+    assert encode_revisions(docs.limit(0), multilingual_vocabulary()).collect() == []
+
+
 def test_texts_survive_the_round_trip_as_arrays(spark):
     vocabulary, texts = multilingual_vocabulary(), [None, "", "<|endoftext|> héllo", "ab" * 5_000, "x y" * 100_000]
     found = by_id(decode_tokens(encode_texts(documents(spark, texts), vocabulary), vocabulary))
