@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeloom.llm.frames import columns_except
-from gaugeloom.operators.keyed import broadcast_if_few
+from gaugeloom.operators.keyed import broadcast_if_few, distribute
 from gaugeloom.session import checkpoint
+from gaugeloom.sources.folders import Folder
 
 # Positions have as many bits as a double holds exactly.
 POSITION_BITS = 53
@@ -89,6 +90,24 @@ def assign_shards(
     )
 
 
+def write_shards(assigned: DataFrame, out: str, rows_per_file: int = 250_000) -> DataFrame:
+    """Write the rows of `assign_shards` as Parquet, and return each file's shard, shard_file, first_slot and n_rows.
+
+    Each run of `rows_per_file` slots is one file in `out/shard=S/shard_file=F`, in slot order, so many tasks share a
+    large shard. The folder appears whole or not at all, and one that exists is refused. All rows are written as they
+    are, except that a column `shard_file` is replaced. An empty table gives a folder without files, and no rows.
+    """
+    if rows_per_file < 1:
+        raise ValueError("a file needs room for at least one row")
+    folder, place = Folder(assigned.sparkSession, str(out)), ["shard", "shard_file"]
+    rows = assigned.withColumn("shard_file", F.expr(f"slot DIV {int(rows_per_file)}"))
+    ordered = distribute(rows, *place).sortWithinPartitions(*place, "slot")
+    if not folder.publish(lambda staging: ordered.write.parquet(staging.path, partitionBy=place)):
+        raise FileExistsError(f"{folder.path} exists already")
+    written = folder.read("shard int, shard_file bigint, slot bigint")
+    return written.groupBy(*place).agg(F.min("slot").alias("first_slot"), F.count("*").alias("n_rows"))
+
+
 def _in_cells(frame: DataFrame, key: str, ring: Ring, tiers: int) -> DataFrame:
     hashed = frame.select(
         F.struct(*columns_except(frame, ["shard", "slot", "home_shard"])).alias("row"),

@@ -1,10 +1,12 @@
 from bisect import bisect_left
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeloom.llm.sharding import POSITION_BITS, Ring, assign_shards
+from gaugeloom.llm.sharding import POSITION_BITS, Ring, assign_shards, write_shards
 from tests.support import rows
 
 
@@ -41,3 +43,22 @@ def test_a_null_key_with_a_third_of_the_rows_is_spread(spark):
     assert placed.columns == ["key", "cell", "row", "shard", "slot", "home_shard"]
     assert_balanced_and_gapless(rows(placed, "shard", "slot"), 8)
     assert placed.where("key IS NULL AND cell = 'mine'").count() == 300
+
+
+def test_shards_are_written_in_slot_order_to_files_of_bounded_size(spark, out):
+    texts = [None, "", "long " * 100_000, *["again"] * 18]
+    docs = spark.createDataFrame([(text, "mine") for text in texts], "text string, shard_file string")
+    placed = assign_shards(docs, "text", 2)
+    files = rows(write_shards(placed, out, rows_per_file=5))
+    assert files == [(0, 0, 0, 5), (0, 1, 5, 5), (0, 2, 10, 1), (1, 0, 0, 5), (1, 1, 5, 5)]
+    written = []
+    for shard, number, *_ in files:
+        (path,) = Path(out, f"shard={shard}", f"shard_file={number}").glob("*.parquet")
+        written += [(shard, row["slot"], row["text"]) for row in pq.ParquetFile(path).read().to_pylist()]
+    assert written == sorted(map(tuple, placed.select("shard", "slot", "text").collect()))
+    with pytest.raises(FileExistsError):
+        write_shards(placed, out)
+
+
+def test_an_empty_table_is_written_without_files(spark, out):
+    assert write_shards(assign_shards(spark.range(0), "id", 3), out).collect() == []
