@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.llm.calibration import PlattScale, fit_logistic
-from gaugeloom.llm.frames import hash_sample, lists_of, with_fields
+from gaugeloom.llm.frames import columns_except, hash_sample, lists_of, with_fields
 from gaugeloom.llm.text_features import FEATURE_NAMES, text_features
 from gaugeloom.operators.keyed import broadcast_if_few
 
@@ -94,6 +94,19 @@ def strength_quantile(ranked: DataFrame, share: float) -> float:
     return float(thresholds[np.argmin(np.abs(n_below - share * n_below[-1]))])
 
 
+def drop_weakest(docs: DataFrame, weights: Sequence[float], share: float) -> DataFrame:
+    """The documents above the `share` quantile of strength, with all their columns, whatever their names.
+
+    The texts are read twice, for the quantile and for the cut, and are neither shuffled nor stored. Null and empty
+    texts rank alike, equal texts stay or go together, and an empty table gives no rows.
+    """
+    if not 0 <= share <= 1:
+        raise ValueError("the share must be from 0 to 1")
+    packed = docs.select("text", F.struct(*columns_except(docs, [])).alias("original"))
+    ranked = with_strengths(with_features(packed), weights)
+    return ranked.where(F.col("strength") > strength_quantile(ranked, share)).select("original.*")
+
+
 def expected_poor_share(ranked: DataFrame, labels: DataFrame, max_examples: int = 100_000) -> float:
     """The share of all documents that would be labelled 0, which is the natural quantile to cut at.
 

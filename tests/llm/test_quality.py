@@ -45,6 +45,15 @@ def test_the_quantile_never_splits_ties(spark):
     assert [ranked.where(ranked.strength < threshold).count() for threshold in thresholds] == [0, 1, 4, 5]
 
 
+def test_the_weakest_share_is_dropped_and_other_columns_stay(spark):
+    texts = [None, "", "one", "one", "two words", "many words " * 50_000]
+    docs = spark.createDataFrame([(n, text, "mine") for n, text in enumerate(texts)], ["strength", "text", "features"])
+    longer_is_better = [-1.0 * (name == "shortness") for name in FEATURE_NAMES]
+    for share, n_dropped in ((0, 0), (0.3, 2), (0.6, 4)):
+        assert rows(quality.drop_weakest(docs, longer_is_better, share)) == rows(docs)[n_dropped:]
+    assert quality.drop_weakest(docs.limit(0), longer_is_better, 0.5).collect() == []
+
+
 def test_held_out_documents_are_classified_well(spark, small_dir):
     scores = queries.quality_scores(spark, small_dir).join(spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id")
     held_out = scores.where("held_out").toPandas()
