@@ -11,14 +11,13 @@ from __future__ import annotations
 import base64
 import math
 import os
-import struct
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -26,16 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.llm.frames import lists_of, strings_of, with_fields
-from gaugeloom.llm.ragged import bounds_of
-from gaugeloom.llm.words import joined
-
-# The split pattern that goes with the public byte-level rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from gaugeloom.llm.pieces import SPLIT_PATTERN, split_pieces
+from gaugeloom.llm.ragged import bounds_of, expand, sums_of
+from gaugeloom.llm.words import divided, joined
 
 _ID = np.dtype("<u4")
 _MEMO_ENTRIES = 400_000
-_MEMO_PIECE_CHARS = 64
+_CACHE_SLOTS = 1_000_003
 _NO_TOKEN = -1
+_TRIE_ROOT = -1
+# Fewer unfinished pieces than this are quicker to complete one by one than side by side.
+_FEW_PIECES = 100
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,11 @@ class Vocabulary:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def tokens(self) -> pa.BinaryArray:
+        """The token of each id. An unused id has null, and so has one id past the last."""
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
     """Add `token_ids` and `n_tokens`. Nothing is shuffled.
@@ -69,10 +74,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False)
     """
 
     def encode(encoder: Encoder, texts: pa.BinaryArray) -> dict:
-        encoded = [encoder.encode_packed(text) for text in strings_of(texts)]
-        sizes = np.array([len(ids) // _ID.itemsize for ids in encoded])
-        ids = encoded if packed else lists_of(bounds_of(sizes), np.frombuffer(b"".join(encoded), _ID))
-        return {"token_ids": ids, "n_tokens": sizes}
+        ids, bounds = encoder.encode(strings_of(texts))
+        by_text = divided(ids.astype(_ID).tobytes(), bounds * _ID.itemsize) if packed else lists_of(bounds, ids)
+        return {"token_ids": by_text, "n_tokens": np.diff(bounds)}
 
     fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
     return with_fields(docs, fields, lambda: partial(encode, Encoder(vocabulary)))
@@ -111,8 +115,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null or empty ids give no bytes. A row with a null or unknown id, or with a cut-off packed id, gives null.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+    tokens = vocabulary.tokens()
 
     def decode(packed: pa.BinaryArray, listed: pa.ListArray | None = None) -> dict:
         if listed is None:
@@ -133,50 +136,47 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class _Memo(dict):
     """A function's results by argument, forgotten all at once when there are too many."""
 
-    def __init__(self, compute: Callable, worth_keeping: Callable[[object], bool] = lambda key: True):
-        self.compute, self.worth_keeping = compute, worth_keeping
+    def __init__(self, compute: Callable):
+        self.compute = compute
 
     def __missing__(self, key):
-        value = self.compute(key)
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
-        if self.worth_keeping(key):
-            self[key] = value
-        return value
+        return self.setdefault(key, self.compute(key))
 
 
 class Encoder:
-    """Splits texts into pieces and remembers the ids of the frequent ones.
+    """Fills tables of last tokens. The endings of a prefix are tried from the shortest up, until one is valid.
 
-    No memo refers back to its owner, so all of them are freed the moment a task ends.
+    No memo refers back to the encoder, so all of them are freed the moment a task ends.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self.splitter = regex.compile(vocabulary.pattern)
-        self.pieces = PieceEncoder(vocabulary.ranks)
-        self._known = _Memo(self.pieces.packed_ids_of, lambda piece: len(piece) <= _MEMO_PIECE_CHARS)
-
-    def encode_packed(self, text: str) -> bytes:
-        return b"".join(map(self._known.__getitem__, self.splitter.findall(text)))
-
-
-class PieceEncoder:
-    """Fills the table of last tokens, from a matcher that gives the tokens ending at each byte, longest first."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        tokens = {rank: token for token, rank in ranks.items()}
-        self._ranks = ranks
-        self._lengths = [len(tokens.get(rank, b"")) for rank in range(max(tokens) + 1)]
-        self._matcher = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self._matcher.add_word(token.decode("latin-1"), rank)
-        self._matcher.make_automaton()
-        histories = _Memo(lambda rank: _merge_history(ranks, tokens[rank]))
-        self._may_follow = _Memo(partial(_stay_apart, ranks, histories))
-
-    def packed_ids_of(self, piece: str) -> bytes:
-        ids = self.ids_of(piece.encode(), [])
-        return struct.pack(f"<{len(ids)}I", *ids)
+        ranks, tokens = vocabulary.ranks, vocabulary.tokens()
+        self.pattern, self._ranks, self._tokens, self._n_ids = vocabulary.pattern, ranks, tokens, len(tokens)
+        self._lengths = pc.binary_length(tokens).fill_null(0).to_numpy()
+        histories = _Memo(lambda rank: _merge_history(ranks, tokens[rank].as_py()))
+        # A pair of tokens is the one number left * n_ids + right.
+        self._may_follow = _Memo(lambda pair: _stay_apart(ranks, histories, divmod(pair, len(tokens))))
+        self._cache = np.full(_CACHE_SLOTS, np.iinfo(np.int64).min)
+        # A trie of the tokens read backwards. A node is found by its parent's number and the byte that it adds.
+        endings = dict.fromkeys(token[cut:] for token in ranks for cut in range(len(token)))
+        numbers = {ending: number for number, ending in enumerate(endings)} | {b"": _TRIE_ROOT}
+        self._trie = pd.Index([numbers[ending[1:]] * 256 + ending[0] for ending in endings])
+        self._token_at_node = np.array([ranks.get(ending, _NO_TOKEN) for ending in endings])
+
+    def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the bounds of each text's ids. A piece that recurs is encoded once."""
+        pieces, text_bounds = split_pieces(texts, self.pattern)
+        distinct = pieces.dictionary_encode()
+        table, bounds = self._tables(distinct.dictionary)
+        ends_token, starts, at = np.zeros(len(table), bool), bounds[:-1], bounds[1:] - 1
+        while len(at):
+            ends_token[at] = True
+            at = at - self._lengths[table[at]]
+            starts, at = starts[at >= starts], at[at >= starts]
+        piece_of_id, places = expand(bounds_of(sums_of(ends_token, bounds)), distinct.indices.to_numpy())
+        return table[ends_token][places], np.searchsorted(piece_of_id, text_bounds)
 
     def ids_of(self, piece: bytes, last_tokens: list[int]) -> list[int]:
         """Encode a piece. `last_tokens` is the table of some prefix of it, and is completed in place.
@@ -192,15 +192,49 @@ class PieceEncoder:
             end -= self._lengths[ids[-1]]
         return ids[::-1]
 
-    def _complete(self, piece: bytes, last_tokens: list[int]) -> None:
-        lengths, may_follow, n_known = self._lengths, self._may_follow, len(last_tokens)
-        restart = max(n_known - max(lengths), 0) if n_known else 0
-        for last_byte, token in self._matcher.iter(piece.decode("latin-1"), restart):
-            if last_byte == n_known:
-                before = last_byte - lengths[token]
-                if may_follow[last_tokens[before] if before >= 0 else _NO_TOKEN, token]:
+    def _complete(self, piece: bytes, last_tokens: list[int]) -> list[int]:
+        for end in range(len(last_tokens) + 1, len(piece) + 1):
+            for start in reversed(range(end)):
+                before, token = last_tokens[start - 1] if start else _NO_TOKEN, self._ranks.get(piece[start:end])
+                if token is not None and self._may_follow[before * self._n_ids + token]:
                     last_tokens.append(token)
-                    n_known += 1
+                    break
+        return last_tokens
+
+    def _tables(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The tables of many pieces end to end, and their bounds. They grow side by side, a byte at a time."""
+        content, bounds = joined(pieces)
+        table = np.zeros(len(content), np.int64)
+        table[bounds[1:] - 1] = whole = pc.index_in(pieces, self._tokens).fill_null(_NO_TOKEN).to_numpy()
+        starts, ends, n_known = bounds[:-1][whole == _NO_TOKEN], bounds[1:][whole == _NO_TOKEN], 0
+        while len(starts) >= _FEW_PIECES:
+            self._extend(table, np.frombuffer(content, np.uint8), starts + n_known, n_known)
+            n_known += 1
+            starts, ends = starts[starts + n_known < ends], ends[starts + n_known < ends]
+        for start, end in zip(starts, ends):
+            table[start:end] = self._complete(content[start:end], table[start : start + n_known].tolist())
+        return table, bounds
+
+    def _extend(self, table: np.ndarray, content: np.ndarray, at: np.ndarray, n_known: int) -> None:
+        """Fill the table at places that each follow `n_known` filled ones of their piece."""
+        nodes, length = np.full(len(at), _TRIE_ROOT), 0
+        while len(at):
+            nodes = self._trie.get_indexer(nodes * 256 + content[at - length])
+            length += 1
+            table[at] = tokens = self._token_at_node[nodes]
+            before, is_token = table[at - length] if length <= n_known else _NO_TOKEN, tokens != _NO_TOKEN
+            is_open = ~is_token
+            is_open[is_token] = ~self._are_valid((before * self._n_ids + tokens)[is_token])
+            at, nodes = at.compress(is_open), nodes.compress(is_open)
+
+    def _are_valid(self, pairs: np.ndarray) -> np.ndarray:
+        """`_may_follow` for many pairs, through a direct-mapped cache whose entries are 2 * pair + verdict."""
+        slots = pairs % _CACHE_SLOTS
+        entries = self._cache[slots]
+        missed = np.flatnonzero(entries >> 1 != pairs)
+        entries[missed] = [2 * pair + self._may_follow[pair] for pair in pairs[missed].tolist()]
+        self._cache[slots[missed]] = entries[missed]
+        return (entries & 1).astype(bool)
 
 
 def _merge_history(ranks: Mapping[bytes, int], token: bytes) -> list[tuple[float, bytes, bytes]] | None:
@@ -265,7 +299,7 @@ class EncodedText:
         shift = len(replacement) - (end - start)
         first = max(bisect_right(self._starts, start) - 1 - self._PIECES_OF_LOOKAHEAD, 0)
         starts, pieces, resume = [], [], len(self._starts)
-        for match in self._encoder.splitter.finditer(self.text, self._starts[first] if first else 0):
+        for match in regex.finditer(self._encoder.pattern, self.text, pos=self._starts[first] if first else 0):
             is_after_edit = match.start() >= end + shift
             old = self._piece_at(match.start() - shift if is_after_edit else match.start())
             if is_after_edit and old is not None:
@@ -275,7 +309,7 @@ class EncodedText:
             old_content, old_table, _ = (b"", [], []) if old is None else self._pieces[old]
             table = old_table[: len(os.path.commonprefix([content, old_content]))]
             starts.append(match.start())
-            pieces.append((content, table, self._encoder.pieces.ids_of(content, table)))
+            pieces.append((content, table, self._encoder.ids_of(content, table)))
         self._starts[first:] = starts + [old_start + shift for old_start in self._starts[resume:]]
         self._pieces[first:resume] = pieces
 

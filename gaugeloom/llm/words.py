@@ -38,6 +38,12 @@ def joined(texts: pa.BinaryArray) -> tuple[bytes, np.ndarray]:
     return bytes(memoryview(content or b"")[bounds[0] : bounds[-1]]), bounds - bounds[0]
 
 
+def divided(content: bytes, bounds: np.ndarray) -> pa.BinaryArray:
+    """The stretches of `content` between `bounds`: the inverse of `joined`."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 @dataclass(frozen=True)
 class Words:
     """All words of some texts, in order and with A-Z in lower case.

@@ -1,13 +1,16 @@
 import hashlib
 import struct
 from functools import cache
+from itertools import pairwise, product
 
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gaugeloom.llm import queries
 from gaugeloom.llm.bpe import EncodedText, Encoder, Vocabulary, decode_tokens, encode_revisions, encode_texts
+from gaugeloom.llm.pieces import SPLIT_PATTERN, split_pieces
 from gaugeloom.llm.tables import multilingual_vocabulary
 from tests.llm.support import by_id, documents
 from tests.support import rows
@@ -30,11 +33,25 @@ def packed(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def by_text(values, bounds):
+    return [values[first:end].tolist() for first, end in pairwise(bounds)]
+
+
+def test_every_short_text_is_split_as_the_pattern_splits_it():
+    texts = ["".join(characters) for size in range(6) for characters in product("'sre1! \né", repeat=size)]
+    expected = [[piece.encode() for piece in pieces] for pieces in map(regex.compile(SPLIT_PATTERN).findall, texts)]
+    assert by_text(*split_pieces(texts, SPLIT_PATTERN)) == expected
+
+
+def test_another_pattern_gives_its_whole_non_empty_matches():
+    assert by_text(*split_pieces(["abab c ab", "", "c"], "(ab)*")) == [[b"abab", b"ab"], [], []]
+
+
 @settings(database=None, deadline=None, max_examples=300)
-@given(text=TEXTS | st.text(st.characters(exclude_categories=["Cn", "Cs"])))
-def test_encoding_equals_the_library(text):
+@given(texts=st.lists(TEXTS | st.text(st.characters(exclude_categories=["Cn", "Cs"])), min_size=1))
+def test_encoding_equals_the_library(texts):
     encoder, expected = both_encoders()
-    assert encoder.encode_packed(text) == packed(expected(text))
+    assert by_text(*encoder.encode(texts)) == list(map(expected, texts))
 
 
 @settings(database=None, deadline=None, max_examples=200)
@@ -42,7 +59,9 @@ def test_encoding_equals_the_library(text):
 def test_ranks_need_not_follow_the_order_of_merges(tokens, text):
     listed = [bytes([code]) for code in range(256)] + [token.encode() for token in tokens]
     vocabulary = Vocabulary({token: rank for rank, token in enumerate(listed)}, pattern=".+")
-    assert Encoder(vocabulary).encode_packed(text) == packed(library_encoding(vocabulary).encode_ordinary(text))
+    encoder, expected = Encoder(vocabulary), library_encoding(vocabulary).encode_ordinary
+    for texts in ([text], [text, *map("".join, product("ab", repeat=7)), *tokens]):
+        assert by_text(*encoder.encode(texts)) == list(map(expected, texts))
 
 
 @settings(database=None, deadline=None, max_examples=300)
@@ -59,8 +78,8 @@ def test_appends_and_edits_keep_the_encoding_exact(text, edits):
 
 def test_an_edit_encodes_only_the_pieces_next_to_it(monkeypatch):
     encoder, _ = both_encoders()
-    encoded, seen, encode = EncodedText(encoder, "one two three " * 1000), [], encoder.pieces.ids_of
-    monkeypatch.setattr(encoder.pieces, "ids_of", lambda piece, table: seen.append(piece) or encode(piece, table))
+    encoded, seen, encode = EncodedText(encoder, "one two three " * 1000), [], encoder.ids_of
+    monkeypatch.setattr(encoder, "ids_of", lambda piece, table: seen.append(piece) or encode(piece, table))
     encoded.replace(7001, 7002, "zzz")
     assert len(seen) <= 4
 
