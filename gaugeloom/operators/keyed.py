@@ -67,6 +67,16 @@ def distribute(frame: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFra
     return frame.repartition(task_count(frame.sparkSession, tasks_per_core), *keys)
 
 
+def deal(frame: DataFrame, keys: Sequence[str], number: str, tasks_per_core: int = 1) -> DataFrame:
+    """Send each key's rows to consecutive partitions by their `number`, from a start that its hash decides.
+
+    A few costly rows with consecutive numbers thus get a task each, where hashing would let some of them collide.
+    """
+    n_tasks = task_count(frame.sparkSession, tasks_per_core)
+    place = f"int(pmod(hash({', '.join(keys)}) + pmod(bigint({number}), {n_tasks}), {n_tasks}))"
+    return frame.repartitionById(n_tasks, F.expr(place))
+
+
 def spread_scan(frame: DataFrame, *keys: str) -> DataFrame:
     """Distribute a scan of fewer splits than cores ahead of costly parsing. Larger scans are not shuffled."""
     if frame.rdd.getNumPartitions() >= frame.sparkSession.sparkContext.defaultParallelism:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeloom import Scope
 from gaugeloom.catalog import jobs
-from gaugeloom.operators import merging, series
+from gaugeloom.operators import keyed, merging, series
 from gaugeloom.sources.tables import Store
 from tests.support import day, midnight, rows, write_tables
 
@@ -90,3 +90,10 @@ def test_a_location_that_serves_most_stations_is_spread_over_many_tasks(spark, t
     packed = series.station_series(Store(spark, data_dir), Scope(date_to=day(1), measures=["precipitation"]))
     assert max(size for _, size in rows(packed.groupBy(F.spark_partition_id()).count())) < 2000 * 0.4
     assert rows(series.by_day(packed, ["precipitation"]).groupBy("precipitation").count()) == [(0.5, 1990), (1, 10)]
+
+
+@pytest.mark.parametrize("first", [0, -2, 2**63 - 9, -(2**63)])
+def test_rows_with_consecutive_numbers_are_dealt_evenly(spark, first):
+    numbered = spark.createDataFrame([(key, first + n) for key in (None, 7) for n in range(8)], "key int, n bigint")
+    dealt = keyed.deal(numbered, ["key"], "n").selectExpr("key", "spark_partition_id() AS task")
+    assert [row["count"] for row in dealt.groupBy("key", "task").count().collect()] == [2] * 8
