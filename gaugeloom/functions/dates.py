@@ -1,5 +1,6 @@
 """Date and time functions. None of them depends on the session's time zone."""
 
+MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 DAYS_PER_WEEK = 7
@@ -15,6 +16,17 @@ def from_epoch(seconds: str) -> str:
     return f"try_add(TIMESTAMP_NTZ '1970-01-01 00:00:00', try_multiply(INTERVAL 1 SECOND, {seconds}))"
 
 
+def epoch_micros(timestamp: str) -> str:
+    """Whole microseconds since 1970 of a UTC timestamp stored without a zone."""
+    seconds = f"CAST({timestamp} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(18, 6))"
+    return f"bigint({seconds} * {MICROS_PER_SECOND})"
+
+
+def from_micros(micros: str) -> str:
+    """The inverse of epoch_micros."""
+    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 MICROSECOND * {micros})"
+
+
 def nearest_day(seconds: str) -> str:
     """The date of the UTC midnight nearest to epoch seconds; exact noon goes to the even day.
 

@@ -27,6 +27,11 @@ def place_label(gauge: str, watercourse: str) -> str:
     return f"concat_ws('', {gauge}, ' (', {watercourse}, ')')"
 
 
+def quoted(text: str) -> str:
+    """A string literal of any text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def text_array(words: tuple[str, ...]) -> str:
     """An array literal of plain words, such as column names."""
     return f"CAST(array({', '.join(map(repr, words))}) AS array<string>)"

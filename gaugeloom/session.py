@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 
+import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gaugeloom.sources.folders import Folder
 
@@ -25,6 +30,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_settings_lock = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -33,6 +39,23 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session other settings for a moment, such as the start of a stream, which keeps a copy of them."""
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """Partitions for a stage whose cost is computation, which adaptive coalescing cannot see in its bytes.
 
@@ -61,6 +84,23 @@ def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder
     return Folder(spark, str(path)) if path else shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def claimed_folder(
+    spark: SparkSession, path: str | None, purpose: str, inputs: Iterable[Folder], /, **settings: Any
+) -> Folder:
+    """The folder of a job that writes its tables once. A given one must not stem from other inputs or settings."""
+    folder = output_folder(spark, path, purpose)
+    if path:
+        folder.claim(inputs, job=purpose, **settings)
+    return folder
+
+
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows that the driver holds, as a constant of the plan that no Python worker has to unpack."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame now and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)

@@ -5,11 +5,13 @@ Nothing here overwrites. A table is either published whole by one rename or grow
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +74,32 @@ class Folder:
         finally:
             stream.close()
 
+    def read_record(self) -> Any:
+        """The JSON value in the small file at this path."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def record_once(self, make: Callable[[], Any]) -> Any:
+        """Save the value that `make` gives as JSON unless this path exists, and return what is saved."""
+        self.publish(lambda staging: staging.write_bytes(json.dumps(make(), indent=1).encode()))
+        return self.read_record()
+
+    def claim(self, inputs: Iterable[Folder] = (), /, **settings: Any) -> None:
+        """Tie this folder to the input files and settings that its tables are made from, and refuse any others.
+
+        Files are recognised by path, size and time of change, so none of them is read.
+        """
+        if paths := [folder.path for folder in inputs if folder.exists()]:
+            files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+            settings["input files"] = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+        wanted = json.loads(json.dumps(settings, default=str))
+        saved = (self / "_made_from.json").record_once(lambda: wanted)
+        if changed := [name for name in saved | wanted if saved.get(name) != wanted.get(name)]:
+            raise ValueError(f"{self.path} holds results that differ in {', '.join(changed)}; use a new output folder")
+
     def read(self, schema: StructType | str) -> DataFrame:
         """The table here, in the declared column order; empty if nothing was written yet."""
         if isinstance(schema, str):

@@ -98,6 +98,11 @@ class Store:
             raise ValueError(f"the store has no table {name!r}; it has {list(STORE_SCHEMAS)}")
         return read_table(self.spark, self.data_dir, name)
 
+    @property
+    def folders(self) -> list[Folder]:
+        """Where the tables lie."""
+        return [table_folder(Folder(self.spark, str(self.data_dir)), name) for name in STORE_SCHEMAS]
+
     @cached_property
     def locations(self) -> DataFrame:
         return self.table("locations")

@@ -1,5 +1,7 @@
 """Helpers for building small input tables and comparing results."""
 
+import io
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -55,6 +57,12 @@ def by_sql(name, data_dir):
         return connection.sql(sql.statement(name)).to_arrow_table().to_pandas()
 
 
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def stacked(by_station):
     """One pandas frame from a frame per station."""
     return pd.concat(frame.assign(station_id=station) for station, frame in by_station.items() if len(frame))
