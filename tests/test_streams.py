@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugeloom.estimators.methods import Method
+from gaugeloom.functions.draws import poisson
 from gaugeloom.plans import streams
 from gaugeloom.sources.folders import Folder
 from gaugeloom.sources.tables import SCHEMAS
 from gaugeloom.streaming.daily_weather import ClosedDays, DailyWeather
+from gaugeloom.streaming.ensembles import BaggedLearner
 from gaugeloom.streaming.gap_alarms import GapAlarms
 from gaugeloom.streaming.jobs import watch
 from gaugeloom.streaming.learners import IncrementalLearner
@@ -192,3 +194,25 @@ def test_a_learner_sets_aside_days_that_it_has_passed(spark, tmp_path):
     assert rows(job.out_of_order(), "measured_on") == [(date(2010, 1, 3),), (date(2010, 1, 4),)]
     with pytest.raises(ValueError, match="incrementally"):
         IncrementalLearner(inbox, Method("tree"), n_features=1)
+
+
+def test_members_keep_states_of_their_own_and_their_mean_is_that_of_one_pass(spark, tmp_path):
+    schema = "station_id bigint, measured_on date, features array<double>, actual double"
+    x = np.random.default_rng(9).random((700, 2))
+    y, inbox = (x[:, 0] > 0.5) + x[:, 1], Folder(spark, str(tmp_path / "inbox"))
+    days = spark.createDataFrame([(-7, day(at), x[at].tolist(), float(y[at])) for at in range(700)], schema)
+    for delivery in (days.where(f"measured_on <= '{day(333)}'"), days.where(f"measured_on >= '{day(333)}'")):
+        inbox.append(delivery)
+        job = BaggedLearner(Folder(spark, str(tmp_path / "job")), Method("hoeffding"), 2, n_members=6, seed=4)
+        query = job.start(watch(inbox, schema))
+        query.awaitTermination()
+    assert sorted(stage["numRowsTotal"] for stage in query.lastProgress["stateOperators"]) == [1, 6]
+    assert rows(job.out_of_order(), "measured_on") == [(day(333),)]
+
+    draws = (poisson(f"xxhash64(4L, station_id, {member}, unix_date(measured_on))") for member in range(6))
+    draws = np.array(days.selectExpr(*draws).collect())
+    assert abs(draws.mean() - 1) < 0.1 and abs(draws.var() - 1) < 0.1
+    answers = np.array([Method("hoeffding").factory()().learn(x, y, own) for own in draws.T])
+    found = job.forecasts().orderBy("measured_on").toPandas()
+    np.testing.assert_allclose(found[["predicted", "spread"]].T, [answers.mean(axis=0), answers.std(axis=0)], atol=1e-9)
+    np.testing.assert_allclose(found["mean_error"], (found["predicted"] - y).abs().expanding().mean().shift())
