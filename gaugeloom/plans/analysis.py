@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from gaugeloom.functions import metrics
 from gaugeloom.operators.keyed import distribute
-from gaugeloom.session import checkpoint, output_folder, run_together
+from gaugeloom.operators.ordering import ranked
+from gaugeloom.session import checkpoint, claimed_folder, output_folder, run_together
 from gaugeloom.sources.results import (
     DAILY_ARRAYS,
     folds_of,
@@ -23,6 +24,7 @@ from gaugeloom.sources.results import (
     modelled_changes,
     parsed_results,
     read_results,
+    results_folder,
     stored_folds,
     unreadable_results,
 )
@@ -71,6 +73,18 @@ def analyse_sensors(spark: SparkSession, data_dir: str, *, out: str | None = Non
     return models.agg(F.count("*").alias("n_folds"), F.avg("r2").alias("r2_mean"))
 
 
+def rank_stored_scores(spark: SparkSession, data_dir: str, *, out: str | None = None, **only: Sequence) -> DataFrame:
+    """List the r2 of every scored fold of all runs in one order, best first, with gapless places and ranks.
+
+    Equal scores are ordered by their keys and share a score_rank. Writes `ranking`, whose files hold the rows in that
+    order. Since `pos` is the place in the listing here, an experiment's place in its run is called experiment_no.
+    """
+    folder = claimed_folder(spark, out, "ranking", [results_folder(spark, data_dir)], **only)
+    folds = _scored_folds(spark, data_dir, folder.path, only)
+    scores = folds.select(*keys_in(folds), "r2").withColumnRenamed("pos", "experiment_no")
+    return (folder / "ranking").write_once(ranked(scores, "r2", ties=scores.columns[:-1]))
+
+
 def cross_validation_averages(
     spark: SparkSession, data_dir: str, *, out: str | None = None, **only: Sequence
 ) -> DataFrame:

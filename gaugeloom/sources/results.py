@@ -29,16 +29,23 @@ def results_type(arrays: Sequence[str]) -> str:
     return f"struct<sensors: map<string, struct<types: map<string, struct<horizons: map<string, {horizon}>>>>>>"
 
 
+def results_folder(spark: SparkSession, data_dir: str) -> Folder:
+    """The experiment_runs table or, failing that, the JSON results in the folder of an experiment run."""
+    folder = Folder(spark, str(data_dir))
+    table = table_folder(folder, "experiment_runs")
+    return table if table.exists() else (folder / "results").as_json()
+
+
 def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(run_id, results_json) from an experiment_runs table or, failing that, from the folder of an experiment run.
+    """(run_id, results_json) from the results_folder.
 
     A folder can hold several experiments of one run, so its rows also have `pos`, the experiment's place in the run.
     """
-    folder = Folder(spark, str(data_dir))
-    if table_folder(folder, "experiment_runs").exists():
+    source = results_folder(spark, data_dir)
+    if source.file_format == "parquet":
         runs = read_table(spark, data_dir, "experiment_runs")
         return spread_scan(runs.where("results_json IS NOT NULL").select("run_id", "results_json"), "run_id")
-    documents = spark.read.text((folder / "results").path)
+    documents = spark.read.text(source.path)
     return documents.selectExpr("inline(array(from_json(value, 'run_id bigint, pos int')))", "value AS results_json")
 
 
