@@ -1,19 +1,19 @@
 """Station files: semicolon-separated daily values under a header that differs from file to file.
 
-Spark's CSV reader needs one schema per scan. Here each file's header is mapped by expressions on its own row,
-so any mix of headers loads in one pass.
+Spark's CSV reader needs one schema per scan, and skips blank lines, so it cannot tell a line's number. Here each
+header is mapped by expressions, once per file or split, so any mix of headers loads in one pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeloom.functions.dates import dotted_date
 from gaugeloom.functions.text import trimmed
-from gaugeloom.operators.keyed import distribute, evaluate_once
-from gaugeloom.sources.landed import DELIVERY, path_part
+from gaugeloom.operators.keyed import broadcast_if_few, distribute, evaluate_once, union_all
+from gaugeloom.sources.landed import DELIVERY, SPLIT, path_part, read_splits
 
 # The word that marks each value's column in a heading, and the archives that record the value.
 HEADINGS = {
@@ -91,11 +91,23 @@ def parse_station_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 
     `problem` is null on the rows that can be loaded. The files' `keep` columns are passed on to their lines.
     """
+    return _parsed(_lines(map_headers(files)), keep)
+
+
+def parse_station_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The same rows for the station files of a folder tree, where several tasks read a large file."""
+    splits, lines = read_splits(spark, root, "station_csv", "*.csv")
+    mapped = map_headers(splits.withColumnRenamed("first_line", "file_text")).drop("file_text")
+    usable = lines.join(broadcast_if_few(mapped.where("rejection IS NULL"), splits.count()), SPLIT)
+    rejected = mapped.where("rejection IS NOT NULL AND first_byte = 0")
+    return _parsed(union_all([usable.selectExpr("*", "int(row_no + shift) AS place"), rejected]))
+
+
+def _parsed(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     texts = ", ".join(f"{_cell_text(f'{name}_at')} AS {name}" for name in VALUES)
     unreadable = " OR ".join(f"(cell.{name} != '' AND cell.{name} NOT RLIKE r'{_NUMBER}')" for name in VALUES)
     return (
-        _lines(map_headers(files))
-        .where("place IS DISTINCT FROM 0")
+        lines.where("place IS DISTINCT FROM 0")
         .selectExpr("*", f"{_cells('line')} AS cells")
         .transform(evaluate_once, "cell", f"struct({dotted_date(_cell_text('0'))} AS measured_on, {texts})")
         .where("rejection IS NOT NULL OR concat(cell.flow, cell.altitude, cell.level) != ''")

@@ -4,7 +4,9 @@ import pytest
 
 from gaugeloom.domain import MEASURES
 from gaugeloom.plans import loading
-from gaugeloom.sources.station_csv import parse_station_files
+from gaugeloom.session import changed_settings
+from gaugeloom.sources.landed import read_tree
+from gaugeloom.sources.station_csv import parse_station_files, parse_station_tree
 from tests.odd_tables import NOW, landed_files
 from tests.support import assert_same, rows, write_tables
 
@@ -40,6 +42,21 @@ def test_a_large_file_is_parsed_by_several_tasks_and_keeps_its_line_numbers(spar
     assert rows(summary) == [(100_000, 100_000, True)]
 
 
+def test_several_tasks_read_a_large_file_of_a_tree_and_give_the_rows_of_reading_it_whole(spark, tmp_path):
+    # Made-up lines: sound, blank, quoted, unreadable, and one with a carriage return inside.
+    lines = ["1.1.2010;{};2", "", '2.1.2010; "{}" ;š', "31.2.2010;{}", "3.1.2010;\r{}", "", " "]
+    body = "".join(lines[n % 7].format(n) + ("\r\n" if n % 2 else "\n") for n in range(30_000))
+    large = "\N{BYTE ORDER MARK}Datum;NIVO;opomba\r\n" + body
+    for path, text in [(path, text) for _, path, _, text in landed_files()] + [("water/raw/ground/a b+c/5.csv", large)]:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes((text or "").encode())
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "30k", "spark.sql.files.openCostInBytes": "0"}):
+        split = parse_station_tree(spark, str(tmp_path)).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert split.query("station_id == 5")["task"].nunique() > 10
+    whole = parse_station_files(read_tree(spark, str(tmp_path)).where("kind = 'station_csv'"))
+    assert_same(split.drop(columns="task"), whole)
+
+
 def test_a_file_delivered_again_between_runs_replaces_its_rows(spark, tmp_path, out):
     files = [("station_csv", "water/raw/ground/1/5.csv", NOW, f"Datum;nivo\n1.1.2010;{value}") for value in (1, 2)]
     loading.load_measurement_files(spark, write_tables(tmp_path / "before", landed_files=files[:1]), out=out)
