@@ -47,6 +47,13 @@ def contiguous_folds(n_days: str, n_splits: str) -> str:
     return f"transform(filter(sequence(0, {n_splits}), split -> split > 0 AND {n_splits} > 1), split -> {fold})"
 
 
+def block_of_day(day_no: str, n_days: str, n_blocks: int) -> str:
+    """SQL for a day's block from 0, among consecutive blocks of which the first (n_days mod n_blocks) are longer."""
+    size, n_longer = f"({n_days} DIV {n_blocks})", f"({n_days} % {n_blocks})"
+    in_longer = f"{day_no} < {n_longer} * ({size} + 1)"
+    return f"int(if({in_longer}, {day_no} DIV ({size} + 1), ({day_no} - {n_longer}) DIV {size}))"
+
+
 def usable_folds(splits: str, max_used: str) -> str:
     """SQL for the splits that have test and training days, if at most `max_used` other days are used."""
     n_others = f"least(split.used_end - split.test_end + split.test_start, {max_used})"

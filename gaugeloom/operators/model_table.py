@@ -59,11 +59,8 @@ def model_rows(
     Only days with all of these are kept, and only stations with `min_days` of them. A station's last days are
     its test rows. The result is partitioned by station.
     """
-    measures = list(dict.fromkeys(feature.base for feature in chosen if feature.base not in LEVEL_SERIES))
-    packed = station_series(store, scope, measures).where(f"n_changes >= {int(min_days)}")
-    bases = list(dict.fromkeys(["level_diff", *(feature.base for feature in chosen)]))
-    daily = by_day(with_edges(distribute(packed, "station_id")), bases, keep=["archive", "edges"])
-    usable = features.with_features(daily, chosen).dropna(subset=["level_diff", *(feature.name for feature in chosen)])
+    packed = _needed_series(store, scope, chosen).where(f"n_changes >= {int(min_days)}")
+    usable = _featured_days(with_edges(distribute(packed, "station_id")), chosen, "edges").dropna(subset="level_diff")
     rows = (
         folds.numbered_days(usable)
         .where(f"n_days >= {int(min_days)}")
@@ -80,24 +77,46 @@ def model_rows(
     return features.unit_scaled_features(rows, len(chosen)) if scaled else rows
 
 
+def forecast_rows(store: Store, scope: Scope, chosen: Sequence[Feature] = HAND_PICKED) -> DataFrame:
+    """Every station day that has all features, each in its own column, with archive, level_diff and `fold`.
+
+    A station's training rows in model_rows are cut into three consecutive folds from 0, the longer ones first. On all
+    other days the fold is null, and level_diff may be.
+    """
+    days = _featured_days(distribute(_needed_series(store, scope, chosen), "station_id"), chosen)
+    up_to = "PARTITION BY station_id ORDER BY measured_on ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    so_far, in_all = (f"count(level_diff) OVER ({up_to} {end})" for end in ("CURRENT ROW", "UNBOUNDED FOLLOWING"))
+    n_train = f"if(n_days < {DAYS_PER_YEAR}, 0, n_days - {folds.holdout_size('n_days', TEST_SHARE)})"
+    fold = folds.block_of_day("day_no", "n_train", N_SEARCH_BLOCKS)
+    return (
+        days.selectExpr("*", f"{so_far} - 1 AS day_no", f"{in_all} AS n_days")
+        .selectExpr("*", f"{n_train} AS n_train")
+        .selectExpr(*days.columns, f"if(level_diff IS NOT NULL AND day_no < n_train, {fold}, NULL) AS fold")
+    )
+
+
+def _needed_series(store: Store, scope: Scope, chosen: Sequence[Feature]) -> DataFrame:
+    measures = dict.fromkeys(feature.base for feature in chosen if feature.base not in LEVEL_SERIES)
+    return station_series(store, scope, list(measures))
+
+
+def _featured_days(packed: DataFrame, chosen: Sequence[Feature], *keep: str) -> DataFrame:
+    bases = list(dict.fromkeys(["level_diff", *(feature.base for feature in chosen)]))
+    daily = by_day(packed, bases, keep=["archive", *keep])
+    return features.with_features(daily, chosen).dropna(subset=[feature.name for feature in chosen])
+
+
 def with_target(rows: DataFrame, ml_type: str) -> DataFrame:
     """Model rows reduced to what a learner reads, with the value to predict as `actual`."""
     target = {"reg": "level_diff", "cls": "label"}[ml_type]
     return rows.selectExpr("station_id", "measured_on", "features", f"{target} AS actual", "is_test")
 
 
-def packed_days(days: DataFrame) -> DataFrame:
-    """One row per station: its training features end to end in `x`, their targets in `y`, and its `tests` days."""
-    packed = days.groupBy("station_id").agg(
-        F.expr("sort_array(collect_list(struct(measured_on, is_test, actual, features))) AS days")
-    )
-    split = packed.selectExpr("*", "filter(days, day -> NOT day.is_test) AS training")
-    return split.selectExpr(
-        "station_id",
-        "flatten(training.features) AS x",
-        "CAST(training.actual AS array<double>) AS y",
-        "filter(days, day -> day.is_test) AS tests",
-    )
+def _packed_days(days: DataFrame) -> DataFrame:
+    """One row per station: its features end to end in `x`, and their targets in `y`."""
+    in_order = F.expr("sort_array(collect_list(struct(measured_on, actual, features))) AS days")
+    packed = days.groupBy("station_id").agg(in_order)
+    return packed.selectExpr("station_id", "flatten(days.features) AS x", "CAST(days.actual AS array<double>) AS y")
 
 
 def holdout_fits(rows: DataFrame, method: Method, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -128,21 +147,24 @@ def block_scores(
     y: np.ndarray,
     n_blocks: int,
     scoring: str | None = None,
+    only_block: int | None = None,
 ) -> np.ndarray:
     """Per candidate and consecutive block, the score of predicting that block from the others.
 
-    `scoring` names the score, by default r2 or accuracy.
+    `scoring` names the score, by default r2 or accuracy. With `only_block` there is just that block's column.
     """
     score = SCORES[scoring or ("accuracy" if make().classify else "r2")]
-    scores = np.zeros((len(candidates), n_blocks))
-    for numbers in _families(make, candidates):
-        for block_no, block in enumerate(consecutive_blocks(len(y), n_blocks)):
+    blocks = consecutive_blocks(len(y), n_blocks)
+    blocks = blocks if only_block is None else [blocks[only_block]]
+    scores = np.zeros((len(candidates), len(blocks)))
+    for numbers in fit_families(make, candidates):
+        for block_no, block in enumerate(blocks):
             answers = _predict_block(make, [candidates[number] for number in numbers], x, y, block)
             scores[numbers, block_no] = [score(y[block], predicted) for predicted in answers]
     return scores
 
 
-def _families(make: Callable[..., Estimator], candidates: Sequence[Settings]) -> list[list[int]]:
+def fit_families(make: Callable[..., Estimator], candidates: Sequence[Settings]) -> list[list[int]]:
     """The numbers of candidates that differ only in nested settings, such as the number of trees, and share a fit."""
     families: dict[str, list[int]] = {}
     for number, candidate in enumerate(candidates):
@@ -184,8 +206,8 @@ def grid_search(rows: DataFrame, method: Method, n_candidates: int | None, seed:
         }
 
     fits = (
-        packed_days(with_target(rows, method.ml_type).where("NOT is_test"))
-        .select("station_id", "x", "y", F.explode(F.lit(_families(make, candidates))).alias("numbers"))
+        _packed_days(with_target(rows, method.ml_type).where("NOT is_test"))
+        .select("station_id", "x", "y", F.explode(F.lit(fit_families(make, candidates))).alias("numbers"))
         .selectExpr("*", f"explode(sequence(0, {N_SEARCH_BLOCKS - 1})) AS block")
     )
     schema = "candidate_no int, settings string, actual array<double>, predicted array<double>"

@@ -1,111 +1,106 @@
-"""Tree ensembles as tables: one row per station and tree, holding its nodes in parallel arrays.
+"""Tree ensembles as tables: one row per station and tree, with its answers, its gains and optionally its nodes.
 
-Spark fans stations out to trees and draws the resamples. Python only grows the trees. Walking them, combining their
-answers and adding up feature importances are expressions and aggregates over that table.
+Spark draws the resamples, combines the trees' answers and adds up the feature importances. A station's days reach
+Python once, with the draws of all its trees, and each tree is walked where it was grown, so no node is ever shuffled.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import replace
-from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.estimators.trees import Boosting, Forest, Tree
-from gaugeloom.functions.arrays import let
+from gaugeloom.functions.arrays import let, total
 from gaugeloom.functions.bins import N_CLASSES, rounded
-from gaugeloom.operators.blocks import Block, per_row
+from gaugeloom.functions.draws import poisson
+from gaugeloom.operators.blocks import Block, per_group
+from gaugeloom.operators.keyed import rank_within
 
-_TREE = """tree int, base double, weight double, depth int, feature array<int>, threshold array<double>,
-           children array<int>, gain array<double>, value array<double>"""
-# A day descends this many levels between checks of whether it has reached a leaf.
-_STRIDE = 3
-# A uniform draw has this many bits, so the Poisson distribution function reaches 1 within the listed counts.
-_DRAW_BITS = 32
-_POISSON_STEPS = [round(2**_DRAW_BITS * p) for p in accumulate(1 / math.e / math.factorial(n) for n in range(13))]
+# Node i has the children 2i and 2i + 1 in `children`, and one `value` or, for labels, the shares of all classes.
+NODES = """depth int, feature array<int>, threshold array<double>, children array<int>, gain array<double>,
+           value array<double>"""
 
 
-def grow_trees(stations: DataFrame, model: Forest | Boosting) -> DataFrame:
-    """The tree table for packed stations; see model_table.packed_days.
+def grow_trees(days: DataFrame, model: Forest | Boosting, with_nodes: bool = False) -> DataFrame:
+    """The tree table for model rows with a target; see model_table.with_target.
 
-    A station's answer is the sum of `base + weight * value` at the leaves that a day reaches. Node i has the children
-    2i and 2i + 1 in `children`, and one `value` or, for labels, the shares of all classes.
+    A station's prediction is the sum of its trees' `answers`: base + weight * value at the leaf that a test day
+    reaches. `gains` has a tree's gain by feature. Tree 0 also carries the test days and the target's `bounds`.
     """
-    if isinstance(model, Boosting):
-
-        def boost(row: Block) -> list[dict]:
-            fitted = replace(model).fit(row["x"].reshape(len(row["y"]), -1), row["y"])
-            return [
-                _tree_row(tree) | {"tree": number, "base": 0.0 if number else fitted.mean, "weight": weight}
-                for number, (tree, weight) in enumerate(zip(fitted.trees, fitted.tree_weights()))
-            ]
-
-        return per_row(stations.select("station_id", "x", "y"), ["station_id"], boost, _TREE)
-
-    def grow(row: Block) -> list[dict]:
-        days = np.arange(len(row["y"])).repeat(row["draws"].astype(int))
-        fitted = replace(model, n_trees=1, bootstrap=False, seed=row["seed"])
-        (tree,) = fitted.fit(row["x"].reshape(len(row["y"]), -1)[days], row["y"][days]).trees
-        if model.classify:
-            tree = tree._replace(value=tree.value @ np.eye(N_CLASSES)[fitted.labels.astype(int)])
-        return [_tree_row(tree) | {"tree": row["member"], "base": 0.0, "weight": 1 / model.n_trees}]
-
-    draw = _poisson("xxhash64(seed, day_no)") if model.bootstrap else "1D"
-    members = (
-        stations.selectExpr("station_id", "x", "y", f"explode(sequence(0, {int(model.n_trees) - 1})) AS member")
-        .selectExpr("*", f"shiftrightunsigned(xxhash64({int(model.seed)}L, member), 1) AS seed")
-        .selectExpr("*", f"transform(y, (target, day_no) -> {draw}) AS draws")
-    )
-    return per_row(members, ["station_id"], grow, _TREE)
-
 
-def predictions(stations: DataFrame, trees: DataFrame, model: Forest | Boosting) -> DataFrame:
+    def grow(station: Block) -> list[dict]:
+        x, y, is_test = station["features"], station["actual"], station["is_test"]
+        rows = []
+        for number, (tree, base, weight) in enumerate(_trees(station, model)):
+            answers = base + weight * tree.values_at(x[is_test]).ravel()
+            row = {"tree": number, "answers": answers, "gains": np.bincount(tree.feature, tree.gain, x.shape[1])}
+            rows.append(row | {"base": base, "weight": weight} | node_arrays(tree))
+        bounds = np.array([y[~is_test].min(), y[~is_test].max()], float)
+        rows[0] |= {"days": station["measured_on"][is_test].tolist(), "actual": y[is_test], "bounds": bounds}
+        return rows
+
+    if isinstance(model, Forest):
+        seed = f"shiftrightunsigned(xxhash64({int(model.seed)}L, {{}}), 1)"
+        seeds = f"array({', '.join(map(seed.format, range(model.n_trees)))}) AS seeds"
+        draw = poisson("xxhash64(seed, day_no)") if model.bootstrap else "1"
+        days = days.selectExpr("*", seeds, f"{rank_within(['station_id'], 'measured_on')} - 1 AS day_no")
+        days = days.withColumn("draws", F.expr(f"transform(seeds, seed -> {draw})"))
+    values = "array<int>" if model.classify else "array<double>"
+    schema = f"tree int, answers array<double>, gains array<double>, days array<date>, actual {values}"
+    schema += ", bounds array<double>" + (f", base double, weight double, {NODES}" if with_nodes else "")
+    return per_group(days, ["station_id"], ["measured_on"], grow, schema)
+
+
+def predictions(trees: DataFrame, model: Forest | Boosting) -> DataFrame:
     """One row per test day, with the ensemble's value or the label of highest mean share; ties go to the smaller."""
-    width = N_CLASSES if model.classify else 1
-    descend = "(node, step) -> children[2 * node + int(day.features[feature[node]] > threshold[node])]"
-    stride = f"(at, turn) -> if(children[2 * at] = at, at, aggregate(sequence(1, {_STRIDE}), at, {descend}))"
-    leaf = f"aggregate(array_repeat(0, int(ceil(depth / {_STRIDE}))), 0, {stride})"
-    at_leaves = f"flatten(transform(tests, day -> slice(value, {leaf} * {width} + 1, {width})))"
-    answers = trees.join(stations.select("station_id", "tests").hint("merge"), "station_id").selectExpr(
-        "station_id", f"struct(tree, transform({at_leaves}, found -> base + weight * found) AS terms) AS answer"
-    )
-    # Adding the trees in their own order, not as they arrive, makes reruns agree to the last bit.
-    add_up = "aggregate(slice(terms, 2, size(terms)), terms[0], (sums, more) -> zip_with(sums, more, (a, b) -> a + b))"
-    totals = answers.groupBy("station_id").agg(F.expr("sort_array(collect_list(answer)).terms AS terms"))
-    totals = totals.selectExpr("station_id", f"{add_up} AS totals")
-
     if model.classify:
-        shares = f"transform(slice(totals, day_no * {width} + 1, {width}), share -> {rounded('share', 12)})"
+        shares = f"transform(slice(answers, day_no * {N_CLASSES} + 1, {N_CLASSES}), share -> {rounded('share', 12)})"
         predicted = let("shares", shares, "int(array_position(shares, array_max(shares))) - 1")
+    elif isinstance(model, Forest):
+        predicted = "least(greatest(answers[day_no], bounds[0]), bounds[1])"
     else:
-        predicted = "totals[day_no]" if isinstance(model, Boosting) else "least(greatest(totals[day_no], low), high)"
-    ranges = stations.selectExpr("station_id", "tests", "array_min(y) AS low", "array_max(y) AS high")
-    day = f"struct(day.measured_on AS measured_on, day.actual AS actual, {predicted} AS predicted)"
-    return totals.join(ranges.hint("merge"), "station_id").selectExpr(
-        "station_id", f"inline(transform(tests, (day, day_no) -> {day}))"
-    )
+        predicted = "answers[day_no]"
+    carried = (F.min_by(name, "tree").alias(name) for name in ("days", "actual", "bounds"))
+    stations = trees.groupBy("station_id").agg(_summed("answers"), *carried)
+    row = f"struct(day AS measured_on, actual[day_no] AS actual, {predicted} AS predicted)"
+    return stations.selectExpr("station_id", f"inline(transform(days, (day, day_no) -> {row}))")
 
 
 def importances(trees: DataFrame, feature_names: list[str]) -> DataFrame:
     """Each feature's share of the gain of all splits at a station, or 0 if its trees never split."""
-    splits = trees.selectExpr("station_id", "inline(arrays_zip(feature, gain))")
-    sums = (F.sum(F.expr(f"if(feature = {number}, gain, 0)")) for number in range(len(feature_names)))
-    return (
-        splits.groupBy("station_id")
-        .agg(F.array(*sums).alias("gains"), F.sum("gain").alias("total"))
-        .select("station_id", "total", F.explode(F.map_from_arrays(F.lit(feature_names), "gains")))
-        .selectExpr("station_id", "key AS feature", "coalesce(try_divide(value, total), 0D) AS importance")
-    )
+    shares = F.expr(f"transform(gains, gain -> coalesce(try_divide(gain, {total('gains')}), 0D))")
+    by_feature = F.explode(F.map_from_arrays(F.lit(feature_names), shares)).alias("feature", "importance")
+    return trees.groupBy("station_id").agg(_summed("gains")).select("station_id", by_feature)
 
 
-def _tree_row(tree: Tree) -> dict:
+def node_arrays(tree: Tree) -> dict:
+    """The columns of NODES."""
     return tree._asdict() | {"children": tree.children.ravel(), "value": tree.value.ravel()}
 
 
-def _poisson(hashed: str) -> str:
-    """SQL for a Poisson draw with mean 1 from a 64-bit hash: how often a resample takes a row."""
-    cases = " ".join(f"WHEN uniform < {step} THEN {count}D" for count, step in enumerate(_POISSON_STEPS))
-    return let("uniform", f"shiftrightunsigned({hashed}, {64 - _DRAW_BITS})", f"CASE {cases} END")
+def _trees(station: Block, model: Forest | Boosting) -> Iterator[tuple[Tree, float, float]]:
+    """Each tree of a station with its base and weight."""
+    training = np.flatnonzero(~station["is_test"])
+    x, y = station["features"], station["actual"].astype(float)
+    if isinstance(model, Boosting):
+        fitted = replace(model).fit(x[training], y[training])
+        for number, (tree, weight) in enumerate(zip(fitted.trees, fitted.tree_weights())):
+            yield tree, 0.0 if number else fitted.mean, weight
+        return
+    for seed, draws in zip(station["seeds"][0].tolist(), station["draws"][training].T):
+        drawn = training.repeat(draws)
+        fitted = replace(model, n_trees=1, bootstrap=False, seed=seed).fit(x[drawn], y[drawn])
+        (tree,) = fitted.trees
+        if model.classify:
+            tree = tree._replace(value=tree.value @ np.eye(N_CLASSES)[fitted.labels.astype(int)])
+        yield tree, 0.0, 1 / model.n_trees
+
+
+def _summed(arrays: str) -> Column:
+    """The sum of the trees' arrays. Adding them in their own order makes reruns agree to the last bit."""
+    add_up = "aggregate(slice(terms, 2, size(terms)), terms[0], (sums, more) -> zip_with(sums, more, (a, b) -> a + b))"
+    return F.expr(let("terms", f"sort_array(collect_list(struct(tree, {arrays}))).{arrays}", add_up)).alias(arrays)

@@ -6,6 +6,7 @@ day with `actual` and `predicted`. `options` are those of predict_holdout: scope
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,9 @@ from gaugeloom.estimators.kernel_machines import KernelMachine
 from gaugeloom.estimators.methods import Grid, Method
 from gaugeloom.estimators.neural import NeuralNetwork
 from gaugeloom.estimators.trees import TreeModel
-from gaugeloom.operators import basis_models, model_table, naive_bayes, similar_days, tree_models
+from gaugeloom.operators import basis_models, model_table, naive_bayes, radius_join, similar_days, tree_models
 from gaugeloom.operators.model_table import HAND_PICKED, model_rows
-from gaugeloom.session import checkpoint, output_folder
+from gaugeloom.session import checkpoint, claimed_folder
 from gaugeloom.sources.tables import Store
 
 _FEATURE_NAMES = [feature.name for feature in HAND_PICKED]
@@ -37,21 +38,23 @@ def predict_holdout(
     """Predict each station's test days with any registered method.
 
     Given `out`, it also writes the `models`: trees, kernel machines or network units, or else the fitted predictions.
-    For trees it adds each station's `feature_importances`.
+    For trees it adds each station's `feature_importances`, which ensembles write in any case.
     """
-    chosen = Method(method, ml_type, settings)
-    model, folder = chosen.factory(seed)(), out and output_folder(spark, out, method)
-    rows = model_rows(Store(spark, data_dir), scope, scaled=chosen.scaled)
+    store, chosen = Store(spark, data_dir), Method(method, ml_type, settings)
+    model = chosen.factory(seed)()
+    folder = claimed_folder(spark, out, "models", store.folders, method=method, **asdict(model), **asdict(scope))
+    rows = model_rows(store, scope, scaled=chosen.scaled)
     days = model_table.with_target(rows, ml_type)
 
-    def saved(table: DataFrame, name: str = "models") -> DataFrame:
-        return (folder / name).write_once(table) if folder else table
+    def saved(table: DataFrame) -> DataFrame:
+        return (folder / "models").write_once(table) if out else table
 
     if isinstance(model, TreeModel):
-        stations = checkpoint(model_table.packed_days(days))
-        trees = saved(tree_models.grow_trees(stations, model))
-        saved(tree_models.importances(trees, _FEATURE_NAMES), "feature_importances")
-        return tree_models.predictions(stations, trees, model)
+        trees = tree_models.grow_trees(days, model, with_nodes=bool(out))
+        if out or model.n_trees > 1:
+            trees = saved(trees) if out else checkpoint(trees)
+            (folder / "feature_importances").write_once(tree_models.importances(trees, _FEATURE_NAMES))
+        return tree_models.predictions(trees, model)
     if isinstance(model, KernelMachine) and model.gamma == "auto":
         days = basis_models.with_kernel_features(days, len(HAND_PICKED))
         return basis_models.machine_predictions(days, saved(basis_models.fit_machines(days, model)), model.classify)
@@ -85,15 +88,14 @@ def extra_tree_regression(spark: SparkSession, data_dir: str, **options: Any) ->
     return predict_holdout(spark, data_dir, method="extra_tree", **options)
 
 
-def forest_regression(spark: SparkSession, data_dir: str, *, out: str | None = None, **options: Any) -> DataFrame:
+def forest_regression(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Predict each station's daily level change with a random forest, and write its feature importances."""
-    return predict_holdout(spark, data_dir, method="forest", out=output_folder(spark, out, "forest").path, **options)
+    return predict_holdout(spark, data_dir, method="forest", **options)
 
 
-def boosting_regression(spark: SparkSession, data_dir: str, *, out: str | None = None, **options: Any) -> DataFrame:
+def boosting_regression(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Predict each station's daily level change with gradient-boosted trees, and write their feature importances."""
-    folder = output_folder(spark, out, "boosting")
-    return predict_holdout(spark, data_dir, method="boosting", out=folder.path, **options)
+    return predict_holdout(spark, data_dir, method="boosting", **options)
 
 
 def svr_regression(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
@@ -126,10 +128,9 @@ def extra_tree_classification(spark: SparkSession, data_dir: str, **options: Any
     return predict_holdout(spark, data_dir, method="extra_tree", ml_type="cls", **options)
 
 
-def forest_classification(spark: SparkSession, data_dir: str, *, out: str | None = None, **options: Any) -> DataFrame:
+def forest_classification(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Predict each station's class of daily level change with a random forest, and write its feature importances."""
-    folder = output_folder(spark, out, "forest")
-    return predict_holdout(spark, data_dir, method="forest", ml_type="cls", out=folder.path, **options)
+    return predict_holdout(spark, data_dir, method="forest", ml_type="cls", **options)
 
 
 def svc_classification(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
@@ -167,7 +168,7 @@ def feature_importances(
     if not isinstance(model, TreeModel):
         raise ValueError(f"{method} is not a tree model")
     days = model_table.with_target(model_rows(Store(spark, data_dir), scope), ml_type)
-    return tree_models.importances(tree_models.grow_trees(model_table.packed_days(days), model), _FEATURE_NAMES)
+    return tree_models.importances(tree_models.grow_trees(days, model), _FEATURE_NAMES)
 
 
 def grid_search(
@@ -211,3 +212,18 @@ def approx_nearest_days(
     `cell_size`, `crowding` and `n_visited` trade time for accuracy; see operators.similar_days.across_stations.
     """
     return similar_days.across_stations(model_rows(Store(spark, data_dir), scope, scaled=True), k, **cells)
+
+
+def count_analogue_days(
+    spark: SparkSession, data_dir: str, *, radius: float = 0.05, scope: Scope = STUDY, **search: Any
+) -> DataFrame:
+    """Show how common or unprecedented each station day is, by its number of analogues in the whole archive.
+
+    An analogue is a day whose scaled features lie within `radius`. The nearest one found is named too. `recall`, `seed`
+    and `cell_size` steer the search, which misses a few analogues and invents none; see operators.radius_join.
+    """
+    days = model_rows(Store(spark, data_dir), scope, scaled=True)
+    points = days.selectExpr("struct(station_id, measured_on) AS id", "archive AS pool", "features")
+    return radius_join.count_links(points, len(HAND_PICKED), radius, **search).selectExpr(
+        "id.*", "n_links", "neighbor.station_id AS neighbor_station", "neighbor.measured_on AS neighbor_day", "distance"
+    )

@@ -76,6 +76,16 @@ def test_a_model_depends_on_its_own_station_only_and_reports_importances(spark,
     assert dict(result("feature_importances", odd_dir).query(f"station_id == {RIVER}").iloc[:, 1:].values) == shares
 
 
+def test_a_folder_of_models_serves_a_rerun_but_no_other_settings_or_tables(spark, odd_dir, tiny_dir, out):
+    options = {"scope": Scope(stations=[RIVER]), "out": out}
+    assert_same(*(models.tree_regression(spark, odd_dir, max_depth=1, **options) for _ in range(2)))
+    assert rows(spark.read.parquet(f"{out}/models").selectExpr("depth", "size(threshold)")) == [(1, 3)]
+    with pytest.raises(ValueError, match="differ in max_depth"):
+        models.tree_regression(spark, odd_dir, max_depth=7, **options)
+    with pytest.raises(ValueError, match="differ in input files"):
+        models.tree_regression(spark, tiny_dir, max_depth=1, **options)
+
+
 @pytest.mark.parametrize(
     "name, method",
     [
