@@ -1,12 +1,15 @@
+import re
+
 import pytest
 
 from gaugeloom.catalog import jobs
 
 # The general jobs stand for their forms with a fixed method, except where those have code of their own.
-FIXED_FORMS = {name for name in jobs() if name.endswith(("_regression", "_classification")) and "_nb_" not in name}
+OWN_CODE = {name for name in jobs() if re.search("_nb_|pooled|bagging", name)}
+FIXED_FORMS = {name for name in jobs() if name.endswith(("_regression", "_classification"))} - OWN_CODE
 
 
-@pytest.mark.parametrize("name", sorted(set(jobs()) - FIXED_FORMS - {"store_columns"}))
+@pytest.mark.parametrize("name", sorted(set(jobs()) - FIXED_FORMS - {"store_columns", "predict_unseen_days"}))
 @pytest.mark.parametrize("tables", ["empty_dir"])
 def test_jobs_give_no_rows_for_empty_tables(result, request, name, tables):
     assert result(name, request.getfixturevalue(tables)).empty

@@ -1,8 +1,6 @@
 """Properties of the physical plans that decide whether a job survives large and skewed tables."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,13 +9,7 @@ from gaugeloom import Scope
 from gaugeloom.catalog import jobs
 from gaugeloom.operators import keyed, merging, series
 from gaugeloom.sources.tables import Store
-from tests.support import day, midnight, rows, write_tables
-
-
-def plan_of(frame):
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+from tests.support import day, midnight, plan_of, rows, write_tables
 
 
 def operators(frame):
@@ -25,13 +17,6 @@ def operators(frame):
     return re.findall(r"(\w+)[\w ]* \(\d+\)$", plan_of(frame).split("\n\n")[0], re.MULTILINE)
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -48,6 +33,7 @@ def nothing_is_small(spark):
         "tree_regression",
         "svc_classification",
         "gaussian_nb_classification",
+        "pooled_archive_regression",
         "plan_experiment_tasks",
     ],
 )
