@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
-from functools import partial
-from typing import Any, NamedTuple
+from functools import cache, partial
+from typing import Any, Literal, NamedTuple, get_args, get_origin, get_type_hints
 
 import numpy as np
 
@@ -83,13 +84,9 @@ REGISTRY: dict[str, dict[str, Entry]] = {
 _QUICK_METHODS = {"linear", "pls", "knn", "logistic", "gaussian_nb", "multinomial_nb"}
 # Numeric settings must be above zero, except that these may also be zero.
 _MAY_BE_ZERO = {"seed", "nb_threshold", "tie_threshold", "epsilon", "penalty", "patience"}
-# The words that settings with a choice of words accept.
-_WORDS = {
-    "splitter": ("best", "random"),
-    "max_features": ("sqrt",),
-    "gamma": ("auto",),
-    "leaf_prediction": ("perceptron", "mean", "mc", "nb", "nba"),
-}
+_UPPER_BOUNDS = {"split_confidence": 1}
+# What the leaves of an incremental tree can predict with.
+_LEAF_RULES = {"reg": (None, "perceptron", "mean"), "cls": (None, "mc", "nb", "nba")}
 
 
 @dataclass(frozen=True)
@@ -109,16 +106,22 @@ class Method:
         for option in ("grid", "scaled"):
             if getattr(self, option) is None:
                 object.__setattr__(self, option, getattr(entry, option))
-        known = {setting.name for setting in fields(entry.make.func)} - {"classify"}
-        unknown = sorted({*self.params, *self.grid} - known)
-        if unknown:
-            raise ValueError(f"{self.name} has no settings {unknown}; it has {sorted(known)}")
+        kinds = _setting_kinds(entry.make.func)
+        if unknown := sorted({*self.params, *self.grid} - set(kinds)):
+            raise ValueError(f"{self.name} has no settings {unknown}; it has {sorted(kinds)}")
+        for name, values in self.grid.items():
+            if isinstance(values, str) or not isinstance(values, Sequence) or not values:
+                raise ValueError(f"the grid of {self.name} needs a list of values for {name}, not {values!r}")
         tried = [(name, value) for name, values in self.grid.items() for value in values]
         for name, value in [*self.params.items(), *tried]:
-            is_too_small = type(value) in (int, float) and not (value > 0 or value == 0 and name in _MAY_BE_ZERO)
-            if is_too_small or isinstance(value, str) and value not in _WORDS.get(name, [value]):
+            if not (_is_of_kind(value, kinds[name]) and self._is_in_range(name, value)):
                 raise ValueError(f"{name} of {self.name} cannot be {value!r}")
 
+    def _is_in_range(self, name: str, value: Any) -> bool:
+        if type(value) in (int, float):
+            return 0 < value < _UPPER_BOUNDS.get(name, math.inf) or value == 0 and name in _MAY_BE_ZERO
+        return name != "leaf_prediction" or value in _LEAF_RULES[self.ml_type]
+
     @property
     def is_costly(self) -> bool:
         """Whether one fit takes long enough to be worth a task of its own."""
@@ -136,6 +139,22 @@ class Method:
         return [combinations[place] for place in sorted(drawn)]
 
 
+@cache
+def _setting_kinds(estimator: type[Estimator]) -> dict[str, Any]:
+    """The declared type of each setting that a user may give."""
+    hints = get_type_hints(estimator)
+    return {setting.name: hints[setting.name] for setting in fields(estimator) if setting.name != "classify"}
+
+
+def _is_of_kind(value: Any, kind: Any) -> bool:
+    """Whether a value has a declared type. A whole number passes for a float, but a truth value for no number."""
+    if get_origin(kind) is Literal:
+        return value in get_args(kind)
+    if alternatives := get_args(kind):
+        return any(_is_of_kind(value, alternative) for alternative in alternatives)
+    return type(value) is kind or kind is float and type(value) is int
+
+
 def method_label(name: str, occurrence: int) -> str:
     """What a method is called in results: its name, or from its second listing on with a number, as in knn#2."""
     return name if occurrence == 1 else f"{name}#{occurrence}"

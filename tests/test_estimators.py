@@ -182,3 +182,24 @@ def test_random_candidates_are_distinct_and_repeatable():
     drawn = Method("boosting").candidates(10, seed=42)
     assert len({tuple(candidate.items()) for candidate in drawn}) == 10
     assert drawn == Method("boosting").candidates(10, seed=42) != Method("boosting").candidates(10, seed=43)
+
+
+@pytest.mark.parametrize(
+    "name, ml_type, setting, value",
+    [
+        ("knn", "reg", "n_neighbors", "five"),
+        ("knn", "reg", "n_neighbors", True),
+        ("knn", "cls", "n_neighbors", None),
+        ("tree", "reg", "max_depth", 2.5),
+        ("tree", "reg", "splitter", 1),
+        ("svr", "reg", "cost", float("inf")),
+        ("hoeffding", "reg", "no_preprune", "no"),
+        ("hoeffding", "reg", "leaf_prediction", "nb"),
+        ("hoeffding", "cls", "leaf_prediction", "perceptron"),
+        ("adaptive", "cls", "split_confidence", 1),
+    ],
+)
+def test_values_of_the_wrong_kind_are_refused_as_settings_and_in_grids(name, ml_type, setting, value):
+    for given in ({"params": {setting: value}}, {"grid": {setting: [value]}}, {"grid": {setting: value}}):
+        with pytest.raises(ValueError, match=setting):
+            Method(name, ml_type, **given)

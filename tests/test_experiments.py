@@ -7,8 +7,9 @@ import pytest
 
 from gaugeloom import Scope
 from gaugeloom.estimators.methods import Method
-from gaugeloom.experiments import runner, selectors
+from gaugeloom.experiments import holdout, runner, selectors
 from gaugeloom.operators import genetic
+from gaugeloom.operators.model_table import block_scores
 from gaugeloom.plans import analysis, experiments
 from tests import brute_force as brute
 from tests.odd_tables import BUSY_RIVER, FROZEN_WELL, NO_DATA, NOW, PATCHY_WELL, RIVER, WELL, config, store_tables
@@ -162,8 +163,8 @@ def test_a_restart_does_only_the_rest(spark, odd_dir, out, monkeypatch):
 
 
 def test_a_failing_method_is_reported_and_the_others_are_kept(spark, odd_dir, out):
-    methods = ["linear", {"name": "pls", "params": {"n_components": "two"}}]
-    with pytest.raises(experiments.ExperimentError, match="TypeError"):
+    methods = ["linear", {"name": "mlp", "params": {"n_hidden": 2**62}}]
+    with pytest.raises(experiments.ExperimentError, match="ValueError"):
         experiments.run_regression_experiment(spark, odd_dir, scope=ONE_WELL, methods=methods, horizons=[1], out=out)
     assert rows(spark.read.parquet(f"{out}/scores"), "method", "fold") == [("linear", 1), ("linear", 2), ("linear", 3)]
 
@@ -340,6 +341,8 @@ def test_compare_models_holdout(spark, odd_dir, out):
             saved = averaged.query(f"station_id == {station} and method == '{method}'")
             np.testing.assert_allclose(saved["change_pred"], predicted, atol=1e-6)
     assert len(found) == 3 * 5 and (found.loc[RIVER, "r2_mean"] > 0.3).all()
+    with pytest.raises(ValueError, match="differ in horizon"):
+        experiments.compare_models_holdout(spark, odd_dir, horizon=1, out=out)
 
 
 def test_compare_classifiers_holdout(spark, odd_dir, out):
@@ -363,6 +366,20 @@ def test_compare_classifiers_holdout(spark, odd_dir, out):
     assert json.loads(settings["knn"]) == {"n_neighbors": best} and "max_features" in settings["extra_tree"]
     assert set(pd.read_parquet(f"{out}/predictions").query("method == 'hoeffding'")["label_pred"]) <= set(labels)
 
+    tree = Method("extra_tree", "cls", grid={**Method("extra_tree", "cls").grid, "max_features": ["sqrt", None]})
+    in_one_task = block_scores(tree.factory(), tree.candidates(), x[:-721, np.argsort(marked["feature"])], y[:-721], 3)
+    winner = pd.read_parquet(f"{out}/settings").set_index("method").loc["extra_tree"]
+    assert winner["mean_score"] == pytest.approx(in_one_task.mean(axis=1).max())
+    assert json.loads(winner["tuned"]) == tree.candidates()[in_one_task.mean(axis=1).argmax()]
+    with pytest.raises(ValueError, match="differ in target"):
+        experiments.compare_classifiers_holdout(spark, odd_dir, methods=methods, target="level", **options)
+
+
+def test_every_family_and_block_of_a_station_s_tuning_is_a_bundle_of_its_own(spark):
+    tasks = holdout.tuning_tasks(spark.sql("SELECT explode(array('forest', 'svc')) AS method, 90 AS test_start"), 1)
+    summary = tasks.selectExpr("count(DISTINCT bundle)", "sum(size(candidates))", "max(method)")
+    assert rows(summary) == [(6, 300, "forest")]
+
 
 def test_analysis_filters_and_reports_unreadable_runs(spark, odd_dir, out):
     summary = analysis.analyse_sensors(spark, odd_dir, sensors=["7"], horizons=[3], methods=["linear"], out=out)
