@@ -102,7 +102,8 @@ def find_pii(docs: DataFrame, model: SpanModel) -> DataFrame:
 def redact_pii(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Put a marker such as `<EMAIL>` in `text` for each span of `find_pii`; overlapping spans share the first's.
 
-    Texts without spans, null and empty ones among them, and all other columns come back as they are.
+    Texts without spans, null and empty ones among them, and all other columns come back as they are. Spans and
+    texts may be of any length. Repeated rows stay, and an empty table gives no rows.
     """
 
     def redact(texts: pa.BinaryArray, is_null: pa.BooleanArray) -> dict:

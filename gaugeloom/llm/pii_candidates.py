@@ -75,7 +75,7 @@ _SECRET_NAME = "(?i:pass(?:word|wd|phrase)|pwd|secret|token|key)"
 _NUMBER_START, _NUMBER_END = r"(?<![0-9A-Za-z])", r"(?![0-9A-Za-z])"
 
 # Group 1 is the proposed span. Each is tried at every place where it may start, so proposals overlap freely.
-_GENERATORS = tuple(
+_FORMAT_GENERATORS = tuple(
     (kind, re.compile(f"{start}(?={body})", re.ASCII))
     for kind, start, body in (
         ("email", r"(?<![\w.%+-])", rf"([\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,8}})"),
@@ -86,13 +86,21 @@ _GENERATORS = tuple(
         ("phone", _NUMBER_START, rf"([+0]\d{{1,4}}(?:[ ./-]\d{{1,8}}){{1,5}}){_NUMBER_END}"),
         ("national_id", _NUMBER_START, rf"(\d{{3}}[ -]?\d{{2}}[ -]?\d{{4}}){_NUMBER_END}"),
         ("iban", _NUMBER_START, rf"([A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?){_NUMBER_END}"),
-        ("secret", _SECRET_NAME, r"""["']? ?[:=] ?["']?([^\s"',;]{4,512})"""),
-        ("secret", r"(?<![\w-])", r"((?=[A-Za-z_-]{0,64}+\d|A[KS]IA)[\w-]{20,512}+)(?![\w-])"),
     )
 )
+# A secret may be of any length, so these take in the whole run and go on behind it.
+_SECRET_GENERATORS = tuple(
+    ("secret", re.compile(pattern, re.ASCII))
+    for pattern in (
+        _SECRET_NAME + r"""(?:["']? ?[:=] ?| is )["']?([^\s"',;]{4,}+)""",
+        r"(?i:bearer) ([\w.~+/=-]{16,}+)",
+        r"(?<![\w-])((?=[A-Za-z_-]*+\d|A[KS]IA)[\w-]{20,}+)",
+    )
+)
+_GENERATORS = _FORMAT_GENERATORS + _SECRET_GENERATORS
 
 # No pattern matches in a line that this does not find something in.
-TRIGGER = r"[0-9@:=]|[\[({]at[\])}]| AT |A[KS]IA"
+TRIGGER = r"[0-9@:=]|[\[({]at[\])}]| AT |A[KS]IA|(?i:bearer) |" + _SECRET_NAME + " is "
 
 # Words that announce a kind of personal data, and words that announce harmless numbers and codes.
 CUES = {

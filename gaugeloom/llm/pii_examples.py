@@ -39,7 +39,10 @@ _EVIDENT_FORMS = {
 _ANNOUNCED_FORMS = {
     "phone": ("##########", "### ### ####", "0### #######", "0##/#######"),
     "national_id": ("#########", "### ## ####"),
-    "secret": ("~##", "~####!", *("%" * n for n in (12, 16, 24, 32, 48, 64)), *("&" * n for n in (8, 12, 20, 40))),
+    "secret": (
+        "~##", "~####!", *("%" * n for n in (12, 16, 24, 32, 48, 64, 256)), *("&" * n for n in (8, 12, 20, 40, 400)),
+        "eyJ" + "&" * 30 + ".eyJ" + "&" * 90 + "." + "&" * 40,
+    ),
 }
 
 # Look-alikes that are harmless wherever they stand, after a harmless cue, and after the cue for a secret.
@@ -47,7 +50,7 @@ _HARMLESS_FORMS = (
     "#.#.#", "9##.###.7##.###", "#.#.#.#.#.#", "20##-0#-##", "0#/##/20##", "0#.##.19##", "##:##:##", "#########",
     "##########", "#############", "################", "978-#-###-#####-#", "19## 19## 20## 20##", "+#.##", "+##.####",
     "0#-##", "0#.##", "~@#.#.#", "%" * 32, "%" * 40, "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "~_~_~_~_#",
-    "~-~-~-~-20##", "~~~~#", "XY## #### #### ####", "AB##########", "# ## ### # ##",
+    "~-~-~-~-20##", "~~~~#", "XY## #### #### ####", "AB##########", "# ## ### # ##", "### ### ####", "### ## ####",
 )
 _DISCLAIMED_FORMS = ("###-###-####", "#.##.#.##", "###-##-####", "####-####-####-####", "&" * 24)
 _PLACEHOLDER_FORMS = ("********", "xxxxxxxx", "<~>", "${~}", "{{~}}", "None", "null", "true", "~", "~_~", "~.~()")
