@@ -1,54 +1,101 @@
-"""Exact top-k cosine search in sparse vectors with a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact top-k search by inner product in sparse vectors with a block-max inverted index (Ding and Suel, 2011)."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
-from gaugeloom.llm.ragged import bounds_by_owner, expand, run_starts
+from gaugeloom.llm.ragged import bounds_by_owner, expand
+
+# A list is long if its term occurs in at least this share of the examples.
+_LONG_SHARE = 1 / 32
+# Products that agree to this many decimals are ties.
+_DECIMALS = 12
+
+
+class Vectors(NamedTuple):
+    """The positive entries of `n` sparse vectors."""
+
+    n: int
+    owners: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
 
 
 class BlockMaxIndex:
-    """Postings (term, example, weight > 0), cut into blocks of consecutive examples.
+    """The inverted lists of all terms of some examples, which are cut into blocks of similar ones.
 
-    Each term keeps its largest weight in each block. For a query these add up to a bound on every score in the block.
+    A query reads the short lists of its terms whole. Those belong to rare terms and carry most of the weight. The long
+    lists hold most of the postings, and keep their largest weight in each block. That bounds every score in a block,
+    and a block of the long lists is read only if its bound reaches the kth best score.
     """
 
-    def __init__(
-        self, terms: np.ndarray, examples: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int = 32
-    ):
-        order = np.lexsort((examples, terms))
-        terms, self._weights = terms[order], weights[order]
-        blocks, self._place_in_block = np.divmod(examples[order], block_size)
-        firsts = np.flatnonzero(run_starts(terms, blocks))
-        self._block_size = block_size
-        self._segments_of_term = bounds_by_owner(terms[firsts], n_terms)
-        self._postings_of_segment = np.append(firsts, len(terms))
-        self._segment_block = blocks[firsts]
-        self._segment_max = np.maximum.reduceat(self._weights, firsts)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` examples with the highest positive inner products, and those products. Ties go to the earlier.
-
-        Blocks are scored in order of their bounds, twice as many at each turn, until no bound reaches the kth score.
-        """
-        source, segments = expand(self._segments_of_term, terms)
-        blocks, weights = self._segment_block[segments], weights[source]
-        bounds = np.bincount(blocks, weights * self._segment_max[segments])
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        best, scores, turn_size = np.zeros(0, np.int64), np.zeros(0), k
-        while len(waiting):
-            turn, waiting = waiting[:turn_size], waiting[turn_size:]
-            row_of_block = np.full(len(bounds), -1)
-            row_of_block[turn] = np.arange(len(turn))
-            opened = np.flatnonzero(row_of_block[blocks] >= 0)
-            source, postings = expand(self._postings_of_segment, segments[opened])
-            cells = row_of_block[blocks[opened]][source] * self._block_size + self._place_in_block[postings]
-            totals = np.bincount(cells, weights[opened][source] * self._weights[postings])
-            row, place = np.divmod(np.flatnonzero(totals), self._block_size)
-            best = np.concatenate([best, turn[row] * self._block_size + place])
-            scores = np.concatenate([scores, totals[totals > 0]])
-            top = np.lexsort((best, -scores))[:k]
-            best, scores, turn_size = best[top], scores[top], 2 * turn_size
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1]]
-        return best, scores
+    def __init__(self, examples: Vectors, n_terms: int, block_size: int = 128):
+        lengths = np.bincount(examples.terms, minlength=n_terms)
+        is_long = lengths >= max(examples.n * _LONG_SHARE, 2)
+        self._line_of_term = np.where(is_long, is_long.cumsum() - 1, -1).astype(np.int32)
+        # Examples with the same commonest term, which mostly means the same language, become neighbours.
+        commonest = np.zeros(examples.n, np.int64)
+        np.maximum.at(commonest, examples.owners, lengths[examples.terms])
+        self._example_at = np.argsort(commonest, kind="stable")
+        self._slot_of = np.argsort(self._example_at).astype(np.int32)
+
+        slots, long = self._slot_of[examples.owners], is_long[examples.terms]
+        self._long_lists = np.zeros((examples.n // block_size + 1, is_long.sum(), block_size))
+        blocks, places = np.divmod(slots[long], block_size)
+        self._long_lists[blocks, self._line_of_term[examples.terms[long]], places] = examples.weights[long]
+        self._block_max = self._long_lists.max(axis=2).T
+        short = np.flatnonzero(~long)[np.argsort(examples.terms[~long], kind="stable")]
+        self._list_bounds = bounds_by_owner(examples.terms[short], n_terms)
+        self._slots, self._weights = slots[short], examples.weights[short]
+
+    def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, example, product) of each query's `k` best positive products, in order. Ties go to the earlier."""
+        scores = self.search(queries, k)[0]
+        asking, slots = np.nonzero((scores >= _floors(scores, k)) & (scores > 0))
+        examples, products = self._example_at[slots], scores[asking, slots]
+        order = np.lexsort((examples, -products.round(_DECIMALS), asking))
+        order = order[np.arange(len(asking)) - np.searchsorted(asking, asking) < k]
+        return asking[order], examples[order], products[order]
+
+    def search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scores by query and slot that are complete wherever they can be among the best, and the blocks read."""
+        scores, on_long_lists = self._short_list_scores(queries)
+        at_most = on_long_lists @ self._block_max
+        bounds = at_most + scores.max(axis=2)
+        first = bounds == bounds.max(axis=1, keepdims=True)
+        self._add_blocks(scores, on_long_lists, first)
+        promising = (bounds >= _floors(scores.reshape(queries.n, -1), k)) & (at_most > 0)
+        self._add_blocks(scores, on_long_lists, promising & ~first)
+        return scores.reshape(queries.n, -1), first | promising
+
+    def products(self, queries: Vectors, asking: np.ndarray, examples: np.ndarray) -> np.ndarray:
+        """The products of given pairs of a query and an example."""
+        scores, on_long_lists = self._short_list_scores(queries)
+        wanted, (blocks, places) = np.zeros(scores.shape[:2], bool), np.divmod(self._slot_of[examples], scores.shape[2])
+        wanted[asking, blocks] = True
+        self._add_blocks(scores, on_long_lists, wanted)
+        return scores[asking, blocks, places]
+
+    def _short_list_scores(self, queries: Vectors) -> tuple[np.ndarray, np.ndarray]:
+        """The short lists' scores by query, block and place, and the queries' weights of the long lists."""
+        n_blocks, n_long, block_size = self._long_lists.shape
+        lines, on_long_lists = self._line_of_term[queries.terms], np.zeros((queries.n, n_long))
+        on_long_lists[queries.owners[lines >= 0], lines[lines >= 0]] = queries.weights[lines >= 0]
+        entries, postings = expand(self._list_bounds, queries.terms)
+        cells = (queries.owners * (n_blocks * block_size))[entries] + self._slots[postings]
+        products = queries.weights[entries] * self._weights[postings]
+        scores = np.bincount(cells, products, queries.n * n_blocks * block_size).astype(float, copy=False)
+        return scores.reshape(queries.n, n_blocks, block_size), on_long_lists
+
+    def _add_blocks(self, scores: np.ndarray, on_long_lists: np.ndarray, wanted: np.ndarray) -> None:
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            asking = np.flatnonzero(wanted[:, block])
+            scores[asking, block] += on_long_lists[asking] @ self._long_lists[block]
+
+
+def _floors(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each line, a hair less than its kth highest score."""
+    place = max(scores.shape[1] - k, 0)
+    return np.partition(scores, place, axis=1)[:, [place]] - 10.0**-_DECIMALS

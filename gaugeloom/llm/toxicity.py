@@ -1,120 +1,156 @@
-"""Score toxicity by the votes of the nearest labelled examples under TF-IDF cosine.
+"""Score toxicity by the votes of the nearest labelled examples under exact TF-IDF cosine over all words.
 
-An insult is a few words in a long text, so over all words the nearest examples merely share a document's topic. The
-vector space is therefore made of the terms that a likelihood-ratio test ties to the toxic label.
+A text's neighbours are its k nearest toxic and its k nearest harmless examples, and each has a share of the vote in
+proportion to its cosine. An insult is a few words in a long text, though, so a toxic neighbour may merely share its
+topic. It therefore votes toxic only with the part of its cosine that stems from terms which the labels tie to toxicity.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeloom.llm.block_max import BlockMaxIndex
-from gaugeloom.llm.calibration import PlattScale
+from gaugeloom.llm.block_max import BlockMaxIndex, Vectors
+from gaugeloom.llm.calibration import PlattScale, sigmoid
 from gaugeloom.llm.frames import hash_sample, lists_of, with_fields
 from gaugeloom.llm.ragged import bounds_by_owner, bounds_of, owners_of
-from gaugeloom.llm.words import Words, mix, sorted_sets
-from gaugeloom.operators.keyed import broadcast_if_few
+from gaugeloom.llm.words import Words, mix
+from gaugeloom.operators.keyed import broadcast_if_few, distribute
 from gaugeloom.session import checkpoint
 
+# A toxic term is taken to be one in ten thousand, and to have a tenth of its uses in texts of any kind.
+TOXIC_TERM_ODDS = 1e-4
+STRAY_USES = 0.1
+# Votes are calibrated on a logarithmic scale that begins here.
+LEAST_VOTE = 1e-4
+
 _COPY_SIGNATURES = 3
 _COPY_SHINGLE_WORDS = 5
-# For rarer terms the likelihood ratio is too far from its chi-squared distribution to be tested.
-_MIN_USES = 5
+_TEXTS_AT_A_TIME = 32
+_EVIDENCE = "neighbors array<struct<doc_id: bigint, toxic: int, share: double, vote: double>>"
 
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The terms that vectors are made of, as word hashes, with their inverse document frequencies."""
+    """Every term of the examples as a word hash, its IDF, and how many harmless and toxic examples use it."""
 
     terms: pd.Index
     idf: np.ndarray
+    uses: np.ndarray
+    toxic_share: float
+
+    def unit_vectors(self, counts: Vectors) -> Vectors:
+        """The TF-IDF weights of term counts, with sublinear frequency and each vector at length one."""
+        weights = (1 + np.log(counts.weights)) * self.idf[counts.terms]
+        return counts._replace(weights=weights / np.sqrt(np.bincount(counts.owners, weights**2))[counts.owners])
 
-    def unit_weights(self, bounds: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The TF-IDF weights of texts' term counts, with sublinear frequency and each text at length one."""
-        weights, owners = (1 + np.log(counts)) * self.idf[terms], owners_of(bounds)
-        return weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+    def term_toxicity(self, uses: np.ndarray) -> np.ndarray:
+        """The posterior probability that a term with these uses is a toxic one, and not spread like terms at large."""
+        toxic_rate = 1 - STRAY_USES * (1 - self.toxic_share)
+        return sigmoid(np.log(TOXIC_TERM_ODDS) + uses @ np.log([STRAY_USES, toxic_rate / self.toxic_share]))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """`indexes` and `example_ids` have an entry for the harmless examples and one for the toxic."""
+
     space: TermSpace
-    index: BlockMaxIndex
-    example_ids: np.ndarray
-    example_labels: np.ndarray
+    indexes: list[BlockMaxIndex]
+    example_ids: list[np.ndarray]
     k: int
     scale: PlattScale = PlattScale(slope=0.0, intercept=-np.inf)
 
-    def neighbors(self, bounds: np.ndarray, terms: np.ndarray, counts: np.ndarray, k: int) -> Iterator[tuple]:
-        """For each text, its nearest examples and their cosines."""
-        weights, nobody = self.space.unit_weights(bounds, terms, counts), (np.zeros(0, np.int64), np.zeros(0))
-        for first, end in pairwise(bounds.tolist()):
-            yield self.index.nearest(terms[first:end], weights[first:end], k) if end > first else nobody
-
-    def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
-        """The toxic share of votes that weigh the squared cosine. One vote for harmless outweighs far neighbours."""
-        return cosines**2 @ self.example_labels[examples] / (cosines @ cosines + 1)
-
-
-def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    k: int = 15,
-    max_examples: int = 30_000,
-    max_terms: int = 20_000,
-    chance_terms: float = 0.5,
-) -> ToxicityModel:
-    """Index labelled examples and calibrate their votes, each example being judged without itself.
-
-    `labels` has doc_id and toxic. At most `max_examples` labelled documents are drawn and at most `max_terms` terms
-    are kept, which bounds the model's size. The test is so strict that about `chance_terms` terms pass it by luck.
-    Document frequencies are counted over all of `docs`.
+    def judge(self, texts: pa.BinaryArray, own_ids: np.ndarray, own_labels: np.ndarray) -> pa.StructArray:
+        """The texts' `toxicity` and `neighbors`. An example, whose own label is not -1, is judged without itself.
+
+        Terms that no example has only lengthen a text's vector. That lowers all its cosines alike, and so changes
+        neither their order nor their shares.
+        """
+        vectors, found = self.space.unit_vectors(_count_terms(Words.split(texts), self.space.terms)), []
+        uses = self.space.uses[vectors.terms] - (own_labels[vectors.owners, None] == [0, 1])
+        toxic_parts = vectors._replace(weights=vectors.weights * self.space.term_toxicity(uses))
+        for label, (index, ids) in enumerate(zip(self.indexes, self.example_ids)):
+            asking, examples, cosines = index.nearest(vectors, self.k + 1)
+            others = np.flatnonzero((ids[examples] != own_ids[asking]) | (own_labels[asking] != label))
+            others = others[np.arange(len(others)) - np.searchsorted(asking[others], asking[others]) < self.k]
+            asking, examples, cosines = asking[others], examples[others], cosines[others]
+            votes = index.products(toxic_parts, asking, examples) if label else np.zeros(len(asking))
+            found.append((asking, ids[examples], np.full(len(asking), label), cosines, votes))
+        asking, ids, labels, cosines, votes = map(np.concatenate, zip(*found))
+        order, total = np.lexsort((ids, -cosines.round(12), asking)), np.bincount(asking, cosines)[asking]
+        evidence = {"doc_id": ids, "toxic": labels, "share": cosines / total, "vote": votes / total}
+        neighbors = lists_of(bounds_by_owner(asking[order], len(texts)), {n: c[order] for n, c in evidence.items()})
+        toxicity = self.scale(np.log(LEAST_VOTE + np.bincount(asking, evidence["vote"], len(texts))))
+        return pa.StructArray.from_arrays([toxicity, neighbors], ["toxicity", "neighbors"])
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, k: int = 10, max_examples: int = 6_000) -> ToxicityModel:
+    """Index labelled examples by all their terms, and calibrate their votes, each example being judged without itself.
+
+    `labels` has doc_id and toxic. At most `max_examples` labelled documents are drawn, which bounds the model's size
+    and the time per text. Document frequencies are counted over all of `docs`.
 
     Null labels and ids teach nothing. An id with several labels is toxic if any says so, and near copies count as
     one example. Without any example, every score is 0.
     """
     examples = _examples(docs, labels, max_examples)
-    terms = _telling_terms(examples, max_terms, chance_terms)
-    space = TermSpace(terms, _inverse_frequencies(docs, terms))
-    table = _with_term_counts(examples, terms).drop("text").toArrow().sort_by("doc_id")
-    postings = table["term_counts"].combine_chunks()
-    vectors = (bounds_of(postings.value_lengths()), *(part.to_numpy() for part in postings.flatten().flatten()))
-    index = BlockMaxIndex(vectors[1], owners_of(vectors[0]), space.unit_weights(*vectors), len(terms))
-    model = ToxicityModel(space, index, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), k)
-    votes = [
-        model.vote(found[found != itself][:k], cosines[found != itself][:k])
-        for itself, (found, cosines) in enumerate(model.neighbors(*vectors, k + 1))
-    ]
-    return replace(model, scale=PlattScale.fit(np.array(votes), model.example_labels)) if votes else model
+    model = _indexed(examples, docs, k)
+    judged = _judged(distribute(examples, "doc_id"), model, F.col("doc_id"), F.col("toxic"))
+    votes = judged.selectExpr("doc_id", "toxic", "aggregate(neighbors.vote, 0D, (a, b) -> a + b) AS vote").toArrow()
+    _, toxic, vote = (column.to_numpy() for column in votes.sort_by("doc_id").columns)
+    return replace(model, scale=PlattScale.fit(np.log(LEAST_VOTE + vote), toxic)) if len(vote) else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `toxicity`, the calibrated probability, and as evidence the `neighbors` (doc_id, cosine, toxic).
+    """Add `toxicity`, the calibrated probability, and as evidence the `neighbors`, nearest first.
+
+    Each has its doc_id, its label `toxic`, its `share` of the summed cosines, and the part of that which is a toxic
+    `vote`. Only the text counts, all of it, and nothing is shuffled.
 
-    Only the text counts, all of it, and nothing is shuffled. A null or empty text has no neighbours and scores like
-    any other without telling terms. Equally near examples are taken by doc_id. Repeated rows each get their score,
-    an empty table gives no rows, and input columns with the added names are replaced.
+    A null or empty text has no neighbours and the score of no votes. Equally near examples are taken by doc_id.
+    Repeated rows each get their score, an empty table gives no rows, and columns with the added names are replaced.
     """
+    return _judged(docs, model, F.lit(0), F.lit(-1))
+
+
+def _judged(docs: DataFrame, model: ToxicityModel, own_id: Column, own_label: Column) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge(texts: pa.BinaryArray, *own: pa.Array) -> dict:
+        parts = (slice(start, start + _TEXTS_AT_A_TIME) for start in range(0, len(texts), _TEXTS_AT_A_TIME))
+        verdicts = [shared.value.judge(texts[part], *(column[part].to_numpy() for column in own)) for part in parts]
+        return dict(zip(("toxicity", "neighbors"), pa.concat_arrays(verdicts).flatten()))
 
-    def score(texts: pa.BinaryArray) -> dict:
-        found = list(model.neighbors(*_count_terms(texts, model.space.terms), model.k))
-        examples, cosines = (np.concatenate(column) for column in zip(*found))
-        evidence = {"doc_id": model.example_ids[examples], "cosine": cosines, "toxic": model.example_labels[examples]}
-        return {
-            "toxicity": model.scale(np.array([model.vote(*neighbors) for neighbors in found])),
-            "neighbors": lists_of(bounds_of([len(neighbors) for neighbors, _ in found]), evidence),
-        }
+    return with_fields(docs, f"toxicity double, {_EVIDENCE}", lambda: judge, "text", own_id, own_label)
 
-    fields = "toxicity double, neighbors array<struct<doc_id: bigint, cosine: double, toxic: int>>"
-    return with_fields(docs, fields, lambda: score)
+
+def _indexed(examples: DataFrame, docs: DataFrame, k: int) -> ToxicityModel:
+    def count_all(texts: pa.BinaryArray) -> dict:
+        words = Words.split(texts)
+        own_terms = pd.Index(np.unique(words.hashes.view(np.int64)))
+        counts = _count_terms(words, own_terms)
+        entries = {"term": own_terms.to_numpy()[counts.terms], "n": counts.weights}
+        return {"counts": lists_of(bounds_by_owner(counts.owners, len(texts)), entries)}
+
+    counted = with_fields(examples, "counts array<struct<term: bigint, n: int>>", lambda: count_all)
+    table = counted.drop("text").toArrow().sort_by("doc_id")
+    ids, labels, lists = table["doc_id"].to_numpy(), table["toxic"].to_numpy(), table["counts"].combine_chunks()
+    owners, (hashes, counts) = owners_of(bounds_of(lists.value_lengths())), lists.flatten().flatten()
+    numbers, terms = pd.factorize(pd.Index(hashes.to_numpy()))
+    uses = np.bincount(2 * numbers + labels[owners], minlength=2 * len(terms)).reshape(-1, 2).astype(np.int32)
+    space = TermSpace(terms, _inverse_frequencies(docs, terms), uses, (uses[:, 1].sum() + 1) / (len(owners) + 2))
+    weights, indexes = space.unit_vectors(Vectors(len(ids), owners, numbers, counts.to_numpy())).weights, []
+    for is_member in (labels == 0, labels == 1):
+        own, places = is_member[owners], is_member.cumsum() - 1
+        vectors = Vectors(is_member.sum(), places[owners[own]], numbers[own], weights[own])
+        indexes.append(BlockMaxIndex(vectors, len(terms)))
+    return ToxicityModel(space, indexes, [ids[labels == 0], ids[labels == 1]], k)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -139,48 +175,23 @@ def _signatures(texts: pa.BinaryArray) -> dict:
     return {"signatures": [row.view(np.int64) for row in minima]}
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, chance_terms: float) -> pd.Index:
-    """The terms that toxic examples use more often than their share of all term uses explains."""
+def _inverse_frequencies(docs: DataFrame, terms: pd.Index) -> np.ndarray:
+    """Smoothed IDF over all documents. One term past the last stands for "any document" and so counts them."""
 
     def distinct_terms(texts: pa.BinaryArray) -> dict:
-        words = Words.split(texts)
-        terms, bounds = sorted_sets(words.hashes, words.bounds)
-        return {"terms": lists_of(bounds, terms.view(np.int64))}
-
-    uses = with_fields(examples, "terms array<bigint>", lambda: distinct_terms)
-    uses = uses.selectExpr("explode(terms) AS term", "toxic")
-    counts = checkpoint(uses.groupBy("term").agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n")))
-    share, n_tested = counts.selectExpr("try_divide(sum(n_toxic), sum(n))", f"count_if(n >= {_MIN_USES})").first()
-    if share in (None, 0, 1):
-        return pd.Index([], dtype=np.int64)
-    evidence = F.expr(f"""2 * (n_toxic * ln(n_toxic / n / {share})
-        + coalesce((n - n_toxic) * ln((n - n_toxic) / n / {1 - share}), 0))""")
-    min_evidence = NormalDist().inv_cdf(chance_terms / (n_tested + 2 * chance_terms)) ** 2
-    telling = counts.where(f"n >= {_MIN_USES} AND n_toxic > n * {share}").where(evidence >= min_evidence)
-    return pd.Index(np.sort(telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy()))
-
+        counts = _count_terms(Words.split(texts), terms)
+        return {"terms": lists_of(bounds_by_owner(counts.owners, len(texts)), counts.terms)}
 
-def _inverse_frequencies(docs: DataFrame, terms: pd.Index) -> np.ndarray:
-    """Smoothed IDF over all documents. One term past the last stands for "any document" and so counts them."""
-    uses = _with_term_counts(docs.select("text"), terms)
-    counted = uses.selectExpr(f"explode(array_append(term_counts.term, {len(terms)})) AS term").groupBy("term").count()
+    uses = with_fields(docs.select("text"), "terms array<int>", lambda: distinct_terms)
+    counted = uses.selectExpr(f"explode(array_append(terms, {len(terms)})) AS term").groupBy("term").count()
     table, frequencies = counted.toArrow(), np.zeros(len(terms) + 1)
     frequencies[table["term"].to_numpy()] = table["count"].to_numpy()
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
 
 
-def _with_term_counts(docs: DataFrame, terms: pd.Index) -> DataFrame:
-    def count(texts: pa.BinaryArray) -> dict:
-        bounds, found, counts = _count_terms(texts, terms)
-        return {"term_counts": lists_of(bounds, {"term": found, "n": counts})}
-
-    return with_fields(docs, "term_counts array<struct<term: bigint, n: bigint>>", lambda: count)
-
-
-def _count_terms(texts: pa.BinaryArray, terms: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bounds of each text's entries, their term numbers, and how often the text uses each."""
-    words, width = Words.split(texts), len(terms) + 1
-    numbers = terms.get_indexer(words.hashes.view(np.int64))
+def _count_terms(words: Words, terms: pd.Index) -> Vectors:
+    """How often each text uses each of the terms."""
+    numbers, width = terms.get_indexer(words.hashes.view(np.int64)), len(terms) + 1
     known = np.flatnonzero(numbers >= 0)
     codes, counts = np.unique(words.owners[known] * width + numbers[known], return_counts=True)
-    return bounds_by_owner(codes // width, len(texts)), codes % width, counts
+    return Vectors(words.n_texts, *np.divmod(codes, width), counts)

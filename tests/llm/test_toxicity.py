@@ -1,49 +1,103 @@
 import math
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeloom.llm import queries
-from gaugeloom.llm.block_max import BlockMaxIndex
+from gaugeloom.llm.block_max import BlockMaxIndex, Vectors
+from gaugeloom.llm.calibration import PlattScale, sigmoid
+from gaugeloom.llm.tables import read_table, training_labels
 from gaugeloom.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.support import by_id, documents, prose
+from tests.llm.support import alphanumeric_words, by_id, documents, prose
+
+
+def sparse(matrix):
+    return Vectors(len(matrix), *np.nonzero(matrix), matrix[np.nonzero(matrix)])
 
 
 @pytest.mark.parametrize("k", [1, 5, 400])
 def test_the_index_finds_what_a_full_scan_does(k):
     random = np.random.default_rng(k)
-    vectors = random.integers(1, 4, (300, 12)) * (random.random((300, 12)) < 0.2) / 4
-    examples, terms = np.nonzero(vectors)
-    index = BlockMaxIndex(terms, examples, vectors[examples, terms], 13, block_size=4)
-    for query in vectors[:60]:
-        scores = vectors @ query
+    vectors = random.integers(1, 4, (300, 40)) * (random.random((300, 40)) < np.geomspace(0.5, 0.005, 40)) / 4
+    asking, found, products = BlockMaxIndex(sparse(vectors), 41, block_size=4).nearest(sparse(vectors[:60]), k)
+    for query, scores in enumerate(vectors[:60] @ vectors.T):
         expected = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
-        found, products = index.nearest(np.flatnonzero(query), query[query > 0], k)
-        assert (found.tolist(), products.tolist()) == (expected.tolist(), scores[expected].tolist())
+        assert found[asking == query].tolist() == expected.tolist()
+        assert products[asking == query].tolist() == scores[expected].tolist()
+
+
+def test_the_blocks_of_other_languages_are_not_read():
+    random = np.random.default_rng(0)
+    own_words = np.repeat(np.eye(4), 10, axis=1)[random.choice(4, 2000, p=[0.1, 0.2, 0.3, 0.4])]
+    vectors = own_words * random.random((2000, 40)) + (random.random((2000, 40)) < 0.001) * 0.1
+    _, read = BlockMaxIndex(sparse(vectors), 40, block_size=32).search(sparse(vectors[:50]), 5)
+    assert read.mean() < 0.45
+
+
+def test_neighbours_and_scores_are_those_of_dense_tf_idf_over_the_whole_vocabulary(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents")
+    model = fit_toxicity(docs, training_labels(spark, small_dir), k=7)
+    scored = sorted(score_toxicity(docs, model).collect())
+    counts = [Counter(alphanumeric_words(row.text)) for row in scored]
+    frequencies = Counter(word for own in counts for word in own)
+    places = {word: place for place, word in enumerate(frequencies)}
 
+    def unit_vector(own):
+        vector = np.zeros(len(places))
+        for word, n in own.items():
+            vector[places[word]] = (1 + math.log(n)) * (1 + math.log((1 + len(counts)) / (1 + frequencies[word])))
+        return vector / (np.linalg.norm(vector) or 1)
 
-def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark):
+    labels = {doc_id: label for label, ids in enumerate(model.example_ids) for doc_id in ids}
+    assert len(labels) > 0.9 * training_labels(spark, small_dir).count()
+    examples = np.array([unit_vector(own) for row, own in zip(scored, counts) if row.doc_id in labels])
+    ids, toxic = np.array(sorted(labels.items())).T
+    harmless_uses, toxic_uses = ((examples[toxic == label] > 0).sum(axis=0) for label in (0, 1))
+    usual = (toxic_uses.sum() + 1) / (toxic_uses.sum() + harmless_uses.sum() + 2)
+
+    def neighbours(own, without=None):
+        vector, used = unit_vector(own), [places[word] for word in own]
+        n_harmless, n_toxic = harmless_uses - (labels.get(without) == 0), toxic_uses - (labels.get(without) == 1)
+        evidence = math.log(1e-4) + n_toxic[used] * math.log(0.9 / usual + 0.1) + n_harmless[used] * math.log(0.1)
+        cosines, parts = (examples[:, used] @ (vector[used] * weights) for weights in (1, sigmoid(evidence)))
+        order = [at for at in np.lexsort((ids, -cosines.round(12))) if cosines[at] > 0 and ids[at] != without]
+        by_label = ([at for at in order if toxic[at] == label] for label in (0, 1))
+        near = sorted((at for alike in by_label for at in alike[:7]), key=order.index)
+        total = cosines[near].sum() or 1
+        return ids[near], cosines[near] / total, math.log(1e-4 + parts[near] @ toxic[near] / total)
+
+    left_out = [neighbours(own, row.doc_id)[2] for row, own in zip(scored, counts) if row.doc_id in labels]
+    scale = PlattScale.fit(np.array(left_out), toxic)
+    for row, own in zip(scored, counts):
+        near, shares, vote = neighbours(own)
+        assert [neighbor.doc_id for neighbor in row.neighbors] == list(near)
+        assert [neighbor.share for neighbor in row.neighbors] == pytest.approx(shares)
+        assert row.toxicity == pytest.approx(scale(vote))
+    assert np.mean([len(row.neighbors) == 14 for row in scored]) > 0.8
+
+
+def test_an_insult_counts_at_the_end_of_a_long_text_and_odd_rows_are_harmless(spark):
     # "grr" and "boo" are made-up insults.
     insults = {n: ["grr", "boo", "grr grr boo"][n % 3] for n in range(30)}
     texts = {n: f"{prose(n, 60, 300)} {insults.get(n, '')}" for n in range(200)}
-    texts |= {200: "Boo, boo! " + prose(0, 200_000, 300) + " GRR", 201: prose(201, 60, 300), 202: None, 203: "boo"}
+    texts |= {200: prose(0, 200_000, 20) + " Boo, GRR!" * 50, 201: prose(201, 60, 300), 202: None, 203: "", 204: "new"}
     verdicts = [*((n, int(n in insults)) for n in range(200)), (201, None), (None, 1), (0, 0), (999, 1)]
-    docs, labels = documents(spark, texts), spark.createDataFrame(verdicts, "doc_id bigint, toxic int")
-    scored = by_id(score_toxicity(docs, fit_toxicity(docs, labels, k=4)))
-
-    grr, boo = (1 + math.log(205 / (1 + n_documents)) for n_documents in (21, 22))
-    query, example = np.array([grr, boo * (1 + math.log(2))]), np.array([grr * (1 + math.log(2)), boo])
-    cosine = query @ example / np.linalg.norm(query) / np.linalg.norm(example)
-    assert [tuple(x) for x in scored[200].neighbors] == [(n, pytest.approx(cosine), 1) for n in (2, 5, 8, 11)]
-    assert scored[200].toxicity > 0.9 and scored[201].toxicity == scored[202].toxicity < 0.05
+    docs = documents(spark, texts).withColumns(dict.fromkeys(["toxic", "terms", "counts", "toxicity"], F.lit("mine")))
+    model = fit_toxicity(docs, spark.createDataFrame(verdicts, "doc_id bigint, toxic int"), k=4)
+    scored = by_id(score_toxicity(docs, model))
+    assert scored[200].toxicity > 0.9 and max(scored[n].toxicity for n in range(201, 205)) < 0.05
+    assert [len(scored[n].neighbors) for n in range(200, 205)] == [8, 8, 0, 0, 0] and scored[200].toxic == "mine"
 
 
 def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
     copied = prose(1000, 300, 10**6)
     texts = {n: prose(n, 300, 300) for n in range(100)} | {n: f"{copied} {n}" for n in range(100, 130)}
     labels = spark.createDataFrame([(n, int(n >= 100)) for n in texts], "doc_id bigint, toxic int")
-    assert len(fit_toxicity(documents(spark, texts), labels).space.terms) == 0
+    space = fit_toxicity(documents(spark, texts), labels).space
+    assert space.term_toxicity(space.uses).max() < 0.05
 
 
 def test_held_out_documents_are_classified_well(spark, small_dir):
