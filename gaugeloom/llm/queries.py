@@ -4,11 +4,25 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeloom.llm import bpe, decontamination, licenses, near_duplicates, pii, quality, sharding, toxicity
+from gaugeloom.llm import (
+    bpe,
+    decontamination,
+    filter_audit,
+    licenses,
+    mixing,
+    near_duplicates,
+    pii,
+    quality,
+    sharding,
+    toxicity,
+    whitening,
+)
 from gaugeloom.llm.bottom_k import Similarity
 from gaugeloom.llm.license_templates import LICENSE_NAMES
 from gaugeloom.llm.pii_candidates import CERTAIN_KINDS
@@ -17,7 +31,7 @@ from gaugeloom.llm.tables import is_held_out, multilingual_vocabulary, read_tabl
 from gaugeloom.llm.url_filters import Rule, filter_urls, junk_outcomes
 from gaugeloom.llm.vector_search import quantized, top_inner_products
 from gaugeloom.operators.keyed import spread_scan
-from gaugeloom.session import checkpoint
+from gaugeloom.session import checkpoint, local_table
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -26,6 +40,14 @@ URL_RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
+# Why a document is rejected: it is short, repetitive, shouting, has markup symbols, or repeats an earlier text.
+AUDITED_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100 * n_capitals > 2 * n_code_points",
+    "D": "has_symbols",
+    "E": "is_later_copy",
+}
 
 
 def license_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -134,5 +156,58 @@ def pii_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
-def _texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    return spread_scan(read_table(spark, corpus_dir, "documents").select("doc_id", "text"), "doc_id")
+def source_mix(
+    spark: SparkSession, corpus_dir: str, weights: Sequence[float] = (3, 1, 2), percent: int = 150, max_epochs: int = 2
+) -> DataFrame:
+    """Per document: the words taken from it for a mix of `percent` of the corpus, and its source's size and target.
+
+    The sources get the `weights` in turn, by name and with null last.
+    """
+    sized = checkpoint(mixing.with_sizes(_texts(spark, corpus_dir, "source")).drop("text"))
+    docs = sized.withColumn("sources", F.array("source"))
+    sizes = mixing.pattern_sizes(docs)
+    names = sorted((source for (source,) in sizes), key=lambda source: (source is None, source))
+    total = Fraction(percent * sum(sizes.values()), 100)
+    mix = mixing.plan_mix(docs, dict(zip(names, cycle(weights))), total, max_epochs)
+    planned = (([name], mix.source_sizes[name], float(mix.targets[name])) for name in names)
+    targets = local_table(spark, planned, "sources array<string>, source_size bigint, target double")
+    return (
+        mixing.with_copies(docs, mix)
+        .join(F.broadcast(targets), "sources")
+        .selectExpr("doc_id", "size", "source_size", "target", "size * size(taken_for) AS taken", "source")
+    )
+
+
+def filter_interactions(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per source, order of the five AUDITED_FILTERS and step: what is kept and removed, and the labelled losses."""
+    texts = _texts(spark, corpus_dir, "source").withColumn("has_symbols", F.col("text").rlike("[#$%&*|]"))
+    docs = filter_audit.with_copy_marks(checkpoint(filter_audit.with_text_measures(texts).drop("text")))
+    verdicts = F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic")
+    labels = read_table(spark, corpus_dir, "labels").groupBy("doc_id").agg(*verdicts)
+    return filter_audit.audit_filters(
+        docs.join(labels.hint("merge"), "doc_id", "left"),
+        filters={name: F.expr(condition) for name, condition in AUDITED_FILTERS.items()},
+        part=F.coalesce("source", F.lit("")),
+        tags={name: F.col(name) for name in ("good", "toxic")},
+        separator="",
+    ).selectExpr("* EXCEPT (shapley)", "shapley")
+
+
+def whitened_embeddings(spark: SparkSession, corpus_dir: str, n_components: int = 32) -> DataFrame:
+    """Per usable embedding and principal component: its whitened value, and how well the whitening has worked."""
+    embeddings = read_table(spark, corpus_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(embeddings, n_components, whitening.Quantizer(scale=64, offset=1_000_000))
+    whitened = whitening.whiten(embeddings, model)
+    return whitened.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)").select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def _texts(spark: SparkSession, corpus_dir: str, *more: str) -> DataFrame:
+    return spread_scan(read_table(spark, corpus_dir, "documents").select("doc_id", "text", *more), "doc_id")

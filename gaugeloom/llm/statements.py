@@ -58,3 +58,38 @@ FROM vectors query JOIN vectors other ON query.vec_id != other.vec_id
 WHERE query.vec_id % 50 = 0
 QUALIFY rank <= 5
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+verdicts AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts),
+orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    WHERE NOT contains(filter_order, letter)),
+steps AS (
+    SELECT part, filter_order, step::INTEGER AS step, filter_order[step] AS letter, failed, quality, toxic,
+        contains(failed, letter) AS fails, translate(failed, left(filter_order, step - 1), '') != failed AS is_gone
+    FROM verdicts LEFT JOIN labels USING (doc_id), orders, range(1, 6) numbers(step)
+    WHERE length(filter_order) = 5)
+SELECT part, filter_order, step,
+    count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+    count(*) FILTER (fails AND NOT is_gone) AS removed,
+    count(*) FILTER (fails AND is_gone) AS redundant,
+    count(*) FILTER (failed = letter) AS unique_fails,
+    count(*) FILTER (fails AND NOT is_gone AND quality = 1) AS good_lost,
+    count(*) FILTER (fails AND NOT is_gone AND toxic = 1) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM steps
+GROUP BY part, filter_order, step, letter
+"""

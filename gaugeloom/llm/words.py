@@ -16,6 +16,8 @@ from gaugeloom.llm.ragged import bounds_of, owners_of, run_starts, sums_of
 # Which bytes belong to a word: ASCII letters, digits and everything beyond ASCII; or anything but white space.
 ALPHANUMERIC = bytes(code > 127 or chr(code).isalnum() for code in range(256))
 NOT_BLANK = bytes(not bytes([code]).isspace() for code in range(256))
+# The words of NOT_BLANK as a regular expression.
+BLANK_SEPARATED = r"[^\x20\x09-\x0D]+"
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)

@@ -18,7 +18,9 @@ PER_DOCUMENT = [
     queries.quality_scores,
     queries.duplicate_groups,
     queries.pii_report,
+    queries.source_mix,
 ]
+OTHERS = [queries.url_verdicts, queries.nearest_embeddings, queries.filter_interactions, queries.whitened_embeddings]
 ODD_TEXTS = [(1, None), (2, ""), (3, " "), (4, prose(1, 100_000)), *[(5, "twice")] * 2, (None, "no id"), (6, "é")]
 
 
@@ -46,9 +48,11 @@ def test_odd_documents_each_get_their_row(spark, odd_corpus):
 
 
 def test_odd_pages_and_vectors_have_defined_results(spark, odd_corpus):
-    verdicts, nearest = results(spark, [queries.url_verdicts, queries.nearest_embeddings], odd_corpus)
+    verdicts, nearest, audit, whitened = results(spark, OTHERS, odd_corpus)
     assert [(row.host, row.path, row.rule, row.verdict) for row in verdicts] == [("", "", None, "allow")] * 3
     assert list(map(tuple, nearest)) == [(0, 1, 1, 0)]
+    assert len(audit) == 600 and {row.kept + row.removed for row in audit if row.step == 1} == {len(ODD_TEXTS)}
+    assert {row.vec_id: row.whitened for row in whitened} == pytest.approx({None: 0.5**0.5, 0: 0.5**0.5, 1: -(2**0.5)})
 
 
 def test_the_manifest_measures_utf8_bytes(spark, odd_corpus):
@@ -57,7 +61,7 @@ def test_the_manifest_measures_utf8_bytes(spark, odd_corpus):
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
-    reports = [*PER_DOCUMENT, queries.url_verdicts, queries.nearest_embeddings]
+    reports = [*PER_DOCUMENT, *OTHERS]
     assert results(spark, reports, write_corpus(spark, tmp_path)) == [[]] * len(reports)
 
 
@@ -78,8 +82,9 @@ def test_held_out_labels_change_no_score(spark, tiny_dir, tmp_path):
         (queries.contamination_report, statements.CONTAMINATION_REPORT),
         (queries.duplicate_groups, statements.DUPLICATE_GROUPS),
         (queries.nearest_embeddings, statements.NEAREST_EMBEDDINGS),
+        (queries.filter_interactions, statements.FILTER_INTERACTIONS),
     ],
-    ids=["contamination", "duplicates", "nearest"],
+    ids=["contamination", "duplicates", "nearest", "filters"],
 )
 def test_reports_equal_their_sql(spark, small_dir, report, statement):
     assert_same(report(spark, small_dir), by_statement(statement, small_dir))
