@@ -21,11 +21,15 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _N_FOLDS = 5
 
 
-def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    """The table `<name>.parquet`. It needs at least the columns of SCHEMAS that its operators read."""
+def table_path(corpus_dir: str, name: str) -> str:
     if name not in SCHEMAS:
         raise ValueError(f"a corpus has no table {name!r}; it has {list(SCHEMAS)}")
-    return spark.read.parquet(f"{str(corpus_dir).rstrip('/')}/{name}.parquet")
+    return f"{str(corpus_dir).rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
+    """The table `<name>.parquet`. It needs at least the columns of SCHEMAS that its operators read."""
+    return spark.read.parquet(table_path(corpus_dir, name))
 
 
 def is_held_out() -> Column:
@@ -37,9 +41,13 @@ def training_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return read_table(spark, corpus_dir, "labels").where(~is_held_out())
 
 
-def multilingual_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+def rank_file(tokenizer_dir: str | None = None) -> Path:
     """The byte-level vocabulary for many languages in a folder, by default the one that TOKENIZER_DIR names."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"pass the folder that holds {RANK_FILE}, or set TOKENIZER_DIR to it")
-    return Vocabulary.read(Path(folder) / RANK_FILE)
+    return Path(folder) / RANK_FILE
+
+
+def multilingual_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    return Vocabulary.read(rank_file(tokenizer_dir))

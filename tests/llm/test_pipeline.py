@@ -1,7 +1,12 @@
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from gaugeloom.llm.bpe import decode_tokens
 from gaugeloom.llm.tables import multilingual_vocabulary
+from gaugeloom.session import checkpoint
 from tests.llm.support import by_id, prose, write_corpus
+from tests.support import rows
 
 
 def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, out, monkeypatch):
@@ -28,6 +33,24 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, out,
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, folder, out).count() == len(expected)
+    with pytest.raises(ValueError, match="differ in input files"):
+        corpus_pipeline.run(spark, write_corpus(spark, tmp_path / "other", documents=table[:2]), out)
+
+
+def test_stages_settle_ties_read_long_texts_whole_and_keep_clashing_columns(spark, tmp_path):
+    # The secret is made up.
+    item, long, secret = prose(900, 13), prose(1, 60_000), "Zx81Qw" * 900
+    texts = [(9, prose(2, 104)), (3, prose(2, 84)), (4, f"{prose(4, 247)} {item}"), (5, f"{long} token={secret}")]
+    docs = spark.createDataFrame([*texts, (None, "no id"), (None, "no id")], "doc_id bigint, text string")
+    clashing = ["toxicity", "document", "key", "kept", "row", "original", "contaminated", "pii_spans", "n_tokens"]
+    docs = docs.withColumns(dict.fromkeys(clashing, F.lit("mine")))
+    folder = write_corpus(spark, tmp_path, benchmark=[(1, item)])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = checkpoint(stage(spark, docs, folder))
+    expected = [(None, "no id"), (None, "no id"), texts[1], (5, f"{long} token=<SECRET>")]
+    assert rows(docs) == [(*row, *["mine"] * len(clashing)) for row in expected]
+    decoded = decode_tokens(corpus_pipeline.tokenize(spark, docs, folder), multilingual_vocabulary())
+    assert rows(decoded.selectExpr("doc_id", "string(decoded)")) == expected
 
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
