@@ -1,9 +1,9 @@
 """From raw documents to token ids: drop what is toxic, copied or leaked from a benchmark, redact, and encode.
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the corpus folder with the labels and the benchmark. All but
-the last return the columns they were given, with `n_chars` following any change to the text. Null and empty texts
-pass every stage and have no tokens, long texts are read whole, rows that repeat an id and text come out once, and
-an empty table gives no rows.
+the last return the columns they were given, whatever their names, with `n_chars` following any change to the text.
+Null and empty texts pass every stage and have no tokens, long texts are read whole, and an empty table gives no rows.
+Rows that repeat an id and text come out once. Rows without an id are never taken for copies, so all of those stay.
 """
 
 from __future__ import annotations
@@ -13,36 +13,46 @@ from pyspark.sql import functions as F
 
 from gaugeloom.llm import bpe, decontamination, near_duplicates, pii, toxicity
 from gaugeloom.llm.pii_examples import made_up_examples
-from gaugeloom.llm.tables import multilingual_vocabulary, read_table, training_labels
-from gaugeloom.session import output_folder
+from gaugeloom.llm.tables import multilingual_vocabulary, rank_file, read_table, table_path, training_labels
+from gaugeloom.session import claimed_folder
+from gaugeloom.sources.folders import Folder
 
 MAX_TOXICITY = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that their nearest labelled examples find more likely harmless than toxic."""
+    """Keep the documents that their nearest labelled examples find more likely harmless than toxic.
+
+    At even odds a document goes. Of equally near examples, those with the smaller doc_id vote.
+    """
     model = toxicity.fit_toxicity(docs, training_labels(spark, sf_dir))
     scored = toxicity.score_toxicity(docs.select("text", F.struct("*").alias("document")), model)
     return scored.where(F.col("toxicity") < MAX_TOXICITY).select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    """Keep the first document of each group whose five-word shingles have a Jaccard similarity of 0.8 or more.
+
+    The first is the one with the smallest doc_id.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth is benchmark text, and cut such passages out of the others."""
+    """Drop the documents of which a twentieth is benchmark text, and cut such passages out of the others.
+
+    A document goes at exactly a twentieth too.
+    """
     return _measured(decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put markers in place of addresses, card and phone numbers, ids and secrets."""
+    """Put markers in place of addresses, card and phone numbers, ids and secrets. Overlapping ones share a marker."""
     return _measured(pii.redact_pii(docs, pii.fit_span_model(made_up_examples())))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per document: doc_id, token_ids and n_tokens."""
+    """One row per document: doc_id, token_ids and n_tokens. Of equally ranked merges the leftmost comes first."""
     return bpe.encode_texts(docs.select("doc_id", "text"), multilingual_vocabulary()).drop("text")
 
 
@@ -59,9 +69,11 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next.
 
     The tables go to `out`, or to a new folder in spark.checkpoint.dir. A table appears whole or not at all, so a
-    second run with the same `out` resumes after the last finished stage.
+    second run with the same `out` resumes after the last finished stage. One with other input files is refused.
     """
-    folder = output_folder(spark, out, "corpus")
+    inputs = (Folder(spark, table_path(sf_dir, name)) for name in ("documents", "labels", "benchmark"))
+    settings = {"stages": [name for name, _ in STAGES], "max_toxicity": MAX_TOXICITY, "vocabulary": rank_file()}
+    folder = claimed_folder(spark, out, "corpus", inputs, **settings)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         table = folder / name
