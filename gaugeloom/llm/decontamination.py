@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -13,26 +14,34 @@ from gaugeloom.llm.frames import columns_except, lists_of, with_fields
 from gaugeloom.llm.ragged import bounds_by_owner, distinct_pairs, expand, sums_of
 from gaugeloom.llm.suffix_automaton import ROOT, SuffixAutomaton
 from gaugeloom.llm.words import Words
-from gaugeloom.session import checkpoint
+from gaugeloom.operators.keyed import broadcast_if_few, union_all
+from gaugeloom.session import checkpoint, ship_package
 
 _SPANS = "array<struct<first_word: bigint, end_word: bigint>>"
 _FIELDS = f"""n_words bigint, n_hit bigint, longest_match bigint, hit_spans {_SPANS}, item_ids array<string>,
               remainder binary"""
+# What one block of the benchmark hands on to the next, and its value before any hit.
+_CARRIED = {
+    "longest_match": "0L",
+    "hit_spans": f"CAST(array() AS {_SPANS})",
+    "item_ids": "CAST(array() AS array<string>)",
+}
 _ITEM_OVERHEAD_BYTES = 16
 
 
 def find_overlaps(
     docs: DataFrame, items: DataFrame, window: int = 13, max_percent: int = 5, block_bytes: int = 4 << 20
 ) -> DataFrame:
-    """Add to each document what it shares with the test `items` (item_id, text). Nothing is shuffled.
+    """Add to each document what it shares with the test `items` (item_id, text).
 
     A word is hit if it lies in a stretch of `window` words that an item has too, or in a copy of a whole shorter
     item. The added columns are `n_words`, `n_hit`, `hit_spans` (first_word, end_word), `item_ids` (distinct, sorted
-    as strings), `longest_match` (in words, of any length), `remainder` (the text's bytes with a line break for each
-    span; null without hits) and `contaminated`: at least `max_percent` of the words are hit.
+    as strings), `longest_match` (the most hit words in a row that one item has too), `remainder` (the text's bytes with
+    a line break for each span; null without hits) and `contaminated`: at least `max_percent` of the words are hit.
 
-    An automaton holds about `block_bytes` of item text, which bounds the memory of driver and workers. A larger
-    benchmark is matched whole, in one pass over the documents per block.
+    Tasks build automata of about `block_bytes` of item text, which bounds the memory of driver and workers. With one
+    such block nothing is shuffled. A larger benchmark takes a pass over the documents per block, and only the hits are
+    stored in between.
 
     Null and empty texts have no words, on either side, and long ones are read whole. An item without an id hits
     words but is not listed. Repeated items count once and repeated documents each get their row. Without items
@@ -40,11 +49,16 @@ def find_overlaps(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    earlier = [F.lit(0), F.array().cast(_SPANS), F.array().cast("array<string>")]
-    for number, block in enumerate(_blocks(items, block_bytes)):
-        index, docs = BenchmarkIndex(block, window), checkpoint(docs) if number else docs
-        docs = with_fields(docs, _FIELDS, lambda index=index: index.match, "text", *earlier)
-        earlier = ["longest_match", "hit_spans", "item_ids"]
+    indexes, hits = _indexes(items, window, block_bytes), []
+    index, digest = next(indexes, None) or BenchmarkIndex([], window), F.unhex(F.sha2("text", 256)).alias("digest")
+    for following in indexes:
+        found = _matched(docs.select("text", digest), index)
+        hits.append(checkpoint(found.where("n_hit > 0").select("digest", *_CARRIED)))
+        index = following
+    if hits:
+        rows = docs.select(F.struct(*columns_except(docs, _CARRIED)).alias("row"), digest)
+        docs = rows.join(_merged_hits(union_all(hits)), "digest", "left").select("row.*", *_CARRIED)
+    docs = _matched(docs, index, carry_on=bool(hits))
     return docs.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {int(max_percent)} * n_words"))
 
 
@@ -60,19 +74,33 @@ def decontaminate(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     return kept.select(F.col("original").withField("text", text).alias("row")).select("row.*")
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
-    """The items in lists of bounded size; at least one list. The driver holds one bounded partition at a time."""
+def _indexes(items: DataFrame, window: int, block_bytes: int) -> Iterator[BenchmarkIndex]:
+    """An index per block of items. They are built side by side and stored, and the driver fetches one at a time."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = [item for batch in batches for item in zip(*batch.to_pydict().values())]
+        yield pa.record_batch({"index": [pickle.dumps(BenchmarkIndex(block, window))]})
+
+    ship_package(items.sparkSession)
     items = items.select(F.col("item_id").cast("string"), F.make_valid_utf8("text").alias("text")).where("text != ''")
-    items = items.withColumn("size", F.octet_length("text") + _ITEM_OVERHEAD_BYTES)
-    total = items.agg(F.sum("size")).first()[0] or 0
-    block, filled = [], 0
-    for item_id, text, size in items.repartition(total // block_bytes + 1).toLocalIterator():
-        if block and filled + size > block_bytes:
-            yield block
-            block, filled = [], 0
-        block.append((item_id, text))
-        filled += size
-    yield block
+    total = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 0
+    built = checkpoint(items.repartition(total // block_bytes + 1).mapInArrow(build, "index binary"))
+    for (index,) in built.toLocalIterator():
+        yield pickle.loads(index)
+
+
+def _matched(docs: DataFrame, index: BenchmarkIndex, carry_on: bool = False) -> DataFrame:
+    """Add one index's findings, either anew or on top of those in the _CARRIED columns."""
+    earlier = (f"coalesce({name}, {nothing})" if carry_on else nothing for name, nothing in _CARRIED.items())
+    return with_fields(docs, _FIELDS, lambda: index.match, "text", *map(F.expr, earlier))
+
+
+def _merged_hits(hits: DataFrame) -> DataFrame:
+    """One row per text with its hits in all blocks, marked for broadcast if all their entries together are few."""
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("hit_spans", "item_ids"))
+    merged = checkpoint(hits.groupBy("digest").agg(F.max("longest_match").alias("longest_match"), *lists))
+    n_entries = merged.selectExpr("coalesce(sum(1 + size(hit_spans) + size(item_ids)), 0)").first()[0]
+    return broadcast_if_few(merged, n_entries)
 
 
 class BenchmarkIndex:
@@ -80,7 +108,7 @@ class BenchmarkIndex:
 
     def __init__(self, items: Sequence[tuple[str | None, str]], window: int):
         words = Words.of(text for _, text in items)
-        self.item_ids = [item_id for item_id, _ in items]
+        self.item_ids, self.window = [item_id for item_id, _ in items], window
         self.automaton = automaton = SuffixAutomaton(words)
         self.window_length = np.minimum(automaton.longest, window)
         holds_full_window = (automaton.longest >= window) & (automaton.longest[automaton.link] < window)
@@ -115,17 +143,20 @@ class BenchmarkIndex:
         firsts, ends = _merged(firsts, np.concatenate([earlier_ends, last + 1]), words)
         span_bounds, origin = bounds_by_owner(words.owners[firsts], len(texts)), words.bounds[words.owners[firsts]]
 
+        longest = longest.to_numpy().copy()
+        matched = np.where(lengths[last] >= self.window, lengths[last], self.window_length[mark])
+        np.maximum.at(longest, words.owners[last], matched)
+
         listed = [set(ids) for ids in item_ids.to_pylist()]
         owner, mark = distinct_pairs(words.owners[last], mark)
         source, place = expand(self.mark_bounds, mark)
         for text, item in zip(*distinct_pairs(owner[source], self.marked_items[place])):
             listed[text].add(self.item_ids[item])
 
-        longest_here = np.maximum.reduceat(np.append(lengths, 0), words.bounds[:-1]) * (words.counts > 0)
         return {
             "n_words": words.counts,
             "n_hit": sums_of(ends - firsts, span_bounds),
-            "longest_match": np.maximum(longest.to_numpy(), longest_here),
+            "longest_match": longest,
             "hit_spans": lists_of(span_bounds, {"first_word": firsts - origin, "end_word": ends - origin}),
             "item_ids": [sorted(ids - {None}) for ids in listed],
             "remainder": _remainders(texts, words, firsts, ends, span_bounds),

@@ -5,9 +5,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gaugeloom.llm import decontamination
 from gaugeloom.llm.decontamination import decontaminate, find_overlaps
 from gaugeloom.llm.suffix_automaton import SuffixAutomaton
 from gaugeloom.llm.words import Words
+from gaugeloom.session import checkpoint
 from tests.llm.support import alphanumeric_words, by_id, documents, prose
 from tests.support import rows
 
@@ -51,6 +53,17 @@ def test_hits_are_the_words_inside_any_window(spark, block_bytes):
         assert row.contaminated == (len(hit) > 0 and 100 * len(hit) >= 30 * len(words))
 
 
+def test_a_benchmark_of_several_blocks_stores_only_hits_and_changes_no_finding(spark, monkeypatch):
+    items = [(n, prose(n, 30)) for n in range(6)]
+    texts = [prose(100 + n, 200) for n in range(50)] + [" and ".join(text for _, text in items), items[2][1][:-9]] * 2
+    docs, stored = documents(spark, texts).withColumns(dict.fromkeys(["digest", "row", "item_ids"], F.lit("mine"))), []
+    at_once = rows(find_overlaps(docs, benchmark(spark, items)))
+    monkeypatch.setattr(decontamination, "checkpoint", lambda frame: stored.append(checkpoint(frame)) or stored[-1])
+    by_block = find_overlaps(docs, benchmark(spark, items), block_bytes=450)
+    assert rows(by_block) == at_once and rows(by_block.select("longest_match").distinct()) == [(0,), (28,), (30,)]
+    assert stored[0].count() == 3 and all("text" not in frame.columns and frame.count() <= 4 for frame in stored)
+
+
 def test_contaminated_documents_go_and_lesser_hits_are_cut_out(spark):
     item, before, after = prose(1, 13), "Grüße, " + prose(2, 200_000), prose(3, 50)
     texts = [f"{before} ({item.upper()}) {after}", f"{prose(4, 247)} {item}", f"{prose(4, 248)} {item}"]
