@@ -11,7 +11,7 @@ NO_FLOOR = np.iinfo(np.int64).min
 _LARGEST_SCORE = np.iinfo(np.int64).max
 _EXACT_IN_DOUBLE = 2.0**52
 # Bounds are widened by this share of the norms, which is far more than their rounding error.
-_ROUNDING_ROOM = 1e-9
+ROUNDING_ROOM = 1e-9
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class BallTree:
         vectors = self._vectors[first:end]
         center = vectors.mean(axis=0)
         distances = np.linalg.norm(vectors - center, axis=1)
-        radius = distances.max() + _ROUNDING_ROOM * (distances.max() + np.linalg.norm(center))
+        radius = distances.max() + ROUNDING_ROOM * (distances.max() + np.linalg.norm(center))
         if end - first <= self._leaf_size:
             return _Node(first, end, center, radius, ())
         pole = vectors[distances.argmax()]

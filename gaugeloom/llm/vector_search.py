@@ -1,12 +1,14 @@
 """Exact top-k inner product search over sharded ball trees that share each query's current kth score.
 
-Shards are searched in waves of growing size. After a wave, a query's kth best score so far is a floor that all later
-shards start from, so they prune more of their trees and return few rows.
+Vectors are sharded by region, so that each shard lies in a ball of its own. A query first searches the region with the
+nearest centre. Its kth score there is a floor: the query goes on only to the regions whose bound reaches that floor,
+and their trees start pruning from it.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeloom.llm.ball_tree import NO_FLOOR, BallTree
+from gaugeloom.llm.ball_tree import NO_FLOOR, ROUNDING_ROOM, BallTree
+from gaugeloom.llm.frames import hash_sample, lists_of
+from gaugeloom.llm.ragged import bounds_of
 from gaugeloom.operators.keyed import distribute, top_rows
-from gaugeloom.session import checkpoint, ship_package
+from gaugeloom.session import checkpoint, local_table, ship_package
 
-_WAVE_GROWTH = 16
+# The centres of at most this many regions are fitted on this many sampled vectors each. All vectors are then placed.
+_MAX_REGIONS = 1024
+_SAMPLE_PER_REGION = 16
+_KMEANS_PASSES = 3
 _QUERIES_AT_A_TIME = 4096
 
 
@@ -48,34 +55,110 @@ def top_inner_products(
     if min(k, shard_rows, block_rows) < 1:
         raise ValueError("k, shard_rows and block_rows must be positive")
     ship_package(candidates.sparkSession)
-    # Dealing by position spreads even identical rows. It is stored, so that a retried task deals the same way.
-    candidates = checkpoint(_usable(candidates).withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
-    queries = checkpoint(_usable(queries).withColumnRenamed("vec_id", "query_id").distinct())
-    n_shards, n_blocks = math.ceil(candidates.count() / shard_rows) or 1, math.ceil(queries.count() / block_rows) or 1
-    shards = candidates.selectExpr("vec_id", "vector", f"pmod(lot, {n_shards}) AS shard")
-    queries = queries.selectExpr("*", f"pmod(xxhash64(query_id, vector), {n_blocks}) AS block")
+    regions, placed = _in_regions(_usable(candidates), shard_rows)
+    queries = _usable(queries).withColumnRenamed("vec_id", "query_id").distinct()
+    queries = checkpoint(_with_places(queries, regions.centres).select("query_id", "vector", "region"))
 
     def best_of(found: DataFrame) -> DataFrame:
         return top_rows(found, ["query_id"], "score DESC, vec_id", k, "rank")
 
-    best = best_of(_search_wave(shards, queries.withColumn("floor", F.lit(NO_FLOOR)), range(1), n_blocks, k))
-    n_searched = 1
-    while n_searched < n_shards:
-        wave, best = range(n_searched, min(n_searched * _WAVE_GROWTH, n_shards)), checkpoint(best)
+    def search(visits: DataFrame) -> DataFrame:
+        busy = visits.groupBy("region").count().collect()
+        sizes = ((at, math.ceil(regions.sizes[at] / shard_rows), math.ceil(n / block_rows)) for at, n in busy)
+        sizes = local_table(placed.sparkSession, sizes, "region int, n_shards int, n_blocks int")
+        return _search(placed, visits, sizes, k)
+
+    best = best_of(search(queries.withColumn("floor", F.lit(NO_FLOOR))))
+    if len(regions.sizes) > 1:
+        best = checkpoint(best)
         floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
         informed = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
-        best = best_of(best.drop("rank").unionByName(_search_wave(shards, informed, wave, n_blocks, k)))
-        n_searched = wave.stop
+        best = best_of(best.drop("rank").unionByName(search(_further_visits(informed, regions))))
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+@dataclass(frozen=True)
+class _Regions:
+    """Per region: its centre, its number of vectors, their largest distance from the centre, and their largest norm."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    radii: np.ndarray
+    norms: np.ndarray
+
+    def can_reach(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """By query and region, whether a vector there might score as much as the floor."""
+        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
+        room = ROUNDING_ROOM * lengths * (self.norms + self.radii)
+        bounds = np.minimum(queries @ self.centres.T + lengths * self.radii, lengths * self.norms) + room
+        return (np.maximum(bounds, NO_FLOOR) >= floors[:, None]) & (self.sizes > 0)
+
+
+def _in_regions(candidates: DataFrame, shard_rows: int) -> tuple[_Regions, DataFrame]:
+    """Regions of about half a shard each, as far as their number allows, and the stored candidates with theirs."""
+    n_rows, width = candidates.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first()
+    n_regions = min(2 * n_rows // shard_rows + 1, _MAX_REGIONS)
+    centres = np.zeros((1, width))
+    if n_regions > 1:
+        sample = hash_sample(candidates, "vec_id", n_regions * _SAMPLE_PER_REGION).toArrow()
+        centres = _kmeans(_matrix(sample["vector"], width).astype(float), n_regions)
+    # Dealing by position spreads even identical rows. It is stored, so that a retried task deals the same way.
+    lot = F.xxhash64(F.monotonically_increasing_id())
+    placed = checkpoint(_with_places(candidates, centres).withColumn("lot", lot))
+    extents = np.zeros((len(centres), 3))
+    for region, *extent in placed.groupBy("region").agg(F.count("*"), F.max("distance"), F.max("norm")).collect():
+        extents[region] = extent
+    return _Regions(centres, *extents.T), placed
+
+
+def _kmeans(x: np.ndarray, n_centres: int) -> np.ndarray:
+    """Each start is the vector farthest from those before it, so that no outlying cluster blows up another's ball."""
+    starts, distances = [], np.full(len(x), np.inf)
+    for _ in range(n_centres):
+        starts.append(distances.argmax())
+        distances = np.minimum(distances, np.linalg.norm(x - x[starts[-1]], axis=1))
+    centres = x[starts]
+    for _ in range(_KMEANS_PASSES):
+        nearest = _nearest(x, centres)
+        centres = np.array([x[nearest == centre].mean(axis=0) for centre in np.unique(nearest)])
+    return centres
+
+
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (x @ centres.T - np.vecdot(centres, centres) / 2).argmax(axis=1).astype(np.int32)
+
+
+def _with_places(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    @F.arrow_udf("region int, distance double, norm double")
+    def place(batch: pa.Array) -> pa.Array:
+        x = _matrix(batch, centres.shape[1]).astype(float)
+        region = _nearest(x, centres)
+        lengths = (np.linalg.norm(each, axis=1) for each in (x - centres[region], x))
+        return pa.StructArray.from_arrays([region, *lengths], ["region", "distance", "norm"])
+
+    return vectors.select("*", F.inline(F.array(place("vector"))))
+
+
+def _further_visits(queries: DataFrame, regions: _Regions) -> DataFrame:
+    """Each query once for every `region`, but the one it has, that might hold a vector as good as its floor."""
+
+    @F.arrow_udf("array<int>")
+    def promising(batch: pa.Array, floors: pa.Array, searched: pa.Array) -> pa.Array:
+        wanted = regions.can_reach(_matrix(batch, regions.centres.shape[1]).astype(float), floors.to_numpy())
+        wanted[np.arange(len(batch)), searched.to_numpy()] = False
+        return lists_of(bounds_of(wanted.sum(axis=1)), np.nonzero(wanted)[1].astype(np.int32))
+
+    routed = checkpoint(queries.withColumn("region", promising("vector", "floor", "region")))
+    return routed.withColumn("region", F.explode("region"))
+
+
 def _usable(frame: DataFrame) -> DataFrame:
     is_whole = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     return frame.where(is_whole).selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
 
 
-def _search_wave(shards: DataFrame, queries: DataFrame, wave: range, n_blocks: int, k: int) -> DataFrame:
-    """Search the shards of a wave with every block of queries: at most `k` rows per query and shard."""
+def _search(placed: DataFrame, visits: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+    """Search each region's `n_shards` with its `n_blocks` of visitors: at most `k` rows per query and shard."""
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.zeros((3, 0), np.int64)]
@@ -88,14 +171,22 @@ def _search_wave(shards: DataFrame, queries: DataFrame, wave: range, n_blocks: i
                 found.append(np.stack([own_ids[places], ids, scores]))
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
-    shards = shards.where(F.col("shard").between(wave[0], wave[-1]))
-    shards = shards.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1}L)) AS block")
-    queries = queries.selectExpr("*", f"explode(sequence({wave[0]}L, {wave[-1]}L)) AS shard")
-    shards, queries = (distribute(side, "shard", "block").groupBy("shard", "block") for side in (shards, queries))
-    return shards.cogroup(queries).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    sizes, tile = F.broadcast(sizes.where("n_shards > 0")), ["region", "shard", "block"]
+    shards = placed.join(sizes, "region").selectExpr(
+        "region", "vec_id", "vector", "int(pmod(lot, n_shards)) AS shard", "explode(sequence(0, n_blocks - 1)) AS block"
+    )
+    blocks = visits.join(sizes, "region").selectExpr(
+        *visits.columns,
+        "pmod(hash(query_id, vector), n_blocks) AS block",
+        "explode(sequence(0, n_shards - 1)) AS shard",
+    )
+    shards, blocks = (distribute(side, *tile).groupBy(*tile) for side in (shards, blocks))
+    return shards.cogroup(blocks).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+    """The vectors filled up with zeros, or cut where the other side has nothing but zeros."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=width)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix[:, :width]

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from gaugeloom.llm import vector_search
 from gaugeloom.llm.ball_tree import NO_FLOOR, BallTree
 from gaugeloom.llm.vector_search import quantized, top_inner_products
 from tests.support import rows
@@ -41,6 +42,21 @@ def test_waves_of_shards_give_the_full_scan_despite_ties(spark, shard_rows, bloc
     assert rows(top_inner_products(candidates, asking, 5, shard_rows, block_rows)) == full_scan(table, queries, 5)
 
 
+def test_clustered_queries_skip_most_shards_and_lose_nothing(spark, monkeypatch):
+    random, search, n_visits = np.random.default_rng(2), vector_search._search, []
+    vectors = random.integers(-200, 200, (20, 16)).repeat(100, axis=0) + random.integers(-3, 4, (2000, 16))
+    table = list(enumerate(vectors.tolist() + vectors[:1].tolist() * 1000))
+
+    def counted(placed, visits, *others):
+        n_visits.append(visits.count())
+        return search(placed, visits, *others)
+
+    monkeypatch.setattr(vector_search, "_search", counted)
+    found = top_inner_products(*(spark.createDataFrame(part, VECTORS) for part in (table, table[::50])), 5, 200)
+    assert rows(found) == full_scan(table, table[::50], 5)
+    assert n_visits[0] == 60 and n_visits[1] < 2 * 60
+
+
 def test_scores_too_large_for_doubles_stay_exact(spark):
     table = [(0, [2**31 - 1, 1]), (1, [2**31 - 1, 2]), (2, [2**31 - 1, 3]), (3, [-(2**40), 0])]
     frame = spark.createDataFrame(table, VECTORS)
