@@ -9,20 +9,18 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from statistics import NormalDist
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeloom.llm.beta import beta_quantile
 from gaugeloom.llm.frames import columns_except, look_up
-from gaugeloom.session import checkpoint
+from gaugeloom.session import checkpoint, ship_package
 
-# Common public suffixes of two labels. Any other host's suffix is its last label.
-TWO_LABEL_SUFFIXES = (
-    "ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn",
-    "com.mx", "com.tr", "edu.au", "gov.uk", "net.au", "org.au", "org.uk",
-)
+# Second-level labels under which many countries register domains, as in co.uk or com.br.
+REGISTRY_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "mil", "ne", "net", "or", "org")
 
 # The intra-class correlation of a level is kept in this range, so that no prior is certain or void.
 _DISPERSION_RANGE = (1e-4, 0.9)
@@ -54,7 +52,8 @@ def filter_urls(
     rules: Sequence[Rule] = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
-    suffixes: Sequence[str] = TWO_LABEL_SUFFIXES,
+    suffixes: Sequence[str] = (),
+    credit: float = 1,
 ) -> DataFrame:
     """Add to each page its `host`, `path`, `rule`, `bad_rate`, `bad_rate_bound` and `verdict`.
 
@@ -74,7 +73,7 @@ def filter_urls(
         url_host(F.col("url")).alias("host"),
         url_path(F.col("url")).alias("path"),
     )
-    reputation = host_reputation(pages, outcomes, confidence, suffixes).where("n_pages > 0")
+    reputation = host_reputation(pages, outcomes, confidence, suffixes, credit).where("n_pages > 0")
     reputation = checkpoint(reputation.selectExpr("host", "n_pages AS key_rows", "bad_rate", "bad_rate_bound"))
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")
     return (
@@ -86,12 +85,17 @@ def filter_urls(
 
 
 def host_reputation(
-    pages: DataFrame, outcomes: DataFrame, confidence: float = 0.95, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES
+    pages: DataFrame, outcomes: DataFrame, confidence: float = 0.95, suffixes: Sequence[str] = (), credit: float = 1
 ) -> DataFrame:
     """One row per host of either table: its domain, suffix and counts, the posterior `bad_rate`, and its lower bound.
 
     Every row of `outcomes` (url, bad) counts unless `bad` is null. Without any, all rates are one half and the
-    bounds near zero. The bound is Wilson's, on the posterior's pseudo-counts.
+    bounds near zero. The bound is the quantile of the beta posterior that has the share `confidence` above it, once the
+    host is given the `credit` of so many good pages. Without that, priors near all-or-nothing would condemn a host for
+    two bad pages, or for its only known neighbour.
+
+    A host's suffix is its last label, or its last two if those are one of the REGISTRY_LABELS and a country code, or
+    are listed in `suffixes`.
     """
     seen = pages.selectExpr("url", "1 AS n_pages", "0 AS n", "0 AS n_bad")
     judged = outcomes.where("bad IS NOT NULL").selectExpr("url", "0 AS n_pages", "1 AS n", "int(boolean(bad)) AS n_bad")
@@ -104,10 +108,13 @@ def host_reputation(
     crawl = tops.groupBy("crawl").agg(*sums, n_children).selectExpr("*", "1D AS prior_bad", "2D AS prior_n")
     hosts = _with_priors(hosts, _with_priors(domains, _with_priors(tops, crawl, "crawl"), "suffix"), "domain")
 
-    z, weight = NormalDist().inv_cdf(confidence), F.expr("prior_n + n")
-    rate = F.expr("prior_bad + n_bad") / weight
-    margin = z * F.sqrt(rate * (1 - rate) / weight + (z / weight / 2) ** 2)
-    bound = F.greatest((rate + z * z / weight / 2 - margin) / (1 + z * z / weight), F.lit(0.0))
+    @F.arrow_udf("double")
+    def lower_bound(bad: pa.Array, good: pa.Array) -> pa.Array:
+        return pa.array(beta_quantile(1 - confidence, bad.to_numpy(), good.to_numpy()))
+
+    ship_package(pages.sparkSession)
+    bad, good = F.expr("prior_bad + n_bad"), F.expr("prior_n - prior_bad + (n - n_bad)")
+    rate, bound = bad / (bad + good), lower_bound(bad, good + credit)
     counts = ["n_pages", F.col("n").alias("n_labelled"), "n_bad"]
     return hosts.select("host", "domain", "suffix", *counts, rate.alias("bad_rate"), bound.alias("bad_rate_bound"))
 
@@ -128,7 +135,8 @@ def _with_ancestors(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     """Add the registered `domain` and `suffix`. User and port do not count, and an address is its own domain."""
     name = F.regexp_replace("host", r"^.*@|\.?(:[0-9]*)?$", "")
     is_address = name.rlike(r"^([0-9.]*|\[.*\])$")
-    suffix_labels = F.when(F.substring_index(name, ".", -2).isin(list(suffixes)), 2).otherwise(1)
+    last_two, registry = F.substring_index(name, ".", -2), rf"^({'|'.join(REGISTRY_LABELS)})\.[a-z]{{2}}$"
+    suffix_labels = F.when(last_two.rlike(registry) | last_two.isin(list(suffixes)), 2).otherwise(1)
 
     def last_labels(count: Column) -> Column:
         return F.call_function("substring_index", name, F.lit("."), -count)

@@ -1,7 +1,12 @@
+import math
+from collections import defaultdict
+
 import numpy as np
+import pytest
 
+from gaugeloom.llm.beta import beta_quantile
 from gaugeloom.llm.queries import URL_RULES
-from gaugeloom.llm.url_filters import filter_urls, host_reputation, junk_outcomes
+from gaugeloom.llm.url_filters import Rule, filter_urls, host_reputation, junk_outcomes
 from tests.llm.support import by_id
 from tests.support import rows
 
@@ -59,6 +64,54 @@ def test_shrinkage_beats_raw_rates_and_its_bound_holds(spark):
     assert ancestors == [("site0.co.uk", "co.uk"), ("10.0.0.1", ""), ("shop.org", "org")]
 
 
+@pytest.mark.parametrize("share", [0.05, 0.5, 0.99])
+def test_beta_quantiles_invert_the_binomial_tail_and_the_closed_forms(share):
+    a, b = np.array([(1, 1), (2, 9), (30, 4), (300, 500)]).T
+    for x, first, n in zip(beta_quantile(share, a, b), a.tolist(), (a + b - 1).tolist()):
+        assert sum(math.comb(n, k) * x**k * (1 - x) ** (n - k) for k in range(first, n + 1)) == pytest.approx(share)
+    expected = [math.sin(math.pi * share / 2) ** 2, share**5, 0.25]
+    assert beta_quantile(share, np.array([0.5, 0.2, 1e8]), np.array([0.5, 1, 3e8])) == pytest.approx(expected, rel=3e-4)
+
+
+def test_reputations_are_those_of_a_plain_loop_over_the_three_levels(spark):
+    random, counts = np.random.default_rng(1), {}
+    for suffix, usual in (("com", 0.1), ("org", 0.3), ("co.il", 0.7)):
+        for site, rate in enumerate(random.beta(4 * usual, 4 * (1 - usual), 6)):
+            for host, n in enumerate(random.integers(1, 30, 4).tolist()):
+                bad = int(random.binomial(n, random.beta(9 * rate + 0.1, 9 * (1 - rate) + 0.1)))
+                counts[suffix, f"site{site}", f"h{host}"] = np.array([bad, n - bad])
+
+    posteriors = {(): 1 + sum(counts.values())}
+    for level in (1, 2, 3):
+        nodes, excess, most, expected = defaultdict(int), 0, 0, {}
+        for path, own in counts.items():
+            nodes[path[:level]] += own
+        for path, own in nodes.items():
+            others, n = posteriors[path[:-1]] - own, own.sum()
+            mean, doubt = expected[path] = others[0] / others.sum(), 1 / (others.sum() + 1)
+            if n > 1:
+                excess += (own[0] / n - mean) ** 2 - mean * (1 - mean) * (1 + (n - 1) * doubt) / n
+                most += mean * (1 - mean) * (n - 1) * (1 - doubt) / n
+        for path, (mean, doubt) in expected.items():
+            strength = 1 / (doubt + (1 - doubt) * np.clip(excess / most, 1e-4, 0.9)) - 1
+            posteriors[path] = strength * np.array([mean, 1 - mean]) + nodes[path]
+
+    labelled = outcomes(spark, {".".join(path[::-1]): own.tolist() for path, own in counts.items()})
+    found = by_id(host_reputation(labelled, labelled, credit=0), "host")
+    for path in counts:
+        row, draws = found[".".join(path[::-1])], random.beta(*posteriors[path], 100_000)
+        assert row.bad_rate == pytest.approx(posteriors[path][0] / posteriors[path].sum())
+        assert (draws < row.bad_rate_bound).mean() < 0.054 and (draws < row.bad_rate_bound + 1e-12).mean() > 0.046
+
+
+def test_the_first_of_equally_long_rules_decides_also_for_a_very_long_url(spark):
+    rules = [Rule("block", "a.org", "/xy/"), Rule("allow", "b.a.org", "/x")]
+    pages = spark.createDataFrame([(f"http://{'w.' * 50_000}b.a.org/xy/{'z' * 500_000}",)], "url string")
+    for listed in (rules, rules[::-1]):
+        (page,) = filter_urls(pages, outcomes(spark, {}), listed).collect()
+        assert (page.verdict, len(page.path)) == (listed[0].verdict, 500_004)
+
+
 def test_thin_and_shouting_pages_are_junk(spark):
     pages = [
         ("fine", "<script>A={B:'</p>!!'}</script><p>" + "Some calm words. " * 20),
