@@ -28,6 +28,8 @@ from gaugeloom.session import checkpoint
 
 # A text weighs at least this many shingles in a block, which also bounds a block's number of texts.
 _MIN_WEIGHT = 500
+# In a broadcast, this many leaders take the bytes of one narrow row.
+_LEADERS_PER_ROW = 4
 
 
 def near_duplicate_groups(
@@ -112,7 +114,9 @@ def _verified_links(
     neighborhoods: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
     """Links (left, right) that connect all near duplicates within each neighbourhood."""
-    candidates = texts.join(_counted(checkpoint(neighborhoods)), "key").distinct()
+    neighborhoods = checkpoint(neighborhoods)
+    as_narrow_rows = neighborhoods.agg(F.sum(1 + F.size("leaders") / _LEADERS_PER_ROW)).first()[0] or 0
+    candidates = texts.join(broadcast_if_few(neighborhoods, as_narrow_rows), "key").distinct()
     n_words = F.regexp_count("text", F.lit(r"\s+")) + 1
     candidates = checkpoint(candidates.withColumn("weight", F.greatest(n_words, F.lit(_MIN_WEIGHT))))
     members = candidates.selectExpr("* EXCEPT (leaders)", "explode(leaders) AS leader")

@@ -33,6 +33,27 @@ def test_the_weights_behind_noisy_preferences_are_recovered(spark):
     assert quality.fit_ranking(featured, preferences, penalty=1e-6) == pytest.approx(weights, abs=0.2)
 
 
+def test_weights_and_cut_are_those_of_gradient_descent_and_a_sort(spark):
+    random = np.random.default_rng(1)
+    features, pairs = random.random((200, len(FEATURE_NAMES))), random.integers(0, 200, (1500, 2))
+    pairs = np.take_along_axis(pairs, np.argsort(-features[:, :3].sum(axis=1)[pairs]), axis=1)
+    weights = np.zeros(len(FEATURE_NAMES))
+    for _ in range(3000):
+        strengths = np.exp(features @ weights)[pairs]
+        upsets = strengths[:, 1] / strengths.sum(axis=1)
+        weights += 5 * (upsets @ (features[pairs[:, 0]] - features[pairs[:, 1]]) / len(pairs) - 0.01 * weights)
+
+    featured = spark.createDataFrame(list(enumerate(features.tolist())), "doc_id bigint, features array<double>")
+    preferences = spark.createDataFrame(pairs.tolist(), "winner_id bigint, loser_id bigint")
+    fitted = quality.fit_ranking(featured, preferences, penalty=0.01)
+    assert fitted == pytest.approx(weights, abs=1e-6)
+    ranked = quality.with_strengths(featured, fitted)
+    dropped = ranked.where(ranked.strength < quality.strength_quantile(ranked, 0.25))
+    steps = np.floor(features @ weights * 256)
+    expected = min((np.flatnonzero(steps < step) for step in np.sort(steps)), key=lambda below: abs(len(below) - 50))
+    assert [doc_id for (doc_id,) in rows(dropped, "doc_id")] == list(expected)
+
+
 def test_labels_give_a_bounded_number_of_pairs(spark):
     labels = spark.range(1000).selectExpr("id AS doc_id", "if(id < 990, int(id >= 10), NULL) AS quality")
     pairs = rows(quality.preferences_from_labels(labels, max_examples=50, partners=3))

@@ -3,10 +3,14 @@
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeloom.llm import queries, statements
+from gaugeloom.llm.bpe import decode_tokens, encode_texts
+from gaugeloom.llm.licenses import scan_licenses
+from gaugeloom.llm.tables import multilingual_vocabulary
 from gaugeloom.session import run_together
-from tests.llm.support import by_statement, prose, write_corpus
+from tests.llm.support import by_statement, documents, prose, write_corpus
 from tests.support import assert_same, rows
 
 PER_DOCUMENT = [
@@ -88,3 +92,12 @@ def test_held_out_labels_change_no_score(spark, tiny_dir, tmp_path):
 )
 def test_reports_equal_their_sql(spark, small_dir, report, statement):
     assert_same(report(spark, small_dir), by_statement(statement, small_dir))
+
+
+def test_license_scans_and_encodings_replace_clashing_columns_and_keep_the_others(spark):
+    names = ["licenses", "n_words", "token_ids", "n_tokens", "decoded", "input_0"]
+    docs = documents(spark, ["MIT License"]).withColumns(dict.fromkeys(names, F.lit("mine")))
+    vocabulary = multilingual_vocabulary()
+    (row,) = decode_tokens(encode_texts(scan_licenses(docs), vocabulary), vocabulary).collect()
+    assert (row.licenses[0].label, row.n_words, row.decoded, row.input_0) == ("mit", 2, b"MIT License", "mine")
+    assert row.n_tokens == len(row.token_ids) and len(row) == len(row.asDict())
