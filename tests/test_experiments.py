@@ -9,8 +9,11 @@ from gaugeloom import Scope
 from gaugeloom.estimators.methods import Method
 from gaugeloom.experiments import holdout, runner, selectors
 from gaugeloom.operators import genetic
+from gaugeloom.operators.features import Feature, FeatureValues
+from gaugeloom.operators.grids import filled_grids
 from gaugeloom.operators.model_table import block_scores
 from gaugeloom.plans import analysis, experiments
+from gaugeloom.sources.tables import Store
 from tests import brute_force as brute
 from tests.odd_tables import BUSY_RIVER, FROZEN_WELL, NO_DATA, NOW, PATCHY_WELL, RIVER, WELL, config, store_tables
 from tests.support import assert_same, day, rows, write_tables
@@ -305,7 +308,7 @@ def test_a_costly_search_is_spread_resumes_and_finds_what_one_task_would(spark,
     search, stump = {"size": 8, "n_generations": 2, "max_features": 4}, choice("tree", max_depth=2)
     options = {"scope": ONE_WELL, "methods": [stump], "horizons": [3], "out": out}
     options["selector"] = choice("genetic_tournament", **search)
-    steps, checkpoint = iter(range(2)), selectors.checkpoint
+    steps, checkpoint = iter(range(1)), selectors.checkpoint
     with monkeypatch.context() as patch, pytest.raises(StopIteration):
         patch.setattr(selectors, "checkpoint", lambda frame: [next(steps), checkpoint(frame)][1])
         experiments.run_genetic_experiment(spark, odd_dir, **options)
@@ -319,6 +322,20 @@ def test_a_costly_search_is_spread_resumes_and_finds_what_one_task_would(spark,
     assert found.selected == list(grid.columns[genetic.TournamentSearch(**search).best(fitness, grid.shape[1], 1234)])
 
 
+def test_equal_searches_share_their_ratings_and_a_failing_one_holds_up_no_other(spark, tmp_path, out):
+    def searching(method, n_generations):
+        search = choice("genetic_tournament", size=6, n_generations=n_generations, max_features=3)
+        return config(ml_methods={"reg": [method]}, fs_method=search)
+
+    stump, impossible = choice("tree", max_depth=1), choice("mlp", n_hidden=2**62)
+    submitted = [searching(stump, 2), searching(stump, 2), searching(stump, 1), searching(impossible, 2)]
+    data_dir = write_tables(tmp_path / "tables", experiment_runs=[(NOW, json.dumps(submitted), None)], **store_tables())
+    found = experiments.run_configured_experiments(spark, data_dir, out=out)
+    assert rows(found.select("pos", "status").distinct()) == [(1, "done"), (2, "done"), (3, "done"), (4, "failed")]
+    assert rows(found.where("pos = 1"), "r2") == rows(found.where("pos = 2"), "r2")
+    assert not pd.read_parquet(f"{out}/ratings").query("error.isna()")["selected"].map(tuple).duplicated().any()
+
+
 def test_gaps_can_be_imputed_instead_of_skipping_the_station(spark, odd_dir):
     scope = Scope("surface", stations=[BUSY_RIVER], date_to=day(1400), measures=["precipitation"])
     options = {"scope": scope, "methods": ["linear"], "horizons": [1], "folds": "contiguous"}
@@ -367,7 +384,11 @@ def test_compare_classifiers_holdout(spark, odd_dir, out):
     assert set(pd.read_parquet(f"{out}/predictions").query("method == 'hoeffding'")["label_pred"]) <= set(labels)
 
     tree = Method("extra_tree", "cls", grid={**Method("extra_tree", "cls").grid, "max_features": ["sqrt", None]})
-    in_one_task = block_scores(tree.factory(), tree.candidates(), x[:-721, np.argsort(marked["feature"])], y[:-721], 3)
+    # A random tree follows the last bits of its features, so these are not computed a second way.
+    packed = filled_grids(Store(spark, odd_dir), options["scope"], 3).first()
+    series = {name: np.array(values, float) for name, values in packed.series.items()}
+    x = FeatureValues(series, list(map(Feature.named, sorted(marked["feature"]))), packed.grid.warm_up).by_day()
+    in_one_task = block_scores(tree.factory(), tree.candidates(), x[:-721], y[:-721], 3)
     winner = pd.read_parquet(f"{out}/settings").set_index("method").loc["extra_tree"]
     assert winner["mean_score"] == pytest.approx(in_one_task.mean(axis=1).max())
     assert json.loads(winner["tuned"]) == tree.candidates()[in_one_task.mean(axis=1).argmax()]
