@@ -8,18 +8,20 @@ topic. It therefore votes toxic only with the part of its cosine that stems from
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.llm.block_max import BlockMaxIndex, Vectors
 from gaugeloom.llm.calibration import PlattScale, sigmoid
 from gaugeloom.llm.frames import hash_sample, lists_of, with_fields
-from gaugeloom.llm.ragged import bounds_by_owner, bounds_of, owners_of
+from gaugeloom.llm.ragged import bounds_by_owner, bounds_of, expand
 from gaugeloom.llm.words import Words, mix
 from gaugeloom.operators.keyed import broadcast_if_few, distribute
 from gaugeloom.session import checkpoint
@@ -37,32 +39,51 @@ _EVIDENCE = "neighbors array<struct<doc_id: bigint, toxic: int, share: double, v
 
 
 @dataclass(frozen=True)
-class TermSpace:
-    """Every term of the examples as a word hash, its IDF, and how many harmless and toxic examples use it."""
+class Examples:
+    """The labelled examples by doc_id, as the counts of all their terms. `hashes` and `idf` are by term number.
 
-    terms: pd.Index
+    Only this compact form travels. Each worker builds the indexes from it, once.
+    """
+
+    ids: np.ndarray
+    labels: np.ndarray
+    bounds: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    hashes: pd.Index
     idf: np.ndarray
-    uses: np.ndarray
-    toxic_share: float
+
+    @cached_property
+    def indexes(self) -> list[tuple[BlockMaxIndex, np.ndarray]]:
+        """The index and the ids of the harmless examples, and of the toxic."""
+        found = []
+        for members in (np.flatnonzero(self.labels == label) for label in (0, 1)):
+            owners, entries = expand(self.bounds, members)
+            vectors = self.unit_vectors(Vectors(len(members), owners, self.terms[entries], self.counts[entries]))
+            found.append((BlockMaxIndex(vectors, len(self.idf)), self.ids[members]))
+        return found
+
+    @cached_property
+    def uses(self) -> np.ndarray:
+        """For each term, how many harmless and how many toxic examples have it."""
+        cells = 2 * self.terms + self.labels.repeat(np.diff(self.bounds))
+        return np.bincount(cells, minlength=2 * len(self.idf)).reshape(-1, 2)
 
     def unit_vectors(self, counts: Vectors) -> Vectors:
         """The TF-IDF weights of term counts, with sublinear frequency and each vector at length one."""
-        weights = (1 + np.log(counts.weights)) * self.idf[counts.terms]
+        weights = (1 + np.log(counts.weights, dtype=float)) * self.idf[counts.terms]
         return counts._replace(weights=weights / np.sqrt(np.bincount(counts.owners, weights**2))[counts.owners])
 
     def term_toxicity(self, uses: np.ndarray) -> np.ndarray:
         """The posterior probability that a term with these uses is a toxic one, and not spread like terms at large."""
-        toxic_rate = 1 - STRAY_USES * (1 - self.toxic_share)
-        return sigmoid(np.log(TOXIC_TERM_ODDS) + uses @ np.log([STRAY_USES, toxic_rate / self.toxic_share]))
+        usual_share = (np.diff(self.bounds) @ self.labels + 1) / (len(self.terms) + 2)
+        toxic_share = 1 - STRAY_USES * (1 - usual_share)
+        return sigmoid(np.log(TOXIC_TERM_ODDS) + uses @ np.log([STRAY_USES, toxic_share / usual_share]))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`indexes` and `example_ids` have an entry for the harmless examples and one for the toxic."""
-
-    space: TermSpace
-    indexes: list[BlockMaxIndex]
-    example_ids: list[np.ndarray]
+    examples: Broadcast[Examples]
     k: int
     scale: PlattScale = PlattScale(slope=0.0, intercept=-np.inf)
 
@@ -72,10 +93,11 @@ class ToxicityModel:
         Terms that no example has only lengthen a text's vector. That lowers all its cosines alike, and so changes
         neither their order nor their shares.
         """
-        vectors, found = self.space.unit_vectors(_count_terms(Words.split(texts), self.space.terms)), []
-        uses = self.space.uses[vectors.terms] - (own_labels[vectors.owners, None] == [0, 1])
-        toxic_parts = vectors._replace(weights=vectors.weights * self.space.term_toxicity(uses))
-        for label, (index, ids) in enumerate(zip(self.indexes, self.example_ids)):
+        known, found = self.examples.value, []
+        vectors = known.unit_vectors(_count_terms(Words.split(texts), known.hashes))
+        uses = known.uses[vectors.terms] - (own_labels[vectors.owners, None] == [0, 1])
+        toxic_parts = vectors._replace(weights=vectors.weights * known.term_toxicity(uses))
+        for label, (index, ids) in enumerate(known.indexes):
             asking, examples, cosines = index.nearest(vectors, self.k + 1)
             others = np.flatnonzero((ids[examples] != own_ids[asking]) | (own_labels[asking] != label))
             others = others[np.arange(len(others)) - np.searchsorted(asking[others], asking[others]) < self.k]
@@ -100,7 +122,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, k: int = 10, max_examples:
     one example. Without any example, every score is 0.
     """
     examples = _examples(docs, labels, max_examples)
-    model = _indexed(examples, docs, k)
+    model = ToxicityModel(docs.sparkSession.sparkContext.broadcast(_gathered(examples, docs)), k)
     judged = _judged(distribute(examples, "doc_id"), model, F.col("doc_id"), F.col("toxic"))
     votes = judged.selectExpr("doc_id", "toxic", "aggregate(neighbors.vote, 0D, (a, b) -> a + b) AS vote").toArrow()
     _, toxic, vote = (column.to_numpy() for column in votes.sort_by("doc_id").columns)
@@ -120,17 +142,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _judged(docs: DataFrame, model: ToxicityModel, own_id: Column, own_label: Column) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
     def judge(texts: pa.BinaryArray, *own: pa.Array) -> dict:
         parts = (slice(start, start + _TEXTS_AT_A_TIME) for start in range(0, len(texts), _TEXTS_AT_A_TIME))
-        verdicts = [shared.value.judge(texts[part], *(column[part].to_numpy() for column in own)) for part in parts]
+        verdicts = [model.judge(texts[part], *(column[part].to_numpy() for column in own)) for part in parts]
         return dict(zip(("toxicity", "neighbors"), pa.concat_arrays(verdicts).flatten()))
 
     return with_fields(docs, f"toxicity double, {_EVIDENCE}", lambda: judge, "text", own_id, own_label)
 
 
-def _indexed(examples: DataFrame, docs: DataFrame, k: int) -> ToxicityModel:
+def _gathered(examples: DataFrame, docs: DataFrame) -> Examples:
     def count_all(texts: pa.BinaryArray) -> dict:
         words = Words.split(texts)
         own_terms = pd.Index(np.unique(words.hashes.view(np.int64)))
@@ -141,16 +161,10 @@ def _indexed(examples: DataFrame, docs: DataFrame, k: int) -> ToxicityModel:
     counted = with_fields(examples, "counts array<struct<term: bigint, n: int>>", lambda: count_all)
     table = counted.drop("text").toArrow().sort_by("doc_id")
     ids, labels, lists = table["doc_id"].to_numpy(), table["toxic"].to_numpy(), table["counts"].combine_chunks()
-    owners, (hashes, counts) = owners_of(bounds_of(lists.value_lengths())), lists.flatten().flatten()
-    numbers, terms = pd.factorize(pd.Index(hashes.to_numpy()))
-    uses = np.bincount(2 * numbers + labels[owners], minlength=2 * len(terms)).reshape(-1, 2).astype(np.int32)
-    space = TermSpace(terms, _inverse_frequencies(docs, terms), uses, (uses[:, 1].sum() + 1) / (len(owners) + 2))
-    weights, indexes = space.unit_vectors(Vectors(len(ids), owners, numbers, counts.to_numpy())).weights, []
-    for is_member in (labels == 0, labels == 1):
-        own, places = is_member[owners], is_member.cumsum() - 1
-        vectors = Vectors(is_member.sum(), places[owners[own]], numbers[own], weights[own])
-        indexes.append(BlockMaxIndex(vectors, len(terms)))
-    return ToxicityModel(space, indexes, [ids[labels == 0], ids[labels == 1]], k)
+    hashes, counts = (column.to_numpy() for column in lists.flatten().flatten())
+    terms, hashes = pd.factorize(pd.Index(hashes))
+    entries = terms.astype(np.int32), counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return Examples(ids, labels, bounds_of(lists.value_lengths()), *entries, hashes, _inverse_frequencies(docs, hashes))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

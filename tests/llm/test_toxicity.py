@@ -51,7 +51,7 @@ def test_neighbours_and_scores_are_those_of_dense_tf_idf_over_the_whole_vocabula
             vector[places[word]] = (1 + math.log(n)) * (1 + math.log((1 + len(counts)) / (1 + frequencies[word])))
         return vector / (np.linalg.norm(vector) or 1)
 
-    labels = {doc_id: label for label, ids in enumerate(model.example_ids) for doc_id in ids}
+    labels = dict(zip(model.examples.value.ids.tolist(), model.examples.value.labels.tolist()))
     assert len(labels) > 0.9 * training_labels(spark, small_dir).count()
     examples = np.array([unit_vector(own) for row, own in zip(scored, counts) if row.doc_id in labels])
     ids, toxic = np.array(sorted(labels.items())).T
@@ -96,8 +96,8 @@ def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
     copied = prose(1000, 300, 10**6)
     texts = {n: prose(n, 300, 300) for n in range(100)} | {n: f"{copied} {n}" for n in range(100, 130)}
     labels = spark.createDataFrame([(n, int(n >= 100)) for n in texts], "doc_id bigint, toxic int")
-    space = fit_toxicity(documents(spark, texts), labels).space
-    assert space.term_toxicity(space.uses).max() < 0.05
+    examples = fit_toxicity(documents(spark, texts), labels).examples.value
+    assert examples.term_toxicity(examples.uses).max() < 0.05
 
 
 def test_held_out_documents_are_classified_well(spark, small_dir):
