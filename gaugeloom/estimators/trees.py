@@ -6,7 +6,7 @@ of the targets' deviations on its left. For labels, as one-hot targets, that is
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 from typing import Any, ClassVar, Literal, NamedTuple, Self
@@ -177,16 +177,24 @@ class Forest(TreeModel):
     NESTED: ClassVar = ("n_trees", "max_depth")
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> Self:
+        def resample(number: int) -> tuple[np.random.Generator, np.ndarray | None]:
+            random, n = np.random.default_rng([self.seed, number]), len(x)
+            return random, np.bincount(random.integers(n, size=n), minlength=n) if self.bootstrap else None
+
+        return self.fit_resamples(x, y, map(resample, range(self.n_trees)))
+
+    def fit_resamples(
+        self, x: np.ndarray, y: np.ndarray, resamples: Iterable[tuple[np.random.Generator, np.ndarray | None]]
+    ) -> Self:
+        """Grow a tree for each source of chance and number of draws per row; None takes every row once."""
         self.n_features, self.trees, self.bounds = x.shape[1], [], (y.min(), y.max())
         self.labels, codes = np.unique(y, return_inverse=True)
         targets = codes.astype(np.min_scalar_type(codes.max())) if self.classify else y
         order, values = _presorted(x)
         picks = np.arange(order.size)
-        for number in range(self.n_trees):
-            random = np.random.default_rng([self.seed, number])
+        for random, draws in resamples:
             # Repeating each presorted row as often as it is drawn keeps the resample sorted.
-            draws = np.bincount(random.integers(len(x), size=len(x)), minlength=len(x)) if self.bootstrap else None
-            drawn = (picks if draws is None else picks.repeat(draws.take(order).ravel())).reshape(order.shape)
+            drawn = (picks if draws is None else picks.repeat(draws.take(order).ravel())).reshape(len(order), -1)
             self.trees.append(self._grow(order.take(drawn), values.take(drawn), targets, random))
         return self
 

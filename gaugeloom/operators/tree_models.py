@@ -84,17 +84,16 @@ def node_arrays(tree: Tree) -> dict:
 
 def _trees(station: Block, model: Forest | Boosting) -> Iterator[tuple[Tree, float, float]]:
     """Each tree of a station with its base and weight."""
-    training = np.flatnonzero(~station["is_test"])
-    x, y = station["features"], station["actual"].astype(float)
+    training = ~station["is_test"]
+    x, y = station["features"][training], station["actual"][training].astype(float)
     if isinstance(model, Boosting):
-        fitted = replace(model).fit(x[training], y[training])
+        fitted = replace(model).fit(x, y)
         for number, (tree, weight) in enumerate(zip(fitted.trees, fitted.tree_weights())):
             yield tree, 0.0 if number else fitted.mean, weight
         return
-    for seed, draws in zip(station["seeds"][0].tolist(), station["draws"][training].T):
-        drawn = training.repeat(draws)
-        fitted = replace(model, n_trees=1, bootstrap=False, seed=seed).fit(x[drawn], y[drawn])
-        (tree,) = fitted.trees
+    randoms = (np.random.default_rng([seed, 0]) for seed in station["seeds"][0].tolist())
+    fitted = replace(model).fit_resamples(x, y, zip(randoms, station["draws"][training].T))
+    for tree in fitted.trees:
         if model.classify:
             tree = tree._replace(value=tree.value @ np.eye(N_CLASSES)[fitted.labels.astype(int)])
         yield tree, 0.0, 1 / model.n_trees
