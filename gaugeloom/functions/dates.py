@@ -49,6 +49,11 @@ def day_in_week(week: str, place: str) -> str:
     return f"date_from_unix_date({week} * {DAYS_PER_WEEK} + {place})"
 
 
+def month_number(day: str) -> str:
+    """A date's month as a number such as 201702."""
+    return f"(year({day}) * 100 + month({day}))"
+
+
 def iso_date(text: str) -> str:
     """The date written exactly as YYYY-MM-DD, else null."""
     return rf"if({text} RLIKE r'\A(?!0000)\d{{4}}-\d\d-\d\d\z', try_cast({text} AS date), NULL)"

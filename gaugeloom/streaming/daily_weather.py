@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeloom.domain import MEASURES
-from gaugeloom.functions.dates import epoch_seconds, nearest_day
+from gaugeloom.functions.dates import epoch_seconds, month_number, nearest_day
 from gaugeloom.functions.json_text import parsed_json
 from gaugeloom.operators.keyed import evaluate_once, within_days_of
 from gaugeloom.session import cached, run_together
@@ -48,9 +48,9 @@ class DailyWeather(BatchwiseJob):
         self.max_delay_hours = max_delay_hours
         readings = f"reading_id bigint, {_KEY_SCHEMA}, hour {HOUR_RECORD}"
         set_aside = f"{SCHEMAS['weather_hours']}, problem string"
-        by_month = {"partition": _month("weather_day"), "cluster_by": "weather_day"}
+        by_month = {"partition": month_number("weather_day"), "cluster_by": "weather_day"}
         self.readings = UpsertTable(folder / "readings", readings, ["reading_id"], **by_month)
-        self.set_aside = UpsertTable(folder / "set_aside", set_aside, ["reading_id"], _month("observed_at"))
+        self.set_aside = UpsertTable(folder / "set_aside", set_aside, ["reading_id"], month_number("observed_at"))
         self.days = UpsertTable(folder / "daily_weather", _DAY_SCHEMA, LOCATION_DAY, **by_month)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -116,7 +116,3 @@ class ClosedDays(StreamJob):
 
 def _rolled_up(readings: GroupedData, *more: Column) -> DataFrame:
     return readings.agg(F.count("*").alias("n_hours"), *daily_rollup("hour"), *more)
-
-
-def _month(day: str) -> str:
-    return f"year({day}) * 100 + month({day})"

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from gaugeloom.domain import TARGET
 from gaugeloom.operators.keyed import distribute
-from gaugeloom.session import run_together
+from gaugeloom.session import run_together, task_count
 from gaugeloom.sources.folders import Folder
 from gaugeloom.streaming.jobs import BatchwiseJob
 from gaugeloom.streaming.upserts import UpsertTable
 
 _ALARM = ["station_id", "gap_start"]
+_BUCKETS_PER_TASK = 8
 
 
 class GapAlarms(BatchwiseJob):
@@ -22,10 +23,15 @@ class GapAlarms(BatchwiseJob):
     partitions. A batch stores only the alarms that it raises, changes or withdraws, so its part of `alarms` can feed
     notifications. The gap after a station's last run is stored without an end. It lasts to the feed's last day, which
     is stored once in `feed`, so silent stations cost a batch nothing.
+
+    A batch reads only its own stations' buckets. Their number grows with the session's shuffle partitions by default,
+    and a folder keeps the number that it began with.
     """
 
-    def __init__(self, folder: Folder, n_buckets: int = 16):
+    def __init__(self, folder: Folder, n_buckets: int | None = None):
         super().__init__(folder)
+        usual = _BUCKETS_PER_TASK * task_count(folder.spark)
+        n_buckets = (folder / "_buckets.json").record_once(lambda: n_buckets or usual)
         coverage = "station_id bigint, runs array<struct<first_day: date, last_day: date>>, last_seen date"
         alarms = "station_id bigint, gap_start date, gap_end date, is_open boolean, is_withdrawn boolean"
         bucket = f"pmod(xxhash64(station_id), {int(n_buckets)})"

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeloom.domain import DAYS_PER_YEAR, TARGET
+from gaugeloom.domain import TARGET
+from gaugeloom.functions.dates import month_number
 from gaugeloom.operators.features import day_steps
 from gaugeloom.operators.keyed import distribute, within_days_of
 from gaugeloom.session import run_together
@@ -14,13 +17,14 @@ from gaugeloom.streaming.jobs import BatchwiseJob
 from gaugeloom.streaming.upserts import UpsertTable
 
 _STATION_DAY = ["station_id", "measured_on"]
+_SHORTEST_MONTH = 28
 
 
 class LevelLags(BatchwiseJob):
     """From a stream of measurements, keeps each station day's level, change and lagged changes in `features`.
 
     `levels` holds every day's last loaded reading. A changed level affects its own day and the next
-    max_shift + 1, so only those rows are computed again and upserted.
+    max_shift + 1, so only those rows are computed again and upserted. Both tables are partitioned by month.
     """
 
     def __init__(self, folder: Folder, max_shift: int = 20):
@@ -32,7 +36,7 @@ class LevelLags(BatchwiseJob):
             folder / "levels",
             f"{day}, measurement_id bigint",
             _STATION_DAY,
-            partition="year(measured_on)",
+            partition=month_number("measured_on"),
             order="measurement_id DESC, batch_id",
             cluster_by="measured_on",
         )
@@ -40,7 +44,7 @@ class LevelLags(BatchwiseJob):
             folder / "features",
             f"{day}, level_diff double, change_lags array<double>",
             _STATION_DAY,
-            partition="year(measured_on)",
+            partition=month_number("measured_on"),
             cluster_by="measured_on",
         )
 
@@ -60,9 +64,8 @@ class LevelLags(BatchwiseJob):
             near = rows.where(in_range).join(spans, "station_id")
             return distribute(near.where("measured_on BETWEEN first_day AND last_day"), "station_id")
 
-        margin = self.reach // DAYS_PER_YEAR + 1
-        years = {year + offset for year in self.levels.touched_by(batch_id) for offset in range(-margin, margin + 1)}
-        self.features.upsert(self._revised(self.levels.read(near_changes, partitions=years), batch_id), batch_id)
+        months = _months_near(self.levels.touched_by(batch_id), self.reach)
+        self.features.upsert(self._revised(self.levels.read(near_changes, partitions=months), batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.features.read().drop("batch_id")
@@ -84,6 +87,13 @@ class LevelLags(BatchwiseJob):
         )
 
 
+def _months_near(months: list[int], n_days: int) -> set[int]:
+    """The numbers of these months and of all that may have a day within `n_days` of them."""
+    margin = math.ceil(n_days / _SHORTEST_MONTH)
+    near = {month // 100 * 12 + month % 100 - 1 + offset for month in months for offset in range(-margin, margin + 1)}
+    return {elapsed // 12 * 100 + elapsed % 12 + 1 for elapsed in near}
+
+
 def _last_levels(measurements: DataFrame) -> DataFrame:
     """Each station day's last loaded target that is not null, with its measurement_id."""
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from gaugeloom.functions.dates import month_number
 from gaugeloom.operators.keyed import distribute, first_row
 from gaugeloom.session import cached, run_together
 from gaugeloom.sources import station_csv
@@ -30,7 +31,7 @@ class MeasurementFiles(BatchwiseJob):
             "archive string, station_id bigint, measured_on date, file_id bigint, line_no int, "
             "flow double, altitude double, level double",
             STATION_DAY,
-            partition="year(measured_on)",
+            partition=month_number("measured_on"),
             order=_LATEST_LINE,
             cluster_by="measured_on",
         )

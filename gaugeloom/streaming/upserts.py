@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.operators.keyed import first_row
+from gaugeloom.session import changed_settings, task_count
 from gaugeloom.sources.folders import Folder
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -80,8 +83,10 @@ class UpsertTable:
         return [f"{part}/partition={number}" for part in parts]
 
     def _scan(self, paths: Iterable[str]) -> DataFrame:
-        reader = self.folder.spark.read.schema(f"{self.schema}, batch_id bigint")
-        return reader.parquet(*((self.folder / path).path for path in paths))
+        spark, folders = self.folder.spark, [(self.folder / path).path for path in paths]
+        # Spark would otherwise start a task for each of these small folders, just to list it.
+        with changed_settings(spark, {_LISTING_TASKS: str(task_count(spark))}):
+            return spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*folders)
 
 
 def _part_name(batch_id: int, kind: str = "changes") -> str:

@@ -121,15 +121,29 @@ def test_batches_neither_read_nor_rewrite_the_partitions_that_they_do_not_touch(
     assert rows(table.read(), "key") == [(0,), (100,), (101,)]
 
 
-def test_lags_reach_across_a_new_year_and_leave_distant_years_unread(spark, out):
+def spoil(paths):
+    assert [path.write_text("spoilt on purpose, so that reading it would fail") for path in paths]
+
+
+def test_lags_reach_across_a_new_year_and_leave_distant_months_unread(spark, out):
     job = LevelLags(Folder(spark, out))
-    job.apply(readings(spark, (1, 1, 364, 1.0), (2, 1, 2000, 9.0)), 0)
-    for path in Path(out).glob("*/*/partition=2015/*.parquet"):
-        path.write_text("spoilt on purpose, so that reading it would fail")
-    job.apply(readings(spark, (3, 1, 365, 4.0)), 1)
+    job.apply(readings(spark, (1, 1, 364, 1.0), (2, 1, 333, 9.0), (3, 1, 430, 9.0), (4, 1, 2000, 9.0)), 0)
+    for month in (201011, 201103, 201506):
+        spoil(Path(out).glob(f"*/*/partition={month}/*.parquet"))
+    job.apply(readings(spark, (5, 1, 365, 4.0)), 1)
     assert rows(job.features.written_by(1), "measured_on", "level_diff") == [(day(365), 3)]
 
 
+def test_a_batch_of_few_stations_reads_only_their_buckets_also_after_a_restart(spark, out):
+    job = GapAlarms(Folder(spark, out))
+    job.apply(readings(spark, *((station, station, 0, 5.0) for station in range(100))), 0)
+    own = job.coverage.read().where("station_id = 1").selectExpr(job.coverage.partition).first()[0]
+    assert len(job.coverage.touched_by(0)) > 25
+    spoil(path for path in Path(out).glob("coverage/*/*/*.parquet") if path.parent.name != f"partition={own}")
+    GapAlarms(Folder(spark, out), n_buckets=3).apply(readings(spark, (100, 1, 2, 5.0)), 1)
+    assert rows(job.result().where("station_id = 1")) == [(1, day(1), day(1), 1, False)]
+
+
 def test_a_silent_station_is_not_rewritten_as_the_feed_moves_on(spark, out):
     job = GapAlarms(Folder(spark, out))
     job.apply(readings(spark, (1, 1, 0, 5.0), (2, 2, 3, 5.0)), 0)
