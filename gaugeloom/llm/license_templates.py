@@ -74,7 +74,10 @@ LICENSE_NOTICES = (
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
     ("cc0-1.0", "CC0 1.0 <<beginOptional>>Universal<<endOptional>>"),
+    ("cc-by", 'Creative Commons Attribution <<var;name="version";match="1.0|2.0|2.5|3.0|4.0|License">>'),
     ("cc-by-nc", _creative_commons("NC", "NonCommercial")),
+    ("cc-by-nc-nd", _creative_commons("NC-ND", "NonCommercial-NoDerivatives")),
+    ("cc-by-nc-sa", _creative_commons("NC-SA", "NonCommercial-ShareAlike")),
     ("cc-by-nd", _creative_commons("ND", "NoDerivatives")),
     ("cc-by-sa", _creative_commons("SA", "ShareAlike")),
     (

@@ -61,6 +61,12 @@ def test_replaceable_and_optional_wording_may_vary_but_mandatory_wording_may_not
     assert found[2].n_license_words == 7
 
 
+def test_creative_commons_licenses_keep_all_their_restrictions(spark):
+    found = by_id(scan_licenses(documents(spark, ["CC BY-NC-ND", "Creative Commons Attribution 4.0"])))
+    labels = [{x.label for x in found[doc].licenses} for doc in (0, 1)]
+    assert labels == [{"cc-by", "cc-by-nc", "cc-by-nc-nd"}, {"cc-by"}]
+
+
 def test_the_report_counts_every_place_where_a_license_is_named(spark, small_dir):
     report = by_id(queries.license_report(spark, small_dir))
     for doc in spark.read.parquet(f"{small_dir}/documents.parquet").collect():
