@@ -9,7 +9,7 @@ import numpy as np
 from gaugeloom.llm.ragged import bounds_by_owner, expand
 
 # A list is long if its term occurs in at least this share of the examples.
-_LONG_SHARE = 1 / 32
+_LONG_SHARE = 1 / 16
 # Products that agree to this many decimals are ties.
 _DECIMALS = 12
 
