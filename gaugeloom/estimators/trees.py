@@ -45,7 +45,7 @@ class _Values:
 
     def merits(self, order: np.ndarray) -> np.ndarray:
         """Deviations add up to zero in every node, so one running sum serves all nodes."""
-        return self._deviations.take(order).cumsum(axis=1) ** 2
+        return _taken(self._deviations, order).cumsum(axis=1) ** 2
 
 
 class _Labels:
@@ -61,13 +61,17 @@ class _Labels:
     def merits(self, order: np.ndarray) -> np.ndarray:
         """The square is multiplied out into running sums, so the cost does not depend on the number of labels."""
         sizes, runs, places = self._sizes, self._counts.T.ravel(), np.arange(order.shape[1])
-        by_label = np.empty_like(order)
-        np.put_along_axis(by_label, self._codes.take(order).argsort(axis=1, kind="stable"), places[None], axis=1)
+        by_label = _taken(self._codes, order).argsort(axis=1, kind="stable")
+        by_label += np.arange(len(order))[:, None] * len(places)
         n_earlier_alike, n_alike = places - (runs.cumsum() - runs).repeat(runs), runs.repeat(runs)
+        # The two halves of a complex number carry two running sums through one pass.
+        sums = np.empty(order.shape, complex)
+        sums.ravel()[by_label] = n_alike + 1j * (2 * n_earlier_alike + 1)
+        sums.cumsum(axis=1, out=sums)
         squares = (self._counts**2).sum(axis=1)
         share = (places + 1 - (sizes.cumsum() - sizes).repeat(sizes)) / sizes.repeat(sizes)
-        merits = n_alike.take(by_label).cumsum(axis=1) * (-2 * share)
-        merits += (2 * n_earlier_alike + 1).take(by_label).cumsum(axis=1)
+        merits = sums.real * (-2 * share)
+        merits += sums.imag
         merits += share**2 * squares.repeat(sizes) - (1 - 2 * share) * (squares.cumsum() - squares).repeat(sizes)
         return np.maximum(merits, 0, out=merits)
 
@@ -114,9 +118,9 @@ class TreeModel(Estimator):
             side[order[feature.repeat(sizes), places]] = np.where(splits.repeat(sizes), goes_right, -1)
             if depth + 1 == self.max_depth:
                 order, values = order[:1], values[:1]
-            sides = side.take(order)
+            sides = _taken(side, order)
             moves = np.hstack([np.flatnonzero(sides == way).reshape(len(order), -1) for way in (0, 1)])
-            order, values = order.take(moves), values.take(moves)
+            order, values = _taken(order, moves), _taken(values, moves)
             sizes = np.concatenate([n_left[splits], (sizes - n_left)[splits]])
         return Tree(depth, *map(np.concatenate, zip(*levels)))
 
@@ -133,7 +137,7 @@ class TreeModel(Estimator):
         offered = self._offered_features(values[:, starts] == values[:, starts + sizes - 1], random)
         if offered is not None:
             picks = offered.repeat(sizes, axis=1) * len(places) + places
-            order, values = order.take(picks), values.take(picks)
+            order, values = _taken(order, picks), _taken(values, picks)
         can_cut = np.zeros(order.shape, bool)
         if self.splitter == "random":
             lowest, highest = values[:, starts], values[:, starts + sizes - 1]
@@ -247,6 +251,11 @@ class Boosting(TreeModel):
         return [self.mean + self.tree_weights(setting.get("n_trees")) @ steps for setting in settings]
 
 
+def _taken(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at flat places that are known to exist. Without its check of bounds, numpy takes a third as long."""
+    return values.take(places, mode="wrap")
+
+
 def _presorted(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One line per feature with the row numbers in its order, and one with its sorted values."""
     lines = np.ascontiguousarray(x.T)
