@@ -9,6 +9,7 @@ Partitions that a batch does not touch are neither listed, read nor rewritten.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,7 +41,9 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store one batch's rows, at most one per key, unless that batch is stored already."""
         self._write(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), _part_name(batch_id))
-        if due := [number for number in self.touched_by(batch_id) if len(self._paths(number)) >= self.compact_every]:
+        touched = self.touched_by(batch_id)
+        n_parts = map(len, _for_each(self._paths, touched))
+        if due := [number for number, n in zip(touched, n_parts) if n >= self.compact_every]:
             self._write(self.read(partitions=due), _part_name(batch_id, "whole"))
 
     def read(
@@ -51,7 +54,7 @@ class UpsertTable:
     ) -> DataFrame:
         """The current rows, or those from before a batch. `narrow` drops whole keys ahead of the merge."""
         numbers = (self.folder / "index").children() if partitions is None else partitions
-        paths = [self._paths(number, before) for number in numbers]
+        paths = _for_each(lambda number: self._paths(number, before), numbers)
         rows = self._scan(path for own in paths for path in own)
         rows = narrow(rows) if narrow else rows
         return first_row(rows, self.keys, self.order) if any(len(own) > 1 for own in paths) else rows
@@ -69,8 +72,7 @@ class UpsertTable:
         rows = rows.selectExpr("*", f"int({self.partition}) AS partition").hint("rebalance", "partition")
         rows = rows.sortWithinPartitions("partition", self.cluster_by or self.keys[0])
         (self.folder / part).publish(lambda staging: rows.write.parquet(staging.path, partitionBy="partition"))
-        for number in self._partitions_of(part):
-            (self.folder / f"index/{number}/{part}").create()
+        _for_each(lambda number: (self.folder / f"index/{number}/{part}").create(), self._partitions_of(part))
 
     def _partitions_of(self, part: str) -> list[int]:
         return [int(name.removeprefix("partition=")) for name in (self.folder / part).children()]
@@ -89,5 +91,11 @@ class UpsertTable:
             return spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*folders)
 
 
+def _for_each(call: Callable, partitions: Iterable) -> list:
+    """Make a file system call per partition, several at a time, since each mostly waits."""
+    with ThreadPoolExecutor(8) as pool:
+        return list(pool.map(call, partitions))
+
+
 def _part_name(batch_id: int, kind: str = "changes") -> str:
     return f"{batch_id:012d}-{kind}"
