@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -58,26 +59,15 @@ class Similarity:
         return values[retained], bounds_of(np.minimum(np.diff(bounds), self.sketch_size))
 
 
-class SetGroup:
-    """The shingle sets of texts that fit in memory together, with inverted lists of their retained values."""
-
-    def __init__(self, texts: pa.BinaryArray, similarity: Similarity):
-        self._similarity = similarity
-        values, self._bounds = similarity.sets_of(texts)
-        self._sizes = np.diff(self._bounds)
-        self._shingles, distinct = pd.factorize(values)
-        self._retained, self._sketch_bounds = similarity.sketches_of(self._shingles, self._bounds)
-        order = np.argsort(self._retained, kind="stable")
-        self._listed = owners_of(self._sketch_bounds)[order]
-        self._list_bounds = bounds_by_owner(self._retained[order], len(distinct))
-        self._rank_in_probe = np.zeros(len(distinct), np.int64)
+class LinkedSets(ABC):
+    """Sets in one task's memory, of which some pairs are near duplicates."""
 
     def components(self, probes: np.ndarray) -> np.ndarray:
         """For each set, the first one that it reaches over links with a probe at one end or both.
 
         Sets that are connected already are not compared, so a group of copies costs one pass, not all pairs.
         """
-        first_reached, probed = np.arange(len(self._sizes)), np.zeros(len(self._sizes), bool)
+        first_reached, probed = np.arange(len(self)), np.zeros(len(self), bool)
         for probe in probes:
             probed[probe] = True
             open_pairs = ~probed & (first_reached != first_reached[probe])
@@ -86,6 +76,32 @@ class SetGroup:
                 first_reached[np.isin(first_reached, merged)] = merged.min()
         return first_reached
 
+    @abstractmethod
+    def __len__(self) -> int:
+        """The number of sets."""
+
+    @abstractmethod
+    def _links(self, probe: int, eligible: np.ndarray) -> np.ndarray:
+        """The numbers of the probe's near duplicates among the sets marked as eligible."""
+
+
+class SetGroup(LinkedSets):
+    """The shingle sets of texts that fit in memory together, with inverted lists of their retained values."""
+
+    def __init__(self, texts: pa.BinaryArray, similarity: Similarity):
+        self._similarity = similarity
+        values, self._bounds = similarity.sets_of(texts)
+        self._sizes = np.diff(self._bounds)
+        self._shingles, distinct = pd.factorize(values)
+        self._retained, self._sketch_bounds = similarity.sketches_of(self._shingles, self._bounds)
+        order = np.argsort(self._retained, kind="stable")
+        self._listed = owners_of(self._sketch_bounds)[order]
+        self._list_bounds = bounds_by_owner(self._retained[order], len(distinct))
+        self._rank_in_probe = np.zeros(len(distinct), np.int64)
+
+    def __len__(self) -> int:
+        return len(self._sizes)
+
     def _links(self, probe: int, eligible: np.ndarray) -> np.ndarray:
         own = self._shingles[self._bounds[probe] : self._bounds[probe + 1]]
         needed = self._similarity.shared_needed(len(own))

@@ -5,29 +5,34 @@
    most frequent ones and still meet every partner. That keeps boilerplate out of the lists.
 3. Lists with the same first member form a neighbourhood. One task takes a neighbourhood's texts, counts overlaps,
    filters by the union-sketch estimate, verifies the exact Jaccard similarity, and returns a spanning forest.
-4. A neighbourhood too large for one task is thinned by an exact bound, compared with its most central member, and
-   only what is still unlinked is compared with the rest, block by block.
+4. A neighbourhood too large for one task, a crowd, is thinned by an exact bound and compared with its most central
+   member. What is still unlinked meets the rest block by block, not as texts but as short `set_differences`.
 5. Connected components of all links give the groups.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeloom.llm.bottom_k import SetGroup, Similarity
+from gaugeloom.llm.bottom_k import LinkedSets, SetGroup, Similarity
 from gaugeloom.llm.components import smallest_reachable
 from gaugeloom.llm.frames import columns_except, lists_of, with_fields, with_key_totals
+from gaugeloom.llm.ragged import bounds_of
+from gaugeloom.llm.set_differences import DifferenceGroup, differences_from, excess_of, majority_template
 from gaugeloom.operators.keyed import broadcast_if_few, distribute, first_row
 from gaugeloom.session import checkpoint
 
 # A text weighs at least this many shingles in a block, which also bounds a block's number of texts.
 _MIN_WEIGHT = 500
+# A set that is written as differences weighs this much more than their number.
+_ROW_WEIGHT = 64
 # In a broadcast, this many leaders take the bytes of one narrow row.
 _LEADERS_PER_ROW = 4
 
@@ -122,7 +127,7 @@ def _verified_links(
     members = candidates.selectExpr("* EXCEPT (leaders)", "explode(leaders) AS leader")
     members = with_key_totals(members, "leader", F.sum("weight").alias("total"), min_rows=2).drop("key_rows")
     whole = members.where(F.col("total") <= block_shingles)
-    links = _link_tiles(whole.selectExpr("*", "0L AS tile", "true AS probe"), similarity)
+    links = _link_texts(whole.selectExpr("*", "0L AS tile", "true AS probe"), similarity)
     crowded = members.where(F.col("total") > block_shingles).drop("total")
     if crowded.count():
         links = links.unionByName(_link_crowded(crowded, similarity, block_shingles))
@@ -142,26 +147,73 @@ def _link_crowded(members: DataFrame, similarity: Similarity, block_shingles: in
     members = with_key_totals(members, "leader", F.min("n_shingles").alias("smallest"), min_rows=2)
     members = checkpoint(members.where(f"smallest <= {reach}").drop("smallest", "key_rows"))
 
-    def n_blocks(weight: str) -> str:
-        return f"greatest(ceil(sum({weight}) / {block_shingles}), 1)"
-
     hub = F.expr("min(struct(n_shingles - n_shared, -popularity, key)).key AS hub")
-    around_hub = with_key_totals(members, "leader", hub, F.expr(f"{n_blocks('weight')} AS n_blocks"), min_rows=2)
+    n_blocks = _n_blocks("weight", block_shingles).alias("n_blocks")
+    members = with_key_totals(members, "leader", hub, n_blocks, min_rows=2).drop("key_rows")
     tiles = "explode(if(key = hub, sequence(0, n_blocks - 1), array(pmod(key, n_blocks)))) AS tile"
-    hub_links = checkpoint(_link_tiles(around_hub.selectExpr("*", tiles, "key = hub AS probe"), similarity))
+    hub_links = checkpoint(_link_texts(members.selectExpr("*", tiles, "key = hub AS probe"), similarity))
 
     core = hub_links.selectExpr("leader", "explode(array(left, right)) AS doc_id", "false AS probe").distinct()
     members = members.join(_counted(checkpoint(core)), ["leader", "doc_id"], "left").fillna(True, "probe")
-    sizes = [f"{n_blocks('if(probe, weight, 0)')} AS n_loose", f"{n_blocks('if(probe, 0, weight)')} AS n_core"]
-    members = with_key_totals(members, "leader", *map(F.expr, [*sizes, "any(probe) AS unsettled"]), min_rows=2)
-    # Loose blocks are numbered first and meet every block; a block of the hub's core meets only those.
-    met = members.where("unsettled").selectExpr(
+    unsettled = checkpoint(members.where("probe").select("leader").distinct())
+    if not (n_unsettled := unsettled.count()):
+        return hub_links
+    members = members.join(broadcast_if_few(unsettled, n_unsettled), "leader", "left_semi")
+    members = _without_private_differences(_as_differences(members, similarity))
+    return hub_links.unionByName(_link_differences(_block_pairs(members, block_shingles), similarity))
+
+
+def _n_blocks(weight: str, block_shingles: int) -> Column:
+    return F.expr(f"greatest(ceil(sum({weight}) / {block_shingles}), 1)")
+
+
+def _as_differences(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member with an `excess` and `differences` in place of its text. The hub's block decides the template."""
+    identity = ["leader", "doc_id", "key", "probe"]
+
+    def vote(block: pa.Table) -> pa.Table:
+        template = majority_template(*similarity.sets_of(_texts_of(block))).view(np.int64)
+        crowd = block.select(["leader", "n_blocks"]).slice(0, 1)
+        return crowd.append_column("template", lists_of(bounds_of([len(template)]), template))
+
+    def encode(block: pa.Table, crowd: pa.Table) -> pa.Table:
+        template = crowd["template"][0].values.to_numpy().view(np.uint64)
+        values, bounds = similarity.sets_of(_texts_of(block)) if len(block) else (template[:0], bounds_of([]))
+        differences, ends = differences_from(template, values, bounds)
+        excesses = pa.array(excess_of(np.diff(bounds), np.diff(ends), similarity.percent))
+        encoded = block.select(identity).append_column("excess", excesses)
+        return encoded.append_column("differences", lists_of(ends, differences.view(np.int64)))
+
+    texts = members.selectExpr(*identity, "hub", "n_blocks", "pmod(key, n_blocks) AS block", "binary(text) AS text")
+    voters = distribute(texts.where("block = pmod(hub, n_blocks)"), "leader").groupBy("leader")
+    templates = checkpoint(voters.applyInArrow(vote, "leader bigint, n_blocks bigint, template array<bigint>"))
+    templates = templates.selectExpr("leader", "template", "explode(sequence(0, n_blocks - 1)) AS block")
+    blocks, crowds = (distribute(side, "leader", "block").groupBy("leader", "block") for side in (texts, templates))
+    schema = texts.selectExpr(*identity, "0L AS excess", "array(0L) AS differences").schema.toNullable()
+    return checkpoint(blocks.cogroup(crowds).applyInArrow(encode, schema))
+
+
+def _without_private_differences(members: DataFrame) -> DataFrame:
+    """Keep the differences that another member of the crowd has too."""
+    member = ["leader", "doc_id", "key"]
+    uses = members.selectExpr(*member, "explode(differences) AS shingle")
+    shared = with_key_totals(uses.withColumn("difference", F.xxhash64("leader", "shingle")), "difference", min_rows=2)
+    shared = shared.groupBy(*member).agg(F.collect_list("shingle").alias("differences"))
+    members = members.drop("differences").join(shared.hint("merge"), member, "left")
+    return checkpoint(members.withColumn("differences", F.coalesce("differences", F.array())))
+
+
+def _block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Copy members to tiles. Loose blocks come first and meet every block; one of the hub's core meets only those."""
+    weight = f"size(differences) + {_ROW_WEIGHT}"
+    n_loose = _n_blocks(f"if(probe, {weight}, 0)", block_shingles).alias("n_loose")
+    n_core = _n_blocks(f"if(probe, 0, {weight})", block_shingles).alias("n_core")
+    met = with_key_totals(members, "leader", n_loose, n_core).selectExpr(
         "*",
         "if(probe, pmod(key, n_loose), n_loose + pmod(key, n_core)) AS block",
         "explode(sequence(0, n_loose + if(probe, n_core, 0) - 1)) AS other",
     )
-    tiled = met.selectExpr("*", "least(block, other) * (n_loose + n_core) + greatest(block, other) AS tile")
-    return hub_links.unionByName(_link_tiles(tiled, similarity))
+    return met.selectExpr("*", "least(block, other) * (n_loose + n_core) + greatest(block, other) AS tile")
 
 
 def _shared_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,17 +230,33 @@ def _shared_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
     return checkpoint(shared.agg(F.count("*").alias("n_shared"), F.avg("key_rows").alias("popularity")))
 
 
-def _link_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_texts(members: DataFrame, similarity: Similarity) -> DataFrame:
+    return _link_tiles(members, ["binary(text) AS text"], lambda tile: SetGroup(_texts_of(tile), similarity))
+
+
+def _link_differences(members: DataFrame, similarity: Similarity) -> DataFrame:
+    def group_of(tile: pa.Table) -> DifferenceGroup:
+        lists = tile["differences"].combine_chunks()
+        bounds = bounds_of(lists.value_lengths().to_numpy())
+        return DifferenceGroup(lists.flatten().to_numpy(), bounds, tile["excess"].to_numpy(), similarity.percent)
+
+    return _link_tiles(members, ["excess", "differences"], group_of)
+
+
+def _link_tiles(members: DataFrame, content: list[str], group_of: Callable[[pa.Table], LinkedSets]) -> DataFrame:
     """(leader, left, right): a spanning forest of each tile's links that have a `probe` row at one end."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id").combine_chunks()
-        group = SetGroup(tile["text"].chunk(0).cast(pa.binary()), similarity)
-        first_reached = group.components(np.flatnonzero(tile["probe"].to_numpy()))
+        first_reached = group_of(tile).components(np.flatnonzero(tile["probe"].to_numpy()))
         ids = tile["doc_id"]
         links = pa.table({"leader": tile["leader"], "left": ids, "right": ids.take(first_reached)})
         return links.filter(first_reached != np.arange(len(tile)))
 
-    tiles = members.selectExpr("leader", "tile", "doc_id", "probe", "binary(text) AS text")
+    tiles = members.selectExpr("leader", "tile", "doc_id", "probe", *content)
     schema = tiles.selectExpr("leader", "doc_id AS left", "doc_id AS right").schema.toNullable()
     return distribute(tiles, "leader", "tile").groupBy("leader", "tile").applyInArrow(link, schema)
+
+
+def _texts_of(rows: pa.Table) -> pa.BinaryArray:
+    return rows["text"].combine_chunks().cast(pa.binary())

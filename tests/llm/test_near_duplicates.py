@@ -2,6 +2,7 @@ from random import Random
 
 import pytest
 
+from gaugeloom.llm import near_duplicates
 from gaugeloom.llm.bottom_k import Similarity
 from gaugeloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from gaugeloom.operators import keyed
@@ -53,6 +54,25 @@ def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, percent, bl
     assert rows(groups) == all_pairs_groups(texts, percent)
 
 
+def test_doubling_a_templated_crowd_about_doubles_the_texts_shuffled(spark, monkeypatch):
+    random, template = Random(8), prose(6, 200)
+    pages = [edited(random, template, random.randint(2, 4)) for _ in range(600)]
+    shuffled, n_texts = [], []
+
+    def recording(frame, *keys):
+        shuffled.append(frame)
+        return keyed.distribute(frame, *keys)
+
+    monkeypatch.setattr(near_duplicates, "distribute", recording)
+    for texts in (pages[:300], pages):
+        shuffled.clear()
+        groups = near_duplicate_groups(documents(spark, texts), Similarity(85), block_shingles=10_000)
+        assert rows(groups) == all_pairs_groups(texts, 85)
+        assert any("differences" in frame.columns for frame in shuffled)
+        n_texts.append(sum(frame.count() for frame in shuffled if "text" in frame.columns))
+    assert n_texts[1] < 2.5 * n_texts[0]
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     texts = [prose(1, 104), prose(1, 89), prose(2, 104), prose(2, 88), prose(3, 150_000), prose(3, 140_000)]
     groups = near_duplicate_groups(documents(spark, texts), Similarity(85))
