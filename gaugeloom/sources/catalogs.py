@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeloom.functions.json_text import json_literal, parsed_json
 from gaugeloom.operators.keyed import evaluate_once
@@ -11,6 +12,8 @@ from gaugeloom.sources.landed import write_tree
 
 CATALOG = "map<string, map<string, struct<dir: string, stations: map<string, struct<name: string>>>>>"
 
+_PAGE_ORDER = ["archive", "body_no", "station_no"]
+
 
 def parse_catalogs(files: DataFrame) -> DataFrame:
     """Each file's catalog, null if it is unreadable."""
@@ -39,19 +42,38 @@ def write_catalogs(stations: DataFrame, crawls: DataFrame, root: Folder) -> None
     Each station becomes a piece of text that opens or closes the objects around it as needed, so a catalog of
     any size is streamed to its file and never built as one value.
     """
-    order = ["archive", "body_no", "station_no"]
-    in_file = f"OVER (PARTITION BY crawl_id ORDER BY {', '.join(order)})"
+    files = catalog_pieces(stations, crawls).selectExpr("*", "concat('water/data-', crawl_id, '.json') AS file_path")
+    write_tree(files, ["is_end", *_PAGE_ORDER], root)
+
+
+def catalog_pieces(stations: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The `text` of each station and of each catalog's end, made body by body.
+
+    A station needs to know only whether it is the first of its body, which one page lists, or of its archive, which
+    is found map-side.
+    """
+    openers = (
+        stations.groupBy("crawl_id", "archive")
+        .agg(F.expr("min(struct(body_no, station_no)) AS opener"))
+        .selectExpr("*", "archive = min(archive) OVER (PARTITION BY crawl_id) AS opens_file")
+        .selectExpr("* EXCEPT (opener)", "opener.*", "true AS opens_archive")
+    )
+    opens_body = "station_no = min(station_no) OVER (PARTITION BY crawl_id, archive, body_no)"
     open_archive = f"{json_literal('archive')} || ':{{'"
     open_body = f"""{json_literal("body_name")} || ':{{"dir":' || {json_literal("body_dir")} || ',"stations":{{'"""
     details = json_literal("named_struct('name', station_name, 'min_year', min_year, 'max_year', max_year)")
     text = f"""
-        CASE WHEN lag(archive) {in_file} IS NULL THEN '{{' || {open_archive} || {open_body}
-             WHEN lag(archive) {in_file} != archive THEN '}}}}}},' || {open_archive} || {open_body}
-             WHEN lag(body_no) {in_file} != body_no THEN '}}}},' || {open_body}
+        CASE WHEN opens_file THEN '{{' || {open_archive} || {open_body}
+             WHEN opens_archive THEN '}}}}}},' || {open_archive} || {open_body}
+             WHEN {opens_body} THEN '}}}},' || {open_body}
              ELSE ',' END
-        || {json_literal("station_code")} || ':' || {details}
-        || if(lead(archive) {in_file} IS NULL, '}}}}}}}}', '')"""
-    pieces = stations.selectExpr("crawl_id", *order, f"{text} AS text")
-    empty = crawls.select("crawl_id").subtract(stations.select("crawl_id").distinct()).selectExpr("*", "'{}' AS text")
-    files = pieces.unionByName(empty, allowMissingColumns=True)
-    write_tree(files.selectExpr("*", "concat('water/data-', crawl_id, '.json') AS file_path"), order, root)
+        || {json_literal("station_code")} || ':' || {details}"""
+    place = ["crawl_id", *_PAGE_ORDER]
+    pieces = stations.join(openers, place, "left").selectExpr(*place, "false AS is_end", f"{text} AS text")
+    ends = (
+        crawls.select("crawl_id")
+        .distinct()
+        .join(openers.where("opens_file"), "crawl_id", "full")
+        .selectExpr("crawl_id", "true AS is_end", "if(opens_file, '}}}}', '{}') AS text")
+    )
+    return pieces.unionByName(ends, allowMissingColumns=True)

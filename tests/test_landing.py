@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from gaugeloom.plans import landing, loading
+from gaugeloom.session import changed_settings
+from gaugeloom.sources import catalogs
 from gaugeloom.sources.folders import Folder
 from tests.odd_tables import HOURS
 from tests.support import rows
@@ -32,6 +34,30 @@ def test_catalog_files_and_dead_ends(spark, odd_dir, out):
     ]
 
 
+def test_a_large_crawl_is_rendered_by_many_tasks_and_written_in_page_order(spark, out):
+    stations = spark.range(3000, numPartitions=7).selectExpr(
+        "1L AS crawl_id",
+        "if(id < 1000, 'ground', 'surface') AS archive",
+        "id div 10 + 5 AS body_no",
+        "concat('body ', id div 10) AS body_name",
+        "string(id div 10) AS body_dir",
+        "id % 10 + 3 AS station_no",
+        "string(5000 - id) AS station_code",
+        "'gauge' AS station_name",
+        "'2017' AS min_year",
+        "'2009' AS max_year",
+    )
+    expected = {"ground": {}, "surface": {}}
+    for body in range(300):
+        listed = {str(5000 - 10 * body - place): station("gauge") for place in range(10)}
+        expected["ground" if body < 100 else "surface"][f"body {body}"] = {"dir": str(body), "stations": listed}
+    catalogs.write_catalogs(stations, stations, Folder(spark, out))
+    assert Path(out, "water/data-1.json").read_text() == json.dumps(expected, separators=(",", ":"))
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}):
+        tasks = catalogs.catalog_pieces(stations, stations).selectExpr("text", "spark_partition_id() AS task")
+        assert tasks.toPandas()["task"].value_counts().max() < 750
+
+
 def test_catalog_filters_keep_each_bodys_place(spark, odd_dir):
     catalog = landing.build_water_catalog(
         spark, odd_dir, archives=["surface"], bodies=["Birch", "Cedar"], stations=[11]
