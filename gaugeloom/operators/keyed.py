@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from gaugeloom.session import task_count
 
 # Fixed, so that the same rows get the same ids on any cluster.
 ID_BUCKETS = 65_536
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def rank_within(keys: Sequence[str], order: str) -> str:
@@ -89,6 +91,31 @@ def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(frame) if n_rows <= MAX_BROADCAST_ROWS else frame
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """The same for rows with texts or arrays, whose number says little about their size. Costs a pass over them."""
+    return F.broadcast(frame) if measured_bytes(frame) <= MAX_BROADCAST_BYTES else frame
+
+
+def measured_bytes(frame: DataFrame) -> int:
+    """About what the rows take in memory: eight bytes for each row and value, nested ones too, plus all text."""
+    rows = frame.select(F.struct("*").alias("row"))
+    return rows.agg(F.sum(_bytes(F.col("row"), frame.schema))).first()[0] or 0
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    content = nothing = F.lit(0).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes(value[field.name], field.dataType) for field in kind), nothing)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda total, element: total + _bytes(element, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes(F.map_entries(value), ArrayType(entry))
+    return 8 + F.when(value.isNull(), nothing).otherwise(content)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; columns that one lacks are null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugeloom.functions.arrays import let, total
-from gaugeloom.operators.keyed import broadcast_if_few
+from gaugeloom.operators.keyed import broadcast_if_small
 from gaugeloom.session import checkpoint, local_table, run_together
 
 # The features do not vary along an axis with less than this share of their spread, so its weight is 0.
@@ -50,7 +50,7 @@ def with_predictions(rows: DataFrame, weights: DataFrame) -> DataFrame:
     score = total("zip_with(features, weights, (value, weight) -> coalesce(value, 1) * weight)")
     best = "element_at(model.label, int(array_position(scores, array_max(scores))))"
     predicted = let("scores", f"transform(model.weights, weights -> {score})", best)
-    modelled = rows.join(broadcast_if_few(models, weights.count()), "archive")
+    modelled = rows.join(broadcast_if_small(models), "archive")
     return modelled.selectExpr("* EXCEPT (model)", f"{predicted} AS predicted")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeloom.functions.dates import dotted_date
 from gaugeloom.functions.text import trimmed
-from gaugeloom.operators.keyed import broadcast_if_few, distribute, evaluate_once, union_all
+from gaugeloom.operators.keyed import broadcast_if_small, distribute, evaluate_once, union_all
 from gaugeloom.sources.landed import DELIVERY, SPLIT, path_part, read_splits
 
 # The word that marks each value's column in a heading, and the archives that record the value.
@@ -98,7 +98,7 @@ def parse_station_tree(spark: SparkSession, root: str) -> DataFrame:
     """The same rows for the station files of a folder tree, where several tasks read a large file."""
     splits, lines = read_splits(spark, root, "station_csv", "*.csv")
     mapped = map_headers(splits.withColumnRenamed("first_line", "file_text")).drop("file_text")
-    usable = lines.join(broadcast_if_few(mapped.where("rejection IS NULL"), splits.count()), SPLIT)
+    usable = lines.join(broadcast_if_small(mapped.where("rejection IS NULL")), SPLIT)
     rejected = mapped.where("rejection IS NOT NULL AND first_byte = 0")
     return _parsed(union_all([usable.selectExpr("*", "int(row_no + shift) AS place"), rejected]))
 

@@ -83,3 +83,17 @@ def test_rows_with_consecutive_numbers_are_dealt_evenly(spark, first):
     numbered = spark.createDataFrame([(key, first + n) for key in (None, 7) for n in range(8)], "key int, n bigint")
     dealt = keyed.deal(numbered, ["key"], "n").selectExpr("key", "spark_partition_id() AS task")
     assert [row["count"] for row in dealt.groupBy("key", "task").count().collect()] == [2] * 8
+
+
+def test_bytes_are_measured_through_nested_and_null_values(spark):
+    schema = "`a.b` string, lists array<struct<weights: array<double>>>, names map<string, binary>"
+    frame = spark.createDataFrame([("šš", [([1.0, None],), None], {"k": b"abc"}), (None, None, None)], schema)
+    text, lists, names = 8 + 4, 8 + (8 + 8 + 2 * 8) + 8, 8 + 8 + (8 + 1) + (8 + 3)
+    assert keyed.measured_bytes(frame) == (8 + text + lists + names) + (8 + 3 * 8)
+    assert keyed.measured_bytes(frame.limit(0)) == 0
+
+
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (keyed.MAX_BROADCAST_BYTES // 8, False)])
+def test_a_few_wide_rows_are_not_broadcast(spark, nothing_is_small, length, is_broadcast):
+    texts = spark.range(10).selectExpr("id", f"repeat(string(id), {length}) AS text")
+    assert ("Broadcast" in plan_of(spark.range(100).join(keyed.broadcast_if_small(texts), "id"))) == is_broadcast
