@@ -63,6 +63,10 @@ def plan_of(frame):
     return text.getvalue()
 
 
+def bytes_below(folder):
+    return sum(path.stat().st_size for path in Path(folder).rglob("*") if path.is_file())
+
+
 def stacked(by_station):
     """One pandas frame from a frame per station."""
     return pd.concat(frame.assign(station_id=station) for station, frame in by_station.items() if len(frame))
