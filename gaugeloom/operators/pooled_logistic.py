@@ -1,34 +1,29 @@
-"""One logistic model per archive, fitted over all partitions by MLlib and applied as a small table of weights.
+"""One logistic model per archive, fitted over all partitions and applied as a small table of weights.
 
-Each label is fitted against the rest under a penalty on all weights, the intercept included. Two changes of the data,
-neither of which moves the optimum, let MLlib solve exactly that problem and solve it quickly:
-
-- The intercept is a feature that is always 1. MLlib ignores constant features, so half of the rows are mirrored:
-  their features change sign and their answer is reversed.
-- The features are turned to their principal axes. The rain and cloud means are strongly correlated, and without
-  that the optimiser would need several times as many passes over the data.
+Each label is fitted against the rest under a penalty on all weights, the intercept included, by Newton's method. One
+pass over the rows serves all archives and labels: Spark adds up each one's loss, slope and curvature, and the driver
+solves a system as wide as the features. The rows are neither copied, cached nor shuffled.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, VectorSlicer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.functions.arrays import let, total
+from gaugeloom.operators.blocks import as_block
 from gaugeloom.operators.keyed import broadcast_if_small
-from gaugeloom.session import checkpoint, local_table, run_together
+from gaugeloom.session import local_table, ship_package
 
-# The features do not vary along an axis with less than this share of their spread, so its weight is 0.
-_IDLE_AXIS = 1e-14
-# The optimiser stops when the loss falls by less than this share, which comes long before the last pass.
+# A fit ends with the step that promises to lower the loss by less than this share, long before the last pass.
 _TOLERANCE = 1e-8
 _MAX_PASSES = 1000
+# Weights are rounded to this many decimals, so that labels which tie are not told apart by rounding errors.
+_DECIMALS = 12
 
 
 def fit_weights(training: DataFrame, n_features: int, cost: float = 1.0) -> DataFrame:
@@ -38,10 +33,20 @@ def fit_weights(training: DataFrame, n_features: int, cost: float = 1.0) -> Data
     """
     if not cost > 0:
         raise ValueError("the cost must be above zero")
-    spark = training.sparkSession
-    archives = training.groupBy("archive").agg(F.count("*").alias("n"), F.collect_set("label").alias("labels"))
-    fits = run_together(spark, *(partial(_fit, training, pool, n_features + 1, cost) for pool in archives.collect()))
-    return local_table(spark, (row for fit in fits for row in fit), "archive string, label int, weights array<double>")
+    ship_package(spark := training.sparkSession)
+    archives = training.groupBy("archive").agg(F.sort_array(F.collect_set("label"))).dropna(subset="archive").collect()
+    fits = {archive: _Fit(labels, n_features + 1, cost) for archive, labels in archives}
+    for _ in range(_MAX_PASSES):
+        if not (unfinished := {archive: fit for archive, fit in fits.items() if not fit.is_done.all()}):
+            break
+        for archive, sums in _summed_terms(training, unfinished).collect():
+            fits[archive].advance(np.array(sums))
+    weights = (
+        (archive, label, own.round(_DECIMALS).tolist())
+        for archive, fit in fits.items()
+        for label, own in zip(fit.labels, fit.weights)
+    )
+    return local_table(spark, weights, "archive string, label int, weights array<double>")
 
 
 def with_predictions(rows: DataFrame, weights: DataFrame) -> DataFrame:
@@ -54,25 +59,59 @@ def with_predictions(rows: DataFrame, weights: DataFrame) -> DataFrame:
     return modelled.selectExpr("* EXCEPT (model)", f"{predicted} AS predicted")
 
 
-def _fit(training: DataFrame, pool: Row, width: int, cost: float) -> list[tuple[str, int, list[float]]]:
-    if len(pool.labels) == 1:
-        return [(pool.archive, pool.labels[0], [0.0] * width)]
-    inputs = F.expr("transform(array_append(features, 1D), value -> if(is_mirrored, -value, value))")
-    mirrored = (
-        training.where(F.col("archive") == pool.archive)
-        .withColumn("is_mirrored", F.xxhash64("station_id", "measured_on") < 0)
-        .select("label", "is_mirrored", array_to_vector(inputs).alias("inputs"))
+class _Fit:
+    """Newton's method for all labels of one archive. `weights` has a line per label, with the weights to try next."""
+
+    def __init__(self, labels: Sequence[int], width: int, cost: float):
+        self.labels, self.cost = list(labels), cost
+        self.weights, self._steps = np.zeros((2, len(labels), width))
+        self._losses, self.is_done = np.full(len(labels), np.inf), np.full(len(labels), len(labels) == 1)
+
+    def terms(self, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Per label, what these rows add to the loss, to its slope and to its curvature, end to end."""
+        x, signs = np.column_stack([features, np.ones(len(labels))]), np.where(np.c_[self.labels] == labels, 1.0, -1.0)
+        margins = signs * (self.weights @ x.T)
+        losses = np.log1p(np.exp(-np.abs(margins))) - np.minimum(margins, 0)
+        wrong = -np.expm1(-losses)
+        curvatures = [((x.T * own) @ x).ravel() for own in wrong * (1 - wrong)]
+        return np.column_stack([losses.sum(axis=1), -(signs * wrong) @ x, curvatures]).ravel()
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Given the terms of all rows, take the next step, or take back half of one that has raised the loss."""
+        width, sums = self.weights.shape[1], self.cost * sums.reshape(len(self.labels), -1)
+        if not np.isfinite(sums).all():
+            raise ValueError("the features must be finite")
+        for line in np.flatnonzero(~self.is_done):
+            weights, step = self.weights[line], self._steps[line]
+            loss, slope, curvature = np.split(sums[line], [1, width + 1])
+            if (loss := loss[0] + weights @ weights / 2) > self._losses[line]:
+                step /= 2
+                weights -= step
+                continue
+            slope = slope + weights
+            step[:] = -np.linalg.solve(curvature.reshape(width, width) + np.eye(width), slope)
+            weights += step
+            self._losses[line], self.is_done[line] = loss, -(slope @ step) <= _TOLERANCE * loss
+
+
+def _summed_terms(training: DataFrame, fits: Mapping[str, _Fit]) -> DataFrame:
+    """Per archive, the terms of all its rows. The tasks' shares are added in sorted order, whichever ends first."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            days, archives = as_block(pa.table(batch.drop_columns("archive"))), batch["archive"].dictionary_encode()
+            for number, archive in enumerate(archives.dictionary.to_pylist()):
+                own = archives.indices.to_numpy() == number
+                sums[archive] = sums.get(archive, 0) + fits[archive].terms(days["features"][own], days["label"][own])
+        for archive, terms in sums.items():
+            yield pa.record_batch({"archive": [archive] * len(terms), "place": np.arange(len(terms)), "term": terms})
+
+    rows = training.where(F.col("archive").isin(list(fits))).select("archive", "features", "label")
+    return (
+        rows.mapInArrow(add_up, "archive string, place bigint, term double")
+        .groupBy("archive", "place")
+        .agg(F.expr(f"{total('sort_array(collect_list(term))')} AS term"))
+        .groupBy("archive")
+        .agg(F.expr("sort_array(collect_list(struct(place, term))).term"))
     )
-    turn = PCA(k=width, inputCol="inputs", outputCol="turned").fit(mirrored)
-    n_axes = int(np.count_nonzero(turn.explainedVariance.toArray() > _IDLE_AXIS))
-    varying = VectorSlicer(inputCol="turned", outputCol="features", indices=list(range(n_axes)))
-    turned = checkpoint(varying.transform(turn.transform(mirrored)).select("label", "is_mirrored", "features"))
-
-    def against_rest(label: int) -> tuple[str, int, list[float]]:
-        optimiser = LogisticRegression(
-            regParam=1 / (cost * pool.n), fitIntercept=False, standardization=False, tol=_TOLERANCE, maxIter=_MAX_PASSES
-        )
-        fitted = optimiser.fit(turned.selectExpr("features", f"double((label = {label}) != is_mirrored) AS label"))
-        return pool.archive, label, (turn.pc.toArray()[:, :n_axes] @ fitted.coefficients.toArray()).tolist()
-
-    return run_together(training.sparkSession, *(partial(against_rest, label) for label in sorted(pool.labels)))

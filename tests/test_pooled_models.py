@@ -108,6 +108,20 @@ def test_logistic_weights_penalise_the_intercept_and_ties_go_to_the_smaller_labe
     assert rows(predicted) == [("ground", 3), ("surface", 0)]
 
 
+def test_all_labels_and_archives_share_a_few_passes_over_the_rows(spark):
+    x = np.random.default_rng(7).normal(size=(600, 3))
+    labels = np.digitize(x[:, 0] + x[:, 2], np.linspace(-1.5, 1.5, 7))
+    table = pd.concat([made_up_table(x[:, :2], label=labels), made_up_table(x[:, 1:], "ground", label=labels)])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "logistic")
+    try:
+        weights = pooled_logistic.fit_weights(spark.createDataFrame(table), 2)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("logistic")) < 40
+    exact = np.vstack([Logistic().fit(own, labels).weights for own in (x[:, 1:], x[:, :2])])
+    np.testing.assert_allclose([own for *_, own in rows(weights)], exact, atol=1e-3)
+
+
 def test_folds_are_the_thirds_of_each_station_s_training_days(spark, odd_dir):
     training = model_table(odd_dir).query("not is_test")
     thirds = (np.array_split(np.arange(n), 3) for n in training.groupby("station_id").size())
