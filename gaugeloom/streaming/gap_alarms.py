@@ -14,6 +14,8 @@ from gaugeloom.streaming.upserts import UpsertTable
 
 _ALARM = ["station_id", "gap_start"]
 _BUCKETS_PER_TASK = 8
+# A span has as many days as a long has bits.
+_SPAN_DAYS = 64
 
 
 class GapAlarms(BatchwiseJob):
@@ -63,15 +65,28 @@ class GapAlarms(BatchwiseJob):
         )
 
 
+def _covered_runs(batch: DataFrame) -> DataFrame:
+    """Per station and span, its runs of covered days, or one row of nulls if it has readings but no run.
+
+    A span's days are the bits of one number, so tasks hold and sort an entry per span or run instead of one per day.
+    """
+    place = f"pmod(unix_date(measured_on), {_SPAN_DAYS})"
+    spans = batch.groupBy("station_id", F.expr(f"measured_on - {place} AS span_start")).agg(
+        F.expr(f"bit_or(if({TARGET} IS NULL, 0L, shiftleft(1L, {place}))) AS covered"),
+        F.max("measured_on").alias("last_seen"),
+    )
+
+    def edges(shift: str) -> str:
+        places = f"filter(sequence(0, {_SPAN_DAYS - 1}), at -> bit_get(covered & ~{shift}(covered, 1), at) = 1)"
+        return f"transform({places}, at -> span_start + at)"
+
+    runs = f"arrays_zip({edges('shiftleft')}, {edges('shiftrightunsigned')})"
+    return spans.selectExpr("station_id", "last_seen", f"inline_outer({runs}) AS (first_day, last_day)")
+
+
 def _merged_coverage(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch's stations with their stored runs and the batch's covered days merged into maximal runs."""
-    covered = F.expr(f"max(if({TARGET} IS NULL, NULL, measured_on)) AS day")
-    pieces = (
-        batch.groupBy("station_id", "measured_on")
-        .agg(covered)
-        .selectExpr("station_id", "measured_on AS last_seen", "day AS first_day", "day AS last_day")
-        .unionByName(stored.selectExpr("station_id", "last_seen", "inline_outer(runs)"))
-    )
+    pieces = _covered_runs(batch).unionByName(stored.selectExpr("station_id", "last_seen", "inline_outer(runs)"))
     run = "if(run_start IS NULL, NULL, struct(run_start AS first_day, last_day))"
     in_order = "PARTITION BY station_id ORDER BY first_day, last_day ROWS"
     reached = f"max(last_day) OVER ({in_order} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
