@@ -1,49 +1,54 @@
 """Models that are weighted sums of basis functions: kernel machines, and a network with one hidden layer.
 
-Each is a table of weights per station. Python only solves for the weights. The basis functions, the sums and the
-votes are expressions and aggregates, over days with (station_id, measured_on, features, actual, is_test).
+Each is a table of weights per station, fitted to and applied on days with (station_id, measured_on, features, actual,
+is_test). A kernel machine has a hundred terms per day and pair of labels, so those are computed station by station.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.estimators.kernel_machines import KernelMachine
 from gaugeloom.estimators.neural import NeuralNetwork
 from gaugeloom.functions.arrays import total
-from gaugeloom.operators.blocks import Block, per_group
+from gaugeloom.operators.blocks import Block, as_block, per_group
+from gaugeloom.session import ship_package
 
 _DAY = ["station_id", "measured_on", "actual"]
 
 
 def with_kernel_features(days: DataFrame, n_features: int) -> DataFrame:
-    """Replace scaled `features` by a vector whose inner products are the kernel exp(-distance^2 / n_features).
+    """Centre scaled `features` on the station's training mean and add `damping`, from which the kernel's terms follow.
 
-    It is the kernel's Taylor expansion to the second order (Cotter, Keshet and Srebro, 2011) around the station's
-    training mean. Such a wide kernel leaves next to nothing to higher orders.
+    The terms are the Taylor expansion of exp(-distance^2 / n_features) to the second order (Cotter, Keshet and Srebro,
+    2011). Such a wide kernel leaves next to nothing to higher orders.
     """
     station = "PARTITION BY station_id ORDER BY measured_on ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     centred = (
         f"(features[{at}] - avg(if(is_test, NULL, features[{at}])) OVER ({station})) * sqrt(2 / {n_features})"
         for at in range(n_features)
     )
-    products = f"transform(slice(v, at + 1, {n_features}), (b, gap) -> damping * a * b * if(gap = 0, sqrt(0.5D), 1D))"
-    expansion = f"concat(array(damping), transform(v, a -> damping * a), flatten(transform(v, (a, at) -> {products})))"
-    return (
-        days.selectExpr(*_DAY, "is_test", f"array({', '.join(centred)}) AS v")
-        .selectExpr("*", f"exp(-{total('transform(v, a -> a * a)')} / 2) AS damping")
-        .selectExpr(*_DAY, "is_test", f"{expansion} AS features")
-    )
+    days = days.selectExpr(*_DAY, "is_test", f"array({', '.join(centred)}) AS features")
+    return days.selectExpr("*", f"exp(-{total('transform(features, a -> a * a)')} / 2) AS damping")
+
+
+def _kernel_terms(days: Block) -> np.ndarray:
+    """A line per day, whose inner products are the kernel."""
+    v, damping = days["features"], days["damping"][:, None]
+    (a, b), linear = np.triu_indices(v.shape[1]), damping * v
+    return np.ascontiguousarray(np.hstack([damping, linear, linear[:, a] * v[:, b] * np.where(a == b, 0.5**0.5, 1)]))
 
 
 def fit_machines(days: DataFrame, model: KernelMachine) -> DataFrame:
     """Per station one machine on kernel features, or one for each pair of labels `first` and `second`."""
 
     def solve(station: Block) -> list[dict]:
-        return [machine._asdict() for machine in model.machines(station["features"], station["actual"])]
+        return [machine._asdict() for machine in model.machines(_kernel_terms(station), station["actual"])]
 
     schema = "first int, second int, weights array<double>, intercept double"
     return per_group(days.where("NOT is_test"), ["station_id"], ["measured_on"], solve, schema)
@@ -51,12 +56,30 @@ def fit_machines(days: DataFrame, model: KernelMachine) -> DataFrame:
 
 def machine_predictions(days: DataFrame, machines: DataFrame, classify: bool) -> DataFrame:
     """Each test day's value, or the label that wins most pairs; ties go to the smaller."""
-    score = f"intercept + {total('zip_with(features, weights, (feature, weight) -> feature * weight)')}"
-    scored = days.where("is_test").join(machines.hint("merge"), "station_id")
-    if not classify:
-        return scored.selectExpr(*_DAY, f"{score} AS predicted")
-    wins = scored.groupBy(*_DAY, F.expr(f"if({score} >= 0, first, second) AS label")).count()
-    return wins.groupBy(*_DAY).agg(F.expr("min(struct(-count, label)).label AS predicted"))
+
+    def predict(tested: pa.Table, fitted: pa.Table) -> pa.Table:
+        if len(tested) == 0 or len(fitted) == 0:
+            return tested.select(_DAY).slice(0, 0).append_column("predicted", pa.array([], value_type))
+        own, scores = as_block(fitted), np.zeros((len(fitted), len(tested)))
+        # Term by term, since a matrix product rounds differently from one processor to the next.
+        for feature, weights in zip(_kernel_terms(as_block(tested)).T.copy(), own["weights"].T):
+            scores += weights[:, None] * feature
+        scores += own["intercept"][:, None]
+        predicted = _most_wins(scores, own["first"], own["second"]) if classify else scores[0]
+        return tested.select(_DAY).append_column("predicted", pa.array(predicted, value_type))
+
+    ship_package(days.sparkSession)
+    value_type, declared = (pa.int32(), "int") if classify else (pa.float64(), "double")
+    schema = days.selectExpr(*_DAY, f"{declared}(NULL) AS predicted").schema.toNullable()
+    # Both sides stem from the same days, so one gets a key of its own.
+    by_station = machines.withColumnRenamed("station_id", "owner").groupBy("owner")
+    return days.where("is_test").groupBy("station_id").cogroup(by_station).applyInArrow(predict, schema)
+
+
+def _most_wins(scores: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Per column of scores, with a line for each pair of labels, the smallest of the labels that win most often."""
+    winners, labels = np.where(scores < 0, second[:, None], first[:, None]), np.union1d(first, second)
+    return labels[(winners == labels[:, None, None]).sum(axis=1).argmax(axis=0)]
 
 
 def fit_units(days: DataFrame, model: NeuralNetwork) -> DataFrame:
