@@ -42,3 +42,17 @@ def test_no_cut_falls_between_a_number_and_nan():
     x = np.array([[0.0], [1.0], [np.nan], [np.nan]])
     (tree,) = trees.Forest().fit(x, np.array([0.0, 1.0, 9.0, 9.0])).trees
     assert (tree.depth, tree.threshold[0]) == (1, 0.5)
+
+
+@pytest.mark.parametrize("params", [{}, {"max_features": None, "max_depth": 4}, {"splitter": "random"}])
+def test_the_trees_of_a_classifying_forest_grow_together(sample, together_and_alone, params):
+    make, (x, y) = Method("forest", "cls", params).factory(), sample
+    together, alone = together_and_alone(lambda: make().fit(x, y.round()).trees)
+    assert together < alone / 5
+
+
+def test_blocks_with_different_labels_can_be_tuned_together(sample, together_and_alone):
+    method, (x, y) = Method("forest", "cls", grid={"max_depth": [2, None], "n_trees": [2, 4]}), sample
+    labels = np.sort(y.round())
+    together, alone = together_and_alone(lambda: block_scores(method.factory(), method.candidates(), x, labels, 3))
+    assert together < alone / 5
