@@ -56,3 +56,9 @@ def test_blocks_with_different_labels_can_be_tuned_together(sample, together_and
     labels = np.sort(y.round())
     together, alone = together_and_alone(lambda: block_scores(method.factory(), method.candidates(), x, labels, 3))
     assert together < alone / 5
+
+
+def test_a_feature_set_is_rated_by_growing_the_trees_of_all_blocks_together(sample, together_and_alone):
+    blocks = np.array_split(np.arange(151), 5)
+    together, alone = together_and_alone(lambda: list(trees.Forest().cross_predict(*sample, blocks)))
+    assert together < alone / 3
