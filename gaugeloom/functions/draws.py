@@ -3,6 +3,8 @@
 import math
 from itertools import accumulate
 
+import numpy as np
+
 from gaugeloom.functions.arrays import let
 
 # A uniform draw has this many bits, so the Poisson distribution function reaches 1 within the listed counts.
@@ -14,3 +16,9 @@ def poisson(hashed: str) -> str:
     """A Poisson draw with mean 1 from a 64-bit hash: how often a resample takes a row."""
     cases = " ".join(f"WHEN uniform < {step} THEN {count}" for count, step in enumerate(_POISSON_STEPS))
     return let("uniform", f"shiftrightunsigned({hashed}, {64 - _DRAW_BITS})", f"CASE {cases} END")
+
+
+def poisson_counts(hashes: np.ndarray) -> np.ndarray:
+    """The same draws for an array of hashes."""
+    uniform = hashes >> (64 - _DRAW_BITS) & (2**_DRAW_BITS - 1)
+    return np.searchsorted(_POISSON_STEPS, uniform, side="right")

@@ -1,7 +1,7 @@
 """Tree ensembles as tables: one row per station and tree, with its answers, its gains and optionally its nodes.
 
-Spark draws the resamples, combines the trees' answers and adds up the feature importances. A station's days reach
-Python once, with the draws of all its trees, and each tree is walked where it was grown, so no node is ever shuffled.
+Spark hashes the days into resamples, combines the trees' answers and adds up the feature importances. A station's
+days reach Python once, with a hash per tree, and each tree is walked where it was grown, so no node is ever shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gaugeloom.estimators.trees import Boosting, Forest, Tree
 from gaugeloom.functions.arrays import let, total
 from gaugeloom.functions.bins import N_CLASSES, rounded
-from gaugeloom.functions.draws import poisson
+from gaugeloom.functions.draws import poisson_counts
 from gaugeloom.operators.blocks import Block, per_group
 from gaugeloom.operators.keyed import rank_within
 
@@ -44,11 +44,12 @@ def grow_trees(days: DataFrame, model: Forest | Boosting, with_nodes: bool = Fal
         return rows
 
     if isinstance(model, Forest):
-        seed = f"shiftrightunsigned(xxhash64({int(model.seed)}L, {{}}), 1)"
-        seeds = f"array({', '.join(map(seed.format, range(model.n_trees)))}) AS seeds"
-        draw = poisson("xxhash64(seed, day_no)") if model.bootstrap else "1"
-        days = days.selectExpr("*", seeds, f"{rank_within(['station_id'], 'measured_on')} - 1 AS day_no")
-        days = days.withColumn("draws", F.expr(f"transform(seeds, seed -> {draw})"))
+        seeds = [f"shiftrightunsigned(xxhash64({int(model.seed)}L, {tree}), 1)" for tree in range(model.n_trees)]
+        days = days.selectExpr("*", f"{rank_within(['station_id'], 'measured_on')} - 1 AS day_no").selectExpr(
+            *days.columns,
+            f"array({', '.join(seeds)}) AS seeds",
+            f"array({', '.join(f'xxhash64({seed}, day_no)' for seed in seeds)}) AS hashes",
+        )
     values = "array<int>" if model.classify else "array<double>"
     schema = f"tree int, answers array<double>, gains array<double>, days array<date>, actual {values}"
     schema += ", bounds array<double>" + (f", base double, weight double, {NODES}" if with_nodes else "")
@@ -92,7 +93,8 @@ def _trees(station: Block, model: Forest | Boosting) -> Iterator[tuple[Tree, flo
             yield tree, 0.0 if number else fitted.mean, weight
         return
     randoms = (np.random.default_rng([seed, 0]) for seed in station["seeds"][0].tolist())
-    fitted = replace(model).fit_resamples(x, y, zip(randoms, station["draws"][training].T))
+    draws = poisson_counts(station["hashes"][training].T) if model.bootstrap else [None] * model.n_trees
+    fitted = replace(model).fit_resamples(x, y, zip(randoms, draws))
     for tree in fitted.trees:
         if model.classify:
             tree = tree._replace(value=tree.value @ np.eye(N_CLASSES)[fitted.labels.astype(int)])
