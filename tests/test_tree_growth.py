@@ -62,3 +62,13 @@ def test_a_feature_set_is_rated_by_growing_the_trees_of_all_blocks_together(samp
     blocks = np.array_split(np.arange(151), 5)
     together, alone = together_and_alone(lambda: list(trees.Forest().cross_predict(*sample, blocks)))
     assert together < alone / 3
+
+
+def test_a_regression_forest_grows_given_resamples_of_any_size_together(sample, together_and_alone):
+    draws = np.random.default_rng(1).poisson(1, (10, 151))
+
+    def grow():
+        return trees.Forest().fit_resamples(*sample, zip(map(np.random.default_rng, range(10)), draws)).trees
+
+    together, alone = together_and_alone(grow)
+    assert together < alone / 5
