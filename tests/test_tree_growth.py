@@ -72,3 +72,8 @@ def test_a_regression_forest_grows_given_resamples_of_any_size_together(sample,
 
     together, alone = together_and_alone(grow)
     assert together < alone / 5
+
+
+def test_importances_do_not_depend_on_which_trees_grow_together(sample, together_and_alone):
+    together, alone = together_and_alone(lambda: Method("forest").factory()().fit(*sample).importances())
+    assert together < alone / 5
