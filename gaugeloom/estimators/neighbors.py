@@ -16,6 +16,9 @@ Metric = Literal["euclidean", "manhattan"]
 DISTANCE_DECIMALS = 9
 # Queries are screened in slabs of about this many pairs, which keeps the work in the processor's cache.
 _SLAB_PAIRS = 65_536
+# From this many features on, Manhattan distances are screened in whole steps, of which so many add up within 16 bits.
+_MANY_FEATURES = 512
+_TERMS_PER_SUM = 16
 
 
 def nearest(queries: np.ndarray, candidates: np.ndarray, k: int, metric: Metric) -> tuple[np.ndarray, np.ndarray]:
@@ -25,13 +28,18 @@ def nearest(queries: np.ndarray, candidates: np.ndarray, k: int, metric: Metric)
     smallest are measured exactly.
     """
     k = min(k, len(candidates))
-    screen = _screen_euclidean if metric == "euclidean" else _screen_manhattan
+    screen, norm = (_screen_euclidean, 2) if metric == "euclidean" else (_screen_manhattan, 1)
+    if norm == 1 and candidates.shape[1] >= _MANY_FEATURES and np.isfinite(queries.sum() + candidates.sum()):
+        screen = _screen_in_steps
     slab = max(_SLAB_PAIRS // len(candidates), 1)
     found, distances = [], []
     for block, rough, error in screen(np.split(queries, range(slab, len(queries), slab)), candidates):
         limit = _at_least_kth_smallest(rough, k) + 2 * error
         query, candidate = np.divmod(np.flatnonzero(rough <= limit), len(candidates))
-        exact = np.linalg.norm(block[query] - candidates[candidate], 2 if metric == "euclidean" else 1, axis=1)
+        exact, n_pairs = np.empty(len(query)), _SLAB_PAIRS // (candidates.shape[1] + 1) + 1
+        for start in range(0, len(query), n_pairs):
+            pairs = slice(start, start + n_pairs)
+            exact[pairs] = np.linalg.norm(block[query[pairs]] - candidates[candidate[pairs]], norm, axis=1)
         ranked = np.lexsort((exact.round(DISTANCE_DECIMALS), query))
         best = ranked[np.searchsorted(query, np.arange(len(block)))[:, None] + np.arange(k)]
         found.append(candidate[best])
@@ -71,6 +79,29 @@ def _screen_manhattan(blocks: list[np.ndarray], candidates: np.ndarray) -> Itera
         yield block, sums - 2 * shared, np.float32((len(columns) + 4) * np.finfo(np.float32).eps * magnitude)
 
 
+def _screen_in_steps(blocks: list[np.ndarray], candidates: np.ndarray) -> Iterator[tuple]:
+    """The same for long rows, on values rounded to 16-bit steps. That moves each difference by one step at most."""
+    low = np.min([rows.min(axis=0, initial=np.inf) for rows in (candidates, *blocks)], axis=0)
+    span = max((rows.max(axis=0, initial=-np.inf) - low).max() for rows in (candidates, *blocks))
+    steps_per_unit = (np.iinfo(np.uint16).max // _TERMS_PER_SUM) / max(span, 10.0**-DISTANCE_DECIMALS)
+
+    def in_steps(rows: np.ndarray) -> np.ndarray:
+        steps = np.zeros((len(rows), _TERMS_PER_SUM * (n_sums := -(-len(low) // _TERMS_PER_SUM))), np.uint16)
+        steps[:, : len(low)] = np.rint((rows - low) * steps_per_unit)
+        return steps.reshape(len(rows), _TERMS_PER_SUM, n_sums)
+
+    slabs = [in_steps(rows) for rows in np.array_split(candidates, candidates.size // (2 * _SLAB_PAIRS) + 1)]
+    sums = np.concatenate([slab.sum(axis=(1, 2), dtype=np.int64) for slab in slabs])
+    for block in blocks:
+        asking, shared = in_steps(block), []
+        for slab in slabs:
+            smaller, partial = np.empty_like(slab), np.empty((len(block), len(slab), slab.shape[2]), np.uint16)
+            for query, own in zip(asking, partial):
+                np.add.reduce(np.minimum(slab, query, out=smaller), axis=1, out=own)
+            shared.append(partial.sum(axis=2, dtype=np.int64))
+        yield block, sums - 2 * np.hstack(shared), len(low) + 1 + steps_per_unit * 10.0**-DISTANCE_DECIMALS
+
+
 @dataclass
 class NearestNeighbors(Estimator):
     """The mean value, or most frequent label, of the training days nearest in Euclidean distance."""

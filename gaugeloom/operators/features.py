@@ -138,7 +138,10 @@ class FeatureValues:
 
     def by_day(self) -> np.ndarray:
         """A new matrix with one line per day."""
-        return np.ascontiguousarray(self.by_feature().T)
+        matrix = np.empty((len(self.change), len(self.names)))
+        for start, lines in zip(range(0, len(self.names), _FEATURES_PER_CHUNK), self.chunks()):
+            matrix[:, start : start + len(lines)] = lines.T
+        return matrix
 
     def chunks(self) -> Iterator[np.ndarray]:
         """All features in order, a few lines at a time."""
