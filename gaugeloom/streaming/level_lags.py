@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from gaugeloom.domain import TARGET
 from gaugeloom.functions.dates import month_number
 from gaugeloom.operators.features import day_steps
 from gaugeloom.operators.keyed import distribute, within_days_of
-from gaugeloom.session import run_together
+from gaugeloom.session import run_together, ship_package
 from gaugeloom.sources.folders import Folder
 from gaugeloom.streaming.jobs import BatchwiseJob
 from gaugeloom.streaming.upserts import UpsertTable
@@ -72,19 +75,29 @@ class LevelLags(BatchwiseJob):
 
     def _revised(self, levels: DataFrame, batch_id: int) -> DataFrame:
         """The feature rows within reach of a level that this batch has set."""
-        in_order = "PARTITION BY station_id ORDER BY measured_on"
-
-        def earlier(column: str, days: int) -> str:
-            return f"max({column}) OVER ({in_order} RANGE BETWEEN {days} PRECEDING AND {days} PRECEDING)"
-
-        last_change = f"max(if(batch_id = {batch_id}, measured_on, NULL)) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
-        lags = ", ".join(earlier("level_diff", shift) for shift in self.shifts)
-        return (
-            levels.selectExpr("*", f"level - {earlier('level', 1)} AS level_diff", f"{last_change} AS last_change")
-            .selectExpr("*", f"array({lags}) AS change_lags")
-            .where(f"measured_on <= last_change + {self.reach}")
-            .select(*_STATION_DAY, "level", "level_diff", "change_lags")
-        )
+        shifts, reach = np.array(self.shifts), self.reach
+
+        def revise(station: pa.Table) -> pa.Table:
+            station = station.sort_by("measured_on")
+            days, level = station["measured_on"].cast(pa.int32()).to_numpy(), station["level"].combine_chunks()
+            level_diff = pc.subtract(level, _on_days(level, days, days - 1))
+            last_change = np.maximum.accumulate(np.where(station["batch_id"].to_numpy() == batch_id, days, -np.inf))
+            is_due = days <= last_change + reach
+            lags = _on_days(level_diff, days, (days[is_due, None] - shifts).ravel())
+            lags = pa.ListArray.from_arrays(np.arange(0, len(lags) + 1, len(shifts), np.int32), lags)
+            rows = station.drop_columns("batch_id").append_column("level_diff", level_diff)
+            return rows.filter(is_due).append_column("change_lags", lags)
+
+        ship_package(levels.sparkSession)
+        # A station has one row per day here, so the calendar bounds its group.
+        by_station = levels.select(*_STATION_DAY, "level", "batch_id").groupBy("station_id")
+        return by_station.applyInArrow(revise, self.features.schema)
+
+
+def _on_days(values: pa.Array, days: np.ndarray, wanted: np.ndarray) -> pa.Array:
+    """The values of the wanted days, none of which is after the last of the sorted `days`; null where there is none."""
+    places = days.searchsorted(wanted)
+    return values.take(pa.array(places, mask=days[places] != wanted))
 
 
 def _months_near(months: list[int], n_days: int) -> set[int]:

@@ -19,7 +19,7 @@ from gaugeloom.streaming.level_lags import LevelLags
 from gaugeloom.streaming.measurement_files import MeasurementFiles
 from gaugeloom.streaming.upserts import UpsertTable
 from tests import brute_force as brute
-from tests.support import assert_same, by_sql, day, midnight, rows
+from tests.support import assert_same, by_sql, day, midnight, plan_of, rows
 
 
 def readings(spark, *entries):
@@ -94,6 +94,14 @@ def test_a_correction_revises_only_the_days_that_it_reaches(spark, out):
     assert revised[0][1:] == (6, [1] * 12) and revised[-1][1:] == (1, [1] * 11 + [-4])
 
 
+def test_lags_are_looked_up_by_calendar_day_without_a_sliding_window_for_each(spark, out):
+    stored = [(1, day(at), float(at * at), int(at == 2)) for at in (6, 0, 1, 2, 4, 5)] + [(2, day(2), 1.0, 0)]
+    levels = spark.createDataFrame(stored, "station_id bigint, measured_on date, level double, batch_id bigint")
+    revised = LevelLags(Folder(spark, out), max_shift=2)._revised(levels, 1)
+    expected = [(1, day(2), 4, 3, [1, None]), (1, day(4), 16, None, [None, 3]), (1, day(5), 25, 9, [None, None])]
+    assert rows(revised) == expected and "Window" not in plan_of(revised)
+
+
 def test_placeholder_dates_at_the_ends_of_the_calendar_do_not_stop_a_stream(spark, out):
     job = LevelLags(Folder(spark, out))
     job.apply(readings(spark, (1, 1, (date.min - day(0)).days, 1.0), (2, 1, (date.max - day(0)).days, 2.0)), 0)
