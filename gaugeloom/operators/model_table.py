@@ -200,33 +200,29 @@ def _largest(limits: list[int | None]) -> int | None:
 def grid_search(rows: DataFrame, method: Method, n_candidates: int | None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cross-validate the method's grid, or `n_candidates` random settings of it, on each station's training rows.
 
-    Every (station, family of settings, block) is a row of its own, and Spark scores and ranks their predictions.
+    A station's fits, one per family of settings and block, are made together. Spark scores and ranks them.
     Returns one row per station and setting, with `settings` as JSON, mean_score and is_best.
     """
     candidates, make = method.candidates(n_candidates, seed), method.factory(seed)
+    families = fit_families(make, candidates)
 
-    def predict(fit: Block) -> dict:
-        y, family = fit["y"], [candidates[number] for number in fit["numbers"]]
-        block = consecutive_blocks(len(y), N_SEARCH_BLOCKS)[fit["block"]]
-        (answers,) = _predict_blocks(make, [family], fit["x"].reshape(len(y), -1), y, [block])
-        return {
-            "candidate_no": fit["numbers"],
-            "settings": [json.dumps(settings) for settings in family],
-            "actual": [y[block]] * len(family),
-            "predicted": np.array(answers, float),
-        }
-
-    fits = (
-        _packed_days(with_target(rows, method.ml_type).where("NOT is_test"))
-        .select("station_id", "x", "y", F.explode(F.lit(fit_families(make, candidates))).alias("numbers"))
-        .selectExpr("*", f"explode(sequence(0, {N_SEARCH_BLOCKS - 1})) AS block")
-    )
+    def predict(station: Block) -> list[dict]:
+        x, y = station["x"].reshape(len(station["y"]), -1), station["y"]
+        blocks = consecutive_blocks(len(y), N_SEARCH_BLOCKS)
+        found = _predict_blocks(make, [[candidates[at] for at in numbers] for numbers in families], x, y, blocks)
+        return [
+            {"candidate_no": at, "settings": json.dumps(candidates[at]), "actual": y[block], "predicted": predicted}
+            for (numbers, block), answers in zip(product(families, blocks), found)
+            for at, predicted in zip(numbers, np.array(answers, float))
+        ]
+
+    stations = _packed_days(with_target(rows, method.ml_type).where("NOT is_test"))
     schema = "candidate_no int, settings string, actual array<double>, predicted array<double>"
     score = {
         "reg": f"if(array_max(actual) - array_min(actual) < {FLAT_RANGE}, 0, {metrics.r2('actual', 'predicted')})",
         "cls": metrics.accuracy(metrics.label_counts("actual", "predicted")),
     }[method.ml_type]
-    tried = per_row(fits, ["station_id"], predict, schema).groupBy("station_id", "candidate_no", "settings")
+    tried = per_row(stations, ["station_id"], predict, schema).groupBy("station_id", "candidate_no", "settings")
     return tried.agg(F.avg(F.expr(score)).alias("mean_score")).selectExpr(
         "* EXCEPT (candidate_no)", f"{rank_within(['station_id'], BY_MEAN_SCORE)} = 1 AS is_best"
     )
