@@ -1,11 +1,12 @@
 """Models that are weighted sums of basis functions: kernel machines, and a network with one hidden layer.
 
 Each is a table of weights per station, fitted to and applied on days with (station_id, measured_on, features, actual,
-is_test). A kernel machine has a hundred terms per day and pair of labels, so those are computed station by station.
+is_test). Either has about a hundred terms per day, so those are computed station by station.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
@@ -57,22 +58,33 @@ def fit_machines(days: DataFrame, model: KernelMachine) -> DataFrame:
 def machine_predictions(days: DataFrame, machines: DataFrame, classify: bool) -> DataFrame:
     """Each test day's value, or the label that wins most pairs; ties go to the smaller."""
 
-    def predict(tested: pa.Table, fitted: pa.Table) -> pa.Table:
-        if len(tested) == 0 or len(fitted) == 0:
-            return tested.select(_DAY).slice(0, 0).append_column("predicted", pa.array([], value_type))
-        own, scores = as_block(fitted), np.zeros((len(fitted), len(tested)))
+    def predict(tested: Block, own: Block) -> np.ndarray:
+        scores = np.zeros((len(own["weights"]), len(tested["features"])))
         # Term by term, since a matrix product rounds differently from one processor to the next.
-        for feature, weights in zip(_kernel_terms(as_block(tested)).T.copy(), own["weights"].T):
+        for feature, weights in zip(_kernel_terms(tested).T.copy(), own["weights"].T):
             scores += weights[:, None] * feature
         scores += own["intercept"][:, None]
-        predicted = _most_wins(scores, own["first"], own["second"]) if classify else scores[0]
+        return _most_wins(scores, own["first"], own["second"]) if classify else scores[0]
+
+    return _predictions(days, machines, predict, classify)
+
+
+def _predictions(
+    days: DataFrame, models: DataFrame, answer: Callable[[Block, Block], np.ndarray], classify: bool
+) -> DataFrame:
+    """One row per test day, with the `answer` to its station's test days and rows of `models`."""
+
+    def predict(tested: pa.Table, fitted: pa.Table) -> pa.Table:
+        if len(tested) == 0 or len(fitted) == 0:
+            return tested.select(_DAY).slice(0, 0).append_column("predicted", pa.array([], value_type))
+        predicted = answer(as_block(tested), as_block(fitted))
         return tested.select(_DAY).append_column("predicted", pa.array(predicted, value_type))
 
     ship_package(days.sparkSession)
     value_type, declared = (pa.int32(), "int") if classify else (pa.float64(), "double")
     schema = days.selectExpr(*_DAY, f"{declared}(NULL) AS predicted").schema.toNullable()
     # Both sides stem from the same days, so one gets a key of its own.
-    by_station = machines.withColumnRenamed("station_id", "owner").groupBy("owner")
+    by_station = models.withColumnRenamed("station_id", "owner").groupBy("owner")
     return days.where("is_test").groupBy("station_id").cogroup(by_station).applyInArrow(predict, schema)
 
 
@@ -94,6 +106,11 @@ def fit_units(days: DataFrame, model: NeuralNetwork) -> DataFrame:
 
 def network_predictions(days: DataFrame, units: DataFrame, n_features: int) -> DataFrame:
     """Each test day's sum over the station's rectified units."""
-    excitation = " + ".join(["bias", *(f"features[{at}] * inputs[{at}]" for at in range(n_features))])
-    joined = days.where("is_test").join(units.hint("merge"), "station_id")
-    return joined.groupBy(*_DAY).agg(F.expr(f"sum(output * greatest({excitation}, 0D)) AS predicted"))
+
+    def predict(tested: Block, own: Block) -> np.ndarray:
+        excitation = own["bias"][:, None].repeat(len(tested["features"]), axis=1)
+        for at in range(n_features):
+            excitation += own["inputs"][:, at, None] * tested["features"][:, at].copy()
+        return sum(own["output"][:, None] * np.maximum(excitation, 0))
+
+    return _predictions(days, units, predict, classify=False)
