@@ -59,3 +59,10 @@ CASES = [
 @pytest.mark.parametrize("expression, expected", CASES, ids=range(len(CASES)))
 def test_function(spark, expression, expected):
     assert spark.sql(f"SELECT {expression}").first()[0] == expected
+
+
+def test_interpolation_copies_known_runs_and_computes_only_the_gaps(spark):
+    series = [[0.0, 1.0, None, 9.0, None, None, 36.0, 49.0, 64.0, None, 100.0], [1e308, None, -1e308], []]
+    table = spark.createDataFrame(list(enumerate(series)), "place int, daily array<double>").orderBy("place")
+    squares, overflowing, empty = (row[0] for row in table.selectExpr(arrays.interpolated("daily")).collect())
+    assert squares == [t * t for t in range(11)] and overflowing[::2] == [1e308, -1e308] and empty == []
