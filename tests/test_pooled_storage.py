@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 
 from gaugeloom.operators import twigs
 from gaugeloom.operators.pooled_forests import TunedForest
@@ -76,3 +77,12 @@ def test_a_tidy_session_keeps_the_settings_but_no_shuffle_files(spark, out):
         sleep(0.1)
     assert not files() - before
     assert tidy.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+
+
+def test_limited_depths_share_one_fit_per_fold_and_score_as_they_do_alone(days, monkeypatch):
+    alone = [TunedForest.fit(days, ["a", "b"], [depth], n_trees=3).fold_scores[0] for depth in (1, 3, 6)]
+    fitted, fit = [], RandomForestRegressor._fit
+    monkeypatch.setattr(RandomForestRegressor, "_fit", lambda *given: fitted.append(1) or fit(*given))
+    together = TunedForest.fit(days, ["a", "b"], [1, 3, 6], n_trees=3)
+    np.testing.assert_allclose(together.fold_scores, alone, rtol=0, atol=2e-12)
+    assert len(fitted) == 3
