@@ -39,10 +39,11 @@ class Tree(NamedTuple):
 
     def values_at(self, x: np.ndarray, depth: int | None = None) -> np.ndarray:
         """Per row, the value of the node reached after at most `depth` splits."""
-        rows, node = np.arange(len(x)), np.zeros(len(x), np.intp)
+        values, starts, node = x.ravel(), np.arange(len(x)) * x.shape[1], np.zeros(len(x), np.intp)
         for _ in range(min(depth or self.depth, self.depth)):
-            node = self.children[node, (x[rows, self.feature[node]] > self.threshold[node]).astype(np.intp)]
-        return self.value[node]
+            goes_right = values.take(starts + self.feature.take(node)) > self.threshold.take(node)
+            node = self.children.take(2 * node + goes_right)
+        return self.value.take(node, axis=0)
 
 
 class _Sample(NamedTuple):

@@ -1,5 +1,7 @@
 """Functions that turn numbers into ordered classes and classes back into numbers."""
 
+import numpy as np
+
 N_CLASSES = 8
 # Changes are classed at this precision, so that 0.1 + 0.2 and 0.3 share a class.
 CHANGE_DECIMALS = 6
@@ -47,6 +49,11 @@ def class_label(change: str, edges: str, max_bins: int = N_CLASSES) -> str:
     return f"if({change} IS NULL, NULL, least({' + '.join(reached) or 0}, greatest(size({edges}) - 2, 0)))"
 
 
+def class_labels(changes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The same classes for an array of changes."""
+    return (edges[1:-1, None] <= changes.round(CHANGE_DECIMALS)).sum(axis=0, dtype=np.int32)
+
+
 def lower_edge(label: str, edges: str) -> str:
     return f"{edges}[int({label})]"
 

@@ -6,8 +6,9 @@ however skewed the raw readings were. Spark decides where each block runs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
+from itertools import tee
 from typing import Any
 
 import numpy as np
@@ -58,6 +59,36 @@ def per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str], step:
     return frame.groupBy(*keys).applyInArrow(run, result_type)
 
 
+def per_packed_group(
+    frame: DataFrame,
+    keys: Sequence[str],
+    unpack: Callable[[pa.RecordBatch], Block | None],
+    steps: Callable[[Iterator[Block]], Iterable[Rows]],
+    schema: str,
+) -> DataFrame:
+    """Like per_group for groups that are packed into one row each, without a shuffle.
+
+    `unpack` makes a row's block, or None to leave it out. `steps` gives the rows for each block in turn, and may read
+    ahead to work on several at once.
+    """
+    result_type, arrow_schema = _result_schemas(frame, keys, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _retain_freed_memory()
+        packed = (batch.slice(place, 1) for batch in batches for place in range(batch.num_rows))
+        ahead, behind = tee((row, block) for row in packed if (block := unpack(row)) is not None)
+        for rows, (row, _) in zip(steps(block for _, block in ahead), behind, strict=True):
+            yield _to_batch([row[name][0] for name in keys], rows, arrow_schema)
+
+    ship_package(frame.sparkSession)
+    return frame.mapInArrow(run, result_type)
+
+
+def as_cells(row: pa.RecordBatch) -> Block:
+    """A single row as per_row gives it."""
+    return {name: _from_cell(row[name][0]) for name in row.column_names}
+
+
 def as_block(table: pa.Table) -> Block:
     """Columns as vectors, and array columns as matrices."""
     return {name: _from_column(table[name].combine_chunks()) for name in table.column_names}

@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.domain import DAYS_PER_YEAR, DEFAULT_SEED, FLAT_RANGE, Scope
-from gaugeloom.estimators.base import Estimator, Fit, consecutive_blocks
+from gaugeloom.estimators.base import Estimator, Fit, consecutive_blocks, unit_scaled
 from gaugeloom.estimators.methods import Method, Settings
 from gaugeloom.estimators.scores import SCORES
 from gaugeloom.functions import metrics
-from gaugeloom.functions.bins import class_label, rounded
+from gaugeloom.functions.bins import class_label, class_labels, rounded
 from gaugeloom.operators import features, folds
 from gaugeloom.operators.binning import with_edges
-from gaugeloom.operators.blocks import Block, per_group, per_row
-from gaugeloom.operators.features import LEVEL_SERIES, Feature
+from gaugeloom.operators.blocks import Block, as_cells, per_group, per_row
+from gaugeloom.operators.features import LEVEL_SERIES, Feature, FeatureValues
 from gaugeloom.operators.keyed import distribute, rank_within
 from gaugeloom.operators.series import by_day, station_series
+from gaugeloom.operators.station_days import StationDays
 from gaugeloom.sources.tables import Store
 
 # Today's weather, recent rain and cloud, snow old enough to be melting, and changes known three days ahead.
@@ -78,6 +81,30 @@ def model_rows(
     return features.unit_scaled_features(rows, len(chosen)) if scaled else rows
 
 
+def packed_model_rows(store: Store, scope: Scope, ml_type: str, *, scaled: bool = False) -> StationDays:
+    """The rows of with_target(model_rows(...)), bit for bit, for learners that take a station at a time."""
+    value_type = {"reg": "double", "cls": "int"}[ml_type]
+    warm_up = max(feature.lags[-1] for feature in HAND_PICKED)
+
+    def unpack(row: pa.RecordBatch) -> Block | None:
+        station = as_cells(row)
+        values = FeatureValues(station["series"], HAND_PICKED, warm_up)
+        x, change = values.by_day(), values.change
+        kept = np.flatnonzero(~(np.isnan(x).any(axis=1) | np.isnan(change)))
+        if len(kept) < DAYS_PER_YEAR:
+            return None
+        return {
+            "measured_on": np.datetime64(station["date_to"]) - (len(x) - 1 - kept),
+            "features": unit_scaled(x[kept]) if scaled else x[kept],
+            "actual": class_labels(change[kept], station["edges"]) if ml_type == "cls" else change[kept],
+            "is_test": np.arange(len(kept)) >= len(kept) - math.ceil(len(kept) * TEST_SHARE),
+        }
+
+    packed = _needed_series(store, scope, HAND_PICKED).where(f"n_changes >= {DAYS_PER_YEAR}")
+    rows = distribute(packed.select("station_id", "date_to", "series"), "station_id")
+    return StationDays(with_edges(rows) if ml_type == "cls" else rows, unpack, value_type)
+
+
 def forecast_rows(store: Store, scope: Scope, chosen: Sequence[Feature] = HAND_PICKED) -> DataFrame:
     """Every station day that has all features, each in its own column, with archive, level_diff and `fold`.
 

@@ -8,35 +8,46 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import replace
+from itertools import tee
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeloom.estimators.base import Fit
 from gaugeloom.estimators.trees import Boosting, Forest, Tree
 from gaugeloom.functions.arrays import let, total
 from gaugeloom.functions.bins import N_CLASSES, rounded
 from gaugeloom.functions.draws import poisson_counts
-from gaugeloom.operators.blocks import Block, per_group
+from gaugeloom.operators.blocks import Block
 from gaugeloom.operators.keyed import rank_within
+from gaugeloom.operators.station_days import StationDays
 
 # Node i has the children 2i and 2i + 1 in `children`, and one `value` or, for labels, the shares of all classes.
 NODES = """depth int, feature array<int>, threshold array<double>, children array<int>, gain array<double>,
            value array<double>"""
 
 
-def grow_trees(days: DataFrame, model: Forest | Boosting, with_nodes: bool = False) -> DataFrame:
+def grow_trees(days: DataFrame | StationDays, model: Forest | Boosting, with_nodes: bool = False) -> DataFrame:
     """The tree table for model rows with a target; see model_table.with_target.
 
     A station's prediction is the sum of its trees' `answers`: base + weight * value at the leaf that a test day
     reaches. `gains` has a tree's gain by feature. Tree 0 also carries the test days and the target's `bounds`.
     """
 
-    def grow(station: Block) -> list[dict]:
-        x, y, is_test = station["features"], station["actual"], station["is_test"]
-        rows = []
-        for number, (tree, base, weight) in enumerate(_trees(station, model)):
-            answers = base + weight * tree.values_at(x[is_test]).ravel()
+    def grow(stations: Iterator[Block]) -> Iterator[list[dict]]:
+        if isinstance(model, Forest):
+            return (describe(station, _forest_trees(station, model)) for station in stations)
+        # A station's trees depend on each other, but those of different stations can grow side by side.
+        ahead, behind = tee(stations)
+        fitted = model.fit_each(Fit(replace(model), *_training(station)) for station in ahead)
+        return (describe(station, _boosted_trees(own)) for own, station in zip(fitted, behind))
+
+    def describe(station: Block, trees: Iterator[tuple[Tree, float, float]]) -> list[dict]:
+        y, is_test = station["actual"], station["is_test"]
+        x, rows = station["features"][is_test], []
+        for number, (tree, base, weight) in enumerate(trees):
+            answers = base + weight * tree.values_at(x).ravel()
             row = {"tree": number, "answers": answers, "gains": np.bincount(tree.feature, tree.gain, x.shape[1])}
             rows.append(row | {"base": base, "weight": weight} | node_arrays(tree))
         bounds = np.array([y[~is_test].min(), y[~is_test].max()], float)
@@ -53,7 +64,7 @@ def grow_trees(days: DataFrame, model: Forest | Boosting, with_nodes: bool = Fal
     values = "array<int>" if model.classify else "array<double>"
     schema = f"tree int, answers array<double>, gains array<double>, days array<date>, actual {values}"
     schema += ", bounds array<double>" + (f", base double, weight double, {NODES}" if with_nodes else "")
-    return per_group(days, ["station_id"], ["measured_on"], grow, schema)
+    return StationDays.of(days).apply_together(grow, schema)
 
 
 def predictions(trees: DataFrame, model: Forest | Boosting) -> DataFrame:
@@ -83,15 +94,20 @@ def node_arrays(tree: Tree) -> dict:
     return tree._asdict() | {"children": tree.children.ravel(), "value": tree.value.ravel()}
 
 
-def _trees(station: Block, model: Forest | Boosting) -> Iterator[tuple[Tree, float, float]]:
-    """Each tree of a station with its base and weight."""
+def _training(station: Block) -> tuple[np.ndarray, np.ndarray]:
     training = ~station["is_test"]
-    x, y = station["features"][training], station["actual"][training].astype(float)
-    if isinstance(model, Boosting):
-        fitted = replace(model).fit(x, y)
-        for number, (tree, weight) in enumerate(zip(fitted.trees, fitted.tree_weights())):
-            yield tree, 0.0 if number else fitted.mean, weight
-        return
+    return station["features"][training], station["actual"][training].astype(float)
+
+
+def _boosted_trees(fitted: Boosting) -> Iterator[tuple[Tree, float, float]]:
+    """Each tree with its base and weight."""
+    for number, (tree, weight) in enumerate(zip(fitted.trees, fitted.tree_weights())):
+        yield tree, 0.0 if number else fitted.mean, weight
+
+
+def _forest_trees(station: Block, model: Forest) -> Iterator[tuple[Tree, float, float]]:
+    """The same for a station's forest."""
+    (x, y), training = _training(station), ~station["is_test"]
     randoms = (np.random.default_rng([seed, 0]) for seed in station["seeds"][0].tolist())
     draws = poisson_counts(station["hashes"][training].T) if model.bootstrap else [None] * model.n_trees
     fitted = replace(model).fit_resamples(x, y, zip(randoms, draws))

@@ -15,9 +15,9 @@ from gaugeloom.domain import DEFAULT_SEED, STUDY, Scope
 from gaugeloom.estimators.kernel_machines import KernelMachine
 from gaugeloom.estimators.methods import Grid, Method
 from gaugeloom.estimators.neural import NeuralNetwork
-from gaugeloom.estimators.trees import TreeModel
+from gaugeloom.estimators.trees import Boosting, TreeModel
 from gaugeloom.operators import basis_models, model_table, naive_bayes, radius_join, similar_days, tree_models
-from gaugeloom.operators.model_table import HAND_PICKED, model_rows
+from gaugeloom.operators.model_table import HAND_PICKED, model_rows, packed_model_rows
 from gaugeloom.session import checkpoint, claimed_folder
 from gaugeloom.sources.tables import Store
 
@@ -49,6 +49,8 @@ def predict_holdout(
     def saved(table: DataFrame) -> DataFrame:
         return (folder / "models").write_once(table) if out else table
 
+    if isinstance(model, Boosting):
+        days = packed_model_rows(store, scope, ml_type, scaled=chosen.scaled)
     if isinstance(model, TreeModel):
         trees = tree_models.grow_trees(days, model, with_nodes=bool(out))
         if out or model.n_trees > 1:
