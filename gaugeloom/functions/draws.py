@@ -10,6 +10,7 @@ from gaugeloom.functions.arrays import let
 # A uniform draw has this many bits, so the Poisson distribution function reaches 1 within the listed counts.
 _DRAW_BITS = 32
 _POISSON_STEPS = [round(2**_DRAW_BITS * p) for p in accumulate(1 / math.e / math.factorial(n) for n in range(13))]
+_PRIMES = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
 
 def poisson(hashed: str) -> str:
@@ -22,3 +23,13 @@ def poisson_counts(hashes: np.ndarray) -> np.ndarray:
     """The same draws for an array of hashes."""
     uniform = hashes >> (64 - _DRAW_BITS) & (2**_DRAW_BITS - 1)
     return np.searchsorted(_POISSON_STEPS, uniform, side="right")
+
+
+def numbered_hashes(starts: np.ndarray, n_numbers: int) -> np.ndarray:
+    """SQL's xxhash64(key, number) for the int numbers from 0, with a line for each of the `starts`, xxhash64(key)."""
+    first, second, third, offset = _PRIMES
+    hashes = (starts.view(np.uint64)[:, None] + offset + 4) ^ (np.arange(n_numbers, dtype=np.uint64) * first)
+    hashes = (hashes << 23 | hashes >> 41) * second + third
+    hashes = (hashes ^ hashes >> 33) * second
+    hashes = (hashes ^ hashes >> 29) * third
+    return (hashes ^ hashes >> 32).view(np.int64)

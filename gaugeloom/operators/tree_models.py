@@ -1,7 +1,7 @@
 """Tree ensembles as tables: one row per station and tree, with its answers, its gains and optionally its nodes.
 
-Spark hashes the days into resamples, combines the trees' answers and adds up the feature importances. A station's
-days reach Python once, with a hash per tree, and each tree is walked where it was grown, so no node is ever shuffled.
+Spark combines the trees' answers and adds up the feature importances. A station's days reach Python once and are
+resampled by hashes of their numbers. Each tree is walked where it was grown, so no node is ever shuffled.
 """
 
 from __future__ import annotations
@@ -11,17 +11,17 @@ from dataclasses import replace
 from itertools import tee
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeloom.estimators.base import Fit
 from gaugeloom.estimators.trees import Boosting, Forest, Tree
 from gaugeloom.functions.arrays import let, total
 from gaugeloom.functions.bins import N_CLASSES, rounded
-from gaugeloom.functions.draws import poisson_counts
+from gaugeloom.functions.draws import numbered_hashes, poisson_counts
 from gaugeloom.operators.blocks import Block
-from gaugeloom.operators.keyed import rank_within
 from gaugeloom.operators.station_days import StationDays
+from gaugeloom.session import local_table
 
 # Node i has the children 2i and 2i + 1 in `children`, and one `value` or, for labels, the shares of all classes.
 NODES = """depth int, feature array<int>, threshold array<double>, children array<int>, gain array<double>,
@@ -34,10 +34,12 @@ def grow_trees(days: DataFrame | StationDays, model: Forest | Boosting, with_nod
     A station's prediction is the sum of its trees' `answers`: base + weight * value at the leaf that a test day
     reaches. `gains` has a tree's gain by feature. Tree 0 also carries the test days and the target's `bounds`.
     """
+    days = StationDays.of(days)
+    seeds = _tree_seeds(days.rows.sparkSession, model) if isinstance(model, Forest) else None
 
     def grow(stations: Iterator[Block]) -> Iterator[list[dict]]:
         if isinstance(model, Forest):
-            return (describe(station, _forest_trees(station, model)) for station in stations)
+            return (describe(station, _forest_trees(station, model, seeds)) for station in stations)
         # A station's trees depend on each other, but those of different stations can grow side by side.
         ahead, behind = tee(stations)
         fitted = model.fit_each(Fit(replace(model), *_training(station)) for station in ahead)
@@ -54,17 +56,10 @@ def grow_trees(days: DataFrame | StationDays, model: Forest | Boosting, with_nod
         rows[0] |= {"days": station["measured_on"][is_test].tolist(), "actual": y[is_test], "bounds": bounds}
         return rows
 
-    if isinstance(model, Forest):
-        seeds = [f"shiftrightunsigned(xxhash64({int(model.seed)}L, {tree}), 1)" for tree in range(model.n_trees)]
-        days = days.selectExpr("*", f"{rank_within(['station_id'], 'measured_on')} - 1 AS day_no").selectExpr(
-            *days.columns,
-            f"array({', '.join(seeds)}) AS seeds",
-            f"array({', '.join(f'xxhash64({seed}, day_no)' for seed in seeds)}) AS hashes",
-        )
     values = "array<int>" if model.classify else "array<double>"
     schema = f"tree int, answers array<double>, gains array<double>, days array<date>, actual {values}"
     schema += ", bounds array<double>" + (f", base double, weight double, {NODES}" if with_nodes else "")
-    return StationDays.of(days).apply_together(grow, schema)
+    return days.apply_together(grow, schema)
 
 
 def predictions(trees: DataFrame, model: Forest | Boosting) -> DataFrame:
@@ -105,11 +100,19 @@ def _boosted_trees(fitted: Boosting) -> Iterator[tuple[Tree, float, float]]:
         yield tree, 0.0 if number else fitted.mean, weight
 
 
-def _forest_trees(station: Block, model: Forest) -> Iterator[tuple[Tree, float, float]]:
-    """The same for a station's forest."""
-    (x, y), training = _training(station), ~station["is_test"]
-    randoms = (np.random.default_rng([seed, 0]) for seed in station["seeds"][0].tolist())
-    draws = poisson_counts(station["hashes"][training].T) if model.bootstrap else [None] * model.n_trees
+def _tree_seeds(spark: SparkSession, model: Forest) -> np.ndarray:
+    """A line per tree with its seed, and the hash of that from which the hashes of its days go on."""
+    numbers = local_table(spark, [(number,) for number in range(model.n_trees)], "tree int")
+    seed = f"shiftrightunsigned(xxhash64({int(model.seed)}L, tree), 1)"
+    return np.array(sorted(numbers.selectExpr("tree", seed, f"xxhash64({seed})").collect()), np.int64)[:, 1:]
+
+
+def _forest_trees(station: Block, model: Forest, seeds: np.ndarray) -> Iterator[tuple[Tree, float, float]]:
+    """Each tree of a station's forest with its base and weight."""
+    x, y = _training(station)
+    randoms = (np.random.default_rng([seed, 0]) for seed in seeds[:, 0].tolist())
+    draws = poisson_counts(numbered_hashes(seeds[:, 1], len(station["is_test"])))[:, ~station["is_test"]]
+    draws = draws if model.bootstrap else [None] * model.n_trees
     fitted = replace(model).fit_resamples(x, y, zip(randoms, draws))
     for tree in fitted.trees:
         if model.classify:

@@ -19,3 +19,9 @@ def test_resamples_cost_no_interpreted_lambda_per_day_and_tree(spark):
     trees = tree_models.grow_trees(days, model)
     assert rows(tree_models.predictions(trees, model)) == [(1, day(n), n % 3, n % 3) for n in range(60, 66)]
     assert "lambda" not in plan_of(trees)
+
+
+def test_day_numbers_hash_in_numpy_as_in_sql(spark):
+    hashed = spark.range(-2, 3).selectExpr("xxhash64(id) AS start", "transform(sequence(0, 999), n -> xxhash64(id, n))")
+    starts, expected = zip(*hashed.collect())
+    assert draws.numbered_hashes(np.array(starts), 1000).tolist() == list(expected)
