@@ -168,7 +168,7 @@ def feature_importances(
     model = Method(method, ml_type).factory(seed)()
     if not isinstance(model, TreeModel):
         raise ValueError(f"{method} is not a tree model")
-    days = model_table.with_target(model_rows(Store(spark, data_dir), scope), ml_type)
+    days = packed_model_rows(Store(spark, data_dir), scope, ml_type)
     return tree_models.importances(tree_models.grow_trees(days, model), _FEATURE_NAMES)
 
 

@@ -7,6 +7,7 @@ from gaugeloom import Scope
 from gaugeloom.estimators.methods import Method
 from gaugeloom.operators import tree_models
 from gaugeloom.operators.model_table import model_rows, packed_model_rows, with_target
+from gaugeloom.plans import models
 from gaugeloom.sources.tables import Store
 from tests.support import day, plan_of, rows
 
@@ -32,3 +33,11 @@ def test_stations_boosted_side_by_side_get_the_trees_that_they_get_alone(spark):
     days = spark.createDataFrame(table, f"station_id bigint, {DAYS.format('double')}")
     trees = tree_models.grow_trees(days, make(n_trees=6), with_nodes=True)
     assert rows(trees, "station_id", "tree", "threshold", "value") == expected
+
+
+def test_importances_need_no_row_per_day(spark, odd_dir):
+    found = models.feature_importances(spark, odd_dir)
+    assert "lag(" not in plan_of(found)
+    daily = with_target(model_rows(Store(spark, odd_dir), Scope()), "reg")
+    trees = tree_models.grow_trees(daily, Method("forest").factory()())
+    assert rows(found) == rows(tree_models.importances(trees, [feature.name for feature in models.HAND_PICKED])) != []
