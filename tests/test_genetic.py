@@ -91,3 +91,25 @@ def test_tournament_keeps_the_best_set_and_writes_its_generations(spark, odd_dir
         )
         assert [generation[0] for generation in own] == list(range(row.n_generations + 1))
         assert all(low <= mean <= high for _, low, mean, high in own)
+
+
+def test_a_search_shares_products_among_its_sets_and_rates_them_as_alone(monkeypatch):
+    random = np.random.default_rng(8)
+    lines = random.normal(size=(90, 203))
+    lines[1], lines[2] = 2 * lines[0], 0.5
+    target, search = lines[0] - lines[17] + random.normal(size=203), genetic.TournamentSearch()
+    solves, solve = [], genetic._smallest_slopes
+    monkeypatch.setattr(genetic, "_smallest_slopes", lambda *given: solves.append(1) or solve(*given))
+    together, n_together = list(search.generations(genetic.linear_fitness(lines, target), 90, 1)), len(solves)
+    alone = list(search.generations(lambda features: genetic.linear_fitness(lines, target)(features), 90, 1))
+    np.testing.assert_equal([each.masks for each in together], [each.masks for each in alone])
+    np.testing.assert_allclose([each.errors for each in together], [each.errors for each in alone], rtol=1e-12)
+    assert n_together < (len(solves) - n_together) / 5
+
+
+def test_a_feature_with_a_gap_does_not_affect_the_sets_rated_beside_it():
+    lines = np.random.default_rng(9).normal(size=(4, 60))
+    lines[2, 7] = np.nan
+    sets = [np.array([0, 1]), np.array([0, 2]), np.array([1])]
+    alone = [genetic.linear_fitness(lines[:3], lines[3])(features) for features in sets]
+    np.testing.assert_allclose(genetic.linear_fitness(lines[:3], lines[3]).each(sets), alone, rtol=1e-12)
