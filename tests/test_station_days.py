@@ -7,7 +7,7 @@ from gaugeloom import Scope
 from gaugeloom.estimators.methods import Method
 from gaugeloom.operators import tree_models
 from gaugeloom.operators.model_table import model_rows, packed_model_rows, with_target
-from gaugeloom.plans import models
+from gaugeloom.plans import models, streams
 from gaugeloom.sources.tables import Store
 from tests.support import day, plan_of, rows
 
@@ -41,3 +41,10 @@ def test_importances_need_no_row_per_day(spark, odd_dir):
     daily = with_target(model_rows(Store(spark, odd_dir), Scope()), "reg")
     trees = tree_models.grow_trees(daily, Method("forest").factory()())
     assert rows(found) == rows(tree_models.importances(trees, [feature.name for feature in models.HAND_PICKED])) != []
+
+
+def test_a_learner_is_backfilled_with_the_model_table_without_windows_over_days(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(streams, "backfill", lambda job, table, *_, **options: table)
+    found = streams.stream_hoeffding_regression(spark, odd_dir)
+    assert "lag(" not in plan_of(found)
+    assert rows(found) == rows(with_target(model_rows(Store(spark, odd_dir), Scope()), "reg").drop("is_test")) != []
