@@ -293,7 +293,12 @@ class HoeffdingTree(_TreeSettings):
         return _Node(LabelLeaf(rule, self.nb_threshold, np.zeros(self.n_labels), moments, np.zeros(())), self)
 
     def _standardise(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each day's features as deviations from the mean so far, and the target's spread so far."""
+        """Each day's features as deviations from the mean so far, and the target's spread so far.
+
+        The leaves of a classifier read neither.
+        """
+        if self.classify:
+            return np.empty((len(y), 0)), np.zeros(len(y))
         values = np.column_stack([x, y])
         if self.moments is None:
             self.origin, self.moments = values[0].copy(), np.zeros(2 * values.shape[1] + 1)

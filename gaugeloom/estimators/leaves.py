@@ -106,10 +106,15 @@ class LabelLeaf:
     def learn(self, days: Days) -> np.ndarray:
         shown = self.statistics(days)
         counts, self.totals = totals_before(self.totals, shown)
-        powers = np.hstack([np.ones((len(days.y), 1)), days.x, days.x * days.x])
-        moments, self.moments = totals_before(self.moments, shown[:, :, None] * powers[:, None, :])
+        # Days are the last axis, along which sums run fastest.
+        powers = np.vstack([np.ones(len(days.y)), days.x.T, np.square(days.x.T)])
+        running = np.empty((*self.moments.shape, len(days.y) + 1))
+        running[:, :, 0] = self.moments
+        np.multiply(shown.T.copy()[:, None, :], np.ascontiguousarray(powers), out=running[:, :, 1:])
+        running.cumsum(axis=2, out=running)
+        moments, self.moments = running[:, :, :-1], running[:, :, -1].copy()
         majority = counts.argmax(axis=1)
-        n_seen = moments[:, :, 0].sum(axis=1)
+        n_seen = moments[:, 0].sum(axis=0)
         bayes = np.where(n_seen > 0, _most_likely(days.x, moments), majority)
         wins = days.weight * ((bayes == days.y).astype(int) - (majority == days.y))
         lead, self.bayes_lead = totals_before(self.bayes_lead, wins)
@@ -128,7 +133,8 @@ class LabelLeaf:
     def impurity(self, totals: np.ndarray) -> np.ndarray:
         """The labels' entropy in bits."""
         shares = totals / np.maximum(totals.sum(axis=-1, keepdims=True), 1)
-        return -(shares * np.log2(np.maximum(shares, 1e-12))).sum(axis=-1)
+        terms = np.maximum(shares, 1e-12)
+        return -np.multiply(np.log2(terms, out=terms), shares, out=terms).sum(axis=-1)
 
     def merit_range(self, totals: np.ndarray, best_merit: float) -> tuple[float, float]:
         return 1.0, np.log2(max(np.count_nonzero(totals), 2))
@@ -138,14 +144,18 @@ class LabelLeaf:
 
 
 def _most_likely(x: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    """Each day's label under Gaussian naive Bayes, given that day's count, sums and squares per label."""
+    """Each day's label under Gaussian naive Bayes. `moments` has per label the count, sums and squares of each day."""
 
     def normal(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        means, squares = np.split(totals[..., 1:] / np.maximum(totals[..., :1], 1), 2, axis=-1)
-        return means, np.maximum(squares - means * means, 0)
+        n_days = np.maximum(totals[:, :1], 1)
+        means, squares = totals[:, 1 : 1 + x.shape[1]] / n_days, totals[:, 1 + x.shape[1] :] / n_days
+        squares -= means * means
+        return means, np.maximum(squares, 0, out=squares)
 
     means, variances = normal(moments)
-    variances += _SMOOTHING * normal(moments.sum(axis=1, keepdims=True))[1] + 1e-9
-    misfit = ((x[:, None, :] - means) ** 2 / variances + np.log(variances)).sum(axis=2)
-    counts = moments[:, :, 0]
-    return np.where(counts > 0, np.log(np.maximum(counts, 1)) - misfit / 2, -np.inf).argmax(axis=1)
+    variances += _SMOOTHING * normal(moments.sum(axis=0, keepdims=True))[1] + 1e-9
+    misfit = np.square(np.subtract(x.T.copy(), means, out=means), out=means)
+    misfit /= variances
+    misfit += np.log(variances, out=variances)
+    counts = moments[:, 0]
+    return np.where(counts > 0, np.log(np.maximum(counts, 1)) - misfit.sum(axis=1) / 2, -np.inf).argmax(axis=0)
