@@ -18,6 +18,8 @@ import numpy as np
 from gaugeloom.estimators.base import Estimator
 
 _OVER_RELAXATION = 1.7
+# Picking a day's row costs about as much as reading this many rows in sequence.
+_COST_OF_PICKING = 4
 _CACHED_KERNEL_VALUES = 16_000_000
 
 
@@ -98,20 +100,26 @@ class KernelMachine(Estimator):
                 to_fall[day] = np.inf if weight == -self.cost else high if weight <= 0 else low
 
     def _solve_linear(self, rows: np.ndarray, problem: _Problem) -> np.ndarray:
-        """The features' weights, by ADMM. One step moves a prediction by at most the scale towards its interval."""
+        """The features' weights, by ADMM. One step moves a prediction by at most the scale towards its interval.
+
+        Few duals change in a step, so the products of the rows with `fitted` and `dual` are updated, not taken anew.
+        """
         _, low, high, pull, _ = problem
         centred = rows - rows.mean(axis=0)
-        to_weights = centred @ np.linalg.inv(centred.T @ centred + np.eye(rows.shape[1]) * pull / self.cost)
+        scatter, columns = centred.T @ centred, np.ascontiguousarray(centred.T)
+        inverse = np.linalg.inv(scatter + np.eye(rows.shape[1]) * pull / self.cost)
         fitted, dual = np.zeros(len(rows)).clip(low, high), np.zeros(len(rows))
+        with_fitted, with_dual = columns @ fitted, np.zeros(len(columns))
         while True:
-            wanted = fitted - dual
-            weights = wanted @ to_weights
-            step = centred @ weights + wanted.sum() / len(rows) - fitted
+            weights = (with_fitted - with_dual) @ inverse
+            step = weights @ columns + (fitted - dual).sum() / len(rows) - fitted
             if not step @ step > len(rows) * (self.linear_tolerance * pull) ** 2:
                 return weights
-            moved = fitted + dual + _OVER_RELAXATION * step
+            moved, earlier = fitted + dual + _OVER_RELAXATION * step, dual
             dual = np.minimum(np.maximum(moved - np.minimum(np.maximum(moved, low), high), -pull), pull)
-            fitted = moved - dual
+            fitted, with_change = moved - dual, _sparse_product(dual - earlier, centred)
+            with_fitted += _OVER_RELAXATION * (scatter @ weights - with_fitted) - with_change
+            with_dual += with_change
 
     def _scores(self, x: np.ndarray) -> np.ndarray:
         """A column per machine."""
@@ -154,6 +162,12 @@ class SupportVectorClassifier(KernelMachine):
         return labels[(winners[:, :, None] == labels).sum(axis=1).argmax(axis=1)]
 
 
+def _sparse_product(factors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """factors @ rows, for factors that are mostly zero."""
+    used = (factors != 0).nonzero()[0]
+    return factors @ rows if len(used) * _COST_OF_PICKING > len(rows) else factors.take(used) @ rows.take(used, axis=0)
+
+
 def _intercept(scores: np.ndarray, problem: _Problem) -> float:
     """The shift that brings the scores closest to their intervals."""
     return np.median(np.concatenate([problem.low - scores, problem.high - scores]))

@@ -12,23 +12,27 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gaugeloom.estimators.kernel_machines import KernelMachine
 from gaugeloom.estimators.neural import NeuralNetwork
 from gaugeloom.functions.arrays import total
-from gaugeloom.operators.blocks import Block, as_block, per_group
+from gaugeloom.operators.blocks import Block, Rows, Step, as_block
+from gaugeloom.operators.station_days import StationDays
 from gaugeloom.session import ship_package
 
 _DAY = ["station_id", "measured_on", "actual"]
 
 
-def with_kernel_features(days: DataFrame, n_features: int) -> DataFrame:
+def with_kernel_features[Days: (DataFrame, StationDays)](days: Days, n_features: int) -> Days:
     """Centre scaled `features` on the station's training mean and add `damping`, from which the kernel's terms follow.
 
     The terms are the Taylor expansion of exp(-distance^2 / n_features) to the second order (Cotter, Keshet and Srebro,
     2011). Such a wide kernel leaves next to nothing to higher orders.
     """
+    if isinstance(days, StationDays):
+        return days.refined(_kernel_features)
     station = "PARTITION BY station_id ORDER BY measured_on ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     centred = (
         f"(features[{at}] - avg(if(is_test, NULL, features[{at}])) OVER ({station})) * sqrt(2 / {n_features})"
@@ -38,6 +42,12 @@ def with_kernel_features(days: DataFrame, n_features: int) -> DataFrame:
     return days.selectExpr("*", f"exp(-{total('transform(features, a -> a * a)')} / 2) AS damping")
 
 
+def _kernel_features(days: Block) -> Block:
+    x = days["features"]
+    centred = (x - x[~days["is_test"]].mean(axis=0)) * np.sqrt(2 / x.shape[1])
+    return {"features": centred, "damping": np.exp(-sum(np.square(centred).T) / 2)}
+
+
 def _kernel_terms(days: Block) -> np.ndarray:
     """A line per day, whose inner products are the kernel."""
     v, damping = days["features"], days["damping"][:, None]
@@ -45,17 +55,17 @@ def _kernel_terms(days: Block) -> np.ndarray:
     return np.ascontiguousarray(np.hstack([damping, linear, linear[:, a] * v[:, b] * np.where(a == b, 0.5**0.5, 1)]))
 
 
-def fit_machines(days: DataFrame, model: KernelMachine) -> DataFrame:
+def fit_machines(days: DataFrame | StationDays, model: KernelMachine) -> DataFrame:
     """Per station one machine on kernel features, or one for each pair of labels `first` and `second`."""
 
     def solve(station: Block) -> list[dict]:
         return [machine._asdict() for machine in model.machines(_kernel_terms(station), station["actual"])]
 
     schema = "first int, second int, weights array<double>, intercept double"
-    return per_group(days.where("NOT is_test"), ["station_id"], ["measured_on"], solve, schema)
+    return _fitted(days, solve, schema)
 
 
-def machine_predictions(days: DataFrame, machines: DataFrame, classify: bool) -> DataFrame:
+def machine_predictions(days: DataFrame | StationDays, machines: DataFrame, classify: bool) -> DataFrame:
     """Each test day's value, or the label that wins most pairs; ties go to the smaller."""
 
     def predict(tested: Block, own: Block) -> np.ndarray:
@@ -69,23 +79,41 @@ def machine_predictions(days: DataFrame, machines: DataFrame, classify: bool) ->
     return _predictions(days, machines, predict, classify)
 
 
+def _only(days: Block, which: np.ndarray) -> Block:
+    return {name: column[which] for name, column in days.items()}
+
+
+def _fitted(days: DataFrame | StationDays, fit: Step, schema: str) -> DataFrame:
+    """The rows that `fit` makes of the training days of each station that has any."""
+
+    def run(station: Block) -> Rows:
+        return [] if station["is_test"].all() else fit(_only(station, ~station["is_test"]))
+
+    return StationDays.of(days).apply(run, schema)
+
+
 def _predictions(
-    days: DataFrame, models: DataFrame, answer: Callable[[Block, Block], np.ndarray], classify: bool
+    days: DataFrame | StationDays, models: DataFrame, answer: Callable[[Block, Block], np.ndarray], classify: bool
 ) -> DataFrame:
     """One row per test day, with the `answer` to its station's test days and rows of `models`."""
-
-    def predict(tested: pa.Table, fitted: pa.Table) -> pa.Table:
-        if len(tested) == 0 or len(fitted) == 0:
-            return tested.select(_DAY).slice(0, 0).append_column("predicted", pa.array([], value_type))
-        predicted = answer(as_block(tested), as_block(fitted))
-        return tested.select(_DAY).append_column("predicted", pa.array(predicted, value_type))
-
-    ship_package(days.sparkSession)
-    value_type, declared = (pa.int32(), "int") if classify else (pa.float64(), "double")
-    schema = days.selectExpr(*_DAY, f"{declared}(NULL) AS predicted").schema.toNullable()
+    days = StationDays.of(days)
+    declared = f"measured_on date, actual {days.value_type}, predicted {'int' if classify else 'double'}"
+    schema = StructType([days.rows.schema["station_id"], *StructType.fromDDL(declared)]).toNullable()
+    unpack, arrow_schema = days.unpack, to_arrow_schema(schema)
+
+    def predict(packed: pa.Table, fitted: pa.Table) -> pa.Table:
+        station = unpack(packed.combine_chunks().to_batches()[0]) if len(packed) and len(fitted) else None
+        if station is None or not station["is_test"].any():
+            return arrow_schema.empty_table()
+        tested = _only(station, station["is_test"])
+        predicted = answer(tested, as_block(fitted))
+        station_id = pa.repeat(packed["station_id"][0], len(predicted))
+        return pa.table([station_id, tested["measured_on"], tested["actual"], predicted], schema=arrow_schema)
+
+    ship_package(models.sparkSession)
     # Both sides stem from the same days, so one gets a key of its own.
     by_station = models.withColumnRenamed("station_id", "owner").groupBy("owner")
-    return days.where("is_test").groupBy("station_id").cogroup(by_station).applyInArrow(predict, schema)
+    return days.rows.groupBy("station_id").cogroup(by_station).applyInArrow(predict, schema)
 
 
 def _most_wins(scores: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -94,17 +122,17 @@ def _most_wins(scores: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.
     return labels[(winners == labels[:, None, None]).sum(axis=1).argmax(axis=0)]
 
 
-def fit_units(days: DataFrame, model: NeuralNetwork) -> DataFrame:
+def fit_units(days: DataFrame | StationDays, model: NeuralNetwork) -> DataFrame:
     """One row per station and hidden unit, with its `inputs` weights, `bias` and `output` weight."""
 
     def train(station: Block) -> dict:
         return replace(model).fit(station["features"], station["actual"]).units()
 
     schema = "inputs array<double>, bias double, output double"
-    return per_group(days.where("NOT is_test"), ["station_id"], ["measured_on"], train, schema)
+    return _fitted(days, train, schema)
 
 
-def network_predictions(days: DataFrame, units: DataFrame, n_features: int) -> DataFrame:
+def network_predictions(days: DataFrame | StationDays, units: DataFrame, n_features: int) -> DataFrame:
     """Each test day's sum over the station's rectified units."""
 
     def predict(tested: Block, own: Block) -> np.ndarray:

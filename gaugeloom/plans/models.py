@@ -43,25 +43,25 @@ def predict_holdout(
     store, chosen = Store(spark, data_dir), Method(method, ml_type, settings)
     model = chosen.factory(seed)()
     folder = claimed_folder(spark, out, "models", store.folders, method=method, **asdict(model), **asdict(scope))
-    rows = model_rows(store, scope, scaled=chosen.scaled)
-    days = model_table.with_target(rows, ml_type)
 
     def saved(table: DataFrame) -> DataFrame:
         return (folder / "models").write_once(table) if out else table
 
+    is_expanded = isinstance(model, KernelMachine) and model.gamma == "auto"
+    if not (is_expanded or isinstance(model, TreeModel | NeuralNetwork)):
+        rows = model_rows(store, scope, scaled=chosen.scaled)
+        return model_table.daily_predictions(saved(model_table.holdout_fits(rows, chosen, seed)))
+    days = packed_model_rows(store, scope, ml_type, scaled=chosen.scaled)
     if isinstance(model, TreeModel):
-        days = packed_model_rows(store, scope, ml_type, scaled=chosen.scaled)
         trees = tree_models.grow_trees(days, model, with_nodes=bool(out))
         if out or model.n_trees > 1:
             trees = saved(trees) if out else checkpoint(trees)
             (folder / "feature_importances").write_once(tree_models.importances(trees, _FEATURE_NAMES))
         return tree_models.predictions(trees, model)
-    if isinstance(model, KernelMachine) and model.gamma == "auto":
+    if is_expanded:
         days = basis_models.with_kernel_features(days, len(HAND_PICKED))
         return basis_models.machine_predictions(days, saved(basis_models.fit_machines(days, model)), model.classify)
-    if isinstance(model, NeuralNetwork):
-        return basis_models.network_predictions(days, saved(basis_models.fit_units(days, model)), len(HAND_PICKED))
-    return model_table.daily_predictions(saved(model_table.holdout_fits(rows, chosen, seed)))
+    return basis_models.network_predictions(days, saved(basis_models.fit_units(days, model)), len(HAND_PICKED))
 
 
 def linear_regression(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:

@@ -5,11 +5,11 @@ import pytest
 
 from gaugeloom import Scope
 from gaugeloom.estimators.methods import Method
-from gaugeloom.operators import tree_models
+from gaugeloom.operators import basis_models, tree_models
 from gaugeloom.operators.model_table import model_rows, packed_model_rows, with_target
 from gaugeloom.plans import models, streams
 from gaugeloom.sources.tables import Store
-from tests.support import day, plan_of, rows
+from tests.support import assert_same, day, plan_of, rows
 
 DAYS = "measured_on date, features array<double>, actual {}, is_test boolean"
 
@@ -48,3 +48,12 @@ def test_a_learner_is_backfilled_with_the_model_table_without_windows_over_days(
     found = streams.stream_hoeffding_regression(spark, odd_dir)
     assert "lag(" not in plan_of(found)
     assert rows(found) == rows(with_target(model_rows(Store(spark, odd_dir), Scope()), "reg").drop("is_test")) != []
+
+
+def test_kernel_machines_predict_from_packed_rows_as_from_daily_ones(spark, odd_dir):
+    found = models.svr_regression(spark, odd_dir)
+    assert "lag(" not in plan_of(found)
+    scaled = with_target(model_rows(Store(spark, odd_dir), Scope(), scaled=True), "reg")
+    daily = basis_models.with_kernel_features(scaled, 12)
+    machines = basis_models.fit_machines(daily, Method("svr").factory()())
+    assert_same(found, basis_models.machine_predictions(daily, machines, classify=False).toArrow().to_pandas())
